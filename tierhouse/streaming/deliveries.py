@@ -1,0 +1,184 @@
+"""Streams over order documents and delivery records."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tierhouse.functions.columns import differs
+from tierhouse.functions.pay import courier_payout, money
+from tierhouse.functions.times import date_parts
+from tierhouse.operators.frames import union_all
+from tierhouse.operators.nesting import normalize
+from tierhouse.operators.skew import HotKeys, lookup
+from tierhouse.operators.versions import latest_per_key
+from tierhouse.plans.batches import Batch
+from tierhouse.plans.courier_income import COURIER_MONTH
+from tierhouse.plans.staging import stage_tables, staging_table
+from tierhouse.sources.deliveries import invalid_reason, with_times
+from tierhouse.sources.documents import order_collection
+from tierhouse.storage.parallel import in_parallel
+from tierhouse.storage.scratch import cached
+from tierhouse.storage.warehouse import Draft, Warehouse
+from tierhouse.streaming.sinks import KeyedTable, start_stream, within_range_of
+
+SEEN_ORDERS = KeyedTable("live/seen_orders", "order_id string, order_load int", keys=("order_id",))
+WAITING_DELIVERIES = KeyedTable(
+    "live/waiting_deliveries", "delivery_id string, order_id string, delivery_load int", keys=("delivery_id", "order_id")
+)
+MATCHES = KeyedTable(
+    "live/delivery_matches",
+    "delivery_id string, order_id string, delivery_load int, order_load int",
+    keys=("delivery_id", "order_id"),
+)
+
+# What each delivery last contributed to a courier's month; ``share`` is null if it does not count.
+DELIVERY_SHARES = KeyedTable(
+    "live/delivery_shares",
+    """delivery_id string, version struct<load_no:int, record_no:bigint>,
+    share struct<deliveryman_id:string, year:smallint, month:smallint, cost:decimal(18,2), rating:int>""",
+    keys=("delivery_id",),
+)
+RUNNING_INCOME = KeyedTable(
+    "live/courier_income",
+    """deliveryman_id string, year smallint, month smallint, orders_amount bigint, orders_total_cost decimal(18,2),
+    deliveryman_order_income decimal(18,2), cost_count bigint, rating_sum bigint, rating_count bigint""",
+    keys=COURIER_MONTH,
+)
+
+
+def _stage_new_versions(draft: Draft, order_docs: DataFrame, batch: Batch) -> None:
+    parents, version_key = staging_table("orders"), ["doc_id", "load_no"]
+    versions = order_collection(order_docs).dropDuplicates(version_key)
+    if draft.has(parents):
+        staged = draft.read(parents).where(within_range_of(order_docs, "load_no"))
+        versions = versions.join(staged, version_key, "left_anti")
+    with cached(versions) as unseen:
+        next_number = max(draft.parts(parents), default=0) + 1
+        stage_tables(draft, normalize(unseen, "orders", version_key), replace(batch, number=next_number))
+
+
+def normalize_orders(order_docs: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Stage each version of an order once, as a parent row with its dish and status rows."""
+    return start_stream(order_docs, warehouse, "order_documents", _stage_new_versions, interval)
+
+
+def _earlier_than_stored(draft: Draft, table: KeyedTable, rows: DataFrame, *loads: str) -> DataFrame:
+    """The keys of ``rows`` that are new to a table or lower one of its load numbers, with the lowest numbers."""
+    keys = list(table.keys)
+    lowest = rows.groupBy(*keys).agg(*[F.min(name).alias(name) for name in loads])
+    stored = table.read(draft, lowest.select(*keys)).select(*keys, F.struct(*loads).alias("stored"))
+    merged = lowest.join(stored, keys, "left").withColumns({name: F.least(name, f"stored.{name}") for name in loads})
+    return merged.where(differs(F.struct(*loads), "stored")).drop("stored")
+
+
+def _match_arrivals(draft: Draft, arrivals: DataFrame, batch: Batch) -> None:
+    is_order = F.col("delivery_id").isNull()
+    with cached(_earlier_than_stored(draft, SEEN_ORDERS, arrivals.where(is_order), "order_load")) as new_orders:
+        SEEN_ORDERS.upsert(draft, new_orders, batch)
+        affected = new_orders.select("order_id")
+        candidates = union_all(
+            [
+                arrivals.where(~is_order),
+                WAITING_DELIVERIES.read(draft, affected).withColumn("was_waiting", F.lit(True)),
+                MATCHES.read(draft, affected),
+            ]
+        )
+        pairs = candidates.groupBy(*MATCHES.keys).agg(
+            F.min("delivery_load").alias("delivery_load"), F.max("was_waiting").alias("was_waiting")
+        )
+        with cached(pairs):
+            orders = SEEN_ORDERS.read(draft, pairs.select("order_id").distinct())
+            _store_pairs(draft, lookup(pairs, orders, ["order_id"], spread_by=["delivery_id"], how="left"), batch)
+
+
+def _store_pairs(draft: Draft, pairs: DataFrame, batch: Batch) -> None:
+    has_order = F.col("order_load").isNotNull()
+    found = _earlier_than_stored(draft, MATCHES, pairs.where(has_order), "delivery_load", "order_load")
+    still_waiting = _earlier_than_stored(draft, WAITING_DELIVERIES, pairs.where(~has_order), "delivery_load")
+    waiting_changes = union_all([still_waiting, pairs.where(has_order & F.col("was_waiting"))])
+    in_parallel(
+        draft.spark,
+        [
+            partial(MATCHES.upsert, draft, found, batch),
+            partial(WAITING_DELIVERIES.upsert, draft, waiting_changes, batch, removed=has_order),
+        ],
+    )
+
+
+def match_deliveries_to_orders(
+    records: DataFrame, order_docs: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Match two streams, whichever side comes first. Deliveries wait for their order as long as it takes.
+
+    A stored match is written again only if an earlier load of either side turns up late.
+    """
+    deliveries = records.select("delivery_id", "order_id", F.col("load_no").alias("delivery_load")).dropna()
+    orders = order_docs.select("order_id", F.col("load_no").alias("order_load"))
+    return start_stream(union_all([deliveries, orders]), warehouse, "delivery_matches", _match_arrivals, interval)
+
+
+def _shares(records: DataFrame, orders: DataFrame) -> DataFrame:
+    newest = latest_per_key(with_times(records).dropna(subset=["delivery_id"]), ["delivery_id"], ["load_no", "record_no"])
+    costs = orders.select("order_id", money("cost").alias("cost"), F.lit(True).alias("has_order"))
+    hot = HotKeys.find(records, ["order_id"])
+    priced = lookup(newest, costs, ["order_id"], spread_by=["delivery_id"], how="left", hot=hot)
+    counts = invalid_reason().isNull() & F.col("deliveryman_id").isNotNull() & F.col("has_order")
+    return priced.withColumns(date_parts("delivery_time")).select(
+        "delivery_id",
+        F.struct("load_no", "record_no").alias("version"),
+        F.when(counts, F.struct(*COURIER_MONTH, "cost", "rating")).alias("share"),
+    )
+
+
+def _signed_amounts(changes: DataFrame, share: str, sign: int) -> DataFrame:
+    return (
+        changes.where(F.col(share).isNotNull())
+        .select(f"{share}.*")
+        .select(
+            *COURIER_MONTH,
+            F.lit(sign).alias("orders_amount"),
+            money(F.col("cost") * sign).alias("orders_total_cost"),
+            (F.col("cost").isNotNull().cast("int") * sign).alias("cost_count"),
+            (F.col("rating").cast("bigint") * sign).alias("rating_sum"),
+            (F.col("rating").isNotNull().cast("int") * sign).alias("rating_count"),
+        )
+    )
+
+
+def _update_income(orders: DataFrame, draft: Draft, records: DataFrame, batch: Batch) -> None:
+    shares = _shares(records, orders)
+    before = DELIVERY_SHARES.read(draft, records.select("delivery_id").distinct())
+    paired = shares.join(before.toDF("delivery_id", "old_version", "old_share"), "delivery_id", "left")
+    with cached(paired.where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))) as newer:
+        changed = newer.where(differs("share", "old_share"))
+        increments = _signed_amounts(changed, "share", 1).unionByName(_signed_amounts(changed, "old_share", -1))
+        turnover = F.when(F.col("cost_count") > 0, F.col("orders_total_cost"))
+        totals = RUNNING_INCOME.plus(draft, increments).withColumns(
+            {
+                "orders_total_cost": turnover,
+                "deliveryman_order_income": courier_payout(turnover, F.col("rating_sum"), F.col("rating_count")),
+            }
+        )
+        in_parallel(
+            draft.spark,
+            [
+                partial(DELIVERY_SHARES.upsert, draft, newer, batch),
+                partial(RUNNING_INCOME.upsert, draft, totals, batch, removed=F.col("orders_amount") == 0),
+            ],
+        )
+
+
+def track_courier_income(
+    records: DataFrame, orders: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Keep monthly courier pay current from streaming delivery records and a static table of ``orders``.
+
+    A corrected or reassigned delivery takes back what it contributed before, so only the courier months
+    that a batch touches are recomputed.
+    """
+    return start_stream(records, warehouse, "courier_income", partial(_update_income, orders), interval)
