@@ -91,18 +91,17 @@ def frequent_values(values: DataFrame) -> DataFrame:
 
     Task sketches are merged in two levels, so that no one task has to take in all of them.
     """
-    lane = (F.spark_partition_id() % MERGE_LANES).alias("lane")
-    most_reported = F.lit(int(1 / REPORTED_SHARE) * 2)
-    tracked = F.lit(TRACKED_VALUES)
+    tracked, most_reported = F.lit(TRACKED_VALUES), F.lit(int(2 / REPORTED_SHARE))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("key_value"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         values.dropna()
-        .select("*", lane)
+        .withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)))
         .groupBy("key_name", "lane")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("key_value"), tracked).alias("sketch"), F.count("*").alias("rows"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("key_name")
-        .agg(F.call_function("approx_top_k_estimate", merged, most_reported).alias("top"), F.sum("rows").alias("total_rows"))
-        .select("key_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
+        .agg(F.call_function("approx_top_k_estimate", merged, most_reported).alias("top"), F.sum("rows").alias("rows"))
+        .select("key_name", F.inline("top").alias("key_value", "estimated_rows"), F.col("rows").alias("total_rows"))
         .where(F.col("estimated_rows") >= REPORTED_SHARE * F.col("total_rows"))
     )
 

@@ -11,25 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
 
-from tierhouse.functions.columns import ColumnOrName, as_column
+from tierhouse.functions.columns import ColumnOrName
 from tierhouse.functions.pay import MONEY
 from tierhouse.functions.times import from_epoch_millis, read_time
 
-END_MARKER = "end of one JSON value"
-MAX_PRECISION = 38
 ROW_IMAGE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def parse_strictly(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value.
-
-    Spark stops reading after the first value. Parsing the text as the first element of a list exposes
-    anything that trails it: the marker is then not the second element.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{END_MARKER}"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == END_MARKER, F.try_variant_get(pair, "$[0]", "variant"))
-
-
 def member(value: ColumnOrName, *keys: str) -> Column:
     """The variant found by following object keys; SQL null if one is missing."""
     return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), "variant")
@@ -37,10 +25,19 @@ def member(value: ColumnOrName, *keys: str) -> Column:
 
 def json_kind(value: Column) -> Column:
     """One of 'string', 'number', 'boolean', 'null', 'object' and 'array'."""
-    kinds = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
-    by_type_name = F.create_map(*[F.lit(text) for entry in kinds.items() for text in entry])
-    type_name = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    return F.coalesce(F.try_element_at(by_type_name, F.substring(type_name, 1, 4)), F.lit("number"))
+    type_name = F.schema_of_variant(value)
+    return (
+        F.when(type_name == "STRING", "string")
+        .when(_is_number(type_name), "number")
+        .when(type_name.startswith("OBJECT"), "object")
+        .when(type_name.startswith("ARRAY"), "array")
+        .when(type_name == "BOOLEAN", "boolean")
+        .otherwise("null")
+    )
+
+
+def _is_number(type_name: Column) -> Column:
+    return F.substring_index(type_name, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
 def as_string(value: Column) -> Column:
@@ -55,7 +52,7 @@ def as_integer(value: Column, data_type: DataType | str = "int") -> Column:
 
 def as_decimal(value: Column, data_type: DataType | str = MONEY) -> Column:
     """A JSON number rounded half away from zero to ``data_type``, null if it is too large."""
-    return F.when(json_kind(value) == "number", value.try_cast(data_type))
+    return F.when(_is_number(F.schema_of_variant(value)), value.try_cast(data_type))
 
 
 def as_list(value: Column) -> Column:
@@ -68,6 +65,18 @@ def as_members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
+def _as_exact_decimal(value: Column, data_type: DecimalType) -> Column:
+    """A variant names a decimal's type without its trailing zeros, and holds a number with an exponent as a double."""
+    type_name, fitted = F.schema_of_variant(value), value.try_cast(data_type)
+    scale = F.substring_index(F.substring_index(type_name, ")", 1), ",", -1).try_cast("int")
+    fits = (
+        F.when(type_name.startswith("DECIMAL"), scale <= data_type.scale)
+        .when(type_name == "DOUBLE", fitted.cast("double") == value.try_cast("double"))
+        .otherwise(type_name == "BIGINT")
+    )
+    return F.when(fits, fitted)
+
+
 def as_exactly(value: Column, data_type: DataType) -> Column:
     """The value as a column of ``data_type``, null unless it fits without conversion or rounding."""
     if isinstance(data_type, StringType):
@@ -77,9 +86,7 @@ def as_exactly(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampNTZType):
         return read_time(as_string(value))
     if isinstance(data_type, DecimalType):
-        fitted = as_decimal(value, data_type)
-        unrounded = DecimalType(MAX_PRECISION, MAX_PRECISION - data_type.precision + data_type.scale)
-        return F.when(fitted == value.try_cast(unrounded), fitted)
+        return _as_exact_decimal(value, data_type)
     raise TypeError(f"JSON values cannot be read as {data_type.simpleString()}")
 
 

@@ -46,11 +46,12 @@ def _impossibilities() -> dict[str, Column]:
     }
 
 
+def _moments(value: Column) -> Column:
+    return F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
+
+
 def _courier_months(priced: DataFrame) -> DataFrame:
-    moments = [
-        F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")).alias(name)
-        for name, value in _signals().items()
-    ]
+    moments = [_moments(value).alias(name) for name, value in _signals().items()]
     impossible = [F.when(F.bool_or(happened), reason) for reason, happened in _impossibilities().items()]
     return priced.groupBy(*COURIER_MONTH).agg(
         F.count("*").alias("deliveries"),

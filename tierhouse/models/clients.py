@@ -59,7 +59,8 @@ def _best(rows: DataFrame, group: str, places: int) -> DataFrame:
 def _bestsellers(lines: DataFrame, orders: int, places: int) -> Column:
     """The dishes that are in most orders with their scores, as one small array that every client is offered."""
     scored = lines.groupBy("dish_id").agg((F.count("*") * BESTSELLER_WEIGHT / max(orders, 1)).alias("score"))
-    return scored.orderBy(F.desc("score"), "dish_id").limit(places).agg(F.collect_list(F.struct("dish_id", "score"))).scalar()
+    best = scored.orderBy(F.desc("score"), "dish_id").limit(places)
+    return best.agg(F.collect_list(F.struct("dish_id", "score"))).scalar()
 
 
 def dish_recommendations(spark: SparkSession, folder: str, cutoff: date = REPORT_START, places: int = 10) -> DataFrame:

@@ -61,7 +61,8 @@ def _duration_examples(extracts: Extracts) -> DataFrame:
         delivery_minutes().alias("actual_minutes"),
     )
     hot = HotKeys.find(extracts.table("api_delivery"), ["order_id"])
-    return lookup(deliveries.where(F.col("actual_minutes") >= 0), orders, ["order_id"], spread_by=["delivery_id"], hot=hot)
+    finished = deliveries.where(F.col("actual_minutes") >= 0)
+    return lookup(finished, orders, ["order_id"], spread_by=["delivery_id"], hot=hot)
 
 
 def delivery_duration_model(spark: SparkSession, folder: str, cutoff: date = REPORT_START) -> DataFrame:
@@ -124,6 +125,7 @@ def low_rating_model(spark: SparkSession, folder: str, cutoff: date = REPORT_STA
     """The probability that each delivery finished from ``cutoff`` on is rated in the lowest pay tier."""
     is_past = F.col("delivery_time").cast("date") < cutoff
     is_training = is_past & F.col("is_low").isNotNull()
+    shortest, longest = map(F.lit, FELT_MINUTES)
     examples, seen = materialize_measuring(
         Extracts(spark, folder)
         .deliveries()
@@ -132,7 +134,7 @@ def low_rating_model(spark: SparkSession, folder: str, cutoff: date = REPORT_STA
             "deliveryman_id",
             "delivery_time",
             (F.col("rating") < LOW_RATING_BELOW).alias("is_low"),
-            F.log(F.least(F.greatest(delivery_minutes(), F.lit(FELT_MINUTES[0])), F.lit(FELT_MINUTES[1]))).alias("slowness"),
+            F.log(F.least(F.greatest(delivery_minutes(), shortest), longest)).alias("slowness"),
         ),
         training=F.count_if(is_training),
     )

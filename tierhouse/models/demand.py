@@ -38,7 +38,9 @@ def forecast_totals(orders_by_day: Mapping[int, int], horizon: int) -> list[floa
     return (level * weekday_totals[ahead % WEEK] / weekday_totals.mean()).tolist()
 
 
-def order_demand_forecast(spark: SparkSession, folder: str, cutoff: date = REPORT_START, horizon: int = 14) -> DataFrame:
+def order_demand_forecast(
+    spark: SparkSession, folder: str, cutoff: date = REPORT_START, horizon: int = 2 * WEEK
+) -> DataFrame:
     """Forecast and actual orders of each known restaurant on the ``horizon`` days from ``cutoff``."""
     placed = Extracts(spark, folder).orders().select(
         F.col("restaurant.id").alias("restaurant_id"), F.datediff("order_date", F.lit(cutoff)).alias("day")

@@ -1,5 +1,5 @@
 """Graph jobs over edge tables with the columns ``src`` and ``dst``, and the reports built on them.
 
-Every iteration writes its result to the shared scratch folder, so plans stay short and a lost executor
-costs at most the current iteration.
+Iterations write their results to the shared scratch folder, so plans stay short and a lost executor costs
+only the work since the last write.
 """

@@ -49,12 +49,12 @@ def map_chunks(
 
 
 @contextmanager
-def message_passing(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def message_passing(edges: DataFrame, hubs: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins each edge with the state of its source, given as rows keyed by ``node``.
 
-    The edges are partitioned and sorted once, with hubs salted, so an iteration shuffles only node states.
+    The edges are partitioned and sorted once, with the hot sources in ``hubs`` salted, so an iteration
+    shuffles only node states.
     """
-    hot = HotKeys.find(edges, ["src"])
-    layout = hot.scatter(edges, ["dst"]).repartition(*hot.join_columns).sortWithinPartitions(*hot.join_columns)
-    with cached(layout):
-        yield lambda states: layout.join(hot.replicate(states.withColumnRenamed("node", "src")), hot.join_columns)
+    columns = hubs.join_columns
+    with cached(hubs.scatter(edges, ["dst"]).repartition(*columns).sortWithinPartitions(*columns)) as layout:
+        yield lambda states: layout.join(hubs.replicate(states.withColumnRenamed("node", "src")), columns)

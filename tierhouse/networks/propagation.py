@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.networks.edges import both_directions, message_passing
-from tierhouse.operators.skew import lookup
+from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.storage.scratch import materialize, materialize_measuring
 
+ITERATIONS_PER_WRITE = 5
+
 
 def _loops(edges: DataFrame, weight: int) -> DataFrame:
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
@@ -18,49 +20,52 @@ def _loops(edges: DataFrame, weight: int) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``node, score``: weighted PageRank from a uniform start, over distinct edges with a positive ``weight``.
 
-    Nodes without outgoing edges share their score among all nodes, so the scores always add up to 1.
+    Sinks, the nodes without outgoing edges, share their score among all nodes, so the scores add up to 1.
     """
     edges = materialize(edges)
-    # A loop without weight keeps every node in the result, and tells it whether it has edges of its own.
+    # A loop without weight keeps every node in the result, and tells it whether it is a sink.
     with_loops = edges.unionByName(_loops(edges, weight=0))
-    totals = with_loops.groupBy("src").agg(F.sum("weight").alias("total"))
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    hubs = HotKeys.find(edges, ["src"])
+    is_loop = F.col("share") == 0
     transitions, size = materialize_measuring(
-        lookup(with_loops, totals, ["src"], spread_by=["dst"]).select(
-            "src", "dst", F.zeroifnull(F.try_divide("weight", "total")).alias("share"), (F.col("total") == 0).alias("is_sink")
+        lookup(with_loops, totals, ["src"], spread_by=["dst"], how="left", hot=hubs).select(
+            "src",
+            "dst",
+            F.zeroifnull(F.col("weight") / F.col("total")).alias("share"),
+            F.col("total").isNull().alias("is_sink"),
         ),
-        nodes=F.count_if(F.col("share") == 0),
+        nodes=F.count_if(is_loop),
         sinks=F.count_if("is_sink"),
     )
-    # A node's score is what it ``received`` along edges plus a ``base`` that is the same for all nodes.
-    nodes = max(size["nodes"], 1)
-    base, sunk = 1 / nodes, 0.0
-    states = transitions.where(F.col("share") == 0).select(F.col("src").alias("node"), F.lit(0.0).alias("received"))
-    with message_passing(transitions) as send:
+    even_share = 1 / max(size["nodes"], 1)
+    scores = transitions.where(is_loop).select(F.col("src").alias("node"), F.lit(even_share).alias("score"))
+    sunk = size["sinks"] * even_share
+    with message_passing(transitions, hubs) as send:
         for _ in range(iterations):
-            sent = damping * F.col("share") * (F.col("received") + base)
-            base = (1 - damping + damping * (sunk + base * size["sinks"])) / nodes
-            arrived = send(states).groupBy(F.col("dst").alias("node"))
-            states, seen = materialize_measuring(
-                arrived.agg(F.sum(sent).alias("received"), F.max("is_sink").alias("is_sink")),
-                sunk=F.sum(F.when(F.col("is_sink"), F.col("received"))),
+            score = damping * F.sum(F.col("share") * F.col("score")) + (1 - damping + damping * sunk) * even_share
+            arrivals = send(scores).groupBy(F.col("dst").alias("node"))
+            stored, seen = materialize_measuring(
+                arrivals.agg(score.alias("score"), F.max("is_sink").alias("is_sink")),
+                sunk=F.sum(F.when(F.col("is_sink"), F.col("score"))),
             )
-            states, sunk = states.drop("is_sink"), seen["sunk"] or 0.0
-    return states.select("node", (F.col("received") + base).alias("score"))
+            scores, sunk = stored.drop("is_sink"), seen["sunk"] or 0.0
+    return scores
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     """``node, label`` after each node has repeatedly adopted the label with the greatest vote.
 
-    Edges count in both directions. Neighbours vote with their ``weight``, a node votes for its own label with
-    weight 1, and ties go to the smallest label.
+    Edges join different nodes and count in both directions. Neighbours vote with their ``weight``, a node
+    votes for its own label with weight 1, and ties go to the smallest label.
     """
     edges = materialize(edges)
-    ballots = both_directions(edges).unionByName(_loops(edges, weight=1))
-    voters = materialize(ballots.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    labels = voters.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.col("src").alias("label"))
-    with message_passing(voters) as send:
-        for _ in range(iterations):
+    ballots = materialize(both_directions(edges).unionByName(_loops(edges, weight=1)))
+    labels = ballots.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.col("src").alias("label"))
+    with message_passing(ballots, HotKeys.find(ballots, ["src"])) as send:
+        for remaining in reversed(range(iterations)):
             votes = send(labels).groupBy(F.col("dst").alias("node"), "label").agg(F.sum("weight").alias("votes"))
-            winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
-            labels = materialize(votes.groupBy("node").agg(winner.alias("label")))
+            labels = votes.groupBy("node").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
+            if remaining % ITERATIONS_PER_WRITE == 0:
+                labels = materialize(labels)
     return labels

@@ -55,13 +55,33 @@ def key_violations(keys: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:
 
 
 def require_keys(keys: Iterable[tuple[str, DataFrame, str]]) -> None:
-    """Raise :class:`ConstraintError` if any of the primary keys has a null or repeated value."""
+    """Raise :class:`ConstraintError` if any of the primary keys has a null or repeated value.
+
+    Keys are often long text, so only 128-bit fingerprints of them are shuffled. Equal keys always have equal
+    fingerprints, and the keys themselves are looked at only if some fingerprints are.
+    """
+    keys = list(keys)
+    fingerprints = union_all(
+        rows.select(
+            F.xxhash64(F.lit(index), column).alias("upper"),
+            F.xxhash64(F.lit(~index), column).alias("lower"),
+            F.col(column).isNull().alias("is_null"),
+        )
+        for index, (_, rows, column) in enumerate(keys)
+    )
+    if not fingerprints.groupBy(*fingerprints.columns).count().where("is_null OR count > 1").count():
+        return
     broken = key_violations(keys).groupBy("table_name", "column_name").agg(F.sum("row_count")).collect()
     if broken:
         places = ", ".join(f"{table}.{column} ({rows} rows)" for table, column, rows in sorted(broken))
         raise ConstraintError(f"null or repeated keys in {places}")
 
 
+def without_id(rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id is null, with that as their ``reason``."""
+    return rows.where(F.isnull(id_column)).withColumn("reason", F.lit(f"no {id_column}"))
+
+
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """The names of the rules that are false for a row. As in a database check, a null outcome passes."""
     return F.array_compact(F.array(*[F.when(~holds, name) for name, holds in rules.items()]))
@@ -88,14 +108,10 @@ def bound_violations(rows: DataFrame, position: str, bounds: Mapping[str, Bound]
     )
 
 
-def orphans(children: Mapping[str, DataFrame], parent: DataFrame, key: str) -> DataFrame:
-    """The non-null values of a foreign key that its parent lacks, for each named child table.
+def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """``missing_key, orphan_rows`` for each non-null value of a foreign key that the parent's ``key`` lacks.
 
-    Returns ``table_name, column_name, missing_key, orphan_rows``. Children are counted per value before
-    the join, so a value that most rows share costs nothing extra.
+    The child is counted per value before the join, so a value that most rows share costs nothing extra.
     """
-    pointers = union_all(rows.select(F.lit(name).alias("table_name"), key) for name, rows in children.items())
-    counted = pointers.dropna(subset=[key]).groupBy("table_name", key).agg(F.count("*").alias("orphan_rows"))
-    return counted.join(parent, key, "left_anti").select(
-        "table_name", F.lit(key).alias("column_name"), F.col(key).alias("missing_key"), "orphan_rows"
-    )
+    counted = child.dropna(subset=[column]).groupBy(column).count().toDF("missing_key", "orphan_rows")
+    return counted.join(parent.select(F.col(key).alias("missing_key")), "missing_key", "left_anti")

@@ -43,15 +43,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters read instead of recomputing.
-
-    Catalyst copies a column's expression into every filter that mentions it, which would parse the same
-    JSON many times over. It does not look through a generator, so the value passes through a one-row one.
-    """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
-
-
 def as_text(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Turn columns into staging text. Timestamps and the columns in ``keep`` stay typed; null stays null."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import ColumnOrName, as_column
@@ -13,14 +13,13 @@ from tierhouse.functions.times import moment
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's greatest row by ``order``. Nulls sort lowest; the last ordering column is never null.
+    """Keep each key's greatest row by ``order``, with nulls lowest.
 
-    This is an aggregate, so every task reduces its own rows before the shuffle and a key with very many
-    versions costs no more than any other. Columns that nobody reads later are pruned from the scan.
+    Spark plans a filter on the first rank as a group limit on both sides of the shuffle. Every task sends at
+    most one row per key, so a key with very many versions costs no more than any other.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    winners = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*winners).select(*rows.columns)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def last_per_id(rows: DataFrame, id_column: str, position: str) -> DataFrame:

@@ -24,18 +24,20 @@ def busiest_groups(messages: DataFrame, group: str, tie_break: ColumnOrName, cou
     return F.broadcast(busiest) if count <= MAX_BROADCAST_GROUPS else busiest
 
 
-def user_age_groups(vault: VaultTables, year: int, groups: int = BUSIEST_GROUPS) -> DataFrame:
-    """``age_group, user_count`` over the known people who sent a message to one of the busiest groups."""
+def busy_writers(vault: VaultTables, year: int, groups: int = BUSIEST_GROUPS) -> DataFrame:
+    """The satellite row, ``age`` and ``age_group`` of each known person who wrote in one of the busiest groups."""
     posts = vault["l_groups"].join(vault["h_chats"], "hk_msg_id", "left_semi")
     busiest = busiest_groups(posts, "hk_group_id", "hk_group_id", groups)
     busy_posts = posts.join(busiest, "hk_group_id", "left_semi")
-    writers = vault["l_person_chat"].join(busy_posts, "hk_msg_id", "left_semi").select("hk_person_id").distinct()
-    return (
-        vault["s_person_info"]
-        .join(writers, "hk_person_id")
-        .groupBy(age_band(age_in_years("date_of_birthday", year)).alias("age_group"))
-        .agg(F.count("*").alias("user_count"))
-    )
+    senders = vault["l_person_chat"].join(busy_posts, "hk_msg_id", "left_semi")
+    writers = senders.groupBy("hk_person_id").agg(F.count("*").alias("messages"))
+    age = age_in_years("date_of_birthday", year)
+    return vault["s_person_info"].join(writers, "hk_person_id").withColumns({"age": age, "age_group": age_band(age)})
+
+
+def user_age_groups(vault: VaultTables, year: int, groups: int = BUSIEST_GROUPS) -> DataFrame:
+    """``age_group, user_count`` over those people."""
+    return busy_writers(vault, year, groups).groupBy("age_group").agg(F.count("*").alias("user_count"))
 
 
 def publish_age_groups(draft: Draft, year: int, groups: int = BUSIEST_GROUPS) -> None:

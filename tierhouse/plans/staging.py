@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tierhouse.functions.times import moment
-from tierhouse.operators.checks import bound_violations, fits_type
-from tierhouse.operators.frames import as_text
+from tierhouse.operators.checks import bound_violations, fits_type, without_id
+from tierhouse.operators.frames import as_text, union_labelled
 from tierhouse.operators.nesting import normalize
 from tierhouse.operators.versions import after_mark, latest_per_key, newest_snapshot
-from tierhouse.plans.batches import Batch
+from tierhouse.plans.batches import Batch, read_with_flags
 from tierhouse.plans.watermarks import LOG_SOURCES, advance_mark, log_source, newest_times, set_mark, stored_mark
 from tierhouse.sources.change_log import decode_entries, unusable_entries, usable_entries
 from tierhouse.sources.csv_files import read_csv
@@ -31,7 +31,7 @@ from tierhouse.sources.messaging import CHAT_FILES, ChatFile
 from tierhouse.sources.schemas import LOYALTY_TABLES, schema_of
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import cached
-from tierhouse.storage.warehouse import Draft
+from tierhouse.storage.warehouse import Draft, Snapshot
 
 STAGING = "staging/"
 
@@ -55,10 +55,18 @@ def quarantine_table(name: str) -> str:
     return f"quarantine/{name}"
 
 
+def backlog(snapshot: Snapshot) -> DataFrame:
+    """The rows of every staged batch, with ``flag`` saying whether the next layer has consumed them."""
+    names = [table.removeprefix(STAGING) for table in snapshot.tables() if table.startswith(STAGING)]
+    stamps = {name: read_with_flags(snapshot, staging_table(name)).select("inserted_at", "flag") for name in names}
+    stacked = union_labelled(stamps, "table_name")
+    return stacked.groupBy(*stacked.columns).agg(F.count("*").alias("staged_rows"))
+
+
 def stage_tables(draft: Draft, tables: Mapping[str, DataFrame], batch: Batch) -> None:
     """Write typed rows as one batch of each named text staging table."""
-    writes = [partial(batch.write, draft, staging_table(name), as_text(rows, POSITIONS)) for name, rows in tables.items()]
-    in_parallel(draft.spark, writes)
+    texts = {staging_table(name): as_text(rows, POSITIONS) for name, rows in tables.items()}
+    in_parallel(draft.spark, [partial(batch.write, draft, table, rows) for table, rows in texts.items()])
 
 
 def stage_loyalty_tables(draft: Draft, sources: Sources, batch: Batch) -> None:
@@ -155,9 +163,8 @@ def stage_snapshots(draft: Draft, sources: Sources, batch: Batch) -> None:
     for table in SNAPSHOT_TABLES.keys() & sources.keys():
         id_column, one_per_id = SNAPSHOT_TABLES[table]
         snapshot = newest_snapshot(sources[table])
-        anonymous = snapshot.where(F.col(id_column).isNull()).withColumn("reason", F.lit(f"no {id_column}"))
         steps.append(partial(stage_tables, draft, {table: one_per_id(snapshot)}, batch))
-        steps.append(partial(batch.write, draft, quarantine_table(table), anonymous))
+        steps.append(partial(batch.write, draft, quarantine_table(table), without_id(snapshot, id_column)))
     in_parallel(draft.spark, steps)
 
 

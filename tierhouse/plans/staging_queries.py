@@ -19,7 +19,8 @@ from tierhouse.plans import staging, watermarks
 from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
 from tierhouse.plans.replay import EXTRACT_TIMES, FULL_BATCH, arrivals, of_load, scratch_warehouse
 from tierhouse.plans.replicas import capture_snapshot, captured_log, merge_log_batch, replica_table
-from tierhouse.plans.staging import staging_table
+from tierhouse.plans.staging import backlog, staging_table
+from tierhouse.plans.star import promote_pending
 from tierhouse.plans.undeclared import stage_undeclared, stored_cells
 from tierhouse.sources.change_log import table_columns
 from tierhouse.sources.documents import COLLECTIONS, EXPORTED_COLLECTIONS, decoded_collections
@@ -215,3 +216,13 @@ def change_log_merge(spark: SparkSession, folder: str) -> DataFrame:
         with warehouse.publishing() as draft:
             merge_log_batch(draft, "payment", log.where(batches[number]), number)
     return warehouse.read(replica_table("payment")).drop("log_time")
+
+
+def staging_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the orders load by load, promote all but the newest into the star, and count staged rows by flag."""
+    warehouse = scratch_warehouse(spark)
+    for index, (batch, arrived) in enumerate(arrivals(Extracts(spark, folder).tables("order_docs"))):
+        with warehouse.publishing() as draft:
+            promote_pending(draft)
+            staging.stage_documents(draft, arrived, replace(batch, full=index == 0))
+    return backlog(warehouse.snapshot())

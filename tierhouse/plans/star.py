@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.pay import money
 from tierhouse.functions.times import date_parts, moment, time_of_day
 from tierhouse.operators.checks import null_violations, require_keys
 from tierhouse.operators.frames import as_text, project, union_labelled
@@ -144,7 +145,7 @@ def append_times(draft: Draft, deliveries: DataFrame, batch_no: int) -> None:
 
 def match_deliveries(deliveries: DataFrame, orders: DataFrame, times: DataFrame) -> DataFrame:
     """Describe each valid delivery whose order is known by its keys into the dimensions."""
-    keys = deliveries.select("delivery_id", "deliveryman_id", "order_id", F.col("order_date_created").alias("valid_from"))
+    keys = deliveries.withColumnRenamed("order_date_created", "valid_from")
     date_ids = times.select(F.col("time_mark").alias("valid_from"), F.col("id").alias("date_id"))
     hot_times, hot_orders = in_parallel(
         keys.sparkSession, [partial(HotKeys.find, keys, ["valid_from"]), partial(HotKeys.find, keys, ["order_id"])]
@@ -262,3 +263,23 @@ def current_facts(snapshot: Snapshot) -> DataFrame:
     no dimension row with the same order.
     """
     return snapshot.read(FACTS).join(snapshot.read(DELIVERIES.table), ["delivery_id", "order_id"])
+
+
+def wide_facts(snapshot: Snapshot) -> DataFrame:
+    """Each current fact with the names and measures of all six dimensions, null where one lacks its row."""
+    facts = snapshot.read(FACTS)
+    attributes = {
+        "order_id": ORDERS.read(snapshot).select("order_id", money("cost").alias("cost"), "final_status"),
+        "date_id": project(snapshot.read(DIM_TIME), {"date_id": "id", "ordered_at": "time_mark"}),
+        "client_id": project(CLIENTS.read(snapshot), {"client_id": "client_id", "client_name": "name"}),
+        "restaurant_id": project(
+            RESTAURANTS.read(snapshot), {"restaurant_id": "restaurant_id", "restaurant_name": "name"}
+        ),
+        "deliveryman_id": project(COURIERS.read(snapshot), {"deliveryman_id": "id", "deliveryman_name": "name"}),
+    }
+    hot_keys = in_parallel(snapshot.spark, [partial(HotKeys.find, facts, [key]) for key in attributes])
+    rows = current_facts(snapshot)
+    for hot, table in zip(hot_keys, attributes.values()):
+        rows = lookup(rows, table, hot.keys, spread_by=["id"], how="left", hot=hot)
+    measures = ["delivery_time", F.col("rating").cast("int"), money("tips").alias("tips")]
+    return rows.select("delivery_id", *[name for table in attributes.values() for name in table.columns], *measures)

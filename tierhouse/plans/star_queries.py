@@ -12,21 +12,21 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.pay import money
 from tierhouse.operators.frames import union_labelled
 from tierhouse.operators.nesting import parent_rows
+from tierhouse.operators.skew import lookup
 from tierhouse.operators.versions import newest_snapshot
 from tierhouse.plans import star
-from tierhouse.plans.batches import mark_consumed, pending_batches
+from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
 from tierhouse.plans.courier_income import INCOME_HISTORY, INCOME_MART, backfill_income, publish_income
 from tierhouse.plans.loads import delivery_delta_load, delivery_full_load, reload_star, update_star
 from tierhouse.plans.replay import FULL_BATCH, REPORT_MONTH, REPORT_YEAR, arrivals, runs, scratch_warehouse
 from tierhouse.plans.staging import quarantine_unreadable, stage_snapshots, stage_tables, staging_table
-from tierhouse.functions.pay import money
 from tierhouse.sources.deliveries import snapshot_deliveries, valid_deliveries
 from tierhouse.sources.documents import decode_collection, decoded_collections, order_collection
 from tierhouse.sources.extracts import Extracts, Sources
 from tierhouse.sources.schemas import DELIVERY_SOURCES
-from tierhouse.plans.batches import Batch
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import cached, scratch_folder
 from tierhouse.storage.warehouse import Draft, Warehouse, WriteListener
@@ -109,14 +109,24 @@ def _stage_unfiltered(warehouse: Warehouse, sources: Sources, batch: Batch) -> N
         )
 
 
-def star_build_full(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the star from staging and return each stored fact with the timestamp of its time row."""
+def _rebuilt_star(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     _stage_unfiltered(warehouse, Extracts(spark, folder).tables(*STAR_SOURCES), FULL_BATCH)
     with warehouse.publishing() as draft:
         star.rebuild_star(draft)
+    return warehouse
+
+
+def wide_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the star and flatten it into one wide row per delivery, for tools that cannot join."""
+    return star.wide_facts(_rebuilt_star(spark, folder).snapshot())
+
+
+def star_build_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the star from staging and return each stored fact with the timestamp of its time row."""
+    warehouse = _rebuilt_star(spark, folder)
     times = warehouse.read(star.DIM_TIME).select(F.col("id").alias("date_id"), "time_mark")
-    dated = warehouse.read(star.FACTS).join(times, "date_id", "left")
+    dated = lookup(warehouse.read(star.FACTS), times, ["date_id"], spread_by=["id"], how="left")
     return dated.select(*star.FACT_COLUMNS, "time_mark").drop("first_load")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import quoted
 from tierhouse.functions.json_values import as_export_time, member
-from tierhouse.operators.frames import small_frame, union_all
+from tierhouse.operators.frames import small_frame, union_labelled
 from tierhouse.operators.schemaless import flat_records
 from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans.staging import drop_children
@@ -27,6 +27,8 @@ MAX_COLUMNS = 20_000
 # The entry of a column's metadata that holds its JSON key.
 JSON_KEY = "json_key"
 
+CELL_SCHEMA = "target_table string, doc_id string, pos int, column_name string, cell string"
+
 
 def stage_undeclared(draft: Draft, exports: DataFrame) -> None:
     """Replace, for each exported collection, a text parent table and one child table per array field.
@@ -36,30 +38,25 @@ def stage_undeclared(draft: Draft, exports: DataFrame) -> None:
     lines = readable_lines(exports).withColumn("update_time", as_export_time(member("body", "update_time")))
     current = latest_per_key(lines.drop("body"), ["collection_name", "doc_id"], ["update_time", "line_no"])
     with cached(flat_records(current.withColumn("body", F.parse_json("doc")))) as records:
-        layouts = _keys_by_table(records)
-        for table in layouts:
-            drop_children(draft, UNDECLARED + table)
-        writes = [partial(draft.replace, UNDECLARED + table, _table(records, table, keys)) for table, keys in layouts.items()]
-        in_parallel(draft.spark, writes)
+        tables = {UNDECLARED + name: _table(records, name, keys) for name, keys in _keys_by_table(records).items()}
+        for table in tables:
+            drop_children(draft, table)
+        in_parallel(draft.spark, [partial(draft.replace, table, rows) for table, rows in tables.items()])
 
 
 def stored_cells(snapshot: Snapshot) -> DataFrame:
     """Every non-null cell of the tables above: ``target_table, doc_id, pos, column_name, cell``."""
-    tables = [small_frame(snapshot.spark, [], "target_table string, doc_id string, pos int, column_name string, cell string")]
-    for table in snapshot.tables():
-        if table.startswith(UNDECLARED):
-            rows = snapshot.read(table)
-            fields = [field for field in rows.schema if JSON_KEY in field.metadata]
-            cells = F.create_map(*[part for field in fields for part in (F.lit(field.metadata[JSON_KEY]), quoted(field.name))])
-            tables.append(
-                rows.select(
-                    F.lit(table.removeprefix(UNDECLARED)).alias("target_table"),
-                    "doc_id",
-                    "pos",
-                    F.explode(cells.cast("map<string,string>")).alias("column_name", "cell"),
-                )
-            )
-    return union_all(tables).where(F.col("cell").isNotNull())
+
+    def cells(rows: DataFrame) -> DataFrame:
+        keys = {field.name: field.metadata[JSON_KEY] for field in rows.schema if JSON_KEY in field.metadata}
+        by_key = F.map_from_arrays(F.lit(list(keys.values())), F.array(*map(quoted, keys))).cast("map<string,string>")
+        return rows.select("doc_id", "pos", F.explode(by_key).alias("column_name", "cell"))
+
+    names = [table.removeprefix(UNDECLARED) for table in snapshot.tables() if table.startswith(UNDECLARED)]
+    if not names:
+        return small_frame(snapshot.spark, [], CELL_SCHEMA)
+    tables = {name: cells(snapshot.read(UNDECLARED + name)) for name in names}
+    return union_labelled(tables, "target_table").dropna(subset=["cell"])
 
 
 def _keys_by_table(records: DataFrame) -> dict[str, list[str]]:

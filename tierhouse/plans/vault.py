@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -23,6 +23,13 @@ ORPHAN_REPORT = "reports/vault_orphans"
 
 HUB_KEYS = {"h_people": "hk_person_id", "h_groups": "hk_group_id", "h_chats": "hk_msg_id"}
 
+# The links that point to a hub made from another file. The other six foreign keys are hashed from the very
+# line that makes their hub row, so a rebuild cannot orphan them.
+GROUP_OF_MESSAGE = ("l_groups", "h_groups")
+SENDER_OF_MESSAGE = ("l_person_chat", "h_people")
+OWNER_OF_GROUP = ("l_chat_owners", "h_people")
+CROSS_FILE_KEYS = (GROUP_OF_MESSAGE, SENDER_OF_MESSAGE, OWNER_OF_GROUP)
+
 # The files carry no status, so every group and every message gets the same one.
 GROUP_STATUS = "active"
 MESSAGE_STATUS = "sent"
@@ -93,11 +100,31 @@ def stored_vault(snapshot: Snapshot) -> VaultTables:
     return {table.removeprefix(VAULT): snapshot.read(table) for table in snapshot.tables() if table.startswith(VAULT)}
 
 
-def vault_orphans(vault: VaultTables) -> DataFrame:
-    """The hash keys in satellites and links that their hub lacks, with the number of rows holding each."""
-    return union_all(
-        orphans({name: rows for name, rows in vault.items() if name != hub_name and key in rows.columns}, vault[hub_name], key)
+def foreign_keys(vault: VaultTables) -> list[tuple[str, str]]:
+    """Every satellite and link with each hub whose key it holds."""
+    return [
+        (name, hub_name)
+        for name, rows in vault.items()
         for hub_name, key in HUB_KEYS.items()
+        if name != hub_name and key in rows.columns
+    ]
+
+
+def orphan_report(findings: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """Stack the orphans found for each table and hub under ``table_name`` and ``column_name``."""
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), F.lit(HUB_KEYS[hub_name]).alias("column_name"), "*")
+        for (name, hub_name), rows in findings.items()
+    )
+
+
+def vault_orphans(vault: VaultTables, checked: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """The hash keys that a hub lacks, for the ``checked`` pairs of table and hub or else for all of them."""
+    return orphan_report(
+        {
+            (name, hub_name): orphans(vault[name], HUB_KEYS[hub_name], vault[hub_name], HUB_KEYS[hub_name])
+            for name, hub_name in checked or foreign_keys(vault)
+        }
     )
 
 
@@ -112,7 +139,7 @@ def rebuild_vault(draft: Draft, loaded_at: datetime) -> None:
     """Replace the whole vault from staging. Links to unknown hubs are kept and reported."""
     people, groups, messages = (draft.read(staging_table(file.table)) for file in CHAT_FILES)
     replace_vault_tables(draft, vault_tables(people, groups, messages), loaded_at)
-    draft.replace(ORPHAN_REPORT, vault_orphans(stored_vault(draft)))
+    draft.replace(ORPHAN_REPORT, vault_orphans(stored_vault(draft), CROSS_FILE_KEYS))
 
 
 def assemble(vault: VaultTables, hub_name: str, *attached: str) -> DataFrame:

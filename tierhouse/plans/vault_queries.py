@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.plans import vault
-from tierhouse.plans.age_groups import AGE_MART, AGE_MART_INPUTS, BUSIEST_GROUPS, publish_age_groups
+from tierhouse.plans.age_groups import AGE_MART, AGE_MART_INPUTS, BUSIEST_GROUPS, busy_writers, publish_age_groups
 from tierhouse.plans.replay import FULL_BATCH, scratch_warehouse
 from tierhouse.plans.staging import staging_table
 from tierhouse.sources.extracts import Extracts
@@ -53,14 +53,27 @@ def vault_build(spark: SparkSession, folder: str) -> DataFrame:
     return vault.assemble(stored, "h_chats", "s_chat_info", "l_groups", "l_person_chat")
 
 
+def _age_vault(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse with the four vault tables that the age mart reads."""
+    extracts = Extracts(spark, folder)
+    with cached(extracts.messages().select("msg_id", "msg_time", "msg_from", "msg_group_id")) as messages:
+        tables = {**vault.person_tables(extracts.people()), **vault.message_keys(messages)}
+        return _published(spark, {name: tables[name] for name in AGE_MART_INPUTS})
+
+
+def busiest_group_writers(
+    spark: SparkSession, folder: str, year: int = AGE_REPORT_YEAR, groups: int = BUSIEST_GROUPS
+) -> DataFrame:
+    """The people behind the age mart, found by following the vault's links from the busiest groups."""
+    writers = busy_writers(vault.stored_vault(_age_vault(spark, folder).snapshot()), year, groups)
+    return writers.select("hk_person_id", "name", "country", "age", "age_group", "messages")
+
+
 def mart_user_age_groups(
     spark: SparkSession, folder: str, year: int = AGE_REPORT_YEAR, groups: int = BUSIEST_GROUPS
 ) -> DataFrame:
     """Publish from the vault how many people of each age band write in the busiest groups."""
-    extracts = Extracts(spark, folder)
-    with cached(extracts.messages().select("msg_id", "msg_time", "msg_from", "msg_group_id")) as messages:
-        tables = {**vault.person_tables(extracts.people()), **vault.message_keys(messages)}
-        warehouse = _published(spark, {name: tables[name] for name in AGE_MART_INPUTS})
+    warehouse = _age_vault(spark, folder)
     with warehouse.publishing() as draft:
         publish_age_groups(draft, year, groups)
     return warehouse.read(AGE_MART).orderBy("age_group")

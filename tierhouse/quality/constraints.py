@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierhouse.operators.checks import READABLE_TIME, bound_violations, fits_type, key_violations, rule_violations
-from tierhouse.operators.frames import union_labelled
+from tierhouse.functions.hashing import hash_key
+from tierhouse.operators.checks import (
+    READABLE_TIME,
+    bound_violations,
+    fits_type,
+    key_violations,
+    orphans,
+    rule_violations,
+    without_id,
+)
+from tierhouse.operators.frames import project, union_all, union_labelled
 from tierhouse.operators.versions import newest_snapshot
-from tierhouse.plans import star
-from tierhouse.plans.vault import vault_orphans, vault_tables
-from tierhouse.sources.deliveries import TIME_COLUMNS, range_rules, with_times
+from tierhouse.plans import star, vault
+from tierhouse.sources.change_log import decode_entries, unusable_entries
+from tierhouse.sources.deliveries import TIME_COLUMNS, invalid_deliveries, range_rules, snapshot_deliveries, with_times
+from tierhouse.sources.documents import unreadable_lines
 from tierhouse.sources.extracts import Extracts
-from tierhouse.sources.messaging import CHAT_FILES
+from tierhouse.sources.messaging import CHAT_FILES, GROUPS, PEOPLE
 
 # The widest amount that downstream databases accept as a tip.
 TIPS_TYPE = "decimal(10,2)"
@@ -54,15 +65,50 @@ def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The hub rows that the vault's links and satellites would point to in vain."""
+    """The hub rows that the vault's links and satellites would point to in vain.
+
+    Only the three foreign keys that cross from one file to another can fail. They are compared as plain ids,
+    and just the missing ones are hashed.
+    """
     extracts = Extracts(spark, folder)
-    return vault_orphans(vault_tables(extracts.people(), extracts.groups(), extracts.messages()))
+    people, groups = extracts.table(PEOPLE.table), extracts.table(GROUPS.table)
+    missing = vault.orphan_report(
+        {
+            vault.GROUP_OF_MESSAGE: orphans(extracts.messages(), "msg_group_id", groups, "id"),
+            vault.SENDER_OF_MESSAGE: orphans(extracts.messages(), "msg_from", people, "id"),
+            vault.OWNER_OF_GROUP: orphans(extracts.groups(), "owner_id", people, "id"),
+        }
+    )
+    return missing.withColumn("missing_key", hash_key("missing_key"))
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw value that is too long, too large or not a readable time for its target column."""
     extracts = Extracts(spark, folder)
-    misfits = {file.table: bound_violations(extracts.table(file.table), "line_no", file.bounds()) for file in CHAT_FILES}
+    misfits = {
+        file.table: bound_violations(extracts.table(file.table), "line_no", file.bounds()) for file in CHAT_FILES
+    }
     delivery_bounds = {**dict.fromkeys(TIME_COLUMNS, READABLE_TIME), "tips": fits_type(TIPS_TYPE)}
     misfits["api_delivery"] = bound_violations(extracts.table("api_delivery"), "record_no", delivery_bounds)
     return union_labelled(misfits, "table_name")
+
+
+def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each source the loads will quarantine, by reason, with the first such row's position."""
+    extracts = Extracts(spark, folder)
+    deliveries, couriers = (newest_snapshot(extracts.table(table)) for table in ("api_delivery", "api_deliveryman"))
+    rejected = [
+        ("change_log", unusable_entries(decode_entries(extracts.table("change_log"))), "log_id"),
+        ("doc_exports", unreadable_lines(extracts.table("doc_exports")), "line_no"),
+        ("api_delivery", without_id(deliveries, "delivery_id"), "record_no"),
+        ("api_delivery", invalid_deliveries(snapshot_deliveries(deliveries)), "record_no"),
+        ("api_deliveryman", without_id(couriers, "deliveryman_id"), "record_no"),
+        *[(file.table, without_id(extracts.table(file.table), file.key), "line_no") for file in CHAT_FILES],
+    ]
+    stacked = union_all(
+        project(rows, {"table_name": F.lit(table), "reason": "reason", "row_no": position})
+        for table, rows, position in rejected
+    )
+    return stacked.groupBy("table_name", "reason").agg(
+        F.count("*").alias("rejected_rows"), F.min("row_no").alias("first_row_no")
+    )

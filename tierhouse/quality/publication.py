@@ -64,7 +64,10 @@ def checked_publish(spark: SparkSession, folder: str) -> DataFrame:
     attempts = []
     for batch, arrived in arrivals(Extracts(spark, folder).tables("api_delivery")):
         records = arrived["api_delivery"]
-        for attempt, rows in (("raw", with_times(records)), ("cleaned", valid_deliveries(snapshot_deliveries(records)))):
+        if records.isEmpty():
+            continue
+        offers = {"raw": with_times(records), "cleaned": valid_deliveries(snapshot_deliveries(records))}
+        for attempt, rows in offers.items():
             verdict = publish_checked(warehouse, DELIVERIES.table, DELIVERIES.rows(rows), DELIVERIES.key, rules)
             visible = warehouse.snapshot()
             visible_rows = visible.read(DELIVERIES.table).count() if visible.has(DELIVERIES.table) else 0

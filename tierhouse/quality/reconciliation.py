@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import differs
 from tierhouse.functions.hashing import hash_key
+from tierhouse.functions.pay import courier_payout, money
 from tierhouse.functions.times import moment
 from tierhouse.operators.frames import union_labelled
+from tierhouse.operators.skew import HotKeys, lookup
+from tierhouse.plans.courier_income import COURIER_MONTH, with_order_cost
 from tierhouse.plans.watermarks import DOCUMENT_FLOOR, newest_times
 from tierhouse.sources.change_log import latest_images, logged_rows
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.schemas import LOYALTY_TABLES
+from tierhouse.storage.scratch import materialize
 
 
 def delivery_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +46,9 @@ def delta_missed_documents(spark: SparkSession, folder: str) -> DataFrame:
     is_staged = (F.col("load_no") == min(newest, default=0)) | (F.col("update_time") > mark_of_load)
 
     version = F.struct("update_time", "load_no", "cost", "final_status")
-    held = versions.groupBy("order_id").agg(F.max(version).alias("full"), F.max(F.when(is_staged, version)).alias("staged"))
+    held = versions.groupBy("order_id").agg(
+        F.max(version).alias("full"), F.max(F.when(is_staged, version)).alias("staged")
+    )
     return held.where(differs(F.col("full").dropFields("load_no"), F.col("staged").dropFields("load_no"))).select(
         "order_id",
         F.when(F.col("staged").isNull(), "never_staged").otherwise("outdated").alias("problem"),
@@ -55,7 +61,7 @@ def unlogged_changes(snapshot: DataFrame, images: DataFrame) -> DataFrame:
     key, content = F.col(snapshot.columns[0]).alias("row_id"), F.struct(*snapshot.columns)
     actual = snapshot.select(key, content.alias("actual"))
     logged = latest_images(images).select(key, content.alias("logged"), "log_id")
-    problem = F.when(F.col("logged").isNull(), "not_logged").when(F.col("actual").isNull(), "deleted").otherwise("differs")
+    problem = F.when(F.isnull("logged"), "not_logged").when(F.isnull("actual"), "deleted").otherwise("differs")
     disagreeing = actual.join(logged, "row_id", "full").where(differs("actual", "logged"))
     return disagreeing.select("row_id", problem.alias("problem"), "log_id")
 
@@ -89,3 +95,29 @@ def link_key_collision_audit(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("link_rows") > 1)
         .select("link_name", hash_key("key_text").alias("old_key"), "link_rows", "first_id")
     )
+
+
+def shared_instant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The courier months that a time dimension with a row per delivery, not per instant, would miscount.
+
+    Facts find their time row by timestamp. In such a warehouse each of *k* deliveries created at one instant
+    gets *k* facts and is paid *k* times. The facts are weighted here instead of being multiplied.
+    """
+    extracts = Extracts(spark, folder)
+    deliveries = materialize(extracts.deliveries().drop("delivery_address", "tips", "record_no", "load_no"))
+    instants = deliveries.groupBy("order_date_created").agg(F.count("*").alias("copies"))
+    weighted = lookup(deliveries, instants, ["order_date_created"], spread_by=["delivery_id"])
+    priced = with_order_cost(weighted, extracts.orders(), HotKeys.find(deliveries, ["order_id"]))
+
+    def income(weight: Column) -> Column:
+        turnover = money(F.sum(F.col("cost") * weight.cast("decimal(15,0)")))
+        return courier_payout(turnover, F.sum(F.col("rating") * weight), F.sum(F.when(F.isnotnull("rating"), weight)))
+
+    months = priced.groupBy(*COURIER_MONTH).agg(
+        F.count("*").alias("orders_amount"),
+        F.sum("copies").alias("inflated_orders"),
+        income(F.lit(1)).alias("income"),
+        income(F.col("copies")).alias("inflated_income"),
+    )
+    miscounted = months.where(F.col("inflated_orders") > F.col("orders_amount"))
+    return miscounted.join(extracts.couriers(), "deliveryman_id", "left_semi")

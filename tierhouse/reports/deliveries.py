@@ -39,7 +39,8 @@ def courier_income_restatement(spark: SparkSession, folder: str, old_load: int =
 def restaurant_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered turnover by restaurant and month, with a subtotal per restaurant and a grand total."""
     extracts = Extracts(spark, folder)
-    delivered = extracts.deliveries().groupBy("order_id", month_start("order_date_created").alias("month_start")).count()
+    month = month_start("order_date_created").alias("month_start")
+    delivered = extracts.deliveries().groupBy("order_id", month).count()
     facts = delivered.join(extracts.orders(), "order_id").withColumn("restaurant_id", F.col("restaurant.id"))
     # Spark's rollup of no rows has no total. One row that counts for nothing makes sure there is one.
     nothing = spark.range(1).select(F.lit(0).alias("count"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,29 +83,31 @@ def client_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.withColumn("retention", F.col("active_clients") / cohort_size)
 
 
-def menu_price_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The order lines whose price cannot be confirmed by the menu that was in force when they were ordered."""
-    extracts = Extracts(spark, folder)
-    menu_versions = decode_collection(extracts.table("doc_exports"), "restaurants").select(
+def _menu_versions(exports: DataFrame) -> DataFrame:
+    items = F.arrays_zip(F.col("menu._id").alias("dish_id"), F.col("menu.price").alias("menu_price"))
+    return decode_collection(exports, "restaurants").select(
         F.col("doc_id").alias("restaurant_id"),
         "update_time",
         "arrival",
         F.col("arrival").alias("menu_no"),
-        F.arrays_zip(F.col("menu._id").alias("dish_id"), F.col("menu.price").alias("menu_price")).alias("items"),
-    )
-    placed = extracts.orders().select(
-        "order_id",
-        F.col("restaurant.id").alias("restaurant_id"),
-        "order_date",
-        F.arrays_zip(F.col("ordered_dish.id").alias("dish_id"), F.col("ordered_dish.price").alias("paid_price")).alias(
-            "lines"
-        ),
-    )
-    menus, orders = in_parallel(
-        spark, [lambda: materialize(menu_versions), lambda: materialize(placed.dropna(subset=["restaurant_id", "order_date"]))]
+        items.alias("items"),
     )
+
+
+def _priced_orders(orders: DataFrame) -> DataFrame:
+    lines = F.arrays_zip(F.col("ordered_dish.id").alias("dish_id"), F.col("ordered_dish.price").alias("paid_price"))
+    placed = orders.withColumns({"restaurant_id": F.col("restaurant.id"), "lines": lines})
+    return placed.select("order_id", "restaurant_id", "order_date", "lines").dropna()
+
+
+def menu_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines whose price cannot be confirmed by the menu that was in force when they were ordered."""
+    extracts = Extracts(spark, folder)
+    inputs = (_menu_versions(extracts.table("doc_exports")), _priced_orders(extracts.orders()))
+    menus, orders = in_parallel(spark, [partial(materialize, rows) for rows in inputs])
     with_menu = as_of_join(orders, menus.drop("items"), "restaurant_id", "order_date", "update_time", "arrival")
-    lines = materialize(child_rows(with_menu, "lines", ["order_id", "menu_no"]).dropna(subset=["dish_id", "paid_price"]))
+    all_lines = child_rows(with_menu, "lines", ["order_id", "menu_no"])
+    lines = materialize(all_lines.dropna(subset=["dish_id", "paid_price"]))
     items = (
         child_rows(menus, "items", ["menu_no"])
         .groupBy("menu_no", "dish_id")

@@ -19,10 +19,9 @@ from tierhouse.functions.json_values import (
     as_object_id,
     as_string,
     member,
-    parse_strictly,
 )
-from tierhouse.operators.frames import evaluate_once
 from tierhouse.operators.numbering import number_in_order
+from tierhouse.operators.parsing import with_parsed_json
 from tierhouse.operators.versions import latest_per_key
 
 Decoder = Callable[[Column], Column]
@@ -102,8 +101,7 @@ def read_export_files(
 
 def parse_lines(exports: DataFrame) -> DataFrame:
     """Add each line's parsed ``body`` and its ``doc_id``. A line is readable if it has that id."""
-    parsed = evaluate_once(exports, "body", parse_strictly("doc"))
-    return parsed.withColumn("doc_id", as_object_id(member("body", "_id")))
+    return with_parsed_json(exports, "body", "doc").withColumn("doc_id", as_object_id(member("body", "_id")))
 
 
 def readable_lines(exports: DataFrame) -> DataFrame:

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tierhouse.operators.frames import conform
+from tierhouse.sources.schemas import schema_of
+from tierhouse.storage.scratch import is_single_machine
+
+# The session setting that names the database to use when a query is not given one.
+DATABASE_URL_SETTING = "spark.tierhouse.jdbc.url"
+
+# The longest text that the embedded database can compare.
+EMBEDDED_TEXT_TYPE = "VARCHAR(32672)"
 
 
 class KeyRange(NamedTuple):
@@ -28,31 +37,37 @@ def _quote(column: str) -> str:
 
 @dataclass(frozen=True)
 class Database:
-    """A database that speaks standard SQL. ``connections`` limits how many tasks use it at once."""
+    """A database that speaks standard SQL.
+
+    ``connections`` limits how many tasks use it at once. ``text_type``, such as ``VARCHAR(255)``, replaces the
+    type that Spark would choose for the text columns of new tables.
+    """
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 10_000
-
-    def create_if_absent(self, table: str, schema: StructType, column_types: str | None = None) -> None:
-        """Create an empty table unless it exists. ``column_types``, like ``name VARCHAR(255)``, overrides types."""
-        writer = self.spark.createDataFrame([], schema).limit(0).write
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
+    text_type: str | None = None
+
+    def create_if_absent(self, table: str, schema: StructType) -> None:
+        """Create an empty table unless it exists."""
+        writer = self.spark.createDataFrame([], schema).where("false").write
+        texts = [column.name for column in schema if isinstance(column.dataType, StringType)]
+        if self.text_type and texts:
+            writer = writer.option("createTableColumnTypes", ", ".join(f"`{name}` {self.text_type}" for name in texts))
         writer.jdbc(self.url, table, "ignore", dict(self.properties))
 
-    def replace_rows(self, table: str, rows: DataFrame, column_types: str | None = None) -> None:
+    def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace the content of a keyed table, matching columns by name; on failure the old rows stay.
 
         Tasks fill a loading table, and one transaction then moves its rows over. That also removes the
         copies left by a task that committed and was retried because its executor was lost.
         """
-        self.create_if_absent(table, rows.schema, column_types)
+        self.create_if_absent(table, rows.schema)
         loading = f"{table}_{uuid4().hex[:12]}"
         columns = ", ".join(map(_quote, rows.columns))
-        self.create_if_absent(loading, rows.schema, column_types)
+        self.create_if_absent(loading, rows.schema)
         try:
             writer = rows.repartition(self.connections, *rows.columns).write.option("batchsize", self.batch_size)
             writer.jdbc(self.url, loading, "append", dict(self.properties))
@@ -78,6 +93,11 @@ class Database:
         options = {**self.properties, "fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
         return conform(self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options), schema)
 
+    def read_raw_tables(self, tables: Mapping[str, str]) -> dict[str, DataFrame]:
+        """Read database tables, each mapped to the raw table whose schema it has, keyed by those raw tables."""
+        schemas = {raw: schema_of(raw) for raw in tables.values()}
+        return {raw: self.read_table(table, schemas[raw], schemas[raw].names[0]) for table, raw in tables.items()}
+
     def key_ranges(self, table: str, key: str) -> list[KeyRange]:
         """Cut a table into at most ``connections`` key ranges of similar size, however its keys are spread.
 
@@ -130,3 +150,22 @@ class Database:
         finally:
             connection.rollback()
             connection.close()
+
+
+@contextmanager
+def default_database(spark: SparkSession) -> Iterator[Database]:
+    """The database that the session names or, on a single machine, a throwaway one inside Spark's process."""
+    if url := spark.conf.get(DATABASE_URL_SETTING, None):
+        yield Database(spark, url)
+        return
+    if not is_single_machine(spark):
+        raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
+    java = spark._jvm.java
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:tierhouse_{uuid4().hex}"
+    try:
+        yield Database(spark, f"{url};create=true", text_type=EMBEDDED_TEXT_TYPE)
+    finally:
+        # Derby reports that it has dropped a database by raising.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext, suppress
-from uuid import uuid4
+from contextlib import nullcontext
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,11 +15,8 @@ from tierhouse.operators.numbering import number_in_order
 from tierhouse.operators.schemaless import child_columns
 from tierhouse.sources.documents import current_orders, parse_lines, readable_lines, repaired_statuses
 from tierhouse.sources.extracts import Extracts
-from tierhouse.sources.jdbc import Database
-from tierhouse.storage.scratch import is_single_machine, materialize
-
-# The session setting that names the database to use when a query is not given one.
-DATABASE_URL_SETTING = "spark.tierhouse.jdbc.url"
+from tierhouse.sources.jdbc import Database, default_database
+from tierhouse.storage.scratch import materialize
 
 
 def decode_extended_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,25 +70,6 @@ def document_ordinals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@contextmanager
-def default_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that the session names or, on a single machine, a throwaway one inside Spark's process."""
-    if url := spark.conf.get(DATABASE_URL_SETTING, None):
-        yield Database(spark, url)
-        return
-    if not is_single_machine(spark):
-        raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
-    java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:tierhouse_{uuid4().hex}"
-    try:
-        yield Database(spark, f"{url};create=true")
-    finally:
-        # Derby reports that it has dropped a database by raising.
-        with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
-
-
 def database_round_trip(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Publish the payments twice to a database table with another column order, and extract that table."""
     payments = Extracts(spark, folder).table("src_payment")

@@ -28,7 +28,9 @@ from tierhouse.streaming.sinks import KeyedTable, start_stream, within_range_of
 
 SEEN_ORDERS = KeyedTable("live/seen_orders", "order_id string, order_load int", keys=("order_id",))
 WAITING_DELIVERIES = KeyedTable(
-    "live/waiting_deliveries", "delivery_id string, order_id string, delivery_load int", keys=("delivery_id", "order_id")
+    "live/waiting_deliveries",
+    "delivery_id string, order_id string, delivery_load int",
+    keys=("delivery_id", "order_id"),
 )
 MATCHES = KeyedTable(
     "live/delivery_matches",
@@ -123,7 +125,8 @@ def match_deliveries_to_orders(
 
 
 def _shares(records: DataFrame, orders: DataFrame) -> DataFrame:
-    newest = latest_per_key(with_times(records).dropna(subset=["delivery_id"]), ["delivery_id"], ["load_no", "record_no"])
+    identified = records.dropna(subset=["delivery_id"])
+    newest = with_times(latest_per_key(identified, ["delivery_id"], ["load_no", "record_no"]))
     costs = orders.select("order_id", money("cost").alias("cost"), F.lit(True).alias("has_order"))
     hot = HotKeys.find(records, ["order_id"])
     priced = lookup(newest, costs, ["order_id"], spread_by=["delivery_id"], how="left", hot=hot)

@@ -34,7 +34,7 @@ def route_change_log(log: DataFrame, warehouse: Warehouse, interval: str | None
 
 def upsert_client_accounts(log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each loyalty account's newest logged state and its number of entries. State is one row per client."""
-    newest = F.max(F.struct(*ENTRY_ORDER, "bonus_balance", "category_id"))
-    accounts = logged_rows(log, "client").groupBy("client_id").agg(newest.alias("newest"), F.count("*").alias("changes"))
+    newest = F.max(F.struct(*ENTRY_ORDER, "bonus_balance", "category_id")).alias("newest")
+    accounts = logged_rows(log, "client").groupBy("client_id").agg(newest, F.count("*").alias("changes"))
     changed = accounts.select("client_id", "newest.*", "changes")
     return start_stream(changed, warehouse, "client_accounts", CLIENT_ACCOUNTS.upsert, interval)

@@ -24,6 +24,7 @@ WRITTEN_BY = "_batch_no"
 MERGE_FAN_IN = 16
 
 BatchJob = Callable[[Draft, DataFrame, Batch], None]
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def publish_batch(warehouse: Warehouse, name: str, job: BatchJob, rows: DataFrame, batch_id: int) -> None:
@@ -72,7 +73,7 @@ class AppendTable:
         """All rows; none before the first batch."""
         return snapshot.read(self.name) if snapshot.has(self.name) else small_frame(snapshot.spark, [], self.schema)
 
-    def append(self, draft: Draft, rows: DataFrame, batch: Batch, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def append(self, draft: Draft, rows: DataFrame, batch: Batch, merge: Merge | None = None) -> None:
         """Add a batch's rows. When parts are merged, ``merge`` may shrink their combined rows."""
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
         span = 1
