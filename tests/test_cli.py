@@ -7,6 +7,7 @@ from tierhouse.cli import main
 from tierhouse.definitions import defining_sql
 from tierhouse.plans.star_queries import star_full_load
 from tierhouse.quality.constraints import check_ranges
+from tierhouse.sources.jdbc import DATABASE_URL_SETTING, default_database
 
 
 def test_a_delta_without_news_republishes_the_full_loads_mart(spark, small_sample, tmp_path, capsys):
@@ -27,3 +28,12 @@ def test_a_query_is_named_by_its_path(spark, sample, tmp_path):
 def test_a_stream_catches_up_in_the_given_warehouse(spark, small_sample, warehouse):
     main(["stream", "stream_client_upsert", f"--landing={small_sample}", f"--warehouse={warehouse.folder.path}"])
     assert warehouse.snapshot().tables() == ["live/client_accounts"]
+
+
+def test_a_result_can_be_published_to_a_database(spark, sample, request):
+    expected = check_ranges(spark, sample)
+    with default_database(spark) as database:
+        spark.conf.set(DATABASE_URL_SETTING, database.url)
+        request.addfinalizer(lambda: spark.conf.unset(DATABASE_URL_SETTING))
+        main(["query", "quality.constraints.check_ranges", f"--landing={sample}", "--database-table=violations"])
+        assert_same_rows(database.read_table("violations", expected.schema, "record_no"), expected)

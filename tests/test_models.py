@@ -133,10 +133,10 @@ def test_results_are_whole_and_accurate(model, landing, request, side_by_side, s
     side_by_side(request, lambda model, landing: model(*inputs[landing]))
 
 
-def trip(name, day, minutes=40, **fields):
+def trip(name, day, minutes=40, order_id="o1", **fields):
     start = datetime.fromisoformat(day)
     times = {"order_date_created": str(start), "delivery_time": str(start + timedelta(minutes=minutes))}
-    return delivery(name, "o1", **times, **fields)
+    return delivery(name, order_id, **times, **fields)
 
 
 PREDICTIONS = {
@@ -192,16 +192,18 @@ def test_planted_manipulations_are_flagged_and_honest_couriers_are_not(spark, tm
         "unusually many deliveries": {},
         "rating off the scale": {"rating": 11},
         "delivered before it was ordered": {"minutes": -1},
+        "paid twice for one order": {"order_id": "o0"},
     }
     couriers = planted | {f"honest {number}": {} for number in range(40)}
     trips = []
     for courier, habit in couriers.items():
         for number in range(600 if "many" in courier else 25):
             usual = {"minutes": rng.randint(30, 60), "rating": rng.randint(5, 10), "tips": Decimal(rng.randint(0, 90))}
+            usual["order_id"] = f"o{len(trips)}"
             trips.append(trip(f"{courier} {number}", "2024-12-05", deliveryman_id=courier, **usual | habit))
     folder = write_landing(
         tmp_path,
-        order_docs=[order("o1")],
+        order_docs=[order(f"o{number}") for number in range(len(trips))],
         api_delivery=numbered("record_no", trips),
         api_deliveryman=numbered("record_no", [{"load_no": 1, "deliveryman_id": name} for name in couriers]),
     )

@@ -18,7 +18,7 @@ from tierhouse.operators.frames import MissingColumnError, small_frame
 from tierhouse.sources import rest
 from tierhouse.sources.csv_files import read_csv, write_csv
 from tierhouse.sources.documents import order_docs_from_exports, read_export_files
-from tierhouse.sources.jdbc import default_database
+from tierhouse.sources.jdbc import Database, default_database
 from tierhouse.sources.schemas import schema_of
 
 
@@ -87,7 +87,7 @@ def test_a_failed_fetch_and_an_unknown_resource_raise(spark, tmp_path):
 
 def test_database_reads_are_balanced_when_a_few_keys_lie_far_out(spark):
     outliers = small_frame(spark, [(2**63 - 1,), (-(2**63),), (None,)], "id bigint")
-    rows = spark.range(400).union(outliers).withColumn("note", F.lit(" it's "))
+    rows = spark.range(400).union(outliers).withColumn("note", F.when(F.col("id") != 7, " it's "))
     with default_database(spark) as embedded:
         database = replace(embedded, connections=4, batch_size=10)
         database.replace_rows("notes", rows)
@@ -103,3 +103,15 @@ def test_a_failed_database_publication_keeps_the_old_rows(spark):
         with pytest.raises(Py4JJavaError):
             database.replace_rows("numbers", spark.range(9).withColumn("unknown_column", F.lit(1)))
         assert_same_rows(database.read_table("numbers", spark.range(0).schema, "id"), spark.range(3))
+
+
+def test_rows_that_a_retried_task_inserted_twice_are_published_once(spark):
+    retried = [spark.range(2)]
+
+    class LosesAnExecutor(Database):
+        def append_rows(self, table, rows):
+            super().append_rows(table, rows.union(retried.pop()) if retried else rows)
+
+    with default_database(spark) as database:
+        LosesAnExecutor(spark, database.url).replace_rows("numbers", spark.range(5))
+        assert_same_rows(database.read_table("numbers", spark.range(0).schema, "id"), spark.range(5))

@@ -14,7 +14,7 @@ from tests.comparison import assert_same_rows, select
 from tests.landing import numbered, order, raw_frame
 from tierhouse.operators.frames import small_frame
 from tierhouse.plans import staging, watermarks
-from tierhouse.plans.batches import Batch, mark_consumed, pending_batches, read_with_flags
+from tierhouse.plans.batches import Batch, mark_consumed, merge_consumed, pending_batches, read_with_flags
 from tierhouse.plans.replicas import capture_snapshot
 from tierhouse.plans.staging_queries import capture_changes
 from tierhouse.quality.constraints import rejection_summary
@@ -126,6 +126,17 @@ def test_the_ledger_selects_pending_batches_and_sets_flags(spark, warehouse):
     assert pending_batches(warehouse.snapshot(), "t") == [3]
 
 
+def test_merging_consumed_batches_changes_neither_rows_nor_what_is_pending(spark, warehouse):
+    for number in (1, 2, 3, 4):
+        publish(warehouse, Batch(number, NOON).write, "t", spark.range(number))
+    publish(warehouse, mark_consumed, "t", [1, 2, 4])
+    before = warehouse.snapshot()
+    publish(warehouse, merge_consumed, "t", 1)
+    after = warehouse.snapshot()
+    assert (after.parts("t"), pending_batches(after, "t")) == ([1, 3, 4], [3])
+    assert_same_rows(read_with_flags(after, "t"), read_with_flags(before, "t"))
+
+
 def test_captured_images_hold_the_new_values(harsh, awkward):
     fields = "delivery_id order_id order_date_created deliveryman_id delivery_address delivery_time rating tips".split()
     records = select(awkward, f"SELECT load_no, {', '.join(fields)} FROM snapshot_deliveries")
@@ -148,9 +159,9 @@ def test_a_refused_publication_keeps_the_table_and_stores_the_offenders(spark, w
         return publish_checked(warehouse, "t", candidates, "id", {"too large": candidates["size"] < 10})
 
     assert offer((1, None), (2, 2)) == (2, 0, True)
-    assert offer((1, 1), (2, 2), (2, 20), (None, 3)) == (4, 3, False)
+    assert offer((1, 1), (2, 2), (2, 2), (2, 20), (None, 3)) == (5, 4, False)
     assert_same_rows(warehouse.read("t"), [(1, None), (2, 2)])
-    offenders = [(2, 2, "id is repeated"), (2, 20, "id is repeated; too large"), (None, 3, "id is null")]
+    offenders = [(2, 2, 2, "id is repeated"), (2, 20, 1, "id is repeated; too large"), (None, 3, 1, "id is null")]
     assert_same_rows(warehouse.read("quarantine/t"), offenders)
 
 

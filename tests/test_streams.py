@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -123,3 +123,8 @@ def test_merging_small_parts_keeps_updates_and_removals(spark, warehouse):
             table.upsert(draft, small_frame(spark, rows, table.schema), batch, removed=F.isnull("v"))
     assert warehouse.snapshot().parts("t") == [MERGE_FAN_IN, 2 * MERGE_FAN_IN]
     assert_same_rows(table.read(warehouse.snapshot()), [(1, 2), (3, 1), (4, 2)])
+
+
+def test_streaming_a_missing_table_fails(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.stream_group_activity(spark, str(tmp_path))

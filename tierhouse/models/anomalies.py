@@ -53,6 +53,7 @@ def _moments(value: Column) -> Column:
 def _courier_months(priced: DataFrame) -> DataFrame:
     moments = [_moments(value).alias(name) for name, value in _signals().items()]
     impossible = [F.when(F.bool_or(happened), reason) for reason, happened in _impossibilities().items()]
+    impossible.append(F.when(F.count_distinct("order_id") < F.count("*"), "paid twice for one order"))
     return priced.groupBy(*COURIER_MONTH).agg(
         F.count("*").alias("deliveries"),
         courier_payout(F.sum("cost"), F.sum("rating"), F.count("rating")).alias("payout"),

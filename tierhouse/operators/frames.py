@@ -45,15 +45,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 def as_text(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Turn columns into staging text. Timestamps and the columns in ``keep`` stay typed; null stays null."""
-
-    def text(name: str, data_type: DataType) -> Column:
-        if name in keep or isinstance(data_type, TimestampNTZType):
-            return quoted(name)
-        if isinstance(data_type, (StructType, ArrayType, MapType)):
-            return F.to_json(quoted(name), ROW_IMAGE_OPTIONS)
-        return quoted(name).cast("string")
-
-    return project(rows, {field.name: text(field.name, field.dataType) for field in rows.schema})
+    texts = {}
+    for field in rows.schema:
+        if field.name not in keep and not isinstance(field.dataType, (StringType, TimestampNTZType)):
+            value, is_nested = quoted(field.name), isinstance(field.dataType, (StructType, ArrayType, MapType))
+            texts[field.name] = F.to_json(value, ROW_IMAGE_OPTIONS) if is_nested else value.cast("string")
+    return rows.withColumns(texts)
 
 
 def require_columns(present: Collection[str], required: Iterable[str], where: str) -> None:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tierhouse.functions.columns import quoted
-from tierhouse.operators.frames import project
 
 
 def array_fields(documents: DataFrame) -> list[str]:
@@ -26,13 +25,10 @@ def first_value(value: Column, data_type: DataType) -> Column:
 
 def parent_rows(documents: DataFrame, link: str) -> DataFrame:
     """One flat row per document. Each non-null array is replaced by the ``link`` value its children carry."""
-
-    def cell(name: str, data_type: DataType) -> Column:
-        if isinstance(data_type, ArrayType):
-            return F.when(quoted(name).isNotNull(), F.col(link).cast("string"))
-        return first_value(quoted(name), data_type)
-
-    return project(documents, {field.name: cell(field.name, field.dataType) for field in documents.schema})
+    links = {name: F.when(quoted(name).isNotNull(), F.col(link).cast("string")) for name in array_fields(documents)}
+    objects = [field for field in documents.schema if isinstance(field.dataType, StructType)]
+    pointers = {field.name: first_value(quoted(field.name), field.dataType) for field in objects}
+    return documents.withColumns(links | pointers)
 
 
 def child_rows(documents: DataFrame, array: str, link: Sequence[str]) -> DataFrame:

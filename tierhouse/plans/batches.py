@@ -57,6 +57,15 @@ def mark_consumed(draft: Draft, table: str, batches: Iterable[int]) -> None:
         draft.state(LEDGER)[table] = consumed
 
 
+def merge_consumed(draft: Draft, table: str, after: int = 0) -> None:
+    """Store the consumed batches numbered above ``after`` as one part, to keep frequent loads from piling up files."""
+    consumed = consumed_batches(draft, table)
+    merged = [number for number in consumed if number > after]
+    if len(merged) > 1:
+        draft.replace_parts(table, draft.read(table, merged), merged[-1], absorbing=merged)
+        draft.state(LEDGER)[table] = [*consumed[: -len(merged)], merged[-1]]
+
+
 def read_with_flags(snapshot: Snapshot, table: str) -> DataFrame:
     """A staging table with ``flag`` set on consumed rows. It comes from the ledger, so no file is rewritten."""
     return snapshot.read(table).withColumn("flag", ~F.col("batch_no").isin(pending_batches(snapshot, table)))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.checks import broken_rules
 from tierhouse.operators.frames import small_frame
-from tierhouse.operators.skew import lookup
+from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.plans.replay import arrivals, scratch_warehouse
 from tierhouse.plans.staging import quarantine_table
 from tierhouse.plans.star import DELIVERIES
 from tierhouse.sources.deliveries import TIME_COLUMNS, range_rules, snapshot_deliveries, valid_deliveries, with_times
 from tierhouse.sources.extracts import Extracts
-from tierhouse.storage.scratch import cached
+from tierhouse.storage.scratch import cached, materialize_measuring
 from tierhouse.storage.warehouse import Warehouse
 
 ATTEMPT_LOG = "control/publication_attempts"
@@ -33,6 +33,14 @@ class Verdict(NamedTuple):
     published: bool
 
 
+def _offenders(rows: DataFrame, key: str, repeated_keys: DataFrame, broken: Column) -> DataFrame:
+    """The bad rows with their ``reason``. Identical rows, which no salt could spread, become one with a count."""
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    repeated = repeated_keys.select(key, F.lit(f"{key} is repeated").alias("reason"))
+    flagged = lookup(distinct, repeated, [key], spread_by=rows.columns, how="left", hot=HotKeys.find(rows, [key]))
+    return flagged.withColumn("reason", F.concat_ws("; ", "reason", broken)).where(F.col("reason") != "")
+
+
 def publish_checked(
     warehouse: Warehouse, table: str, candidates: DataFrame, key: str, rules: Mapping[str, Column]
 ) -> Verdict:
@@ -41,19 +49,19 @@ def publish_checked(
     Otherwise the table stays as it was, and the offending rows go to its quarantine with their reasons.
     """
     broken = broken_rules({f"{key} is null": F.col(key).isNotNull(), **rules})
+    is_repeated = F.col("holders") > 1
     with cached(candidates) as rows, warehouse.publishing() as draft:
-        per_key = rows.groupBy(key).agg(F.count("*").alias("copies"), F.count_if(F.size(broken) > 0).alias("breaking"))
-        bad = F.when(F.col("copies") > 1, F.col("copies")).otherwise(F.col("breaking"))
-        candidate_rows, bad_rows = (total or 0 for total in per_key.agg(F.sum("copies"), F.sum(bad)).first())
-        if bad_rows:
-            repeated = per_key.where(F.col("copies") > 1).select(key, F.lit(f"{key} is repeated").alias("reason"))
-            flagged = lookup(rows, repeated, [key], spread_by=rows.columns, how="left")
-            refused = flagged.withColumn("reason", F.concat_ws("; ", "reason", broken)).where(F.col("reason") != "")
-            quarantine = quarantine_table(table)
-            draft.append(quarantine, refused, len(draft.parts(quarantine)))
+        per_key, seen = materialize_measuring(
+            rows.groupBy(key).agg(F.count("*").alias("holders"), F.count_if(F.size(broken) > 0).alias("breaking")),
+            candidates=F.zeroifnull(F.sum("holders")),
+            bad=F.zeroifnull(F.sum(F.when(is_repeated, F.col("holders")).otherwise(F.col("breaking")))),
+        )
+        if seen["bad"]:
+            quarantine, offenders = quarantine_table(table), _offenders(rows, key, per_key.where(is_repeated), broken)
+            draft.append(quarantine, offenders, len(draft.parts(quarantine)))
         else:
             draft.replace(table, rows)
-    return Verdict(candidate_rows, bad_rows, published=not bad_rows)
+    return Verdict(seen["candidates"], seen["bad"], published=not seen["bad"])
 
 
 def checked_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tierhouse.operators.numbering import number_in_order
 
 # RFC 4180: quotes are doubled, and white space is data.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -32,33 +33,32 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str], number_as:
     one of the columns raises :class:`MissingColumnError`. With ``number_as``, records are also numbered in
     file order. Fields may span lines, so a file is the unit of parallelism: deliver large inputs in many.
     """
-    files_by_header = _files_by_header(spark, path, columns)
     parts = []
-    for header, files in files_by_header.items():
-        names = next(csv.reader([header.lstrip("﻿")]))
-        require_columns(names, columns, files[0])
+    for header, paths in _paths_by_header(spark, path, columns).items():
+        names = next(csv.reader([header.lstrip(BYTE_ORDER_MARK)]))
+        require_columns(names, columns, paths[0])
         schema = StructType([StructField(name, StringType()) for name in names])
         # By default quoted empty text is read as null too. A null marker that no field equals prevents it.
         reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid4().hex)
-        records = reader.schema(schema).csv(files if len(files_by_header) > 1 else path)
+        records = reader.schema(schema).csv(paths)
         place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("record"))
         parts.append(records.select(*columns, place.alias("_place")) if number_as else records.select(*columns))
     rows = union_all(parts)
     return number_in_order(rows, ["_place"], number_as).drop("_place") if number_as else rows
 
 
-def _files_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Find each file's header. The result is as large as the file listing that Spark itself keeps."""
+def _paths_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Each distinct header with the paths that have it. Single files are named only if their headers differ."""
     lines = spark.read.text(path)
     candidates = lines.where(reduce(and_, [F.col("value").contains(name) for name in columns])).select(
         "value",
         "_metadata.file_path",
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
     )
-    headers = candidates.groupBy("file_path").agg(F.min_by("value", "place")).collect()
-    if not headers or len(headers) < len(lines.inputFiles()):
+    files = candidates.groupBy("file_path").agg(F.min_by("value", "place").alias("header")).groupBy("header")
+    counts = dict(files.count().collect())
+    if not counts or sum(counts.values()) < len(lines.inputFiles()):
         raise MissingColumnError(f"not every file in {path} has a header with {', '.join(columns)}")
-    files_by_header: dict[str, list[str]] = {}
-    for file, header in sorted(headers):
-        files_by_header.setdefault(header, []).append(unquote(file))
-    return files_by_header
+    if len(counts) == 1:
+        return dict.fromkeys(counts, [path])
+    return {header: sorted(map(unquote, names)) for header, names in files.agg(F.collect_list("file_path")).collect()}

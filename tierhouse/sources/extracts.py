@@ -58,9 +58,10 @@ class Extracts:
 
     def stream(self, table: str, **options: str | int) -> DataFrame:
         """A raw table as a stream of its files. ``options`` such as ``maxBytesPerTrigger`` bound a batch."""
-        # The file source rejects a plain path to a single file, but accepts a pattern that matches one.
+        # The file source rejects a plain path to a single file, but accepts a pattern that matches one. A pattern
+        # may also match nothing, so the schema is taken from the batch reader, which fails on a missing table.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(RAW_TABLES[table]).options(**options).parquet(pattern)
+        return self.spark.readStream.schema(self.table(table).schema).options(**options).parquet(pattern)
 
     def orders(self) -> DataFrame:
         """The newest version of every order."""

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tierhouse.operators.frames import conform
 from tierhouse.sources.schemas import schema_of
@@ -19,8 +19,7 @@ from tierhouse.storage.scratch import is_single_machine
 # The session setting that names the database to use when a query is not given one.
 DATABASE_URL_SETTING = "spark.tierhouse.jdbc.url"
 
-# The longest text that the embedded database can compare.
-EMBEDDED_TEXT_TYPE = "VARCHAR(32672)"
+LOAD_ATTEMPTS = 3
 
 
 class KeyRange(NamedTuple):
@@ -35,48 +34,48 @@ def _quote(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'
 
 
+def _numbers(statement: Any, query: str) -> list[int]:
+    """The one row of integers that a query returns."""
+    found = statement.executeQuery(query)
+    found.next()
+    return [found.getLong(index + 1) for index in range(found.getMetaData().getColumnCount())]
+
+
 @dataclass(frozen=True)
 class Database:
-    """A database that speaks standard SQL.
-
-    ``connections`` limits how many tasks use it at once. ``text_type``, such as ``VARCHAR(255)``, replaces the
-    type that Spark would choose for the text columns of new tables.
-    """
+    """A database that speaks standard SQL. ``connections`` limits how many tasks use it at once."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 10_000
-    text_type: str | None = None
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
-        writer = self.spark.createDataFrame([], schema).where("false").write
-        texts = [column.name for column in schema if isinstance(column.dataType, StringType)]
-        if self.text_type and texts:
-            writer = writer.option("createTableColumnTypes", ", ".join(f"`{name}` {self.text_type}" for name in texts))
-        writer.jdbc(self.url, table, "ignore", dict(self.properties))
+        no_rows = self.spark.createDataFrame([], schema).where("false")
+        no_rows.write.jdbc(self.url, table, "ignore", dict(self.properties))
+
+    def append_rows(self, table: str, rows: DataFrame) -> None:
+        """Insert rows by column name. Each task commits on its own, so a retried one may insert its rows twice."""
+        writer = rows.repartition(self.connections).write.option("batchsize", self.batch_size)
+        writer.jdbc(self.url, table, "append", dict(self.properties))
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Replace the content of a keyed table, matching columns by name; on failure the old rows stay.
+        """Replace the content of a table, matching columns by name; on failure the old rows stay.
 
-        Tasks fill a loading table, and one transaction then moves its rows over. That also removes the
-        copies left by a task that committed and was retried because its executor was lost.
+        Tasks fill a loading table, and one transaction moves its rows over if there are exactly as many as
+        expected. If a lost executor left some twice, the loading is done again.
         """
         self.create_if_absent(table, rows.schema)
-        loading = f"{table}_{uuid4().hex[:12]}"
-        columns = ", ".join(map(_quote, rows.columns))
-        self.create_if_absent(loading, rows.schema)
-        try:
-            writer = rows.repartition(self.connections, *rows.columns).write.option("batchsize", self.batch_size)
-            writer.jdbc(self.url, loading, "append", dict(self.properties))
-            with self._transaction() as statement:
-                statement.executeUpdate(f"DELETE FROM {table}")
-                statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {loading}")
-        finally:
-            with self._transaction() as statement:
-                statement.executeUpdate(f"DROP TABLE {loading}")
+        columns, expected = ", ".join(map(_quote, rows.columns)), rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            with self._loading_table(table, rows) as loading, self._transaction() as statement:
+                if _numbers(statement, f"SELECT COUNT(*) FROM {loading}") == [expected]:
+                    statement.executeUpdate(f"DELETE FROM {table}")
+                    statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {loading}")
+                    return
+        raise RuntimeError(f"could not load exactly {expected} rows for {table}")
 
     def read_table(self, table: str, schema: StructType, key: str) -> DataFrame:
         """A whole table with a declared schema, read in parallel by ranges of its integer ``key``."""
@@ -108,11 +107,8 @@ class Database:
         with self._transaction() as statement:
 
             def measure(condition: str) -> KeyRange:
-                found = statement.executeQuery(
-                    f"SELECT COUNT(*), MIN({column}), MAX({column}) FROM {table} WHERE {condition}"
-                )
-                found.next()
-                return KeyRange(found.getLong(1), found.getLong(2), found.getLong(3))
+                query = f"SELECT COUNT(*), MIN({column}), MAX({column}) FROM {table} WHERE {condition}"
+                return KeyRange(*_numbers(statement, query))
 
             whole = measure(f"{column} IS NOT NULL")
             share = max(whole.rows / self.connections, self.batch_size)
@@ -133,6 +129,17 @@ class Database:
                     ranges.append(piece)
         return ranges
 
+    @contextmanager
+    def _loading_table(self, table: str, rows: DataFrame) -> Iterator[str]:
+        loading = f"{table}_{uuid4().hex[:12]}"
+        self.create_if_absent(loading, rows.schema)
+        try:
+            self.append_rows(loading, rows)
+            yield loading
+        finally:
+            with self._transaction() as statement:
+                statement.executeUpdate(f"DROP TABLE {loading}")
+
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
         java = self.spark._jvm.java
@@ -164,7 +171,7 @@ def default_database(spark: SparkSession) -> Iterator[Database]:
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tierhouse_{uuid4().hex}"
     try:
-        yield Database(spark, f"{url};create=true", text_type=EMBEDDED_TEXT_TYPE)
+        yield Database(spark, f"{url};create=true")
     finally:
         # Derby reports that it has dropped a database by raising.
         with suppress(Py4JJavaError):

@@ -22,9 +22,9 @@ from tierhouse.plans.staging import stage_tables, staging_table
 from tierhouse.sources.deliveries import invalid_reason, with_times
 from tierhouse.sources.documents import order_collection
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import cached
+from tierhouse.storage.scratch import cached, materialize
 from tierhouse.storage.warehouse import Draft, Warehouse
-from tierhouse.streaming.sinks import KeyedTable, start_stream, within_range_of
+from tierhouse.streaming.sinks import KeyedTable, not_stored, start_stream, within_range_of
 
 SEEN_ORDERS = KeyedTable("live/seen_orders", "order_id string, order_load int", keys=("order_id",))
 WAITING_DELIVERIES = KeyedTable(
@@ -55,10 +55,10 @@ RUNNING_INCOME = KeyedTable(
 
 def _stage_new_versions(draft: Draft, order_docs: DataFrame, batch: Batch) -> None:
     parents, version_key = staging_table("orders"), ["doc_id", "load_no"]
-    versions = order_collection(order_docs).dropDuplicates(version_key)
+    versions = latest_per_key(order_collection(order_docs), version_key, ["arrival"])
     if draft.has(parents):
         staged = draft.read(parents).where(within_range_of(order_docs, "load_no"))
-        versions = versions.join(staged, version_key, "left_anti")
+        versions = not_stored(versions, staged, version_key)
     with cached(versions) as unseen:
         next_number = max(draft.parts(parents), default=0) + 1
         stage_tables(draft, normalize(unseen, "orders", version_key), replace(batch, number=next_number))
@@ -124,12 +124,12 @@ def match_deliveries_to_orders(
     return start_stream(union_all([deliveries, orders]), warehouse, "delivery_matches", _match_arrivals, interval)
 
 
-def _shares(records: DataFrame, orders: DataFrame) -> DataFrame:
+def _shares(records: DataFrame, costs: DataFrame) -> DataFrame:
     identified = records.dropna(subset=["delivery_id"])
     newest = with_times(latest_per_key(identified, ["delivery_id"], ["load_no", "record_no"]))
-    costs = orders.select("order_id", money("cost").alias("cost"), F.lit(True).alias("has_order"))
+    needed = costs.join(records.select("order_id").distinct(), "order_id", "left_semi")
     hot = HotKeys.find(records, ["order_id"])
-    priced = lookup(newest, costs, ["order_id"], spread_by=["delivery_id"], how="left", hot=hot)
+    priced = lookup(newest, needed, ["order_id"], spread_by=["delivery_id"], how="left", hot=hot)
     counts = invalid_reason().isNull() & F.col("deliveryman_id").isNotNull() & F.col("has_order")
     return priced.withColumns(date_parts("delivery_time")).select(
         "delivery_id",
@@ -153,8 +153,8 @@ def _signed_amounts(changes: DataFrame, share: str, sign: int) -> DataFrame:
     )
 
 
-def _update_income(orders: DataFrame, draft: Draft, records: DataFrame, batch: Batch) -> None:
-    shares = _shares(records, orders)
+def _update_income(costs: DataFrame, draft: Draft, records: DataFrame, batch: Batch) -> None:
+    shares = _shares(records, costs)
     before = DELIVERY_SHARES.read(draft, records.select("delivery_id").distinct())
     paired = shares.join(before.toDF("delivery_id", "old_version", "old_share"), "delivery_id", "left")
     with cached(paired.where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))) as newer:
@@ -184,4 +184,5 @@ def track_courier_income(
     A corrected or reassigned delivery takes back what it contributed before, so only the courier months
     that a batch touches are recomputed.
     """
-    return start_stream(records, warehouse, "courier_income", partial(_update_income, orders), interval)
+    costs = materialize(orders.select("order_id", money("cost").alias("cost"), F.lit(True).alias("has_order")))
+    return start_stream(records, warehouse, "courier_income", partial(_update_income, costs), interval)

@@ -18,7 +18,7 @@ from tierhouse.sources.messaging import MESSAGES
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import cached
 from tierhouse.storage.warehouse import Draft, Warehouse
-from tierhouse.streaming.sinks import AppendTable, KeyedTable, start_stream, within_range_of
+from tierhouse.streaming.sinks import AppendTable, KeyedTable, not_stored, start_stream, within_range_of
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -43,7 +43,7 @@ SESSIONS = KeyedTable(
 
 def _append_unseen_keys(draft: Draft, lines: DataFrame, batch: Batch) -> None:
     def append(table: AppendTable, rows: DataFrame) -> None:
-        unseen = rows.join(table.read(draft), rows.columns[0], "left_anti")
+        unseen = not_stored(rows, table.read(draft), rows.columns[:1])
         table.append(draft, stamp_lineage(unseen, batch.loaded_at), batch)
 
     memberships = MESSAGES.typed(lines).dropDuplicates(["msg_id", "msg_group_id"])
@@ -68,7 +68,7 @@ def _group_posts(lines: DataFrame) -> DataFrame:
 
 def _count_new_members(draft: Draft, members: DataFrame, batch: Batch) -> None:
     counted = DAILY_MEMBERS.read(draft).where(within_range_of(members, "activity_date"))
-    with cached(members.distinct().join(counted, members.columns, "left_anti")) as unseen:
+    with cached(not_stored(members.distinct(), counted, members.columns)) as unseen:
         increments = unseen.groupBy(*DAILY_ACTIVITY.keys).agg(
             F.count_if(~F.col("is_sender")).alias("messages"), F.count_if("is_sender").alias("senders")
         )

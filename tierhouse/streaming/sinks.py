@@ -62,6 +62,16 @@ def within_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(rows.agg(F.min(column)).scalar(), rows.agg(F.max(column)).scalar())
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key ``stored`` lacks.
+
+    An anti join alone would shuffle the whole table for every micro-batch. Narrowing the table to the batch's
+    keys first lets Spark merely scan it whenever the batch is small.
+    """
+    known = stored.select(*keys).join(rows, keys, "left_semi")
+    return rows.join(known, keys, "left_anti")
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table to which each micro-batch adds a part. Small parts are merged now and then."""
