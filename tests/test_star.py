@@ -155,12 +155,14 @@ def test_a_repeated_key_stops_publication(history):
     assert warehouse.version() == version
 
 
-def test_one_run_promotes_every_pending_batch_and_a_replay_changes_no_row(spark, warehouse):
+def test_a_catch_up_promotes_every_pending_batch_and_older_versions_overwrite_nothing(spark, warehouse):
     for number, versions in enumerate([[order("o1")], [order("o2", load_no=2)], [order("o1", None, 3)]], start=1):
         with warehouse.publishing() as draft:
             sources = {"order_docs": raw_frame(spark, "order_docs", versions)}
             stage_documents(draft, sources, Batch(number, NOON, full=number == 1))
     with warehouse.publishing() as draft:
+        star.promote_pending(draft, latest_only=True)
+        assert (draft.read(star.ORDERS.table).count(), pending_batches(draft, "staging/orders")) == (1, [1, 2])
         star.promote_pending(draft)
         star.ORDERS.load(draft, draft.read("staging/orders", [1]))
     assert_same_rows(warehouse.read(star.ORDERS.table).select("order_id", "cost"), [("o1", None), ("o2", "1000.00")])

@@ -15,6 +15,11 @@ from tierhouse.functions.columns import ColumnOrName
 from tierhouse.functions.pay import MONEY
 from tierhouse.functions.times import from_epoch_millis, read_time
 
+# The type names that a variant gives to JSON values.
+NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
+JSON_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+JSON_KINDS |= dict.fromkeys(NUMBER_TYPES, "number")
+
 ROW_IMAGE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -25,19 +30,13 @@ def member(value: ColumnOrName, *keys: str) -> Column:
 
 def json_kind(value: Column) -> Column:
     """One of 'string', 'number', 'boolean', 'null', 'object' and 'array'."""
-    type_name = F.schema_of_variant(value)
-    return (
-        F.when(type_name == "STRING", "string")
-        .when(_is_number(type_name), "number")
-        .when(type_name.startswith("OBJECT"), "object")
-        .when(type_name.startswith("ARRAY"), "array")
-        .when(type_name == "BOOLEAN", "boolean")
-        .otherwise("null")
-    )
+    kinds = F.create_map(*[F.lit(text) for entry in JSON_KINDS.items() for text in entry])
+    type_name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return F.coalesce(F.try_element_at(kinds, type_name), F.lit("null"))
 
 
 def _is_number(type_name: Column) -> Column:
-    return F.substring_index(type_name, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return F.substring_index(type_name, "(", 1).isin(*NUMBER_TYPES)
 
 
 def as_string(value: Column) -> Column:

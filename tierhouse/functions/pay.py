@@ -36,18 +36,31 @@ def mean_rating(rating_sum: Column, rating_count: Column) -> Column:
     return F.try_divide(rating_sum.cast("decimal(20,0)"), rating_count).cast("decimal(12,2)")
 
 
-def courier_payout(turnover: Column, rating_sum: Column, rating_count: Column) -> Column:
-    """A month's pay by rating tier; null if the turnover is.
+def pay_tier(rating_sum: Column, rating_count: Column) -> Column:
+    """'low', 'standard' or 'top'. An unrated month is standard.
 
     The tier is chosen from the sum and count of ratings, so no rounding of the mean can move a courier
-    across a boundary. An unrated month is paid the standard share without bounds.
+    across a boundary.
     """
     rated = rating_count > 0
-    standard = turnover * F.lit(STANDARD_SHARE)
-    top = turnover * F.lit(TOP_SHARE)
+    return (
+        F.when(rated & (rating_sum < rating_count * LOW_RATING_BELOW), "low")
+        .when(rated & (rating_sum >= rating_count * TOP_RATING_FROM), "top")
+        .otherwise("standard")
+    )
+
+
+def unbounded_payout(turnover: Column, tier: Column) -> Column:
+    """The tier's share of a month's turnover."""
+    return money(turnover * F.when(tier == "top", TOP_SHARE).otherwise(STANDARD_SHARE))
+
+
+def courier_payout(turnover: Column, rating_sum: Column, rating_count: Column) -> Column:
+    """A month's pay: the tier's share within the tier's bounds, or null if the turnover is."""
+    tier = pay_tier(rating_sum, rating_count)
+    share = unbounded_payout(turnover, tier)
     return money(
-        F.when(turnover.isNull(), None)
-        .when(rated & (rating_sum < rating_count * LOW_RATING_BELOW), F.greatest(standard, F.lit(LOW_TIER_MINIMUM)))
-        .when(rated & (rating_sum >= rating_count * TOP_RATING_FROM), F.least(top, F.lit(TOP_TIER_MAXIMUM)))
-        .otherwise(standard)
+        F.when((tier == "low") & (share < LOW_TIER_MINIMUM), LOW_TIER_MINIMUM)
+        .when((tier == "top") & (share > TOP_TIER_MAXIMUM), TOP_TIER_MAXIMUM)
+        .otherwise(share)
     )

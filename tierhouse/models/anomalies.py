@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.pay import courier_payout
 from tierhouse.models.deliveries import delivery_minutes
-from tierhouse.operators.skew import HotKeys
-from tierhouse.plans.courier_income import COURIER_MONTH, with_order_cost
+from tierhouse.plans.courier_income import COURIER_MONTH, priced_deliveries
 from tierhouse.sources.deliveries import range_rules
 from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.scratch import materialize
@@ -109,7 +108,6 @@ def suspicious_months(priced: DataFrame) -> DataFrame:
 def courier_payout_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The months of current couriers whose ratings, tips, durations or volumes look manipulated, with reasons."""
     extracts = Extracts(spark, folder)
-    hot = HotKeys.find(extracts.table("api_delivery"), ["order_id"])
-    flagged = suspicious_months(with_order_cost(extracts.deliveries(), extracts.orders(), hot))
+    flagged = suspicious_months(priced_deliveries(extracts))
     names = extracts.couriers().select("deliveryman_id", F.col("name").alias("deliveryman_name"))
     return names.join(flagged, "deliveryman_id")

@@ -29,8 +29,8 @@ DURATION_FACTORS = ("street", "restaurant_id", "deliveryman_id")
 PRIOR_DELIVERIES = 10
 # Orders with more lines than this are treated as one size.
 LARGE_ORDER_LINES = 9
-# Durations beyond this quantile are incidents, and are clipped for training.
-USUAL_DURATIONS = 0.99
+# Durations whose logarithm lies this many standard deviations above the mean are incidents, clipped for training.
+INCIDENT_DEVIATIONS = 3
 # The precision of the prior on a courier's effect on the log-odds of a low rating.
 COURIER_PRIOR = 1.0
 # Waits shorter or longer than these are taken to feel no different to a client.
@@ -68,9 +68,10 @@ def _duration_examples(extracts: Extracts) -> DataFrame:
 def delivery_duration_model(spark: SparkSession, folder: str, cutoff: date = REPORT_START) -> DataFrame:
     """Predict the minutes that orders created from ``cutoff`` on take, from what is known when they are placed."""
     is_training = F.col("order_date_created").cast("date") < cutoff
+    logarithm = F.when(is_training, F.log1p("actual_minutes"))
     examples, seen = materialize_measuring(
         _duration_examples(Extracts(spark, folder)),
-        usual=F.percentile_approx(F.when(is_training, F.col("actual_minutes")), USUAL_DURATIONS, 1_000),
+        usual=F.expm1(F.avg(logarithm) + INCIDENT_DEVIATIONS * F.stddev_pop(logarithm)),
     )
     if seen["usual"] is None:
         return examples.select("delivery_id", "actual_minutes", F.lit(None).cast("double").alias("predicted_minutes"))

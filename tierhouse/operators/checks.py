@@ -108,10 +108,11 @@ def bound_violations(rows: DataFrame, position: str, bounds: Mapping[str, Bound]
     )
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """``missing_key, orphan_rows`` for each non-null value of a foreign key that the parent's ``key`` lacks.
+def orphans(pointers: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``pointers`` that match no ``known`` row on its columns, counted as ``orphan_rows``.
 
-    The child is counted per value before the join, so a value that most rows share costs nothing extra.
+    A pointer with a null passes. Pointers are counted before the join, so a value that most rows share costs
+    nothing extra.
     """
-    counted = child.dropna(subset=[column]).groupBy(column).count().toDF("missing_key", "orphan_rows")
-    return counted.join(parent.select(F.col(key).alias("missing_key")), "missing_key", "left_anti")
+    counted = pointers.dropna().groupBy(*pointers.columns).agg(F.count("*").alias("orphan_rows"))
+    return counted.join(known, known.columns, "left_anti").select(*counted.columns)

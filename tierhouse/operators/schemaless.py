@@ -53,7 +53,9 @@ def _scalar_text(value: Column) -> Column:
 def _cell_text(value: Column, written: Column) -> Column:
     """A value as cell text. Variants sort their keys, so an object's first value is found in its text."""
     first = F.try_parse_json(F.regexp_extract(written, FIRST_WRITTEN_VALUE, 1))
-    return F.when(json_kind(value) == "object", _scalar_text(first)).otherwise(_scalar_text(value))
+    scalar = F.when(F.schema_of_variant(value).startswith("OBJECT"), first).otherwise(value)
+    # As the argument of a lambda, the scalar is computed once and not for each of its uses.
+    return F.transform(F.array(scalar), _scalar_text)[0]
 
 
 def flat_records(documents: DataFrame) -> DataFrame:

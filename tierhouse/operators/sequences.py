@@ -62,13 +62,13 @@ def last_known(value: Column) -> Running:
     )
 
 
-def position() -> Running:
-    """The row's number within its key, from 1."""
+def running_total(value: Column) -> Running:
+    """The sum of a never-null value up to and including the row."""
     return Running(
-        lambda window: F.row_number().over(window),
-        F.count,
+        lambda window: F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        lambda _: F.sum(value),
         lambda summary, window: F.sum(summary).over(_earlier(window)),
-        lambda own, earlier: (own + F.coalesce(earlier, F.lit(0))).cast("int"),
+        lambda own, earlier: own + F.zeroifnull(earlier),
     )
 
 
@@ -135,8 +135,9 @@ def state_versions(
         Sequences.of(rows, keys, [order], hot)
         .with_columns(_before=previous(current))
         .where(differs(current, "_before"))
-        .with_columns(version=position(), superseded_at=following(F.col(order)))
-        .rows.drop("_before")
+        .with_columns(version=running_total(F.lit(1)), superseded_at=following(F.col(order)))
+        .rows.withColumn("version", F.col("version").cast("int"))
+        .drop("_before")
     )
 
 

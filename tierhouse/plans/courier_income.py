@@ -11,6 +11,7 @@ from tierhouse.operators.checks import null_violations
 from tierhouse.operators.numbering import assign_ids
 from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.plans.star import COURIERS, DELIVERIES, ORDERS, current_facts
+from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.warehouse import Draft, Snapshot
 
 INCOME_MART = "marts/deliveryman_income"
@@ -20,15 +21,21 @@ INCOME_NULL_REPORT = "reports/deliveryman_income_nulls"
 COURIER_MONTH = ("deliveryman_id", "year", "month")
 
 
-def with_order_cost(deliveries: DataFrame, orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def with_order_cost(deliveries: DataFrame, orders: DataFrame, hot: HotKeys) -> DataFrame:
     """The deliveries whose order exists, with its ``cost`` and the ``year`` and ``month`` of delivery."""
     costs = orders.select("order_id", money("cost").alias("cost"))
     priced = lookup(deliveries, costs, ["order_id"], spread_by=["delivery_id"], hot=hot)
     return priced.withColumns(date_parts("delivery_time")).drop("day")
 
 
-def monthly_statements(priced: DataFrame, couriers: DataFrame) -> DataFrame:
-    """One statement per known courier and month of delivery. Couriers are joined after the aggregation."""
+def priced_deliveries(extracts: Extracts) -> DataFrame:
+    """The valid deliveries of a landing folder with their cost and month, for reports that need no stored star."""
+    hot = HotKeys.find(extracts.table("api_delivery"), ["order_id"])
+    return with_order_cost(extracts.deliveries(), extracts.orders(), hot)
+
+
+def monthly_totals(priced: DataFrame, couriers: DataFrame) -> DataFrame:
+    """What each known courier delivered in each month. Couriers are joined after the aggregation."""
     rating = F.col("rating").cast("int")
     totals = priced.groupBy(*COURIER_MONTH).agg(
         F.count("*").alias("deliveries"),
@@ -37,8 +44,13 @@ def monthly_statements(priced: DataFrame, couriers: DataFrame) -> DataFrame:
         F.count(rating).alias("rating_count"),
         F.sum(money("tips")).alias("tips"),
     )
+    return totals.join(couriers.select("deliveryman_id", "name"), "deliveryman_id")
+
+
+def monthly_statements(priced: DataFrame, couriers: DataFrame) -> DataFrame:
+    """One statement per known courier and month of delivery."""
     turnover, ratings = F.col("turnover"), (F.col("rating_sum"), F.col("rating_count"))
-    return totals.join(couriers.select("deliveryman_id", "name"), "deliveryman_id").select(
+    return monthly_totals(priced, couriers).select(
         "deliveryman_id",
         F.col("name").alias("deliveryman_name"),
         "year",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.changes import snapshot_changes
 from tierhouse.plans.staging import quarantine_table
-from tierhouse.sources.change_log import decode_table, latest_images, unusable_entries, usable_entries
+from tierhouse.sources.change_log import decode_tables, latest_images, unusable_entries, usable_entries
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import cached
 from tierhouse.storage.warehouse import Draft
@@ -31,7 +31,7 @@ def merge_log_batch(draft: Draft, table: str, log: DataFrame, batch_no: int) ->
     The replica remembers which entry each row came from, so batches may come in any order or twice.
     """
     replica = replica_table(table)
-    with cached(decode_table(log, table)) as decoded:
+    with cached(decode_tables(log, table)) as decoded:
         images = usable_entries(decoded, table)
         known = draft.read(replica).unionByName(images) if draft.has(replica) else images
         in_parallel(

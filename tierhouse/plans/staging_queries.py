@@ -19,10 +19,11 @@ from tierhouse.plans import staging, watermarks
 from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
 from tierhouse.plans.replay import EXTRACT_TIMES, FULL_BATCH, arrivals, of_load, scratch_warehouse
 from tierhouse.plans.replicas import capture_snapshot, captured_log, merge_log_batch, replica_table
-from tierhouse.plans.staging import backlog, staging_table
+from tierhouse.plans.staging import staging_table
+from tierhouse.plans.staging_views import backlog, staged_loyalty_rows, with_child_counts
 from tierhouse.plans.star import promote_pending
 from tierhouse.plans.undeclared import stage_undeclared, stored_cells
-from tierhouse.sources.change_log import table_columns
+from tierhouse.sources.change_log import loyalty_columns
 from tierhouse.sources.documents import COLLECTIONS, EXPORTED_COLLECTIONS, decoded_collections
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.schemas import LOYALTY_TABLES
@@ -32,36 +33,6 @@ from tierhouse.storage.warehouse import Snapshot, Warehouse
 CONSUMPTION_LOG = "control/consumption"
 
 
-def loyalty_columns() -> list[str]:
-    """The columns of the four loyalty tables, each name once."""
-    return list(dict.fromkeys(name for table in LOYALTY_TABLES for name in table_columns(table)))
-
-
-def staged_loyalty_rows(snapshot: Snapshot) -> DataFrame:
-    """The four loyalty staging tables stacked, with ``table_name`` and each row's key as ``row_id``."""
-    tables = {
-        table: snapshot.read(staging_table(table)).withColumn("row_id", F.col(table_columns(table)[0]).cast("bigint"))
-        for table in LOYALTY_TABLES
-    }
-    return union_labelled(tables, "table_name")
-
-
-def with_child_counts(snapshot: Snapshot, collection: str, **counted: list[str]) -> DataFrame:
-    """A collection's staged parents. Each keyword adds the number of stored rows in the child tables it lists."""
-    link = ["doc_id", "load_no"]
-    parents = snapshot.read(staging_table(collection))
-    children = {
-        label: union_all(snapshot.read(staging_table(f"{collection}.{array}")).select(*link) for array in arrays)
-        for label, arrays in counted.items()
-    }
-    counts = (
-        union_labelled(children, "counted_as")
-        .groupBy(*link)
-        .agg(*[F.count_if(F.col("counted_as") == label).alias(label) for label in counted])
-    )
-    return parents.join(counts, link, "left").fillna(0, list(counted))
-
-
 def _staged_documents(snapshot: Snapshot) -> DataFrame:
     collections = {
         "orders": with_child_counts(snapshot, "orders", child_rows=["ordered_dish", "statuses"]),

@@ -238,22 +238,26 @@ def rebuild_star(draft: Draft) -> None:
     _consume_staging(draft)
 
 
-def promote_pending(draft: Draft) -> None:
-    """Merge every pending staging batch into the stored star, oldest first. With none, nothing changes."""
-    pending = {dimension.source: pending_batches(draft, staging_table(dimension.source)) for dimension in DIMENSIONS}
+def promote_pending(draft: Draft, latest_only: bool = False) -> None:
+    """Merge every pending staging batch into the stored star, oldest first. With none, nothing changes.
+
+    With ``latest_only``, only each table's newest batch is merged and older ones stay pending.
+    """
+    sources = [dimension.source for dimension in DIMENSIONS]
+    pending = {source: pending_batches(draft, staging_table(source), latest_only) for source in sources}
     numbers = sorted(set().union(*pending.values()))
     for number in numbers:
-        sources = [source for source, batches in pending.items() if number in batches]
-        merge_batch(draft, {source: draft.read(staging_table(source), [number]) for source in sources}, number)
+        arrived = [source for source in sources if number in pending[source]]
+        merge_batch(draft, {source: draft.read(staging_table(source), [number]) for source in arrived}, number)
     if numbers:
         check_star(draft)
-    _consume_staging(draft)
+    _consume_staging(draft, latest_only)
 
 
-def _consume_staging(draft: Draft) -> None:
+def _consume_staging(draft: Draft, latest_only: bool = False) -> None:
     for table in draft.tables():
         if table.startswith(STAGING):
-            mark_consumed(draft, table, draft.parts(table))
+            mark_consumed(draft, table, pending_batches(draft, table, latest_only))
 
 
 def current_facts(snapshot: Snapshot) -> DataFrame:

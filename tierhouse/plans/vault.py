@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.hashing import time_part
 from tierhouse.operators.checks import orphans, require_keys
-from tierhouse.operators.frames import union_all
+from tierhouse.operators.frames import union_all, union_labelled
 from tierhouse.operators.vault import hub, link, satellite, stamp_lineage
 from tierhouse.plans.staging import staging_table
 from tierhouse.sources.messaging import CHAT_FILES
@@ -23,11 +23,11 @@ ORPHAN_REPORT = "reports/vault_orphans"
 
 HUB_KEYS = {"h_people": "hk_person_id", "h_groups": "hk_group_id", "h_chats": "hk_msg_id"}
 
-# The links that point to a hub made from another file. The other six foreign keys are hashed from the very
-# line that makes their hub row, so a rebuild cannot orphan them.
-GROUP_OF_MESSAGE = ("l_groups", "h_groups")
-SENDER_OF_MESSAGE = ("l_person_chat", "h_people")
-OWNER_OF_GROUP = ("l_chat_owners", "h_people")
+# The foreign keys that point to a hub made from another file. The other six are hashed from the very line
+# that makes their hub row, so a rebuild cannot orphan them.
+GROUP_OF_MESSAGE = ("l_groups", "hk_group_id")
+SENDER_OF_MESSAGE = ("l_person_chat", "hk_person_id")
+OWNER_OF_GROUP = ("l_chat_owners", "hk_person_id")
 CROSS_FILE_KEYS = (GROUP_OF_MESSAGE, SENDER_OF_MESSAGE, OWNER_OF_GROUP)
 
 # The files carry no status, so every group and every message gets the same one.
@@ -101,31 +101,24 @@ def stored_vault(snapshot: Snapshot) -> VaultTables:
 
 
 def foreign_keys(vault: VaultTables) -> list[tuple[str, str]]:
-    """Every satellite and link with each hub whose key it holds."""
-    return [
-        (name, hub_name)
-        for name, rows in vault.items()
-        for hub_name, key in HUB_KEYS.items()
-        if name != hub_name and key in rows.columns
-    ]
-
-
-def orphan_report(findings: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
-    """Stack the orphans found for each table and hub under ``table_name`` and ``column_name``."""
-    return union_all(
-        rows.select(F.lit(name).alias("table_name"), F.lit(HUB_KEYS[hub_name]).alias("column_name"), "*")
-        for (name, hub_name), rows in findings.items()
-    )
+    """Every satellite and link with each hub key that it holds."""
+    children = {name: rows.columns for name, rows in vault.items() if name not in HUB_KEYS}
+    return [(name, key) for name, columns in children.items() for key in HUB_KEYS.values() if key in columns]
 
 
-def vault_orphans(vault: VaultTables, checked: Iterable[tuple[str, str]] | None = None) -> DataFrame:
-    """The hash keys that a hub lacks, for the ``checked`` pairs of table and hub or else for all of them."""
-    return orphan_report(
-        {
-            (name, hub_name): orphans(vault[name], HUB_KEYS[hub_name], vault[hub_name], HUB_KEYS[hub_name])
-            for name, hub_name in checked or foreign_keys(vault)
-        }
-    )
+def pointers(rows: DataFrame, columns: Mapping[tuple[str, str], str]) -> DataFrame:
+    """``table_name, column_name, missing_key`` for each row and each foreign key, read from the given column."""
+    entries = [F.struct(F.lit(table), F.lit(key), F.col(name).alias("id")) for (table, key), name in columns.items()]
+    return rows.select(F.inline(F.array(*entries))).toDF("table_name", "column_name", "missing_key")
+
+
+def vault_orphans(vault: VaultTables, checked: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """The hash keys that their hub lacks, for the ``checked`` foreign keys or else for all of them."""
+    checked = checked or foreign_keys(vault)
+    held = union_all(pointers(vault[table], {(table, key): key}) for table, key in checked)
+    targets = {key for _, key in checked}
+    hubs = {key: vault[name].select(key).toDF("missing_key") for name, key in HUB_KEYS.items() if key in targets}
+    return orphans(held, union_labelled(hubs, "column_name"))
 
 
 def replace_vault_tables(draft: Draft, tables: VaultTables, loaded_at: datetime) -> None:

@@ -71,15 +71,13 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     and just the missing ones are hashed.
     """
     extracts = Extracts(spark, folder)
-    people, groups = extracts.table(PEOPLE.table), extracts.table(GROUPS.table)
-    missing = vault.orphan_report(
-        {
-            vault.GROUP_OF_MESSAGE: orphans(extracts.messages(), "msg_group_id", groups, "id"),
-            vault.SENDER_OF_MESSAGE: orphans(extracts.messages(), "msg_from", people, "id"),
-            vault.OWNER_OF_GROUP: orphans(extracts.groups(), "owner_id", people, "id"),
-        }
+    from_messages = {vault.GROUP_OF_MESSAGE: "msg_group_id", vault.SENDER_OF_MESSAGE: "msg_from"}
+    held = vault.pointers(extracts.messages(), from_messages).unionByName(
+        vault.pointers(extracts.groups(), {vault.OWNER_OF_GROUP: "owner_id"})
     )
-    return missing.withColumn("missing_key", hash_key("missing_key"))
+    listed = {"hk_person_id": extracts.table(PEOPLE.table), "hk_group_id": extracts.table(GROUPS.table)}
+    hubs = {key: lines.select("id").distinct().toDF("missing_key") for key, lines in listed.items()}
+    return orphans(held, union_labelled(hubs, "column_name")).withColumn("missing_key", hash_key("missing_key"))
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:

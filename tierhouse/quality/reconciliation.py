@@ -11,9 +11,10 @@ from tierhouse.functions.pay import courier_payout, money
 from tierhouse.functions.times import moment
 from tierhouse.operators.frames import union_labelled
 from tierhouse.operators.skew import HotKeys, lookup
+from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans.courier_income import COURIER_MONTH, with_order_cost
 from tierhouse.plans.watermarks import DOCUMENT_FLOOR, newest_times
-from tierhouse.sources.change_log import latest_images, logged_rows
+from tierhouse.sources.change_log import ENTRY_ORDER, decode_entries, loyalty_columns, row_id
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.schemas import LOYALTY_TABLES
 from tierhouse.storage.scratch import materialize
@@ -56,24 +57,17 @@ def delta_missed_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unlogged_changes(snapshot: DataFrame, images: DataFrame) -> DataFrame:
-    """``row_id, problem, log_id`` for each row on which a table, keyed by its first column, and its log disagree."""
-    key, content = F.col(snapshot.columns[0]).alias("row_id"), F.struct(*snapshot.columns)
-    actual = snapshot.select(key, content.alias("actual"))
-    logged = latest_images(images).select(key, content.alias("logged"), "log_id")
-    problem = F.when(F.isnull("logged"), "not_logged").when(F.isnull("actual"), "deleted").otherwise("differs")
-    disagreeing = actual.join(logged, "row_id", "full").where(differs("actual", "logged"))
-    return disagreeing.select("row_id", problem.alias("problem"), "log_id")
-
-
 def snapshot_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the change log against the loyalty tables, to find the deletes and changes it never saw."""
     extracts = Extracts(spark, folder)
-    log = extracts.table("change_log")
-    findings = {
-        name: unlogged_changes(extracts.table(table), logged_rows(log, name)) for name, table in LOYALTY_TABLES.items()
-    }
-    return union_labelled(findings, "table_name")
+    keys, content = ["table_name", "row_id"], F.struct(*loyalty_columns())
+    tables = union_labelled({name: extracts.table(table) for name, table in LOYALTY_TABLES.items()}, "table_name")
+    actual = tables.withColumn("row_id", row_id()).select(*keys, content.alias("actual"))
+    images = decode_entries(extracts.table("change_log")).where(F.isnull("reason")).withColumn("row_id", row_id())
+    logged = latest_per_key(images, keys, ENTRY_ORDER).select(*keys, content.alias("logged"), "log_id")
+    problem = F.when(F.isnull("logged"), "not_logged").when(F.isnull("actual"), "deleted").otherwise("differs")
+    disagreeing = actual.join(logged, keys, "full").where(differs("actual", "logged"))
+    return disagreeing.select(*keys, problem.alias("problem"), "log_id")
 
 
 def link_key_collision_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +115,29 @@ def shared_instant_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
     miscounted = months.where(F.col("inflated_orders") > F.col("orders_amount"))
     return miscounted.join(extracts.couriers(), "deliveryman_id", "left_semi")
+
+
+def order_amount_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restaurant, the orders whose stated cost is not what their lines or their payments add up to.
+
+    Couriers are paid on the stated cost. An order is compared only where all the amounts involved are known.
+    """
+    orders = Extracts(spark, folder).orders()
+    wide_money = "decimal(38,2)"
+    lines_total = F.aggregate(
+        "ordered_dish",
+        F.lit(0).cast(wide_money),
+        lambda total, line: (total + line["price"] * line["quantity"]).cast(wide_money),
+    )
+    gaps = orders.select(
+        F.col("restaurant.id").alias("restaurant_id"),
+        (F.col("cost") - lines_total).alias("above_lines"),
+        (F.col("cost") - F.col("payment") - F.col("payed_by_bonuses")).alias("unpaid"),
+    )
+    return gaps.groupBy("restaurant_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if(F.col("above_lines") != 0).alias("unlike_lines"),
+        money(F.sum("above_lines")).alias("cost_above_lines"),
+        F.count_if(F.col("unpaid") != 0).alias("unlike_payments"),
+        money(F.sum("unpaid")).alias("cost_unpaid"),
+    )

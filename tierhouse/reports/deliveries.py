@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import differs
-from tierhouse.functions.pay import money
-from tierhouse.functions.times import month_start
+from tierhouse.functions.pay import company_commission, courier_payout, mean_rating, money, pay_tier, unbounded_payout
+from tierhouse.functions.times import month_start, seconds_between
 from tierhouse.operators.frames import union_all
+from tierhouse.operators.sequences import Sequences, running_total
 from tierhouse.operators.skew import HotKeys
-from tierhouse.plans.courier_income import COURIER_MONTH, monthly_statements, with_order_cost
+from tierhouse.plans.courier_income import (
+    COURIER_MONTH,
+    monthly_statements,
+    monthly_totals,
+    priced_deliveries,
+    with_order_cost,
+)
 from tierhouse.sources.extracts import Extracts
+from tierhouse.storage.scratch import materialize
 
 
 def courier_income_restatement(spark: SparkSession, folder: str, old_load: int = 2) -> DataFrame:
@@ -62,3 +70,55 @@ def restaurant_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return totals.join(names, "restaurant_id", "left").select(
         "grain", "restaurant_id", "month_start", "restaurant_name", "deliveries", "clients", "revenue"
     )
+
+
+def payout_tier_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What the pay scheme costs per month and tier, and how much its minimum adds and its maximum withholds."""
+    extracts = Extracts(spark, folder)
+    turnover, ratings = F.col("turnover"), (F.col("rating_sum"), F.col("rating_count"))
+    months = monthly_totals(priced_deliveries(extracts), extracts.couriers()).withColumns(
+        {"tier": pay_tier(*ratings), "payout": courier_payout(turnover, *ratings)}
+    )
+    bound_effect = F.col("payout") - unbounded_payout(turnover, F.col("tier"))
+    return months.groupBy("year", "month", "tier").agg(
+        F.count("*").alias("couriers"),
+        F.count_if(bound_effect != 0).alias("bounded_couriers"),
+        money(F.sum(turnover)).alias("turnover"),
+        money(F.sum(company_commission(turnover))).alias("company_commission"),
+        money(F.sum("payout")).alias("payouts"),
+        money(F.sum(bound_effect)).alias("bound_effect"),
+    )
+
+
+def courier_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most deliveries that each courier had open at once, and when first; shared accounts stand out by it."""
+    trips = Extracts(spark, folder).deliveries().dropna(subset=["deliveryman_id"])
+    opening_and_closing = F.create_map(F.lit(1), "order_date_created", F.lit(-1), "delivery_time")
+    changes = (
+        trips.where(F.col("order_date_created") < F.col("delivery_time"))
+        .select("deliveryman_id", F.explode(opening_and_closing).alias("change", "time"))
+        .groupBy("deliveryman_id", "time")
+        .agg(F.sum("change").alias("change"))
+    )
+    timeline = Sequences.of(materialize(changes), ["deliveryman_id"], ["time"])
+    loads = timeline.with_columns(open=running_total(F.col("change"))).rows
+    return loads.groupBy("deliveryman_id").agg(
+        F.max("open").alias("peak_deliveries"), F.min_by("time", F.struct(-F.col("open"), "time")).alias("peak_time")
+    )
+
+
+def hourly_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, active couriers, mean minutes and mean rating for each hour of the week, to plan shifts."""
+    created = F.col("order_date_created")
+    seconds = F.when(F.col("delivery_time") >= created, seconds_between(created, "delivery_time"))
+    return (
+        Extracts(spark, folder)
+        .deliveries()
+        .groupBy((F.weekday(created) + 1).alias("iso_weekday"), F.hour(created).alias("hour"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_distinct("deliveryman_id").alias("couriers"),
+            (F.sum(seconds).cast("double") / 60 / F.count(seconds)).alias("mean_minutes"),
+            mean_rating(F.sum("rating"), F.count("rating")).alias("mean_rating"),
+        )
+    )

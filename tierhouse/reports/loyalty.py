@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +10,8 @@ from tierhouse.functions.times import month_start
 from tierhouse.operators.sequences import as_of_join, state_versions
 from tierhouse.operators.skew import lookup
 from tierhouse.operators.versions import latest_per_key
-from tierhouse.sources.change_log import ENTRY_ORDER, logged_rows
+from tierhouse.sources.change_log import ENTRY_ORDER, decode_tables, logged_rows, usable_entries
 from tierhouse.sources.extracts import Extracts
-from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import materialize, materialize_measuring
 
 
@@ -57,9 +54,8 @@ def month_end_bonus_balances(spark: SparkSession, folder: str) -> DataFrame:
 def payments_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment with the dish price and the client's category and balance that were in force at the time."""
     extracts = Extracts(spark, folder)
-    log = extracts.table("change_log")
-    histories = (logged_rows(log, "dish").drop("name"), logged_rows(log, "client"))
-    dishes, clients = in_parallel(spark, [partial(materialize, history) for history in histories])
+    entries = materialize(decode_tables(extracts.table("change_log"), "dish", "client"))
+    dishes, clients = usable_entries(entries, "dish").drop("name"), usable_entries(entries, "client")
     payments = extracts.table("src_payment").select("payment_id", "client_id", "dish_id", "dish_amount", "order_time")
     priced = materialize(as_of_join(payments, dishes, "dish_id", "order_time", *ENTRY_ORDER))
     return as_of_join(priced, clients, "client_id", "order_time", *ENTRY_ORDER).select(

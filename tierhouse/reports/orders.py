@@ -12,8 +12,9 @@ from tierhouse.functions.times import month_start, read_time, seconds_between
 from tierhouse.operators.baskets import association_rules
 from tierhouse.operators.medians import integer_summary
 from tierhouse.operators.nesting import child_rows
-from tierhouse.operators.sequences import as_of_join
+from tierhouse.operators.sequences import as_of_join, state_versions
 from tierhouse.operators.skew import lookup
+from tierhouse.operators.versions import latest_per_key
 from tierhouse.sources.documents import decode_collection, repaired_statuses
 from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.parallel import in_parallel
@@ -124,6 +125,25 @@ def menu_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     return findings.dropna(subset=["problem"])
 
 
+def menu_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each price that a restaurant has listed for a dish, valid until the next menu that lists another."""
+    menus = _menu_versions(Extracts(spark, folder).table("doc_exports")).dropna(subset=["update_time"])
+    menu_key, dish_key = ["restaurant_id", "update_time"], ["restaurant_id", "dish_id"]
+    listed = (
+        child_rows(latest_per_key(menus, menu_key, ["arrival"]), "items", menu_key)
+        .dropna(subset=["dish_id"])
+        .groupBy(*menu_key, "dish_id")
+        .agg(F.min_by("menu_price", "pos").alias("price"))
+    )
+    return state_versions(materialize(listed), dish_key, "update_time", ["price"]).select(
+        *dish_key,
+        "version",
+        "price",
+        F.col("update_time").alias("valid_from"),
+        F.col("superseded_at").alias("valid_to"),
+    )
+
+
 def dish_basket_rules(spark: SparkSession, folder: str, min_baskets: int = 3) -> DataFrame:
     """The dishes that are ordered together, as association rules with support, confidence and lift."""
     orders = Extracts(spark, folder).orders().select(F.col("ordered_dish.id").alias("dishes"))

@@ -79,25 +79,25 @@ class Database:
 
     def read_table(self, table: str, schema: StructType, key: str) -> DataFrame:
         """A whole table with a declared schema, read in parallel by ranges of its integer ``key``."""
+        options = {**self.properties, "fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
+        rows = self.spark.read.jdbc(self.url, table, properties=options)
         column = _quote(key)
-        starts = [key_range.low for key_range in self.key_ranges(table, key)[1:]]
+        starts = [key_range.low for key_range in self._key_ranges(table, key)[1:]]
         if starts:
             predicates = [
                 f"{column} < {starts[0]} OR {column} IS NULL",
                 *[f"{column} >= {low} AND {column} < {high}" for low, high in zip(starts, starts[1:])],
                 f"{column} >= {starts[-1]}",
             ]
-        else:
-            predicates = None
-        options = {**self.properties, "fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
-        return conform(self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options), schema)
+            rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+        return conform(rows, schema)
 
     def read_raw_tables(self, tables: Mapping[str, str]) -> dict[str, DataFrame]:
         """Read database tables, each mapped to the raw table whose schema it has, keyed by those raw tables."""
         schemas = {raw: schema_of(raw) for raw in tables.values()}
         return {raw: self.read_table(table, schemas[raw], schemas[raw].names[0]) for table, raw in tables.items()}
 
-    def key_ranges(self, table: str, key: str) -> list[KeyRange]:
+    def _key_ranges(self, table: str, key: str) -> list[KeyRange]:
         """Cut a table into at most ``connections`` key ranges of similar size, however its keys are spread.
 
         Ranges of equal width would give nearly all rows to one task if a few keys lay far out. So the
@@ -146,9 +146,6 @@ class Database:
         settings = java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
-        # Spark's option parser registers the JDBC library, wherever on the class path it was supplied.
-        options = self.spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
-        self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", options)
         connection = java.sql.DriverManager.getConnection(self.url, settings)
         try:
             connection.setAutoCommit(False)

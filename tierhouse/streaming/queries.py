@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.plans.replay import scratch_warehouse
-from tierhouse.plans.staging_queries import loyalty_columns, staged_loyalty_rows, with_child_counts
+from tierhouse.plans.staging_views import staged_loyalty_rows, with_child_counts
+from tierhouse.sources.change_log import loyalty_columns
 from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.warehouse import Snapshot, Warehouse
 from tierhouse.streaming import deliveries, loyalty, messages
