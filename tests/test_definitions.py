@@ -13,11 +13,7 @@ import tierhouse
 from tests.comparison import assert_matches_sql
 from tierhouse.definitions import SHARED_VIEWS, defining_sql
 
-MODULES = [
-    importlib.import_module(module.name)
-    for module in pkgutil.walk_packages(tierhouse.__path__, "tierhouse.")
-    if not module.name.endswith("__main__")
-]
+MODULES = [importlib.import_module(module.name) for module in pkgutil.walk_packages(tierhouse.__path__, "tierhouse.")]
 QUERIES = {
     name: function
     for module in MODULES

@@ -114,3 +114,10 @@ def test_a_long_tail_with_shortcuts_gets_its_fewest_hops_across_many_chunks(spar
     origins = small_frame(spark, [(0,), (-1,), (9999,)], "node bigint")
     found = nearest_origins(small_frame(spark, edges, "src bigint, dst bigint"), origins, edges_per_chunk=1200)
     assert_same_rows(found, search(edges, [0, -1, 9999]))
+
+
+def test_a_long_chain_of_shuffled_ids_is_followed_to_its_end(spark):
+    ids = random.Random(2).sample(range(10**12), 50_000)
+    edges = small_frame(spark, zip(ids, ids[1:]), "src bigint, dst bigint")
+    found = nearest_origins(edges, small_frame(spark, [ids[:1]], "node bigint"))
+    assert_same_rows(found, [(node, hops, ids[0]) for hops, node in enumerate(ids)])

@@ -43,6 +43,14 @@ def test_a_salted_lookup_equals_the_plain_join(harsh, how):
     assert_same_rows(lookup(rows, table, ["k"], spread_by=["id"], how=how), rows.join(table, "k", how))
 
 
+def test_a_lookup_refuses_what_salting_would_get_wrong(spark):
+    rows = spark.range(3)
+    with pytest.raises(ValueError):
+        lookup(rows, rows, ["id"], spread_by=["id"], how="full")
+    with pytest.raises(TypeError):
+        lookup(rows, rows.select(F.col("id").cast("int")), ["id"], spread_by=["id"])
+
+
 def test_hot_keys_are_spread_and_ordinary_keys_are_not_copied(harsh):
     rows = harsh.range(3000).withColumn("k", F.when(F.col("id") < 1000, -1).otherwise(F.col("id")))
     hot = HotKeys.find(rows, ["k"])

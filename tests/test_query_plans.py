@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from tierhouse.functions.times import in_month
+from tierhouse.plans.watermarks import LOG_SOURCES, after_log_marks, set_mark
 from tierhouse.quality.reconciliation import delivery_order_reconciliation
 from tierhouse.reports.orders import top_dishes_per_restaurant
 from tierhouse.sources.change_log import logged_rows
@@ -43,3 +45,14 @@ def test_a_month_reaches_the_scan_as_a_range(spark, sample, capsys):
     payments = Extracts(spark, sample).table("src_payment").where(in_month("order_time", 2024, 12))
     plan = plan_of(payments, capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_time.*LessThan\(order_time", plan)
+
+
+def test_every_log_mark_reaches_the_scan(spark, sample, warehouse, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    with warehouse.publishing() as draft:
+        for day, source in enumerate(LOG_SOURCES, start=1):
+            set_mark(draft, source, datetime(2024, 12, day))
+    entries = Extracts(session, sample).table("change_log").where(after_log_marks(warehouse.snapshot()))
+    (pushed,) = re.findall(r"PushedFilters: .*", plan_of(entries, capsys))
+    assert pushed.count("GreaterThan(log_time") == len(LOG_SOURCES)

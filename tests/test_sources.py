@@ -68,19 +68,29 @@ def test_resource_urls_name_the_table_and_the_page():
     assert rest.resource_urls(endpoint, "delivery", pages=2)[1] == f"{endpoint}?table_name=delivery&page=2"
 
 
-def test_pages_are_fetched_once_and_their_records_numbered_in_order(spark, tmp_path):
+@pytest.fixture
+def read_couriers(spark, tmp_path, monkeypatch):
+    """Read the courier resource through the HTTP path, with the URLs of local files in place of the service's."""
+
+    def read(*pages):
+        monkeypatch.setattr(rest, "resource_urls", lambda *_: [(tmp_path / page).as_uri() for page in pages])
+        return rest.read_resource(spark, "https://couriers.example/data", "deliveryman", load_no=2)
+
+    return read
+
+
+def test_pages_are_fetched_once_and_their_records_numbered_in_order(read_couriers, tmp_path):
     pages = {"first": [{"_id": "m1", "name": "O'Neil"}, {"name": None, "_id": "m2"}], "second": [{"_id": "m1"}]}
     for name, records in pages.items():
         (tmp_path / name).write_text(json.dumps(records))
-    fetched = rest.fetch_pages(spark, [(tmp_path / name).as_uri() for name in pages])
+    couriers = read_couriers(*pages).orderBy("record_no").drop("record_no")
     (tmp_path / "first").write_text("[]")
-    records = rest.page_records(fetched, "deliveryman", load_no=2).orderBy("record_no").drop("record_no")
-    assert records.collect() == [(2, "m1", "O'Neil"), (2, "m2", None), (2, "m1", None)]
+    assert couriers.collect() == [(2, "m1", "O'Neil"), (2, "m2", None), (2, "m1", None)]
 
 
-def test_a_failed_fetch_and_an_unknown_resource_raise(spark, tmp_path):
+def test_a_failed_fetch_and_an_unknown_resource_raise(spark, read_couriers, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError), match="URLError"):
-        rest.fetch_pages(spark, [(tmp_path / "absent").as_uri()])
+        read_couriers("absent")
     with pytest.raises(rest.UnknownResourceError):
         rest.read_resource(spark, str(tmp_path), "vehicles")
 

@@ -13,9 +13,9 @@ from tierhouse.operators.checks import ConstraintError
 from tierhouse.plans import courier_income, star
 from tierhouse.plans.batches import Batch, pending_batches
 from tierhouse.plans.loads import delivery_delta_load, delivery_full_load, reload_star, update_star
+from tierhouse.plans.recovery import DrillStop, stop_at
 from tierhouse.plans.replay import runs
 from tierhouse.plans.staging import stage_documents
-from tierhouse.plans.star_queries import DrillStop, stop_at
 from tierhouse.plans.watermarks import MissingMarkError
 from tierhouse.sources.deliveries import snapshot_deliveries
 from tierhouse.sources.extracts import Extracts

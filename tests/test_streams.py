@@ -18,8 +18,8 @@ from tierhouse.operators.frames import small_frame
 from tierhouse.plans.batches import Batch
 from tierhouse.storage.warehouse import Warehouse
 from tierhouse.streaming import queries
-from tierhouse.streaming.messages import MESSAGE_HUB
-from tierhouse.streaming.sinks import MERGE_FAN_IN, KeyedTable
+from tierhouse.streaming.sinks import MERGE_FAN_IN, PROGRESS, KeyedTable
+from tierhouse.streaming.vault import MESSAGE_HUB
 
 STREAMED_TABLES = {
     "stream_change_log": ["change_log"],
@@ -128,3 +128,10 @@ def test_merging_small_parts_keeps_updates_and_removals(spark, warehouse):
 def test_streaming_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         queries.stream_group_activity(spark, str(tmp_path))
+
+
+def test_a_stream_with_progress_but_no_checkpoint_refuses_to_start(spark, warehouse, empty):
+    with warehouse.publishing() as draft:
+        draft.state(PROGRESS)["group_activity"] = 3
+    with pytest.raises(FileNotFoundError):
+        queries.stream_group_activity(spark, empty, warehouse)

@@ -21,6 +21,9 @@ from tierhouse.storage.warehouse import Warehouse
 
 def _load_deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
     sources = dict(Extracts(spark, options.landing).tables(*options.tables))
+    if options.first_load is not None:
+        for table in sources.keys() & {"order_docs", "doc_exports"}:
+            sources[table] = sources[table].where(sources[table]["load_no"] >= options.first_load)
     if options.service:
         sources |= read_service(spark, options.service, pages=options.pages)
     return options.load(spark, sources, options.warehouse, options.loaded_at, options.month.year, options.month.month)
@@ -78,6 +81,7 @@ def _parser() -> ArgumentParser:
         deliveries = command(name, summary, landing, warehouse, load_time, run=_load_deliveries, load=load)
         deliveries.add_argument("--month", required=True, type=_year_and_month, help="the month to report, as YYYY-MM")
         deliveries.add_argument("--tables", nargs="+", default=DELIVERY_SOURCES, help="the landing tables to read")
+        deliveries.add_argument("--first-load", type=int, help="skip document extracts before this one unread")
         deliveries.add_argument("--service", help="take the REST resources from this endpoint or folder")
         deliveries.add_argument("--pages", type=int, help="the number of pages per resource, if the service has any")
 

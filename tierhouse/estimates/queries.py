@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tierhouse.defaults import REPORT_YEAR
 from tierhouse.functions.ages import age_band, age_in_years
 from tierhouse.functions.columns import ColumnOrName, as_column, quoted
 from tierhouse.functions.times import month_start, seconds_between
 from tierhouse.operators.frames import union_labelled
-from tierhouse.plans.replay import REPORT_YEAR, scratch_warehouse
 from tierhouse.sources.extracts import Extracts
+from tierhouse.storage.scratch import scratch_warehouse
 
 DAILY_CLIENT_SKETCHES = "summaries/daily_clients"
 
@@ -35,18 +36,27 @@ def distinct_sketch(value: ColumnOrName) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), REGISTER_BITS)
 
 
-def approx_age_groups(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Group messages and estimated distinct writers per month and age band."""
-    extracts = Extracts(spark, folder)
-    posts = extracts.messages().dropna(subset=["msg_group_id", "msg_time"])
+def monthly_writer_sketches(messages: DataFrame, people: DataFrame, year: int) -> DataFrame:
+    """``month_start, age_group, messages, writers``: exact group messages and a sketch of their known senders.
+
+    Unlike counts, the sketches can be combined, so a dashboard gets the writers of any span of months from them.
+    """
+    posts = messages.dropna(subset=["msg_group_id", "msg_time"])
     monthly = posts.groupBy(F.col("msg_from").alias("id"), month_start("msg_time").alias("month_start")).count()
     return (
-        monthly.join(extracts.people(), "id")
+        monthly.join(people, "id")
         .groupBy("month_start", age_band(age_in_years("date_of_birthday", year)).alias("age_group"))
-        .agg(F.sum("count").alias("messages"), F.hll_sketch_estimate(distinct_sketch("id")).alias("user_count"))
+        .agg(F.sum("count").alias("messages"), distinct_sketch("id").alias("writers"))
     )
 
 
+def approx_age_groups(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Group messages and estimated distinct writers per month and age band."""
+    extracts = Extracts(spark, folder)
+    sketches = monthly_writer_sketches(extracts.messages(), extracts.people(), year)
+    return sketches.withColumn("user_count", F.hll_sketch_estimate("writers")).drop("writers")
+
+
 def daily_client_sketches(orders: DataFrame) -> DataFrame:
     """``order_day, orders, clients``: each day's exact orders and a sketch of its clients."""
     placed = orders.select(F.col("order_date").cast("date").alias("order_day"), "client.id").dropna()

@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierhouse.defaults import REPORT_START
 from tierhouse.functions.pay import money
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.skew import HotKeys, lookup
-from tierhouse.plans.replay import REPORT_START
 from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.scratch import materialize_measuring
 

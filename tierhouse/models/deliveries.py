@@ -15,11 +15,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.defaults import REPORT_START
 from tierhouse.functions.pay import LOW_RATING_BELOW
 from tierhouse.functions.times import seconds_between
 from tierhouse.operators.frames import small_frame
 from tierhouse.operators.skew import HotKeys, lookup
-from tierhouse.plans.replay import REPORT_START
 from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.scratch import materialize_measuring
 

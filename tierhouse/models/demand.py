@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.plans.replay import REPORT_START
+from tierhouse.defaults import REPORT_START
 from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.scratch import materialize_measuring
 

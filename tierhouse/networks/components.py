@@ -7,6 +7,7 @@ disappear per pass and even a long chain takes only logarithmically many.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -15,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.networks.edges import EDGES_PER_CHUNK, both_directions, map_chunks
+from tierhouse.networks.edges import EDGES_PER_CHUNK, MIN_EDGES_PER_TASK, both_directions, map_chunks
 from tierhouse.operators.skew import lookup
 from tierhouse.storage.scratch import materialize, materialize_measuring
 
 
 def _local_roots(seed: int) -> Callable[[pa.Table], pa.Table]:
+    """The function that tasks run. Being nested, it is sent to them whole, so they need not have this package."""
+
     def find_roots(edges: pa.Table) -> pa.Table:
         """Each node with the root of its component within these edges, and whether its own edges are here."""
         ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks).combine_chunks().dictionary_encode()
@@ -43,16 +46,14 @@ def _local_roots(seed: int) -> Callable[[pa.Table], pa.Table]:
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """``node, component`` for every node on an edge, where ``component`` is some node of its component."""
     node_type = edges.schema["src"].dataType.simpleString()
+    schema = f"node {node_type}, root {node_type}, is_guest boolean"
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     mappings: list[DataFrame] = []
     edges, left = materialize_measuring(edges.select("src", "dst").distinct(), edges=F.count("*"))
     while left["edges"] or not mappings:
-        roots = map_chunks(
-            both_directions(edges),
-            _local_roots(seed=len(mappings)),
-            f"node {node_type}, root {node_type}, is_guest boolean",
-            2 * left["edges"],
-            edges_per_chunk,
-        )
+        size = 2 * left["edges"]
+        tasks = max(min(cores, size // MIN_EDGES_PER_TASK + 1), math.ceil(size / edges_per_chunk))
+        roots = map_chunks(both_directions(edges), _local_roots(seed=len(mappings)), schema, tasks, edges_per_chunk)
         # A node has at most one row per chunk, so this window is small even for a hub.
         chosen = F.min(F.struct("is_guest", "root")).over(Window.partitionBy("node"))["root"]
         is_bridge = F.col("root") != F.col("component")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 from tierhouse.operators.skew import HotKeys
 from tierhouse.storage.scratch import cached
 
-# A task holds at most about this many edges in memory at a time, and is not started for fewer than the minimum.
+# A task holds at most about this many edges in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
-MIN_EDGES_PER_TASK = 4_000
+# Fewer edges than this are not worth a task of their own.
+MIN_EDGES_PER_TASK = 10_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def map_chunks(
-    edges: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str, size: int, edges_per_chunk: int
+    edges: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str, tasks: int, edges_per_chunk: int
 ) -> DataFrame:
-    """Apply ``work`` to bounded chunks of about ``size`` distinct edges, sorted so that neighbours stay together.
+    """Apply ``work`` to bounded chunks of the edges, sorted so that neighbours stay together.
 
     Ranges over ``src, dst`` split the edges of a hub, and the sort makes a retried task repeat its output.
     """
@@ -43,18 +43,17 @@ def map_chunks(
         if rows:
             yield from work(pa.Table.from_batches(held)).to_batches()
 
-    cores_worth_using = min(edges.sparkSession.sparkContext.defaultParallelism, size // MIN_EDGES_PER_TASK)
-    tasks = max(1, cores_worth_using, math.ceil(size / edges_per_chunk))
     return edges.repartitionByRange(tasks, "src", "dst").sortWithinPartitions("src", "dst").mapInArrow(run, schema)
 
 
 @contextmanager
-def message_passing(edges: DataFrame, hubs: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def message_passing(edges: DataFrame, size: int, hubs: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins each edge with the state of its source, given as rows keyed by ``node``.
 
-    The edges are partitioned and sorted once, with the hot sources in ``hubs`` salted, so an iteration
+    The ``size`` edges are partitioned and sorted once, with the hot sources in ``hubs`` salted, so an iteration
     shuffles only node states.
     """
-    columns = hubs.join_columns
-    with cached(hubs.scatter(edges, ["dst"]).repartition(*columns).sortWithinPartitions(*columns)) as layout:
+    columns, most = hubs.join_columns, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitioned = hubs.scatter(edges, ["dst"]).repartition(min(most, size // MIN_EDGES_PER_TASK + 1), *columns)
+    with cached(partitioned.sortWithinPartitions(*columns)) as layout:
         yield lambda states: layout.join(hubs.replicate(states.withColumnRenamed("node", "src")), columns)

@@ -35,13 +35,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             F.zeroifnull(F.col("weight") / F.col("total")).alias("share"),
             F.col("total").isNull().alias("is_sink"),
         ),
+        edges=F.count("*"),
         nodes=F.count_if(is_loop),
         sinks=F.count_if("is_sink"),
     )
     even_share = 1 / max(size["nodes"], 1)
     scores = transitions.where(is_loop).select(F.col("src").alias("node"), F.lit(even_share).alias("score"))
     sunk = size["sinks"] * even_share
-    with message_passing(transitions, hubs) as send:
+    with message_passing(transitions, size["edges"], hubs) as send:
         for _ in range(iterations):
             score = damping * F.sum(F.col("share") * F.col("score")) + (1 - damping + damping * sunk) * even_share
             arrivals = send(scores).groupBy(F.col("dst").alias("node"))
@@ -60,9 +61,10 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     votes for its own label with weight 1, and ties go to the smallest label.
     """
     edges = materialize(edges)
-    ballots = materialize(both_directions(edges).unionByName(_loops(edges, weight=1)))
+    with_loops = both_directions(edges).unionByName(_loops(edges, weight=1))
+    ballots, size = materialize_measuring(with_loops, edges=F.count("*"))
     labels = ballots.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.col("src").alias("label"))
-    with message_passing(ballots, HotKeys.find(ballots, ["src"])) as send:
+    with message_passing(ballots, size["edges"], HotKeys.find(ballots, ["src"])) as send:
         for remaining in reversed(range(iterations)):
             votes = send(labels).groupBy(F.col("dst").alias("node"), "label").agg(F.sum("weight").alias("votes"))
             labels = votes.groupBy("node").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))

@@ -26,6 +26,8 @@ LABEL_SCHEMA = "node bigint, hops int, origin bigint"
 
 
 def _local_search() -> Callable[[pa.Table], pa.Table]:
+    """The function that tasks run. Being nested, it is sent to them whole, so they need not have this package."""
+
     def search(edges: pa.Table) -> pa.Table:
         """The best label that these edges, sorted by source, carry to each node from their labelled sources."""
         src, dst = edges["src"].to_numpy(), edges["dst"].to_numpy()
@@ -82,6 +84,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, edges_per_chunk: int =
             settled = labels.where(F.col("hops") <= progress["settled_hops"]).select(F.col("node").alias("dst"))
             edges, left = materialize_measuring(edges.join(settled, "dst", "left_anti"), edges=F.count("*"))
             seeded = lookup(edges, frontier, ["src"], spread_by=["dst"], how="left", hot=hubs)
-            offers = map_chunks(seeded, _local_search(), LABEL_SCHEMA, left["edges"], edges_per_chunk)
+            # Full chunks cut a path least often, and every cut costs another iteration.
+            tasks = left["edges"] // edges_per_chunk + 1
+            offers = map_chunks(seeded, _local_search(), LABEL_SCHEMA, tasks, edges_per_chunk)
         labels, progress = _keep_best(labels, offers)
     return labels.drop("is_new")

@@ -70,6 +70,7 @@ def flat_records(documents: DataFrame) -> DataFrame:
         "doc_id",
         as_members(F.col("body")).alias("members"),
         F.from_json("doc", "map<string,string>").alias("written"),
+        F.col("doc").contains("[").alias("may_have_arrays"),
     )
 
     def parent_cell(key: Column, value: Column) -> Column:
@@ -82,7 +83,7 @@ def flat_records(documents: DataFrame) -> DataFrame:
         F.lit(0).alias("pos"),
         F.transform_values("members", parent_cell).alias("cells"),
     )
-    return parents.unionByName(_child_records(parsed))
+    return parents.unionByName(_child_records(parsed.where("may_have_arrays")))
 
 
 def _child_records(parsed: DataFrame) -> DataFrame:

@@ -81,5 +81,7 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated side's unmatched rows")
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError("keys of different types hash differently, so both sides must use the same")
     hot = HotKeys.find(rows, keys) if hot is None else hot
     return hot.scatter(rows, spread_by).join(hot.replicate(table), hot.join_columns, how).drop(SALT)

@@ -1,27 +1,22 @@
-"""The dates that the ready-made queries use, and how they replay a landing folder load by load."""
+"""Replaying a landing folder that holds several extracts, one load at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.defaults import EXTRACT_TIMES
 from tierhouse.functions.times import moment
 from tierhouse.operators.frames import union_labelled
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.staging import SNAPSHOT_TABLES
 from tierhouse.sources.extracts import Sources
-from tierhouse.storage.scratch import scratch_folder
-from tierhouse.storage.warehouse import Warehouse
 
-# When each numbered extract was taken.
-EXTRACT_TIMES = {1: datetime(2024, 12, 5), 2: datetime(2024, 12, 20), 3: datetime(2025, 1, 10)}
-
-# The month that is reported on. Models learn from the time before it.
-REPORT_YEAR, REPORT_MONTH = 2024, 12
-REPORT_START = date(REPORT_YEAR, REPORT_MONTH, 1)
+# A single full load, made after the last extract.
+FULL_BATCH = Batch(1, max(EXTRACT_TIMES.values()), full=True)
 
 
 def extract_time(load_no: int) -> datetime:
@@ -30,15 +25,6 @@ def extract_time(load_no: int) -> datetime:
     return EXTRACT_TIMES[nearest] + timedelta(days=load_no - nearest)
 
 
-# A single full load, made after the last extract.
-FULL_BATCH = Batch(1, max(EXTRACT_TIMES.values()), full=True)
-
-
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared scratch folder, which lasts as long as the application."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
 def loads_by_table(sources: Sources) -> dict[str, list[int]]:
     """The ascending load numbers of each table that has them. An empty table counts as one empty first load."""
     numbered = {name: rows.select("load_no") for name, rows in sources.items() if "load_no" in rows.columns}

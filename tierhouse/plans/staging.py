@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +20,24 @@ from tierhouse.operators.frames import as_text
 from tierhouse.operators.nesting import normalize
 from tierhouse.operators.versions import after_mark, latest_per_key, newest_snapshot
 from tierhouse.plans.batches import Batch
-from tierhouse.plans.watermarks import LOG_SOURCES, advance_mark, log_source, newest_times, set_mark, stored_mark
+from tierhouse.plans.watermarks import (
+    LOG_SOURCES,
+    advance_mark,
+    after_log_marks,
+    newest_log_times,
+    set_mark,
+    stored_mark,
+)
 from tierhouse.sources.change_log import decode_entries, unusable_entries, usable_entries
 from tierhouse.sources.csv_files import read_csv
 from tierhouse.sources.deliveries import snapshot_couriers, snapshot_deliveries
-from tierhouse.sources.documents import EXPORTED_COLLECTIONS, VERSION_ORDER, decoded_collections, unreadable_lines
+from tierhouse.sources.documents import (
+    EXPORTED_COLLECTIONS,
+    VERSION_KEY,
+    VERSION_ORDER,
+    decoded_collections,
+    unreadable_lines,
+)
 from tierhouse.sources.extracts import Sources
 from tierhouse.sources.messaging import CHAT_FILES, ChatFile
 from tierhouse.sources.schemas import LOYALTY_TABLES, schema_of
@@ -66,7 +78,7 @@ def stage_loyalty_tables(draft: Draft, sources: Sources, batch: Batch) -> None:
 
     The log is read first: a change made during the copy is then staged again by the next delta, not lost.
     """
-    newest = newest_times(sources["change_log"], log_source(), "log_time")
+    newest = newest_log_times(sources["change_log"])
     unlogged = {"log_time": moment(None), "log_id": F.lit(None).cast("bigint")}
     copies = {name: sources[table].withColumns(unlogged) for name, table in LOYALTY_TABLES.items()}
     stage_tables(draft, copies, replace(batch, full=True))
@@ -77,7 +89,7 @@ def stage_loyalty_tables(draft: Draft, sources: Sources, batch: Batch) -> None:
 def stage_log_entries(draft: Draft, log: DataFrame, batch: Batch) -> None:
     """Append entries to the staging tables they name, quarantine unusable ones and advance the marks."""
     with cached(decode_entries(log)) as decoded:
-        newest = newest_times(decoded, log_source(), "log_time")
+        newest = newest_log_times(decoded)
         if not newest and all(draft.has(staging_table(table)) for table in LOYALTY_TABLES):
             return
         usable = {table: usable_entries(decoded, table) for table in LOYALTY_TABLES}
@@ -94,11 +106,7 @@ def stage_log_entries(draft: Draft, log: DataFrame, batch: Batch) -> None:
 
 def stage_log_changes(draft: Draft, log: DataFrame, batch: Batch) -> None:
     """Stage the log entries that are newer than their table's stored mark."""
-    marks = {source: stored_mark(draft, source) for source in LOG_SOURCES}
-    is_new = reduce(or_, [(log_source() == source) & after_mark("log_time", mark) for source, mark in marks.items()])
-    # The earliest mark on its own is a plain range, which lets the scan skip old files.
-    earliest = min(marks.values()) if all(marks.values()) else None
-    stage_log_entries(draft, log.where(after_mark("log_time", earliest) & is_new), batch)
+    stage_log_entries(draft, log.where(after_log_marks(draft)), batch)
 
 
 def stage_collection(draft: Draft, name: str, documents: DataFrame, batch: Batch) -> None:
@@ -106,18 +114,17 @@ def stage_collection(draft: Draft, name: str, documents: DataFrame, batch: Batch
 
     A full batch replaces them with the current documents and drops children that are no longer produced.
     Any other appends the versions updated after the collection's mark, or writes nothing if there are none.
+    Each table scans and shuffles only its own columns of the documents.
     """
-    version_key = ["doc_id", "load_no"]
-    if not batch.full:
+    if batch.full:
+        drop_children(draft, staging_table(name))
+    else:
         documents = documents.where(after_mark("update_time", stored_mark(draft, name)))
-    with cached(latest_per_key(documents, ["doc_id"] if batch.full else version_key, VERSION_ORDER)) as versions:
-        newest = versions.agg(F.max("update_time")).first()[0]
-        if batch.full:
-            drop_children(draft, staging_table(name))
-        elif newest is None:
+        if documents.isEmpty():
             return
-        stage_tables(draft, normalize(versions, name, version_key), batch)
-    set_mark(draft, name, newest)
+    versions = latest_per_key(documents, ["doc_id"] if batch.full else VERSION_KEY, VERSION_ORDER)
+    stage_tables(draft, normalize(versions, name, VERSION_KEY), batch)
+    set_mark(draft, name, draft.read(staging_table(name), [batch.number]).agg(F.max("update_time")).first()[0])
 
 
 def drop_children(draft: Draft, parent: str) -> None:

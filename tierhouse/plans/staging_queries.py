@@ -12,12 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.defaults import EXTRACT_TIMES
 from tierhouse.functions.times import moment
 from tierhouse.operators.frames import union_all, union_labelled
 from tierhouse.operators.versions import after_mark, last_per_id
 from tierhouse.plans import staging, watermarks
 from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
-from tierhouse.plans.replay import EXTRACT_TIMES, FULL_BATCH, arrivals, of_load, scratch_warehouse
+from tierhouse.plans.replay import FULL_BATCH, arrivals, of_load
 from tierhouse.plans.replicas import capture_snapshot, captured_log, merge_log_batch, replica_table
 from tierhouse.plans.staging import staging_table
 from tierhouse.plans.staging_views import backlog, staged_loyalty_rows, with_child_counts
@@ -28,6 +29,7 @@ from tierhouse.sources.documents import COLLECTIONS, EXPORTED_COLLECTIONS, decod
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.schemas import LOYALTY_TABLES
 from tierhouse.storage.parallel import in_parallel
+from tierhouse.storage.scratch import scratch_warehouse
 from tierhouse.storage.warehouse import Snapshot, Warehouse
 
 CONSUMPTION_LOG = "control/consumption"

@@ -21,7 +21,7 @@ from tierhouse.plans.staging import POSITIONS, STAGING, quarantine_table, stagin
 from tierhouse.sources.deliveries import invalid_deliveries, valid_deliveries
 from tierhouse.sources.documents import VERSION_ORDER
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import cached
+from tierhouse.storage.scratch import materialize
 from tierhouse.storage.warehouse import Draft, Snapshot
 
 DIM_TIME = "star/dim_time"
@@ -170,16 +170,15 @@ def merge_facts(draft: Draft, deliveries: DataFrame, batch_no: int) -> None:
     if not draft.has(FACTS):
         draft.replace(FACTS, as_new(matched, after=0))
         return
-    stored = draft.read(FACTS)
+    stored, matched = draft.read(FACTS), materialize(matched)
     description = F.struct(*matched.columns[1:])
-    paired = (
-        stored.select("delivery_id", "id", "first_load", description.alias("before"))
-        .join(matched.select("delivery_id", description.alias("now")), "delivery_id", "full")
-        .select("delivery_id", "id", "first_load", F.coalesce("now", "before").alias("fact"))
+    refreshed = (
+        stored.join(matched.select("delivery_id", description.alias("now")), "delivery_id", "left")
+        .select("id", "delivery_id", "first_load", F.coalesce("now", description).alias("fact"))
+        .select("id", "delivery_id", "first_load", "fact.*")
     )
-    with cached(paired.select("delivery_id", "id", "first_load", "fact.*")) as facts:
-        new = as_new(facts.where(F.col("id").isNull()), after=highest_id(stored))
-        draft.replace(FACTS, new.unionByName(facts.where(F.col("id").isNotNull())))
+    new = as_new(matched.join(stored, "delivery_id", "left_anti"), after=highest_id(stored))
+    draft.replace(FACTS, new.unionByName(refreshed))
 
 
 def merge_batch(draft: Draft, staged: Mapping[str, DataFrame], batch_no: int) -> None:

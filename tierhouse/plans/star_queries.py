@@ -7,29 +7,27 @@ stored.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.pay import money
-from tierhouse.operators.frames import union_labelled
+from tierhouse.defaults import REPORT_MONTH, REPORT_YEAR
 from tierhouse.operators.nesting import parent_rows
 from tierhouse.operators.skew import lookup
 from tierhouse.operators.versions import newest_snapshot
 from tierhouse.plans import star
 from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
 from tierhouse.plans.courier_income import INCOME_HISTORY, INCOME_MART, backfill_income, publish_income
-from tierhouse.plans.loads import delivery_delta_load, delivery_full_load, reload_star, update_star
-from tierhouse.plans.replay import FULL_BATCH, REPORT_MONTH, REPORT_YEAR, arrivals, runs, scratch_warehouse
+from tierhouse.plans.loads import delivery_delta_load, delivery_full_load
+from tierhouse.plans.replay import FULL_BATCH, arrivals, runs
 from tierhouse.plans.staging import quarantine_unreadable, stage_snapshots, stage_tables, staging_table
 from tierhouse.sources.deliveries import snapshot_deliveries, valid_deliveries
 from tierhouse.sources.documents import decode_collection, decoded_collections, order_collection
 from tierhouse.sources.extracts import Extracts, Sources
 from tierhouse.sources.schemas import DELIVERY_SOURCES
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import cached, scratch_folder
-from tierhouse.storage.warehouse import Draft, Warehouse, WriteListener
+from tierhouse.storage.scratch import materialize, scratch_folder, scratch_warehouse
+from tierhouse.storage.warehouse import Draft, Warehouse
 
 STAR_SOURCES = ("order_docs", "doc_exports", "api_delivery", "api_deliveryman")
 
@@ -51,54 +49,6 @@ def star_delta_load(spark: SparkSession, folder: str) -> DataFrame:
     return mart.drop("id")
 
 
-class DrillStop(Exception):
-    """Raised on purpose to end a run midway."""
-
-
-def stop_at(event: str, table: str) -> WriteListener:
-    """A write listener that stops the run just before ('writing') or after ('written') one table's write."""
-
-    def listener(*happening: str) -> None:
-        if happening == (event, table):
-            raise DrillStop(f"stopped at {event} {table}")
-
-    return listener
-
-
-def star_delta_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: stop the last load twice, finish it, repeat it, and count what each order left.
-
-    The first stop comes when an order's child rows are written but its parent row is not; the second when
-    the facts are written but their batch is not marked consumed. Every attempt knows only what is stored.
-    """
-    path = scratch_folder(spark, "warehouse")
-    *earlier, (last_time, last_sources) = runs(Extracts(spark, folder).tables("order_docs", "api_delivery"))
-    load = reload_star
-    for loaded_at, sources in earlier:
-        load(Warehouse(spark, path), sources, loaded_at)
-        load = update_star
-    for stop in (stop_at("writing", staging_table("orders")), stop_at("written", star.FACTS)):
-        with suppress(DrillStop):
-            load(Warehouse(spark, path, stop), last_sources, last_time)
-    for _ in ("restart", "repeat"):
-        load(Warehouse(spark, path), last_sources, last_time)
-
-    stored = Warehouse(spark, path).snapshot()
-    staged = {"staged_versions": "orders", "dish_rows": "orders.ordered_dish", "status_rows": "orders.statuses"}
-    traces = {
-        label: stored.read(staging_table(name)).select(F.col("doc_id").alias("order_id"))
-        for label, name in staged.items()
-    }
-    traces["facts"] = star.current_facts(stored).select("order_id")
-    counts = (
-        union_labelled(traces, "trace")
-        .groupBy("order_id")
-        .agg(*[F.count_if(F.col("trace") == label).alias(label) for label in traces])
-    )
-    orders = star.ORDERS.read(stored).select("order_id", money("cost").alias("cost"), "final_status")
-    return orders.join(counts, "order_id", "left")
-
-
 def _stage_unfiltered(warehouse: Warehouse, sources: Sources, batch: Batch) -> None:
     """Stage the five tables that the star reads, with every document version and no regard for marks."""
     parents = {name: parent_rows(documents, "doc_id") for name, documents in decoded_collections(sources).items()}
@@ -143,13 +93,12 @@ def star_build_delta(spark: SparkSession, folder: str) -> DataFrame:
 def _income_star(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse with the part of the star that courier income reads, built straight from the extracts."""
     extracts, warehouse = Extracts(spark, folder), scratch_warehouse(spark)
-    snapshot = snapshot_deliveries(newest_snapshot(extracts.table("api_delivery")))
-    with cached(snapshot) as deliveries, warehouse.publishing() as draft:
-        rows = {
-            star.ORDERS.source: parent_rows(order_collection(extracts.table("order_docs")), "doc_id"),
-            star.DELIVERIES.source: deliveries,
-            star.COURIERS.source: extracts.couriers(),
-        }
+    rows = {
+        star.ORDERS.source: parent_rows(order_collection(extracts.table("order_docs")), "doc_id"),
+        star.DELIVERIES.source: materialize(snapshot_deliveries(newest_snapshot(extracts.table("api_delivery")))),
+        star.COURIERS.source: extracts.couriers(),
+    }
+    with warehouse.publishing() as draft:
         star.merge_batch(draft, rows, FULL_BATCH.number)
     return warehouse
 

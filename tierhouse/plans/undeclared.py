@@ -16,7 +16,7 @@ from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans.staging import drop_children
 from tierhouse.sources.documents import readable_lines
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import cached
+from tierhouse.storage.scratch import materialize
 from tierhouse.storage.warehouse import Draft, Snapshot
 
 UNDECLARED = "undeclared/"
@@ -37,11 +37,11 @@ def stage_undeclared(draft: Draft, exports: DataFrame) -> None:
     """
     lines = readable_lines(exports).withColumn("update_time", as_export_time(member("body", "update_time")))
     current = latest_per_key(lines.drop("body"), ["collection_name", "doc_id"], ["update_time", "line_no"])
-    with cached(flat_records(current.withColumn("body", F.parse_json("doc")))) as records:
-        tables = {UNDECLARED + name: _table(records, name, keys) for name, keys in _keys_by_table(records).items()}
-        for table in tables:
-            drop_children(draft, table)
-        in_parallel(draft.spark, [partial(draft.replace, table, rows) for table, rows in tables.items()])
+    records = materialize(flat_records(current.withColumn("body", F.parse_json("doc"))))
+    tables = {UNDECLARED + name: _table(records, name, keys) for name, keys in _keys_by_table(records).items()}
+    for table in tables:
+        drop_children(draft, table)
+    in_parallel(draft.spark, [partial(draft.replace, table, rows) for table, rows in tables.items()])
 
 
 def stored_cells(snapshot: Snapshot) -> DataFrame:

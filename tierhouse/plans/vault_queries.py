@@ -10,18 +10,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.defaults import AGE_REPORT_YEAR
 from tierhouse.plans import vault
 from tierhouse.plans.age_groups import AGE_MART, AGE_MART_INPUTS, BUSIEST_GROUPS, busy_writers, publish_age_groups
-from tierhouse.plans.replay import FULL_BATCH, scratch_warehouse
+from tierhouse.plans.replay import FULL_BATCH
 from tierhouse.plans.staging import staging_table
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.messaging import CHAT_FILES
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import cached
+from tierhouse.storage.scratch import materialize, scratch_warehouse
 from tierhouse.storage.warehouse import Warehouse
 
-AGE_REPORT_YEAR = 2027
-
 
 def _published(spark: SparkSession, tables: vault.VaultTables) -> Warehouse:
     warehouse = scratch_warehouse(spark)
@@ -56,9 +55,9 @@ def vault_build(spark: SparkSession, folder: str) -> DataFrame:
 def _age_vault(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse with the four vault tables that the age mart reads."""
     extracts = Extracts(spark, folder)
-    with cached(extracts.messages().select("msg_id", "msg_time", "msg_from", "msg_group_id")) as messages:
-        tables = {**vault.person_tables(extracts.people()), **vault.message_keys(messages)}
-        return _published(spark, {name: tables[name] for name in AGE_MART_INPUTS})
+    messages = materialize(extracts.messages().select("msg_id", "msg_time", "msg_from", "msg_group_id"))
+    tables = {**vault.person_tables(extracts.people()), **vault.message_keys(messages)}
+    return _published(spark, {name: tables[name] for name in AGE_MART_INPUTS})
 
 
 def busiest_group_writers(

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tierhouse.operators.checks import broken_rules
 from tierhouse.operators.frames import small_frame
 from tierhouse.operators.skew import HotKeys, lookup
-from tierhouse.plans.replay import arrivals, scratch_warehouse
+from tierhouse.plans.replay import arrivals
 from tierhouse.plans.staging import quarantine_table
 from tierhouse.plans.star import DELIVERIES
 from tierhouse.sources.deliveries import TIME_COLUMNS, range_rules, snapshot_deliveries, valid_deliveries, with_times
 from tierhouse.sources.extracts import Extracts
-from tierhouse.storage.scratch import cached, materialize_measuring
+from tierhouse.storage.scratch import scratch_warehouse
 from tierhouse.storage.warehouse import Warehouse
 
 ATTEMPT_LOG = "control/publication_attempts"
@@ -46,22 +46,24 @@ def publish_checked(
 ) -> Verdict:
     """Replace ``table`` if every candidate has a unique ``key`` and breaks no rule.
 
-    Otherwise the table stays as it was, and the offending rows go to its quarantine with their reasons.
+    The candidates are written first, so the audit sees exactly what readers would. If it fails, the table stays
+    as it was and the offending rows go to its quarantine with their reasons.
     """
     broken = broken_rules({f"{key} is null": F.col(key).isNotNull(), **rules})
-    is_repeated = F.col("holders") > 1
-    with cached(candidates) as rows, warehouse.publishing() as draft:
-        per_key, seen = materialize_measuring(
-            rows.groupBy(key).agg(F.count("*").alias("holders"), F.count_if(F.size(broken) > 0).alias("breaking")),
-            candidates=F.zeroifnull(F.sum("holders")),
-            bad=F.zeroifnull(F.sum(F.when(is_repeated, F.col("holders")).otherwise(F.col("breaking")))),
-        )
-        if seen["bad"]:
+    is_repeated, offer = F.col("holders") > 1, f"{table}.candidates"
+    with warehouse.publishing() as draft:
+        draft.replace(offer, candidates)
+        rows = draft.read(offer)
+        per_key = rows.groupBy(key).agg(F.count("*").alias("holders"), F.count_if(F.size(broken) > 0).alias("breaking"))
+        bad = F.when(is_repeated, F.col("holders")).otherwise(F.col("breaking"))
+        candidate_rows, bad_rows = (total or 0 for total in per_key.agg(F.sum("holders"), F.sum(bad)).first())
+        if bad_rows:
             quarantine, offenders = quarantine_table(table), _offenders(rows, key, per_key.where(is_repeated), broken)
             draft.append(quarantine, offenders, len(draft.parts(quarantine)))
+            draft.drop(offer)
         else:
-            draft.replace(table, rows)
-    return Verdict(seen["candidates"], seen["bad"], published=not seen["bad"])
+            draft.rename(offer, table)
+    return Verdict(candidate_rows, bad_rows, published=not bad_rows)
 
 
 def checked_publish(spark: SparkSession, folder: str) -> DataFrame:

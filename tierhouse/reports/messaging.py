@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierhouse.defaults import REPORT_YEAR
 from tierhouse.functions.ages import age_band, age_in_years
 from tierhouse.functions.hashing import hash_key
 from tierhouse.operators.sequences import state_versions
 from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.plans.age_groups import BUSIEST_GROUPS
-from tierhouse.plans.replay import REPORT_YEAR
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.messaging import PEOPLE
 

@@ -26,6 +26,7 @@ from tierhouse.operators.versions import latest_per_key
 
 Decoder = Callable[[Column], Column]
 
+VERSION_KEY = ("doc_id", "load_no")
 VERSION_ORDER = ("update_time", "arrival")
 
 

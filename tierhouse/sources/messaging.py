@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructField, StructType, TimestampNTZType
 
 from tierhouse.operators.checks import READABLE_TIME, Bound, max_length
@@ -54,3 +55,9 @@ MESSAGES = ChatFile(
     "chat_messages", key="msg_id", time_columns={"msg_time": TimestampNTZType()}, max_lengths={"text_message": 255}
 )
 CHAT_FILES = (PEOPLE, GROUPS, MESSAGES)
+
+
+def group_posts(lines: DataFrame) -> DataFrame:
+    """Every message line, repeats included, that has an id, a group and a readable time."""
+    posts = MESSAGES.typed(lines).dropna(subset=["msg_id", "msg_group_id", "msg_time"])
+    return posts.select(F.col("msg_group_id").alias("group_id"), "msg_id", "msg_time", "msg_from")

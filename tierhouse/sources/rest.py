@@ -32,11 +32,7 @@ def resource_urls(endpoint: str, resource: str, pages: int | None = None) -> lis
 
 
 def fetch_pages(spark: SparkSession, urls: Sequence[str], connections: int = 8, timeout: float = 60) -> DataFrame:
-    """Fetch URLs on the executors and return ``page, body``.
-
-    The bodies are stored, so that later jobs and retries all see one snapshot and do not call the service
-    again. An error status fails the task, and the call once Spark's retries are used up.
-    """
+    """``page, body`` for each URL, fetched on the executors. An error status fails the task, which Spark retries."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,7 +42,7 @@ def fetch_pages(spark: SparkSession, urls: Sequence[str], connections: int = 8,
 
     requests = small_frame(spark, enumerate(urls), "page bigint, url string")
     spread = requests.repartitionByRange(min(connections, len(urls)), "page")
-    return materialize(spread.mapInArrow(fetch, "page bigint, body string"))
+    return spread.mapInArrow(fetch, "page bigint, body string")
 
 
 def saved_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,13 +77,17 @@ def page_records(pages: DataFrame, resource: str, load_no: int) -> DataFrame:
 def read_resource(
     spark: SparkSession, service: str, resource: str, load_no: int = 1, pages: int | None = None
 ) -> DataFrame:
-    """One resource's snapshot. ``service`` is an HTTP endpoint, or a folder with a subfolder per resource."""
+    """Take one resource's snapshot. ``service`` is an HTTP endpoint, or a folder with a subfolder per resource.
+
+    The records are stored at once. A bad response therefore fails here, and later jobs and their retries all
+    see the same snapshot without calling the service again.
+    """
     _describe(resource)
     if service.startswith(("http://", "https://")):
         responses = fetch_pages(spark, resource_urls(service, resource, pages))
     else:
         responses = saved_pages(spark, f"{service}/{resource}")
-    return page_records(responses, resource, load_no)
+    return materialize(page_records(responses, resource, load_no))
 
 
 def read_service(spark: SparkSession, service: str, load_no: int = 1, pages: int | None = None) -> dict[str, DataFrame]:

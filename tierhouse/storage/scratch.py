@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tierhouse.storage.files import Folder
+from tierhouse.storage.warehouse import Warehouse
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,6 +37,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).create_temporary(f"tierhouse-{label}")
 
 
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse that lasts until the application ends."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and return a scan of them, which cuts their lineage."""
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"

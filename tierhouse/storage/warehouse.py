@@ -115,6 +115,11 @@ class Draft(Snapshot):
         parts = {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
         self.catalog["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
+    def rename(self, table: str, new_name: str) -> None:
+        """Give a table another name, in place of any table that has it. No file is moved."""
+        self.catalog["tables"][new_name] = self._entry(table)
+        self.drop(table)
+
     def drop(self, table: str) -> None:
         """Take a table out of the catalog, if it is there. Its files stay for readers of older snapshots."""
         self.catalog["tables"].pop(table, None)

@@ -11,12 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.plans.replay import scratch_warehouse
 from tierhouse.plans.staging_views import staged_loyalty_rows, with_child_counts
 from tierhouse.sources.change_log import loyalty_columns
 from tierhouse.sources.extracts import Extracts
+from tierhouse.storage.scratch import scratch_warehouse
 from tierhouse.storage.warehouse import Snapshot, Warehouse
-from tierhouse.streaming import deliveries, loyalty, messages
+from tierhouse.streaming import activity, documents, income, loyalty, matching, sessions, vault
 
 # How much input a micro-batch takes at most, unless a single file is larger.
 BATCH_BYTES = 256 << 30
@@ -46,7 +46,7 @@ def stream_client_upsert(spark: SparkSession, folder: str, warehouse: Warehouse
 
 def stream_documents(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Normalize order documents as they arrive, and return each stored parent with its numbers of child rows."""
-    stored = _catch_up(deliveries.normalize_orders, _stream(spark, folder, "order_docs"), warehouse=warehouse)
+    stored = _catch_up(documents.normalize_orders, _stream(spark, folder, "order_docs"), warehouse=warehouse)
     parents = with_child_counts(stored, "orders", dish_rows=["ordered_dish"], status_rows=["statuses"])
     return parents.withColumnRenamed("doc_id", "order_id").select(
         "order_id", "load_no", "restaurant", "client", "cost", "final_status", "update_time", "dish_rows", "status_rows"
@@ -56,29 +56,29 @@ def stream_documents(spark: SparkSession, folder: str, warehouse: Warehouse | No
 def stream_delivery_order_match(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Match streaming deliveries with streaming orders, and return each pair once."""
     inputs = (_stream(spark, folder, "api_delivery"), _stream(spark, folder, "order_docs"))
-    return deliveries.MATCHES.read(_catch_up(deliveries.match_deliveries_to_orders, *inputs, warehouse=warehouse))
+    return matching.matches(_catch_up(matching.match_deliveries_to_orders, *inputs, warehouse=warehouse))
 
 
 def stream_courier_income(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep running monthly courier pay from delivery records, taking back amounts that are corrected."""
     inputs = (_stream(spark, folder, "api_delivery"), Extracts(spark, folder).orders())
-    stored = _catch_up(deliveries.track_courier_income, *inputs, warehouse=warehouse)
-    return deliveries.RUNNING_INCOME.read(stored).drop("cost_count", "rating_sum", "rating_count")
+    stored = _catch_up(income.track_courier_income, *inputs, warehouse=warehouse)
+    return income.RUNNING_INCOME.read(stored).drop("cost_count", "rating_sum", "rating_count")
 
 
 def stream_vault_append(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Grow the message hub and the group link from message lines, and return the link."""
-    stored = _catch_up(messages.grow_vault, _stream(spark, folder, "chat_messages"), warehouse=warehouse)
-    return messages.GROUP_LINK.read(stored).select("hk_l_group_id", "hk_msg_id", "hk_group_id", "source")
+    stored = _catch_up(vault.grow_vault, _stream(spark, folder, "chat_messages"), warehouse=warehouse)
+    return vault.GROUP_LINK.read(stored).select("hk_l_group_id", "hk_msg_id", "hk_group_id", "source")
 
 
 def stream_group_activity(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count distinct messages and writers per group and day, whatever is late or repeated."""
-    stored = _catch_up(messages.count_group_activity, _stream(spark, folder, "chat_messages"), warehouse=warehouse)
-    return messages.DAILY_ACTIVITY.read(stored)
+    stored = _catch_up(activity.count_group_activity, _stream(spark, folder, "chat_messages"), warehouse=warehouse)
+    return activity.DAILY_ACTIVITY.read(stored)
 
 
 def stream_chat_sessions(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Split each group's messages into conversations separated by more than thirty quiet minutes."""
-    stored = _catch_up(messages.split_sessions, _stream(spark, folder, "chat_messages"), warehouse=warehouse)
-    return messages.SESSIONS.read(stored)
+    stored = _catch_up(sessions.split_sessions, _stream(spark, folder, "chat_messages"), warehouse=warehouse)
+    return sessions.SESSIONS.read(stored)

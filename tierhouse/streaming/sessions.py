@@ -1,9 +1,7 @@
-"""Streams over chat message lines."""
+"""Conversations in chat groups."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,28 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.times import EPOCH, moment, seconds_between
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.skew import lookup
-from tierhouse.operators.vault import stamp_lineage
 from tierhouse.plans.batches import Batch
-from tierhouse.plans.vault import VAULT, message_keys
-from tierhouse.sources.messaging import MESSAGES
-from tierhouse.storage.parallel import in_parallel
+from tierhouse.sources.messaging import group_posts
 from tierhouse.storage.scratch import cached
 from tierhouse.storage.warehouse import Draft, Warehouse
-from tierhouse.streaming.sinks import AppendTable, KeyedTable, not_stored, start_stream, within_range_of
+from tierhouse.streaming.sinks import AppendTable, KeyedTable, start_stream, within_range_of
 
 SESSION_GAP_SECONDS = 30 * 60
 
-LINEAGE = "source string, load_date timestamp_ntz"
-MESSAGE_HUB = AppendTable(f"{VAULT}h_chats", f"hk_msg_id string, msg_id string, msg_time timestamp_ntz, {LINEAGE}")
-GROUP_LINK = AppendTable(f"{VAULT}l_groups", f"hk_l_group_id string, hk_group_id string, hk_msg_id string, {LINEAGE}")
-
-DAILY_MEMBERS = AppendTable("live/daily_members", "group_id bigint, activity_date date, is_sender boolean, id bigint")
-DAILY_ACTIVITY = KeyedTable(
-    "live/daily_activity",
-    "group_id bigint, activity_date date, messages bigint, senders bigint",
-    keys=("group_id", "activity_date"),
-)
-
 SLOT_MESSAGES = AppendTable("live/slot_messages", "group_id bigint, slot bigint, msg_id bigint")
 SESSIONS = KeyedTable(
     "live/chat_sessions",
@@ -41,55 +25,6 @@ SESSIONS = KeyedTable(
 )
 
 
-def _append_unseen_keys(draft: Draft, lines: DataFrame, batch: Batch) -> None:
-    def append(table: AppendTable, rows: DataFrame) -> None:
-        unseen = not_stored(rows, table.read(draft), rows.columns[:1])
-        table.append(draft, stamp_lineage(unseen, batch.loaded_at), batch)
-
-    memberships = MESSAGES.typed(lines).dropDuplicates(["msg_id", "msg_group_id"])
-    in_parallel(
-        draft.spark,
-        [
-            partial(append, MESSAGE_HUB, message_keys(MESSAGES.current(lines))["h_chats"]),
-            partial(append, GROUP_LINK, message_keys(memberships)["l_groups"]),
-        ],
-    )
-
-
-def grow_vault(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Add to the message hub and the group link the keys that the vault lacks, however it was first loaded."""
-    return start_stream(lines, warehouse, "message_vault", _append_unseen_keys, interval)
-
-
-def _group_posts(lines: DataFrame) -> DataFrame:
-    posts = MESSAGES.typed(lines).dropna(subset=["msg_id", "msg_group_id", "msg_time"])
-    return posts.select(F.col("msg_group_id").alias("group_id"), "msg_id", "msg_time", "msg_from")
-
-
-def _count_new_members(draft: Draft, members: DataFrame, batch: Batch) -> None:
-    counted = DAILY_MEMBERS.read(draft).where(within_range_of(members, "activity_date"))
-    with cached(not_stored(members.distinct(), counted, members.columns)) as unseen:
-        increments = unseen.groupBy(*DAILY_ACTIVITY.keys).agg(
-            F.count_if(~F.col("is_sender")).alias("messages"), F.count_if("is_sender").alias("senders")
-        )
-        in_parallel(
-            draft.spark,
-            [
-                partial(DAILY_MEMBERS.append, draft, unseen, batch),
-                partial(DAILY_ACTIVITY.upsert, draft, DAILY_ACTIVITY.plus(draft, increments), batch),
-            ],
-        )
-
-
-def count_group_activity(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep exact numbers of distinct messages and senders per group and day, by counting only unseen ids."""
-    ids = F.create_map(F.lit(False), "msg_id", F.lit(True), "msg_from")
-    members = _group_posts(lines).select(
-        "group_id", F.col("msg_time").cast("date").alias("activity_date"), F.explode(ids).alias("is_sender", "id")
-    )
-    return start_stream(members.dropna(), warehouse, "group_activity", _count_new_members, interval)
-
-
 def _slot(time: str) -> Column:
     """The gap-long stretch of the calendar that holds a time. No session boundary can fall within one."""
     return F.floor(seconds_between(moment(EPOCH), time) / SESSION_GAP_SECONDS).cast("bigint")
@@ -135,5 +70,5 @@ def split_sessions(lines: DataFrame, warehouse: Warehouse, interval: str | None
     bounded by the calendar and not by the group's size. A late line may join two stored sessions; only the
     sessions that a batch changes are counted and written again.
     """
-    posts = _group_posts(lines).drop("msg_from").withColumn("slot", _slot("msg_time"))
+    posts = group_posts(lines).drop("msg_from").withColumn("slot", _slot("msg_time"))
     return start_stream(posts, warehouse, "chat_sessions", _update_sessions, interval)

@@ -47,11 +47,14 @@ def start_stream(
 
     The query ends once it has caught up, or with an ``interval`` such as '1 minute' keeps polling.
     """
+    checkpoint = f"checkpoints/{name}"
+    if name in warehouse.snapshot().state(PROGRESS) and not warehouse.folder.exists(checkpoint):
+        raise FileNotFoundError(f"without {warehouse.folder / checkpoint}, new batches would be taken for old ones")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, batch_id: publish_batch(warehouse, name, job, rows, batch_id))
-        .option("checkpointLocation", warehouse.folder / f"checkpoints/{name}")
+        .option("checkpointLocation", warehouse.folder / checkpoint)
         .trigger(**trigger)
         .start()
     )
@@ -62,14 +65,14 @@ def within_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(rows.agg(F.min(column)).scalar(), rows.agg(F.max(column)).scalar())
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks.
 
     An anti join alone would shuffle the whole table for every micro-batch. Narrowing the table to the batch's
     keys first lets Spark merely scan it whenever the batch is small.
     """
-    known = stored.select(*keys).join(rows, keys, "left_semi")
-    return rows.join(known, keys, "left_anti")
+    known = stored.select(*keys).join(rows, list(keys), "left_semi")
+    return rows.join(known, list(keys), "left_anti")
 
 
 @dataclass(frozen=True)
