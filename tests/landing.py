@@ -136,8 +136,8 @@ class AwkwardTables:
         return self.maybe(self.pick(*[usual] * 8, datetime(2009, 1, 1), datetime(2024, 11, 1)))
 
     def time_text(self) -> str | None:
-        time = self.pick(*[self.time()] * 15, datetime(2022, 12, 31, 23, 59, 59))
-        spellings = (str(time), time.isoformat(), f"{time:%Y-%m-%d %H:%M:%S.%f}999")
+        time = self.pick(*[self.time()] * 15, self.pick(datetime(2022, 12, 31, 23, 59), datetime.min, datetime.max))
+        spellings = (str(time), time.isoformat(), time.isoformat(" ", "microseconds") + "999")
         return self.maybe(self.pick(*spellings * 4, str(time.date()), self.pick(*BAD_TIMES)), 0.03)
 
     def some(self, make: Any, most: int) -> list | None:

@@ -11,6 +11,7 @@ import pytest
 
 import tierhouse
 from tests.comparison import assert_matches_sql
+from tests.landing import write_landing
 from tierhouse.definitions import SHARED_VIEWS, defining_sql
 
 MODULES = [importlib.import_module(module.name) for module in pkgutil.walk_packages(tierhouse.__path__, "tierhouse.")]
@@ -53,6 +54,20 @@ def test_on_awkward_rows_with_hot_keys_in_another_time_zone(name, request, side_
     side_by_side(request, lambda name: check_query(harsh, awkward, name))
 
 
+@pytest.fixture(scope="module")
+def uneven(awkward_tables, tmp_path_factory):
+    """The awkward tables, with each source missing from another load and no readable export in the first."""
+    gaps = {"order_docs": 1, "api_delivery": 3, "api_deliveryman": 2}
+    tables = {name: [row for row in awkward_tables[name] if row["load_no"] != gap] for name, gap in gaps.items()}
+    exports = [line | {"doc": "{"} if line["load_no"] == 1 else line for line in awkward_tables["doc_exports"]]
+    return write_landing(tmp_path_factory.mktemp("uneven"), **tables, doc_exports=exports)
+
+
+@pytest.mark.parametrize("name", ["star_delta_load", "star_build_delta", "stage_documents_delta", "batch_ledger"])
+def test_when_sources_skip_loads(name, request, side_by_side, spark, uneven):
+    side_by_side(request, lambda name: check_query(spark, uneven, name))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(name, request, side_by_side, spark, empty):
     side_by_side(request, lambda name: check_query(spark, empty, name))

@@ -21,7 +21,7 @@ from tierhouse.operators.medians import integer_summary
 from tierhouse.operators.nesting import normalize
 from tierhouse.operators.numbering import assign_ids, number_in_order
 from tierhouse.operators.sequences import SLICE, Sequences, as_of_join, state_versions
-from tierhouse.operators.skew import HotKeys, lookup
+from tierhouse.operators.skew import BINS, HotKeys, lookup
 from tierhouse.operators.versions import latest_per_key
 
 
@@ -59,6 +59,10 @@ def test_hot_keys_are_spread_and_ordinary_keys_are_not_copied(harsh):
     assert hot.replicate(rows.select("k").distinct()).count() < 2200
 
 
+def test_evenly_spread_keys_are_not_hot_however_many_rows_there_are(harsh):
+    assert not HotKeys.find(harsh.range(17 * BINS), ["id"])
+
+
 def test_a_hot_sequence_is_cut_into_small_slices(harsh):
     sliced = Sequences.of(harsh.range(200).withColumn("k", F.lit(0)), ["k"], ["id"]).sliced
     assert sliced.groupBy("k", SLICE).count().agg(F.max("count")).first()[0] <= 40

@@ -174,3 +174,14 @@ def test_replaying_a_snapshot_adds_no_time_rows(spark, warehouse):
         with warehouse.publishing() as draft:
             star.append_times(draft, deliveries, 1)
     assert (warehouse.version(), warehouse.read(star.DIM_TIME).count()) == (1, 1)
+
+
+def test_replaying_client_exports_changes_neither_the_dimension_nor_the_quarantine(spark, warehouse, awkward):
+    states = []
+    for _ in ("load", "replay"):
+        with warehouse.publishing() as draft:
+            star.load_from_exports(draft, star.CLIENTS, Extracts(spark, awkward).table("doc_exports"), Batch(1, NOON))
+        states.append(warehouse.snapshot())
+    for table in (star.CLIENTS.table, "quarantine/doc_exports"):
+        assert states[0].read(table).count() > 0
+        assert_same_rows(states[1].read(table), states[0].read(table))

@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.landing import arrow_table, delivery, order
+from tests.landing import arrow_table, delivery, order, raw_frame
 from tierhouse.definitions import defining_sql
 from tierhouse.operators.frames import small_frame
 from tierhouse.plans.batches import Batch
+from tierhouse.plans.loads import reload_star, update_star
 from tierhouse.storage.warehouse import Warehouse
 from tierhouse.streaming import queries
 from tierhouse.streaming.sinks import MERGE_FAN_IN, PROGRESS, KeyedTable
@@ -135,3 +136,14 @@ def test_a_stream_with_progress_but_no_checkpoint_refuses_to_start(spark, wareho
         draft.state(PROGRESS)["group_activity"] = 3
     with pytest.raises(FileNotFoundError):
         queries.stream_group_activity(spark, empty, warehouse)
+
+
+def test_loads_and_the_document_stream_can_take_turns_on_one_warehouse(spark, warehouse, tmp_path):
+    def orders(name, load_no):
+        return {"order_docs": raw_frame(spark, "order_docs", [order(name, load_no=load_no)])}
+
+    reload_star(warehouse, orders("loaded", 1), datetime(2024, 12, 5))
+    deliver(tmp_path, "order_docs", [order("loaded"), order("streamed", load_no=2)])
+    assert queries.stream_documents(spark, str(tmp_path), warehouse).count() == 2
+    update_star(warehouse, orders("added", 3), datetime(2024, 12, 6))
+    assert_same_rows(warehouse.read("star/dim_orders").select("order_id"), zip(["loaded", "streamed", "added"]))

@@ -101,7 +101,7 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and deliver its result."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     result = options.run(spark, options)

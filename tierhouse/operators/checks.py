@@ -83,14 +83,14 @@ def without_id(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def broken_rules(rules: Mapping[str, Column]) -> Column:
-    """The names of the rules that are false for a row. As in a database check, a null outcome passes."""
-    return F.array_compact(F.array(*[F.when(~holds, name) for name, holds in rules.items()]))
+    """The names of the rules that are false for a row, or null. As in a database check, a null outcome passes."""
+    return F.nullif(F.concat_ws("; ", *[F.when(~holds, name) for name, holds in rules.items()]), F.lit(""))
 
 
 def rule_violations(rows: DataFrame, rules: Mapping[str, Column], name: str = "rule_name") -> DataFrame:
-    """Each row once for every rule that it breaks, with the rule in the column ``name``."""
-    any_broken = F.coalesce(*[F.when(~holds, True) for holds in rules.values()])
-    return rows.where(any_broken).withColumn(name, F.explode(broken_rules(rules)))
+    """Each row once for every rule that it breaks, with the rule in the column ``name``. A null outcome passes."""
+    outcomes = F.stack(F.lit(len(rules)), *[part for rule, holds in rules.items() for part in (F.lit(rule), holds)])
+    return rows.select("*", outcomes.alias(name, "_holds")).where("NOT _holds").drop("_holds")
 
 
 def null_violations(rows: DataFrame, key: str, mandatory: Iterable[str]) -> DataFrame:

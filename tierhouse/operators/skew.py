@@ -37,7 +37,8 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count the rows per bin. That shuffles and returns at most ``BINS`` counts whatever the input."""
         min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        sizes = dict(rows.groupBy(_bin(keys)).count().where(F.col("count") > min_rows).collect())
+        counts = rows.groupBy(_bin(keys)).count()
+        sizes = dict(counts.where(F.col("count") * TOLERATED_IMBALANCE > min_rows).collect())
         fair = max(min_rows, TOLERATED_IMBALANCE * sum(sizes.values()) / BINS)
         return cls(tuple(keys), {number: math.ceil(size / fair) for number, size in sizes.items() if size > fair})
 

@@ -15,7 +15,7 @@ from tierhouse.functions.times import as_utc
 from tierhouse.plans.age_groups import AGE_MART, BUSIEST_GROUPS, publish_age_groups
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.courier_income import INCOME_MART, publish_income
-from tierhouse.plans.staging import stage_chat_files, stage_delivery_sources
+from tierhouse.plans.staging import next_batch_number, stage_chat_files, stage_delivery_sources
 from tierhouse.plans.star import promote_pending, rebuild_star
 from tierhouse.plans.vault import rebuild_vault
 from tierhouse.plans.watermarks import MissingMarkError
@@ -40,10 +40,7 @@ def reload_star(warehouse: Warehouse, sources: Sources, loaded_at: datetime) ->
     loaded_at = as_utc(loaded_at)
     with warehouse.publishing() as draft:
         last = _last_run(draft)
-        if last is None:
-            number = 1
-        else:
-            number = last.number if last.loaded_at == loaded_at else last.number + 1
+        number = last.number if last and last.loaded_at == loaded_at else next_batch_number(draft)
         _stage_run(draft, sources, Batch(number, loaded_at, full=True))
         rebuild_star(draft)
 
@@ -56,7 +53,7 @@ def update_star(warehouse: Warehouse, sources: Sources, loaded_at: datetime) ->
         if last is None:
             raise MissingMarkError(f"{warehouse.folder.path} has had no full load")
         if loaded_at > last.loaded_at:
-            _stage_run(draft, sources, Batch(last.number + 1, loaded_at))
+            _stage_run(draft, sources, Batch(next_batch_number(draft), loaded_at))
     with warehouse.publishing() as draft:
         promote_pending(draft)
 

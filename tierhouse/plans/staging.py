@@ -43,7 +43,7 @@ from tierhouse.sources.messaging import CHAT_FILES, ChatFile
 from tierhouse.sources.schemas import LOYALTY_TABLES, schema_of
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import cached
-from tierhouse.storage.warehouse import Draft
+from tierhouse.storage.warehouse import Draft, Snapshot
 
 STAGING = "staging/"
 
@@ -67,6 +67,11 @@ def quarantine_table(name: str) -> str:
     return f"quarantine/{name}"
 
 
+def next_batch_number(snapshot: Snapshot) -> int:
+    """A number above every staged batch, whether a load or a stream wrote it."""
+    return max((number for table in snapshot.tables(STAGING) for number in snapshot.parts(table)), default=0) + 1
+
+
 def stage_tables(draft: Draft, tables: Mapping[str, DataFrame], batch: Batch) -> None:
     """Write typed rows as one batch of each named text staging table."""
     texts = {staging_table(name): as_text(rows, POSITIONS) for name, rows in tables.items()}
@@ -82,6 +87,7 @@ def stage_loyalty_tables(draft: Draft, sources: Sources, batch: Batch) -> None:
     unlogged = {"log_time": moment(None), "log_id": F.lit(None).cast("bigint")}
     copies = {name: sources[table].withColumns(unlogged) for name, table in LOYALTY_TABLES.items()}
     stage_tables(draft, copies, replace(batch, full=True))
+    draft.drop(quarantine_table("change_log"))
     for source in LOG_SOURCES:
         set_mark(draft, source, newest.get(source))
 
@@ -129,9 +135,8 @@ def stage_collection(draft: Draft, name: str, documents: DataFrame, batch: Batch
 
 def drop_children(draft: Draft, parent: str) -> None:
     """Drop a parent table's child tables, ahead of a reload that may produce different ones."""
-    for table in draft.tables():
-        if table.startswith(f"{parent}."):
-            draft.drop(table)
+    for table in draft.tables(f"{parent}."):
+        draft.drop(table)
 
 
 def quarantine_unreadable(

@@ -90,7 +90,8 @@ def stage_documents_delta(spark: SparkSession, folder: str) -> DataFrame:
         with warehouse.publishing() as draft:
             steps = [partial(staging.quarantine_unreadable, draft, of_load(exports, batch.number), batch)]
             for name in arrived:
-                own_batch = replace(batch, full=not draft.has(staging_table(name)))
+                parents = staging_table(name)
+                own_batch = replace(batch, full=not draft.has(parents) or draft.read(parents).isEmpty())
                 documents = of_load(collections[name], batch.number)
                 steps.append(partial(staging.stage_collection, draft, name, documents, own_batch))
             in_parallel(spark, steps)
@@ -134,8 +135,8 @@ def _audit_consumption(warehouse: Warehouse, consumer: str, latest_only: bool =
     """Consume pending batches of every staging table, logging how many rows were read from each."""
     with warehouse.publishing() as draft:
         read = {}
-        for table in draft.tables():
-            if table.startswith(staging.STAGING) and (batches := pending_batches(draft, table, latest_only)):
+        for table in draft.tables(staging.STAGING):
+            if batches := pending_batches(draft, table, latest_only):
                 read[table.removeprefix(staging.STAGING)] = draft.read(table, batches).select("batch_no")
                 mark_consumed(draft, table, batches)
         if read:

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from tierhouse.functions.pay import money
 from tierhouse.functions.times import date_parts, moment, time_of_day
 from tierhouse.operators.checks import null_violations, require_keys
-from tierhouse.operators.frames import as_text, project, union_labelled
+from tierhouse.operators.frames import as_text, project, small_frame, union_labelled
 from tierhouse.operators.numbering import assign_ids, highest_id, number_in_order
 from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.operators.versions import latest_per_key
-from tierhouse.plans.batches import mark_consumed, pending_batches
-from tierhouse.plans.staging import POSITIONS, STAGING, quarantine_table, staging_table
+from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
+from tierhouse.plans.staging import POSITIONS, STAGING, quarantine_table, quarantine_unreadable, staging_table
 from tierhouse.sources.deliveries import invalid_deliveries, valid_deliveries
-from tierhouse.sources.documents import VERSION_ORDER
+from tierhouse.sources.documents import VERSION_ORDER, decode_collection
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import materialize
 from tierhouse.storage.warehouse import Draft, Snapshot
 
 DIM_TIME = "star/dim_time"
@@ -30,7 +29,8 @@ INVALID_DELIVERIES = quarantine_table("invalid_deliveries")
 NULL_REPORT = "reports/star_nulls"
 
 FACT_POINTERS = ("date_id", "client_id", "restaurant_id", "deliveryman_id", "order_id")
-FACT_COLUMNS = ("id", "delivery_id", *FACT_POINTERS, "valid_from", "valid_to", "first_load")
+FACT_DESCRIPTION = (*FACT_POINTERS, "valid_from", "valid_to")
+FACT_COLUMNS = ("id", "delivery_id", *FACT_DESCRIPTION, "first_load")
 
 
 @dataclass(frozen=True)
@@ -119,6 +119,19 @@ COURIERS = Dimension(
 DIMENSIONS = (CLIENTS, RESTAURANTS, ORDERS, DELIVERIES, COURIERS)
 
 
+def load_from_exports(draft: Draft, dimension: Dimension, exports: DataFrame, batch: Batch) -> None:
+    """Upsert, or with a full batch rebuild, a dimension straight from export lines, quarantining unreadable ones."""
+    if batch.full:
+        draft.drop(dimension.table)
+    in_parallel(
+        draft.spark,
+        [
+            partial(dimension.load, draft, decode_collection(exports, dimension.source)),
+            partial(quarantine_unreadable, draft, exports, batch, [dimension.source]),
+        ],
+    )
+
+
 def replace_deliveries(draft: Draft, snapshot: DataFrame, batch_no: int) -> None:
     """Replace the delivery dimension with a staged snapshot's valid deliveries and quarantine the others."""
     in_parallel(
@@ -152,7 +165,7 @@ def match_deliveries(deliveries: DataFrame, orders: DataFrame, times: DataFrame)
     )
     dated = lookup(keys, date_ids, ["valid_from"], spread_by=["delivery_id"], hot=hot_times)
     matched = lookup(dated, orders, ["order_id"], spread_by=["delivery_id"], hot=hot_orders)
-    return matched.select("delivery_id", *FACT_POINTERS, "valid_from", moment(None).alias("valid_to"))
+    return matched.withColumn("valid_to", moment(None)).select("delivery_id", *FACT_DESCRIPTION)
 
 
 def merge_facts(draft: Draft, deliveries: DataFrame, batch_no: int) -> None:
@@ -161,7 +174,11 @@ def merge_facts(draft: Draft, deliveries: DataFrame, batch_no: int) -> None:
     A stored fact that matches again is described anew and keeps its id. One that no longer matches stays as
     it was. A delivery whose order is still unknown gets its fact from a later snapshot.
     """
-    matched = match_deliveries(deliveries, draft.read(ORDERS.table), draft.read(DIM_TIME))
+    if draft.has(ORDERS.table):
+        orders = draft.read(ORDERS.table)
+    else:
+        orders = small_frame(draft.spark, [], "order_id string, client_id string, restaurant_id string")
+    matched = match_deliveries(deliveries, orders, draft.read(DIM_TIME))
 
     def as_new(rows: DataFrame, after: int) -> DataFrame:
         numbered = assign_ids(rows, ["delivery_id"], "id", after)
@@ -170,12 +187,12 @@ def merge_facts(draft: Draft, deliveries: DataFrame, batch_no: int) -> None:
     if not draft.has(FACTS):
         draft.replace(FACTS, as_new(matched, after=0))
         return
-    stored, matched = draft.read(FACTS), materialize(matched)
-    description = F.struct(*matched.columns[1:])
+    stored, matched = draft.read(FACTS).alias("stored"), matched.alias("matched")
+    before, now = (F.struct(*[f"{side}.{name}" for name in FACT_DESCRIPTION]) for side in ("stored", "matched"))
     refreshed = (
-        stored.join(matched.select("delivery_id", description.alias("now")), "delivery_id", "left")
-        .select("id", "delivery_id", "first_load", F.coalesce("now", description).alias("fact"))
-        .select("id", "delivery_id", "first_load", "fact.*")
+        stored.join(matched, "delivery_id", "left")
+        .withColumn("fact", F.when(F.isnull("matched.order_id"), before).otherwise(now))
+        .select("id", "delivery_id", "fact.*", "first_load")
     )
     new = as_new(matched.join(stored, "delivery_id", "left_anti"), after=highest_id(stored))
     draft.replace(FACTS, new.unionByName(refreshed))
@@ -193,7 +210,7 @@ def merge_batch(draft: Draft, staged: Mapping[str, DataFrame], batch_no: int) ->
         steps.append(partial(replace_deliveries, draft, snapshot, batch_no))
         steps.append(partial(append_times, draft, valid_deliveries(snapshot), batch_no))
     in_parallel(draft.spark, steps)
-    if snapshot is not None and draft.has(ORDERS.table):
+    if snapshot is not None:
         merge_facts(draft, valid_deliveries(snapshot), batch_no)
 
 
@@ -254,9 +271,8 @@ def promote_pending(draft: Draft, latest_only: bool = False) -> None:
 
 
 def _consume_staging(draft: Draft, latest_only: bool = False) -> None:
-    for table in draft.tables():
-        if table.startswith(STAGING):
-            mark_consumed(draft, table, pending_batches(draft, table, latest_only))
+    for table in draft.tables(STAGING):
+        mark_consumed(draft, table, pending_batches(draft, table, latest_only))
 
 
 def current_facts(snapshot: Snapshot) -> DataFrame:

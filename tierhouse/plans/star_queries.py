@@ -20,9 +20,9 @@ from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
 from tierhouse.plans.courier_income import INCOME_HISTORY, INCOME_MART, backfill_income, publish_income
 from tierhouse.plans.loads import delivery_delta_load, delivery_full_load
 from tierhouse.plans.replay import FULL_BATCH, arrivals, runs
-from tierhouse.plans.staging import quarantine_unreadable, stage_snapshots, stage_tables, staging_table
+from tierhouse.plans.staging import stage_snapshots, stage_tables, staging_table
 from tierhouse.sources.deliveries import snapshot_deliveries, valid_deliveries
-from tierhouse.sources.documents import decode_collection, decoded_collections, order_collection
+from tierhouse.sources.documents import decoded_collections, order_collection
 from tierhouse.sources.extracts import Extracts, Sources
 from tierhouse.sources.schemas import DELIVERY_SOURCES
 from tierhouse.storage.parallel import in_parallel
@@ -125,28 +125,17 @@ def dim_clients_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert client documents load by load, so that each client's newest version wins."""
     warehouse = scratch_warehouse(spark)
     for batch, arrived in arrivals(Extracts(spark, folder).tables("doc_exports")):
-        _load_from_exports(warehouse, star.CLIENTS, arrived["doc_exports"], batch)
+        with warehouse.publishing() as draft:
+            star.load_from_exports(draft, star.CLIENTS, arrived["doc_exports"], batch)
     return star.CLIENTS.read(warehouse.snapshot())
 
 
 def dim_restaurants_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build the restaurant dimension from the exported documents of all loads."""
     warehouse = scratch_warehouse(spark)
-    _load_from_exports(warehouse, star.RESTAURANTS, Extracts(spark, folder).table("doc_exports"), FULL_BATCH)
-    return star.RESTAURANTS.read(warehouse.snapshot())
-
-
-def _load_from_exports(warehouse: Warehouse, dimension: star.Dimension, exports: DataFrame, batch: Batch) -> None:
     with warehouse.publishing() as draft:
-        if batch.full:
-            draft.drop(dimension.table)
-        in_parallel(
-            draft.spark,
-            [
-                lambda: dimension.load(draft, decode_collection(exports, dimension.source)),
-                lambda: quarantine_unreadable(draft, exports, batch, [dimension.source]),
-            ],
-        )
+        star.load_from_exports(draft, star.RESTAURANTS, Extracts(spark, folder).table("doc_exports"), FULL_BATCH)
+    return star.RESTAURANTS.read(warehouse.snapshot())
 
 
 def dim_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:

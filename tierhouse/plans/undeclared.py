@@ -52,7 +52,7 @@ def stored_cells(snapshot: Snapshot) -> DataFrame:
         by_key = F.map_from_arrays(F.lit(list(keys.values())), F.array(*map(quoted, keys))).cast("map<string,string>")
         return rows.select("doc_id", "pos", F.explode(by_key).alias("column_name", "cell"))
 
-    names = [table.removeprefix(UNDECLARED) for table in snapshot.tables() if table.startswith(UNDECLARED)]
+    names = [table.removeprefix(UNDECLARED) for table in snapshot.tables(UNDECLARED)]
     if not names:
         return small_frame(snapshot.spark, [], CELL_SCHEMA)
     tables = {name: cells(snapshot.read(UNDECLARED + name)) for name in names}

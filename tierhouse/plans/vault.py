@@ -97,7 +97,7 @@ def vault_tables(people: DataFrame, groups: DataFrame, messages: DataFrame) -> V
 
 def stored_vault(snapshot: Snapshot) -> VaultTables:
     """The vault tables that a warehouse holds."""
-    return {table.removeprefix(VAULT): snapshot.read(table) for table in snapshot.tables() if table.startswith(VAULT)}
+    return {table.removeprefix(VAULT): snapshot.read(table) for table in snapshot.tables(VAULT)}
 
 
 def foreign_keys(vault: VaultTables) -> list[tuple[str, str]]:

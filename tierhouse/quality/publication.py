@@ -19,6 +19,8 @@ from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.scratch import scratch_warehouse
 from tierhouse.storage.warehouse import Warehouse
 
+BROKEN = "_broken_rules"
+
 ATTEMPT_LOG = "control/publication_attempts"
 ATTEMPT_SCHEMA = (
     "load_no int, attempt string, candidate_rows bigint, bad_rows bigint, published boolean, visible_rows bigint"
@@ -33,12 +35,12 @@ class Verdict(NamedTuple):
     published: bool
 
 
-def _offenders(rows: DataFrame, key: str, repeated_keys: DataFrame, broken: Column) -> DataFrame:
+def _offenders(rows: DataFrame, key: str, repeated_keys: DataFrame) -> DataFrame:
     """The bad rows with their ``reason``. Identical rows, which no salt could spread, become one with a count."""
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     repeated = repeated_keys.select(key, F.lit(f"{key} is repeated").alias("reason"))
     flagged = lookup(distinct, repeated, [key], spread_by=rows.columns, how="left", hot=HotKeys.find(rows, [key]))
-    return flagged.withColumn("reason", F.concat_ws("; ", "reason", broken)).where(F.col("reason") != "")
+    return flagged.withColumn("reason", F.concat_ws("; ", "reason", BROKEN)).where(F.col("reason") != "").drop(BROKEN)
 
 
 def publish_checked(
@@ -52,17 +54,17 @@ def publish_checked(
     broken = broken_rules({f"{key} is null": F.col(key).isNotNull(), **rules})
     is_repeated, offer = F.col("holders") > 1, f"{table}.candidates"
     with warehouse.publishing() as draft:
-        draft.replace(offer, candidates)
+        draft.replace(offer, candidates.withColumn(BROKEN, broken))
         rows = draft.read(offer)
-        per_key = rows.groupBy(key).agg(F.count("*").alias("holders"), F.count_if(F.size(broken) > 0).alias("breaking"))
+        per_key = rows.groupBy(key).agg(F.count("*").alias("holders"), F.count(BROKEN).alias("breaking"))
         bad = F.when(is_repeated, F.col("holders")).otherwise(F.col("breaking"))
         candidate_rows, bad_rows = (total or 0 for total in per_key.agg(F.sum("holders"), F.sum(bad)).first())
         if bad_rows:
-            quarantine, offenders = quarantine_table(table), _offenders(rows, key, per_key.where(is_repeated), broken)
-            draft.append(quarantine, offenders, len(draft.parts(quarantine)))
+            quarantine = quarantine_table(table)
+            draft.append(quarantine, _offenders(rows, key, per_key.where(is_repeated)), len(draft.parts(quarantine)))
             draft.drop(offer)
         else:
-            draft.rename(offer, table)
+            draft.rename(offer, table, without=[BROKEN])
     return Verdict(candidate_rows, bad_rows, published=not bad_rows)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any
@@ -50,9 +50,9 @@ class Snapshot:
         self.catalog = catalog
         self._folder = folder
 
-    def tables(self) -> list[str]:
-        """The names of all tables."""
-        return sorted(self.catalog["tables"])
+    def tables(self, prefix: str = "") -> list[str]:
+        """The names of all tables, or of those that start with ``prefix``."""
+        return [table for table in sorted(self.catalog["tables"]) if table.startswith(prefix)]
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
@@ -115,10 +115,12 @@ class Draft(Snapshot):
         parts = {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
         self.catalog["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
-    def rename(self, table: str, new_name: str) -> None:
-        """Give a table another name, in place of any table that has it. No file is moved."""
-        self.catalog["tables"][new_name] = self._entry(table)
+    def rename(self, table: str, new_name: str, without: Collection[str] = ()) -> None:
+        """Put a table, less the columns ``without``, in place of the one called ``new_name``. No file is touched."""
+        entry = self._entry(table)
+        schema = StructType([field for field in StructType.fromJson(entry["schema"]) if field.name not in without])
         self.drop(table)
+        self.catalog["tables"][new_name] = {"schema": schema.jsonValue(), "parts": entry["parts"]}
 
     def drop(self, table: str) -> None:
         """Take a table out of the catalog, if it is there. Its files stay for readers of older snapshots."""

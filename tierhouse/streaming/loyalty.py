@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.plans.batches import Batch
-from tierhouse.plans.staging import stage_log_entries, staging_table
+from tierhouse.plans.staging import next_batch_number, stage_log_entries
 from tierhouse.sources.change_log import ENTRY_ORDER, logged_rows
 from tierhouse.storage.warehouse import Draft, Warehouse
 from tierhouse.streaming.sinks import KeyedTable, start_stream
@@ -26,8 +26,7 @@ def route_change_log(log: DataFrame, warehouse: Warehouse, interval: str | None
     """Append every entry to the staging table it names, or to the quarantine, after any batches already there."""
 
     def route(draft: Draft, entries: DataFrame, batch: Batch) -> None:
-        next_number = max(draft.parts(staging_table("client")), default=0) + 1
-        stage_log_entries(draft, entries, replace(batch, number=next_number))
+        stage_log_entries(draft, entries, replace(batch, number=next_batch_number(draft)))
 
     return start_stream(log, warehouse, "change_log", route, interval)
 
