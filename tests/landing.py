@@ -82,7 +82,7 @@ def delivery(delivery_id: str | None, order_id: str | None, load_no: int = 1, **
 # Deliberately awkward text and deliberately corrupted times, made up for the tests.
 TEXTS = (
     "", " padded ", "None", "O'Neil", 'say "hi"', "a,b", "back\\slash\\", "tab\t", "two\nlines", "cr\r\nlf", "\\N",
-    "Щи да каша", "🙂", "é" * 128, "x" * 255, "Plain", "plain",
+    "Щи да каша", "🙂", "e\N{COMBINING ACUTE ACCENT}" * 128, "x" * 255, "Plain", "plain",
 )
 BAD_TIMES = (
     "", "None", "17.11.2024 09:41", "2024-02-30 10:00:00", "2024-11-03 24:00:00", "2024-12-01 10:00",

@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tierhouse.cli import main
 from tierhouse.definitions import defining_sql
-from tierhouse.plans.star_queries import star_full_load
+from tierhouse.plans.star_queries import courier_income_backfill, star_full_load
 from tierhouse.quality.constraints import check_ranges
 from tierhouse.sources.jdbc import DATABASE_URL_SETTING, default_database
 
 
-def test_a_delta_without_news_republishes_the_full_loads_mart(spark, small_sample, tmp_path, capsys):
-    warehouse = f"--warehouse={tmp_path / 'warehouse'}"
-    shared = [f"--landing={small_sample}", warehouse, "--month=2024-12"]
-    main(["full-load", *shared, "--loaded-at=2025-01-10"])
-    main(["delta-load", *shared, "--loaded-at=2025-01-11T00:00+03:00", f"--output={tmp_path / 'mart'}"])
+@pytest.fixture(scope="module")
+def loaded(spark, small_sample, tmp_path_factory):
+    """The ``--warehouse`` option of a fully loaded delivery warehouse."""
+    option = f"--warehouse={tmp_path_factory.mktemp('warehouse')}"
+    main(["full-load", f"--landing={small_sample}", option, "--month=2024-12", "--loaded-at=2025-01-10"])
+    return option
+
+
+def test_a_delta_without_news_republishes_the_full_loads_mart(spark, small_sample, loaded, tmp_path):
+    run = ["--loaded-at=2025-01-11T00:00+03:00", "--month=2024-12", "--first-load=3"]
+    main(["delta-load", f"--landing={small_sample}", loaded, *run, f"--output={tmp_path / 'mart'}"])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "mart")), small_sample, defining_sql(star_full_load), ["id"])
-    main(["table", "star/dim_time", warehouse])
+
+
+def test_a_backfill_and_a_recomputed_month_give_all_statements(spark, small_sample, loaded, tmp_path):
+    main(["backfill", loaded])
+    main(["backfill", loaded, "--month=2024-11", f"--output={tmp_path / 'all'}"])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "all")), small_sample, defining_sql(courier_income_backfill))
+
+
+def test_a_published_table_is_shown(loaded, capsys):
+    main(["table", "star/dim_time", loaded])
     assert "time_of_day" in capsys.readouterr().out
 
 

@@ -64,7 +64,7 @@ def test_delivery_time_quantiles(harsh, folder):
             lowest = max(math.floor((quantile - 0.005) * row.deliveries), 1)
             highest = min(math.ceil((quantile + 0.005) * row.deliveries), row.deliveries)
             allowed = durations[row.month_start][lowest - 1 : highest]
-            assert allowed[0] <= round(row[name] * 1e6) <= allowed[-1]
+            assert allowed[0] / 10**6 <= row[name] <= allowed[-1] / 10**6
 
 
 def test_heavy_hitters(harsh, folder):

@@ -10,6 +10,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.plans.courier_income import INCOME_HISTORY, backfill_income, recompute_income_month
 from tierhouse.plans.loads import delivery_delta_load, delivery_full_load, messaging_full_load
 from tierhouse.session import build_session
 from tierhouse.sources.extracts import Extracts
@@ -35,6 +36,16 @@ def _load_messaging(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse)
+    with warehouse.publishing() as draft:
+        if options.month:
+            recompute_income_month(draft, options.month.year, options.month.month)
+        else:
+            backfill_income(draft)
+    return warehouse.read(INCOME_HISTORY)
+
+
 def _run_stream(spark: SparkSession, options: Namespace) -> DataFrame:
     stream = resolve_name(f"tierhouse.streaming.queries:{options.name}")
     return stream(spark, options.landing, Warehouse(spark, options.warehouse))
@@ -85,6 +96,9 @@ def _parser() -> ArgumentParser:
         deliveries.add_argument("--service", help="take the REST resources from this endpoint or folder")
         deliveries.add_argument("--pages", type=int, help="the number of pages per resource, if the service has any")
 
+    backfill = command("backfill", "store courier income for every month of the star", warehouse, run=_backfill)
+    backfill.add_argument("--month", type=_year_and_month, help="recompute only this month, given as YYYY-MM")
+
     vault = command("vault-load", "load the messaging warehouse", landing, warehouse, load_time, run=_load_messaging)
     vault.add_argument("--year", required=True, type=int, help="the year for which ages are computed")
     vault.add_argument("--number-lines", action="store_true", help="the files have no line_no column")

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT 'chat_people' AS table_name, line_no AS row_no, column_name, text
-    FROM chat_people UNPIVOT (text FOR column_name IN (name, country, phone, e_mail, registration_date, date_of_birthday))
+    FROM chat_people
+    UNPIVOT (text FOR column_name IN (name, country, phone, e_mail, registration_date, date_of_birthday))
     UNION ALL
     SELECT 'chat_groups', line_no, column_name, text
     FROM chat_groups UNPIVOT (text FOR column_name IN (group_name, created_date))

@@ -1,6 +1,8 @@
 WITH
 dishes AS (
-    SELECT * FROM usable_log WHERE table_name = 'dish' QUALIFY log_id = max(log_id) OVER (PARTITION BY dish_id, log_time)
+    SELECT * FROM usable_log
+    WHERE table_name = 'dish'
+    QUALIFY log_id = max(log_id) OVER (PARTITION BY dish_id, log_time)
 ),
 accounts AS (
     SELECT * FROM usable_log

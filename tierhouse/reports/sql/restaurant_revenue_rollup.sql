@@ -1,7 +1,7 @@
 SELECT grain, restaurant_id, month_start, strings['name'] AS restaurant_name, deliveries, clients, revenue
 FROM (
     SELECT
-        CASE grouping(restaurant_id, month_start) WHEN 0 THEN 'month' WHEN 1 THEN 'restaurant' ELSE 'total' END AS grain,
+        ['month', 'restaurant', 'total'][1 + grouping(restaurant_id) + grouping(month_start)] AS grain,
         restaurant_id,
         month_start,
         count(*) AS deliveries,

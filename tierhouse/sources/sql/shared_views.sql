@@ -161,7 +161,9 @@ logged_columns AS (
         ('category', ['category_id', 'name', 'bonus_percent', 'min_payment']),
         ('client', ['client_id', 'bonus_balance', 'category_id']),
         ('dish', ['dish_id', 'name', 'price']),
-        ('payment', ['payment_id', 'client_id', 'dish_id', 'dish_amount', 'order_id', 'order_time', 'order_sum', 'tips'])
+        ('payment', [
+            'payment_id', 'client_id', 'dish_id', 'dish_amount', 'order_id', 'order_time', 'order_sum', 'tips'
+        ])
     ) AS layout (table_name, names)
 ),
 log_cells AS (
