@@ -15,13 +15,15 @@ ROW_BITS = 33
 LANES = 16_384
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number rows ``after + 1, after + 2, ...`` without gaps, ascending by the unique columns ``order``.
+def number_in_order(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows ``after + 1, after + 2, ...`` without gaps, ascending by ``order`` and then by ``ties``.
 
     Rows are sorted into ranges and counted within each. The ranges are stored, because Spark would draw
     other boundaries on a second evaluation; then one count per range gives the offsets.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order, *ties)
     stored = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(range_no).count().collect())

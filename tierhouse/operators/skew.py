@@ -34,10 +34,13 @@ class HotKeys:
     ways_by_bin: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows per bin. That shuffles and returns at most ``BINS`` counts whatever the input."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+        """Count the rows per bin. That shuffles and returns at most ``BINS`` counts whatever the input.
+
+        If the rows are already counted by key, ``weight`` names the column that holds the counts.
+        """
         min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        counts = rows.groupBy(_bin(keys)).count()
+        counts = rows.groupBy(_bin(keys)).agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         sizes = dict(counts.where(F.col("count") * TOLERATED_IMBALANCE > min_rows).collect())
         fair = max(min_rows, TOLERATED_IMBALANCE * sum(sizes.values()) / BINS)
         return cls(tuple(keys), {number: math.ceil(size / fair) for number, size in sizes.items() if size > fair})
