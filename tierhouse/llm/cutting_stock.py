@@ -8,9 +8,9 @@ from __future__ import annotations
 import numpy as np
 
 # Solving stops once the plan is provably within this share of the optimum.
-OPTIMALITY_GAP = 5e-4
+OPTIMALITY_GAP = 2e-4
 # Every basis is a complete plan, so stopping after this many pricings can only cost some padding.
-MAX_PRICINGS = 200
+MAX_PRICINGS = 60
 EPSILON = 1e-9
 
 
@@ -42,13 +42,34 @@ def price_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.
     return patterns
 
 
+def longest_first(widths: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
+    """The pattern that takes as many of each width as fit and are available, from the longest down."""
+    pattern, room = np.zeros_like(widths), capacity
+    for index in np.flatnonzero(available)[::-1]:
+        pattern[index] = min(available[index], room // widths[index])
+        room -= pattern[index] * widths[index]
+    return pattern
+
+
+def first_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A feasible start. Each pattern is used until one width runs out, which makes the patterns independent."""
+    basis, usage, left, is_open = [], [], demand.astype(float), np.ones(len(widths), bool)
+    for _ in widths:
+        pattern = longest_first(widths, is_open * capacity, capacity)
+        lasts = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
+        basis.append(pattern)
+        usage.append(lasts.min())
+        left, is_open[lasts.argmin()] = np.maximum(left - lasts.min() * pattern, 0), False
+    return np.array(basis), np.array(usage)
+
+
 def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, and the fractional number of each that meets the demand with the fewest in all.
 
     This is the revised simplex method. Its dual values are the prices for which a knapsack finds new columns.
     """
-    per_stock = capacity // widths
-    basis, inverse, usage = np.diag(per_stock), np.diag(1 / per_stock), demand / per_stock
+    basis, usage = first_basis(widths, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
     lower_bound = widths @ demand / capacity
     for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -57,10 +78,11 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
         if usage.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
             break
         for _ in widths:
-            values = np.einsum("ij,j", columns, inverse.sum(axis=0))
-            if values.max() <= 1 + EPSILON:
+            # Gains are taken per piece, since patterns of many short pieces soon use them up and save little.
+            gains = (np.einsum("ij,j", columns, inverse.sum(axis=0)) - 1) / columns.sum(axis=1)
+            if gains.max() <= EPSILON:
                 break
-            entering = columns[values.argmax()]
+            entering = columns[gains.argmax()]
             direction = np.einsum("ij,j", inverse, entering)
             leaving = np.where(direction > EPSILON, usage / np.maximum(direction, EPSILON), np.inf).argmin()
             step, row = usage[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
@@ -87,9 +109,5 @@ def plan_patterns(widths: np.ndarray, demand: np.ndarray, capacity: int) -> list
         for pattern, usage in zip(*solve_relaxation(widths, demand, capacity)):
             use(pattern, usage + EPSILON)
     while left.any():
-        pattern, room = np.zeros_like(left), capacity
-        for index in np.flatnonzero(left)[::-1]:
-            pattern[index] = min(left[index], room // widths[index])
-            room -= pattern[index] * widths[index]
-        use(pattern, np.inf)
+        use(longest_first(widths, left, capacity), np.inf)
     return plan

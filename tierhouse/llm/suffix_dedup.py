@@ -85,7 +85,8 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
 
     Suffixes are first put in buckets by their leading q-gram. A bucket whose suffixes agree for ``offset`` bytes is
     then sorted by the pointers of the suffixes ``offset`` further on, and its sub-buckets recursively likewise.
-    Pointers are updated in place, so every sort profits from all refinement before it.
+    Pointers are updated in place, so every sort profits from all refinement before it. A q-gram that runs past the
+    end is filled with zeros, so a complete order needs a depth of one q-gram more than the longest repeat.
     """
     size, mask = len(data), (1 << POINTER_BITS) - 1
     if size + GRAM > mask:
