@@ -72,7 +72,7 @@ def train_text_model(labelled: DataFrame, rows_per_language: int = 5_000) -> Tex
     languages, counts = tuple(sizes), np.zeros((len(sizes), TRIGRAMS))
     if languages:
         label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
-        is_drawn = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[label]) < rows_per_language
+        is_drawn = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), label)) < rows_per_language
         sample = rows.where(F.col("text").isNotNull() & is_drawn).select(label.alias("label"), "text")
         partial_counts = map_batches(sample, _count_trigrams, "cell bigint, count bigint")
         cells, totals = partial_counts.groupBy("cell").sum("count").toArrow().columns
@@ -130,13 +130,13 @@ def identify_languages(
         for number, code in enumerate(codes)
     ]
     rows = rows.withColumn("fused", F.array(*log_posterior)).withColumn("top", F.array_max("fused"))
-    language = F.lit(codes)[_best(F.col("fused"))]
+    language = F.get(F.lit(codes), _best(F.col("fused")))
     confidence = 1 / F.aggregate("fused", F.lit(0.0), lambda total, value: total + F.exp(value - F.col("top")))
     return rows.select(
         "key.*",
         language.alias("language"),
         confidence.alias("confidence"),
-        F.coalesce(F.lit(codes)[F.col("vote")], F.lit(UNDETERMINED)).alias("text_language"),
+        F.coalesce(F.get(F.lit(codes), "vote"), F.lit(UNDETERMINED)).alias("text_language"),
         (F.col("vote").isNotNull() & (language != UNDETERMINED) & (confidence >= min_confidence)).alias("accepted"),
     )
 
