@@ -47,15 +47,15 @@ def remove_repeated_words(docs: DataFrame, window: int = 50, doublings: int = 2)
 
     # All levels are one plan, so that they share one shuffle of the texts. Each reads only the documents in which
     # a candidate survived, and adaptive execution drops the levels after one that leaves none.
-    originals = candidates = docs.join(copies, "doc_id", "left_anti")
+    candidates = docs.join(copies, "doc_id", "left_anti")
     for level in range(doublings):
         survivors = shared_hashes(candidates, partial(_anchor_windows, lengths=lengths, level=level), anchors)
-        candidates = originals.join(survivors, "doc_id")
+        candidates = docs.join(survivors, "doc_id")
     repeats = seen_earlier(candidates, partial(_whole_windows, lengths=lengths), words)
 
-    marked = docs.join(copies, "doc_id", "left").join(repeats, "doc_id", "left")
-    cut = map_texts(marked, partial(_cut, window=window), "doc_id bigint, text binary, n_words bigint, n_removed bigint")
-    return cut.withColumn("text", F.col("text").cast("string"))
+    marked = docs.join(repeats, "doc_id", "left").join(copies, "doc_id", "left")
+    schema = "doc_id bigint, text binary, n_words bigint, n_removed bigint"
+    return map_texts(marked, partial(_cut, window=window), schema).withColumn("text", F.col("text").cast("string"))
 
 
 def _candidates(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, lengths: Sequence[int], level: int) -> Columns:
