@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with no more rows than this setting is never split.
+# A key with no more rows than this setting is never split. Where it is unset, each job has its own default.
 MIN_ROWS_SETTING = "spark.tierhouse.skew.minRows"
 DEFAULT_MIN_ROWS = 10_000
 
@@ -34,12 +34,14 @@ class HotKeys:
     ways_by_bin: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None, min_rows: int = DEFAULT_MIN_ROWS
+    ) -> HotKeys:
         """Count the rows per bin. That shuffles and returns at most ``BINS`` counts whatever the input.
 
         If the rows are already counted by key, ``weight`` names the column that holds the counts.
         """
-        min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+        min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(min_rows)))
         counts = rows.groupBy(_bin(keys)).agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         sizes = dict(counts.where(F.col("count") * TOLERATED_IMBALANCE > min_rows).collect())
         fair = max(min_rows, TOLERATED_IMBALANCE * sum(sizes.values()) / BINS)
