@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.llm.corpus import salted_join
 from tierhouse.operators.numbering import number_in_order
-from tierhouse.operators.skew import lookup
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<says>", "</turn>\n"
 CONTROL_TAIL = r"(?=\\*+(?:/?turn|says)>)"
@@ -64,7 +64,7 @@ def expand_prefix_targets(
 
     is_reply, is_last = F.col("role") == target_role, F.col("number") == F.col("last")
     said = escape(F.col("text"))
-    rows = lookup(rows, extents, ["conv_id"], spread_by=["number"]).select(
+    rows = salted_join(rows, extents, ["conv_id"], spread_by="number").select(
         "conv_id",
         (F.col("number") - F.col("first")).alias("example"),
         F.expr(f"(number - first) div {turns_per_part}").alias("part"),
@@ -98,5 +98,5 @@ def _earlier_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
     earlier = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("part") - 1)).alias("part")
     long_examples = rows.where(F.col("ends_example") & (F.col("part") > 0))
     needed = long_examples.select("conv_id", "example", "is_complete", earlier)
-    context = lookup(needed, parts.drop("endings"), ["conv_id", "part"], spread_by=["example"])
+    context = salted_join(needed, parts.drop("endings"), ["conv_id", "part"], spread_by="example")
     return context.withColumns({"loss_start": F.lit(0), "loss_end": F.lit(0)})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierhouse.llm.arrays import bounded_slices
-from tierhouse.operators.skew import lookup
+from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.storage.scratch import materialize, materialize_measuring
 
 # The characters that separate words, for use inside a regular expression's brackets.
@@ -23,6 +23,9 @@ BLANKS = r"\x20\x09-\x0D"
 # Text that a task works on at a time. Temporary arrays take some tens of times as much.
 BATCH_BYTES = 1 << 20
 
+# A row here stands for a whole document or conversation turn, so keys are split from this many rows on.
+MIN_HOT_ROWS = 250
+
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Output columns by name, each a NumPy array, an Arrow array or a list.
@@ -60,6 +63,12 @@ def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *others))
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, spreading the rows of hot keys by another column."""
+    hot = HotKeys.find(rows, keys, min_rows=MIN_HOT_ROWS)
+    return lookup(rows, table, keys, spread_by=[spread_by], how=how, hot=hot)
+
+
 def find_copies(docs: DataFrame) -> tuple[DataFrame, int]:
     """``doc_id, is_copy`` of the documents whose whole text a smaller id has too, and the bytes of all texts."""
     digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text")

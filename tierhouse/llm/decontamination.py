@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import as_lists, mix, ranges, run_heads, window_hashes, window_minima
-from tierhouse.llm.corpus import Columns, id_and_text, map_texts
+from tierhouse.llm.corpus import Columns, id_and_text, map_texts, salted_join
 from tierhouse.llm.texts import ALPHANUMERIC, Words
-from tierhouse.operators.skew import lookup
 from tierhouse.storage.scratch import materialize, materialize_measuring
 
 # A bitmap of this many bits (8 MB whatever the benchmark) keeps most fingerprints out of the join.
@@ -54,7 +53,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     schema = f"doc_id bigint, n_words bigint, prints {FINGERPRINTS}"
     winnowed = materialize(map_texts(id_and_text(docs), winnow_documents, schema))
     theirs = items.select("hash", "span", "item_id", F.struct("before", "after").alias("item"))
-    matches = lookup(winnowed.select("doc_id", F.inline("prints")), theirs, ["hash", "span"], spread_by=["doc_id"])
+    matches = salted_join(winnowed.select("doc_id", F.inline("prints")), theirs, ["hash", "span"], spread_by="doc_id")
 
     start = F.col("position") - _common_length("before", "item.before")
     end = F.col("position") + _common_length("after", "item.after")

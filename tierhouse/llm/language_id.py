@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import as_lists
-from tierhouse.llm.corpus import Columns, map_batches, map_texts, text_batches
+from tierhouse.llm.corpus import Columns, map_batches, map_texts, salted_join, text_batches
 from tierhouse.llm.texts import LETTERS, SPACE, Texts
 from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.storage.scratch import materialize, materialize_measuring
@@ -105,7 +105,7 @@ def identify_languages(
         _weigh_texts(pages, model, keys),
         **{f"votes_{number}": F.count_if(F.col("vote") == number) for number in range(len(codes))},
     )
-    rows = lookup(rows, _votes_by_host(rows, len(codes)), ["host"], spread_by=["key"], how="left")
+    rows = salted_join(rows, _votes_by_host(rows, len(codes)), ["host"], spread_by="key", how="left")
 
     def favour(language: Column, code: str, odds: float) -> Column:
         return F.when(language == code, odds).otherwise(1.0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.corpus import id_and_text
+from tierhouse.llm.corpus import MIN_HOT_ROWS, id_and_text
 from tierhouse.llm.texts import WHITESPACE
 from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.storage.scratch import materialize
@@ -30,7 +30,7 @@ def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.05, min_pages: int
 
     keys = ["host", "line"]
     lines = hosted.select("doc_id", "host", F.posexplode_outer("hashes").alias("number", "line"))
-    hot = HotKeys.find(boilerplate, keys, weight="count")
+    hot = HotKeys.find(boilerplate, keys, weight="count", min_rows=MIN_HOT_ROWS)
     dropped = lookup(lines, boilerplate, keys, spread_by=["doc_id"], how="left_semi", hot=hot)
     dropped = dropped.groupBy("doc_id").agg(F.collect_list("number").alias("dropped"))
 

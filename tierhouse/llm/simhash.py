@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tierhouse.llm.arrays import bounded_slices, bounds_of, owners, ranges
-from tierhouse.llm.corpus import Columns, id_and_text, map_batches, map_texts
+from tierhouse.llm.corpus import Columns, id_and_text, map_batches, map_texts, salted_join
 from tierhouse.llm.texts import LOWER_CASE, Words
 from tierhouse.networks.components import connected_components
 from tierhouse.operators.skew import HotKeys, lookup
@@ -55,10 +55,10 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, segments: int =
     linked = connected_components(_links(distinct, max_distance, segments)).toDF("fingerprint", "component")
     members = materialize(linked.join(distinct, "fingerprint"))
     names = members.groupBy("component").agg(F.min("first").alias("smallest"))
-    named = lookup(members, names, ["component"], spread_by=["fingerprint"]).select("fingerprint", "smallest")
+    named = salted_join(members, names, ["component"], spread_by="fingerprint").select("fingerprint", "smallest")
     classes = distinct.join(named, "fingerprint", "left")
     classes = classes.select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
-    return lookup(prints, classes, ["fingerprint"], spread_by=["doc_id"]).select(*prints.columns, "component_id")
+    return salted_join(prints, classes, ["fingerprint"], spread_by="doc_id").select(*prints.columns, "component_id")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
