@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import materialize_measuring, shared_folder
+from tierhouse.storage.scratch import Iterations, materialize_measuring, shared_folder
 from tierhouse.storage.warehouse import MissingTableError, Warehouse
 
 
@@ -86,3 +87,12 @@ def test_parallel_steps_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_an_iteration_frees_the_files_of_the_one_before(spark):
+    states = Iterations(spark)
+    first, _ = states.store(spark.range(3))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    second, seen = states.store(first.where("id > 0"), left=F.count("*"))
+    assert files and not any(file.exists() for file in files)
+    assert second.count() == seen["left"] == 2

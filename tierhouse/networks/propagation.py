@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.networks.edges import both_directions, message_passing
 from tierhouse.operators.skew import HotKeys, lookup
-from tierhouse.storage.scratch import materialize, materialize_measuring
+from tierhouse.storage.scratch import Iterations, materialize, materialize_measuring
 
 ITERATIONS_PER_WRITE = 5
 
@@ -41,12 +41,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     )
     even_share = 1 / max(size["nodes"], 1)
     scores = transitions.where(is_loop).select(F.col("src").alias("node"), F.lit(even_share).alias("score"))
-    sunk = size["sinks"] * even_share
+    sunk, states = size["sinks"] * even_share, Iterations(edges.sparkSession)
     with message_passing(transitions, size["edges"], hubs) as send:
         for _ in range(iterations):
             score = damping * F.sum(F.col("share") * F.col("score")) + (1 - damping + damping * sunk) * even_share
             arrivals = send(scores).groupBy(F.col("dst").alias("node"))
-            stored, seen = materialize_measuring(
+            stored, seen = states.store(
                 arrivals.agg(score.alias("score"), F.max("is_sink").alias("is_sink")),
                 sunk=F.sum(F.when(F.col("is_sink"), F.col("score"))),
             )
@@ -64,10 +64,11 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     with_loops = both_directions(edges).unionByName(_loops(edges, weight=1))
     ballots, size = materialize_measuring(with_loops, edges=F.count("*"))
     labels = ballots.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.col("src").alias("label"))
+    states = Iterations(edges.sparkSession)
     with message_passing(ballots, size["edges"], HotKeys.find(ballots, ["src"])) as send:
         for remaining in reversed(range(iterations)):
             votes = send(labels).groupBy(F.col("dst").alias("node"), "label").agg(F.sum("weight").alias("votes"))
             labels = votes.groupBy("node").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
             if remaining % ITERATIONS_PER_WRITE == 0:
-                labels = materialize(labels)
+                labels, _ = states.store(labels)
     return labels

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import deque
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._jvm, self._temporary = spark._jvm, deque()
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -47,9 +50,23 @@ class Folder:
         if self.exists(name) or not self._system.rename(unfinished, self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
+    def first_line(self) -> str:
+        """The first line of the file at this path, which may be compressed; empty if the file is."""
+        path, java = self._hadoop_path(self.path), self._jvm.java.io
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._system.getConf()).getCodec(path)
+        with closing(self._system.open(path)) as stream:
+            text = java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            return java.BufferedReader(text).readLine() or ""
+
     def create_temporary(self, label: str) -> str:
         """Make a subfolder with a new name, to be removed when the application ends, and return its path."""
         path = self / f"{label}-{uuid4().hex}"
         self._system.mkdirs(self._hadoop_path(path))
         self._system.deleteOnExit(self._hadoop_path(path))
+        self._temporary.append(path)
         return path
+
+    def free_temporary(self, keep: int) -> None:
+        """Remove early the subfolders that this very object made, except for the ``keep`` newest."""
+        while len(self._temporary) > keep:
+            self._system.delete(self._hadoop_path(self._temporary.popleft()), True)

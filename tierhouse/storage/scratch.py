@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tierhouse.storage.files import Folder
-from tierhouse.storage.warehouse import Warehouse
+from tierhouse.storage.warehouse import WRITE_OPTIONS, Warehouse
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,16 +44,35 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and return a scan of them, which cuts their lineage."""
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"
-    rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), {}, compression)[0]
 
 
 def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates that are computed during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), aggregates)
+
+
+class Iterations:
+    """Stores the state of a loop, and frees each one's files as soon as the next is written."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, scratch_folder(spark, "iterations"))
+
+    def store(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measuring`. What earlier calls returned can no longer be read."""
+        stored = _store(rows, self._folder.create_temporary("state"), aggregates)
+        self._folder.free_temporary(keep=1)
+        return stored
+
+
+def _store(
+    rows: DataFrame, folder: str, aggregates: dict[str, Column], compression: str | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
+    path, observation = f"{folder}/rows", Observation()
+    if aggregates:
+        rows = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    rows.write.options(**WRITE_OPTIONS).parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if aggregates else {}
 
 
 @contextmanager

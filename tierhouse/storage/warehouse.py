@@ -29,6 +29,9 @@ logger = logging.getLogger(__name__)
 
 PART_COLUMN = "table_part"
 
+# A folder is read only once its write has returned, so it needs no marker file.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Called with "writing" or "written" and the table's name.
 WriteListener = Callable[[str, str], None]
 
@@ -68,7 +71,7 @@ class Snapshot:
         numbers = self.parts(table) if parts is None else parts
         paths = [self._folder / entry["parts"][str(number)] for number in numbers]
         schema = StructType.fromJson(entry["schema"])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def state(self, section: str) -> dict[str, Any]:
         """A few JSON values kept beside the tables. Changes made through a draft are published with it."""
@@ -86,6 +89,11 @@ class Draft(Snapshot):
     def __init__(self, spark: SparkSession, folder: Folder, catalog: dict[str, Any], listener: WriteListener) -> None:
         super().__init__(spark, folder, catalog)
         self._listener = listener
+        self._published = {folder for entry in catalog["tables"].values() for folder in entry["parts"].values()}
+
+    def written_parts(self, table: str) -> list[int]:
+        """The parts of a table that this draft has written."""
+        return [part for part in self.parts(table) if self._entry(table)["parts"][str(part)] not in self._published]
 
     def replace(self, table: str, rows: DataFrame, part: int = 0) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -107,13 +115,18 @@ class Draft(Snapshot):
         parts[str(part)] = self._write(table, rows)
         self.catalog["tables"][table] = {"schema": schema.jsonValue(), "parts": parts}
 
-    def replace_split(self, table: str, rows: DataFrame, part: Column) -> None:
-        """Make ``rows`` the whole table in one pass, each row in the part that a non-null expression numbers."""
+    def replace_split(self, table: str, rows: DataFrame, part: Column, only: Collection[int] | None = None) -> None:
+        """Write ``rows`` in one pass, each in the part that a non-null expression numbers.
+
+        They become the whole table, or with ``only`` take the place of just those parts.
+        """
+        stored = {} if only is None else self._entry(table)["parts"]
+        untouched = {number: folder for number, folder in stored.items() if int(number) not in only}
         folder = self._write(table, rows.withColumn(PART_COLUMN, part).hint("rebalance", PART_COLUMN), PART_COLUMN)
         prefix = f"{PART_COLUMN}="
         names = [name for name in self._folder.children(folder) if name.startswith(prefix)]
         parts = {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
-        self.catalog["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": parts}
+        self.catalog["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": untouched | parts}
 
     def rename(self, table: str, new_name: str, without: Collection[str] = ()) -> None:
         """Put a table, less the columns ``without``, in place of the one called ``new_name``. No file is touched."""
@@ -130,7 +143,7 @@ class Draft(Snapshot):
         label = re.sub(r"[^A-Za-z0-9]+", "_", table)[:80]
         folder = f"data/table_{label}_{uuid4().hex}"
         self._listener("writing", table)
-        rows.write.parquet(self._folder / folder, partitionBy=list(split_by) or None)
+        rows.write.options(**WRITE_OPTIONS).parquet(self._folder / folder, partitionBy=list(split_by) or None)
         self._listener("written", table)
         return folder
 
