@@ -209,3 +209,28 @@ def test_planted_manipulations_are_flagged_and_honest_couriers_are_not(spark, tm
     )
     flagged = courier_payout_anomalies(spark, folder).select("deliveryman_id", "reasons")
     assert_same_rows(flagged, [(reason, reason) for reason in planted])
+
+
+def test_a_cheat_is_flagged_in_a_month_with_three_couriers(spark, tmp_path):
+    tips = {"modest": 30, "liked": 40, "cheat": 5000}
+    trips = [
+        trip(f"{name}{n}", "2024-12-05", order_id=f"{name}{n}", deliveryman_id=name, tips=Decimal(tip + n))
+        for name, tip in tips.items()
+        for n in range(20)
+    ]
+    folder = write_landing(
+        tmp_path,
+        order_docs=[order(record["order_id"]) for record in trips],
+        api_delivery=numbered("record_no", trips),
+        api_deliveryman=numbered("record_no", [{"load_no": 1, "deliveryman_id": name} for name in tips]),
+    )
+    flagged = courier_payout_anomalies(spark, folder).select("deliveryman_id", "reasons")
+    assert_same_rows(flagged, [("cheat", "tips unusually high")])
+
+
+def test_orders_of_any_age_take_part_in_the_forecast(spark, tmp_path):
+    old = [order(f"o{n}", order_date=datetime(2024, 1, 7) + timedelta(days=n % 28)) for n in range(280)]
+    forecast = order_demand_forecast(spark, write_landing(tmp_path, order_docs=old)).collect()
+    assert [row.forecast_orders for row in forecast] == pytest.approx([10] * 14)
+    recent = dict.fromkeys(range(-70, 0), 100)
+    assert forecast_totals(recent | dict.fromkeys(range(-350, -343), 900), 1) != pytest.approx([100], abs=1)

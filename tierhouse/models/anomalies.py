@@ -16,10 +16,10 @@ MONTH = ["year", "month"]
 
 # The robust z-score from which a value is an outlier (Iglewicz and Hoaglin, 1993).
 OUTLIER_SCORE = 3.5
-# The interquartile range of a standard normal distribution.
-NORMAL_IQR = 1.349
-# With fewer couriers in a month there are no peers to compare with.
-MIN_PEERS = 8
+# The distance from the lower quartile to the median of a standard normal distribution.
+NORMAL_QUARTILE = 0.6745
+# In a month's peer statistics, those of all months count as this many couriers.
+PRIOR_PEERS = 5
 # A tip above this multiple of the order's cost is not believable.
 MAX_TIP_PER_COST = 20
 
@@ -62,9 +62,17 @@ def _courier_months(priced: DataFrame) -> DataFrame:
 
 
 def _with_peers(months: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add aggregates over all couriers of the same month. There is one row per calendar month to broadcast."""
-    peers = months.groupBy(*MONTH).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return months.join(F.broadcast(peers), MONTH)
+    """Add statistics of the same month's couriers, shrunk towards those of all months as far as they are few.
+
+    There is one row per calendar month to broadcast.
+    """
+    overall = months.agg(*[value.alias(name) for name, value in aggregates.items()]).first()
+    trust = F.count("*") / (F.count("*") + PRIOR_PEERS)
+    shrunk = [
+        F.coalesce(trust * value + (1 - trust) * overall[name], F.lit(overall[name])).alias(name)
+        for name, value in aggregates.items()
+    ]
+    return months.join(F.broadcast(months.groupBy(*MONTH).agg(*shrunk)), MONTH)
 
 
 def _standard_errors(months: DataFrame) -> DataFrame:
@@ -83,19 +91,18 @@ def suspicious_months(priced: DataFrame) -> DataFrame:
     """Score each courier month against its peers, and keep those that stand out or hold impossible records.
 
     Means are weighed by their number of deliveries, so one generous client proves nothing. Scores are then
-    measured from the peers' median in units of their interquartile spread, which the outliers cannot move.
+    measured from the peers' median in units of the spread below it, which inflated values cannot move.
     """
     months = _standard_errors(materialize(_courier_months(priced))).withColumn("volume", F.log2("deliveries"))
     reasons = {**SIGNAL_REASONS, "volume": "unusually many deliveries"}
-    quartiles = {f"{name}_quartiles": F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in reasons}
+    quartiles = {f"{name}_q{number}": F.percentile_approx(name, number / 4) for name in reasons for number in (1, 2)}
 
     def score(name: str) -> Column:
-        low, median, high = (F.col(f"{name}_quartiles")[index] for index in range(3))
-        spread = F.greatest((high - low) / NORMAL_IQR, F.lit(1.0))
-        return F.when(F.col("peers") >= MIN_PEERS, F.round((F.col(name) - median) / spread, 2))
+        low, median = F.col(f"{name}_q1"), F.col(f"{name}_q2")
+        return F.round((F.col(name) - median) / F.greatest((median - low) / NORMAL_QUARTILE, F.lit(1.0)), 2)
 
     outliers = [F.when(score(name) >= OUTLIER_SCORE, reason) for name, reason in reasons.items()]
-    scored = _with_peers(months, peers=F.count("*"), **quartiles).select(
+    scored = _with_peers(months, **quartiles).select(
         *COURIER_MONTH,
         "deliveries",
         "payout",

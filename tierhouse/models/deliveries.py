@@ -27,14 +27,10 @@ DURATION_FACTORS = ("street", "restaurant_id", "deliveryman_id")
 
 # An adjustment is computed as if this many further deliveries had shown no effect.
 PRIOR_DELIVERIES = 10
-# Orders with more lines than this are treated as one size.
-LARGE_ORDER_LINES = 9
-# Durations whose logarithm lies this many standard deviations above the mean are incidents, clipped for training.
-INCIDENT_DEVIATIONS = 3
 # The precision of the prior on a courier's effect on the log-odds of a low rating.
 COURIER_PRIOR = 1.0
-# Waits shorter or longer than these are taken to feel no different to a client.
-FELT_MINUTES = (15, 240)
+# Slowness rises smoothly from 0 towards 1 with the wait, and is one half at this many minutes.
+SLOW_MINUTES = 60
 
 
 def delivery_minutes() -> Column:
@@ -50,7 +46,7 @@ def _duration_examples(extracts: Extracts) -> DataFrame:
     orders = extracts.orders().select(
         "order_id",
         F.col("restaurant.id").alias("restaurant_id"),
-        F.least(F.zeroifnull(F.array_size("ordered_dish")), F.lit(LARGE_ORDER_LINES)).alias("lines"),
+        F.zeroifnull(F.array_size("ordered_dish")).alias("lines"),
     )
     deliveries = extracts.deliveries().select(
         "delivery_id",
@@ -66,25 +62,23 @@ def _duration_examples(extracts: Extracts) -> DataFrame:
 
 
 def delivery_duration_model(spark: SparkSession, folder: str, cutoff: date = REPORT_START) -> DataFrame:
-    """Predict the minutes that orders created from ``cutoff`` on take, from what is known when they are placed."""
+    """Predict the minutes that orders created from ``cutoff`` on take, from what is known when they are placed.
+
+    Durations and order sizes are modelled by their logarithms, so that incidents and banquets do not sway the fit.
+    """
     is_training = F.col("order_date_created").cast("date") < cutoff
-    logarithm = F.when(is_training, F.log1p("actual_minutes"))
-    examples, seen = materialize_measuring(
-        _duration_examples(Extracts(spark, folder)),
-        usual=F.expm1(F.avg(logarithm) + INCIDENT_DEVIATIONS * F.stddev_pop(logarithm)),
-    )
-    if seen["usual"] is None:
+    examples = _duration_examples(Extracts(spark, folder))
+    examples, seen = materialize_measuring(examples, training=F.count_if(is_training))
+    if not seen["training"]:
         return examples.select("delivery_id", "actual_minutes", F.lit(None).cast("double").alias("predicted_minutes"))
 
     features = F.concat(
         _indicators(F.hour("order_date_created"), range(24)),
         _indicators(F.weekday("order_date_created"), range(7)),
-        _indicators(F.col("lines"), range(LARGE_ORDER_LINES + 1)),
-    )
-    encoded = examples.withColumns(
-        {"features": array_to_vector(features), "label": F.least("actual_minutes", F.lit(seen["usual"]))}
+        F.array(F.log1p("lines")),
     )
-    regression = LinearRegression(solver="normal", regParam=0.01).fit(encoded.where(is_training))
+    encoded = examples.withColumns({"features": array_to_vector(features), "label": F.log1p("actual_minutes")})
+    regression = LinearRegression(solver="normal", regParam=0.001).fit(encoded.where(is_training))
 
     def by_factor(rows: DataFrame) -> DataFrame:
         return rows.select("*", F.posexplode(F.array(*DURATION_FACTORS)).alias("factor", "level"))
@@ -96,7 +90,7 @@ def delivery_duration_model(spark: SparkSession, folder: str, cutoff: date = REP
         .agg((F.sum(error) / (F.count("*") + PRIOR_DELIVERIES)).alias("adjustment"))
     )
     upcoming = by_factor(regression.transform(encoded.where(~is_training)))
-    predicted = F.greatest(F.max("prediction") + F.zeroifnull(F.sum("adjustment")), F.lit(0.0))
+    predicted = F.greatest(F.expm1(F.max("prediction") + F.zeroifnull(F.sum("adjustment"))), F.lit(0.0))
     return (
         lookup(upcoming, adjustments, ["factor", "level"], spread_by=["delivery_id"], how="left")
         .groupBy("delivery_id", "actual_minutes")
@@ -114,7 +108,7 @@ def _log_odds_by_slowness(training: DataFrame) -> Column:
     # Half a delivery of each outcome keeps the fit finite when the training rows hold only one.
     prior = small_frame(
         training.sparkSession,
-        [(slowness, label, 0.25) for slowness in (3.0, 5.0) for label in (0.0, 1.0)],
+        [(slowness, label, 0.25) for slowness in (0.1, 0.9) for label in (0.0, 1.0)],
         "slowness double, label double, weight double",
     )
     points = prior.union(histogram).withColumn("features", array_to_vector(F.array("slowness")))
@@ -126,7 +120,6 @@ def low_rating_model(spark: SparkSession, folder: str, cutoff: date = REPORT_STA
     """The probability that each delivery finished from ``cutoff`` on is rated in the lowest pay tier."""
     is_past = F.col("delivery_time").cast("date") < cutoff
     is_training = is_past & F.col("is_low").isNotNull()
-    shortest, longest = map(F.lit, FELT_MINUTES)
     examples, seen = materialize_measuring(
         Extracts(spark, folder)
         .deliveries()
@@ -135,7 +128,7 @@ def low_rating_model(spark: SparkSession, folder: str, cutoff: date = REPORT_STA
             "deliveryman_id",
             "delivery_time",
             (F.col("rating") < LOW_RATING_BELOW).alias("is_low"),
-            F.log(F.least(F.greatest(delivery_minutes(), shortest), longest)).alias("slowness"),
+            (1 - 1 / (1 + (delivery_minutes() / SLOW_MINUTES) ** 2)).alias("slowness"),
         ),
         training=F.count_if(is_training),
     )

@@ -18,24 +18,32 @@ from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.scratch import materialize_measuring
 
 WEEK = 7
-TREND_DAYS = 26 * WEEK
-MIN_TREND_WEEKS = 4
-SHARE_HALF_LIFE_DAYS = 120
+# Every past day counts, with a weight that halves over this many days.
+HALF_LIFE_DAYS = 120
+# The trend is shrunk as if this many further days had shown none.
+FLAT_PRIOR_DAYS = 4 * WEEK
 
 
 def forecast_totals(orders_by_day: Mapping[int, int], horizon: int) -> list[float]:
-    """Continue the totals of days -1, -2, ... to days 0 to ``horizon - 1``: a linear trend times a weekday factor."""
-    known_days = -min(orders_by_day, default=-1)
-    weeks = known_days // WEEK
-    if not weeks:
-        return [sum(orders_by_day.values()) / known_days] * horizon
-    days = np.arange(-weeks * WEEK, 0).reshape(weeks, WEEK)
-    orders = np.vectorize(lambda day: orders_by_day.get(day, 0))(days)
-    weekday_totals = orders.sum(axis=0) + 1
-    trend = np.polyfit(days.mean(axis=1), orders.mean(axis=1), deg=1 if weeks >= MIN_TREND_WEEKS else 0)
+    """Continue the totals of days -1, -2, ... to days 0 to ``horizon - 1``: a linear trend times a weekday factor.
+
+    A day without orders counts as zero, but a whole week without any as a gap in the records.
+    """
+    if not orders_by_day:
+        return [0.0] * horizon
+    days = (np.unique(np.array(list(orders_by_day)) // WEEK)[:, None] * WEEK + np.arange(WEEK)).ravel()
+    days = days[days >= min(orders_by_day)]
+    orders = np.array([orders_by_day.get(day, 0) for day in days])
+    weights = np.exp2((days - days[-1]) / HALF_LIFE_DAYS)
+    mean = np.average(orders, weights=weights)
+    seen, usual = (np.bincount(days % WEEK, weights * amount, WEEK) + 1 for amount in (orders, mean))
+    rhythm = seen / usual
+
+    centre = np.average(days, weights=weights * rhythm[days % WEEK])
+    spread = (weights * rhythm[days % WEEK]) @ (days - centre) ** 2 + FLAT_PRIOR_DAYS**3 / 12
+    slope = (weights * orders) @ (days - centre) / spread
     ahead = np.arange(horizon)
-    level = np.maximum(np.polyval(trend, ahead), 0)
-    return (level * weekday_totals[ahead % WEEK] / weekday_totals.mean()).tolist()
+    return (np.maximum(mean + slope * (days[-1] + 1 + ahead - centre), 0) * rhythm[ahead % WEEK]).tolist()
 
 
 def order_demand_forecast(
@@ -46,11 +54,11 @@ def order_demand_forecast(
         F.col("restaurant.id").alias("restaurant_id"), F.datediff("order_date", F.lit(cutoff)).alias("day")
     )
     is_past = F.col("day") < 0
-    weight = F.when(is_past, F.col("count") * F.pow(F.lit(2.0), F.col("day") / SHARE_HALF_LIFE_DAYS))
+    weight = F.when(is_past, F.col("count") * F.pow(F.lit(2.0), F.col("day") / HALF_LIFE_DAYS))
     daily, seen = materialize_measuring(
         placed.dropna().where(F.col("day") < horizon).groupBy("restaurant_id", "day").count(), weight=F.sum(weight)
     )
-    totals = daily.where(is_past & (F.col("day") >= -TREND_DAYS)).groupBy("day").sum("count").collect()
+    totals = daily.where(is_past).groupBy("day").sum("count").collect()
     expected = F.array(*map(F.lit, forecast_totals(dict(totals), horizon)))
     shares = daily.where(is_past).groupBy("restaurant_id").agg((F.sum(weight) / (seen["weight"] or 1)).alias("share"))
     return (
