@@ -13,6 +13,7 @@ from tierhouse.networks import queries
 from tierhouse.networks.components import connected_components, name_by_smallest
 from tierhouse.networks.reach import nearest_origins
 from tierhouse.operators.frames import small_frame
+from tierhouse.storage.scratch import Iterations
 
 
 def search(edges, origins):
@@ -108,16 +109,27 @@ def test_a_long_shuffled_chain_and_a_hub_contract_across_many_chunks(spark):
     assert_same_rows(name_by_smallest(found), components(edges))
 
 
-def test_a_long_tail_with_shortcuts_gets_its_fewest_hops_across_many_chunks(spark):
+def test_a_long_tail_with_shortcuts_gets_its_fewest_hops(spark):
     edges = [(node, node + 1) for node in range(3000)] + [(node + 1, node) for node in range(1000, 3000)]
-    edges += [(40, 2900), (2950, 700), (5000, 5001), (-1, 1)]
+    edges += [(40, 2900), (2950, 700), (5000, 5001), (5001, 5002), (5002, 5000), (-1, 1), (7, 7)]
     origins = small_frame(spark, [(0,), (-1,), (9999,)], "node bigint")
-    found = nearest_origins(small_frame(spark, edges, "src bigint, dst bigint"), origins, edges_per_chunk=1200)
+    found = nearest_origins(small_frame(spark, edges, "src bigint, dst bigint"), origins)
     assert_same_rows(found, search(edges, [0, -1, 9999]))
 
 
-def test_a_long_chain_of_shuffled_ids_is_followed_to_its_end(spark):
+def test_a_long_shuffled_chain_is_followed_over_several_tasks_in_logarithmically_many_rounds(spark, monkeypatch):
+    session, store, tasks = spark.newSession(), Iterations.store, []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def counting(self, rows, **aggregates):
+        stored, measures = store(self, rows, **aggregates)
+        tasks.append(len(stored.inputFiles()))
+        return stored, measures
+
+    monkeypatch.setattr(Iterations, "store", counting)
     ids = random.Random(2).sample(range(10**12), 50_000)
-    edges = small_frame(spark, zip(ids, ids[1:]), "src bigint, dst bigint")
-    found = nearest_origins(edges, small_frame(spark, [ids[:1]], "node bigint"))
+    edges = small_frame(session, [*zip(ids, ids[1:]), *zip(ids[1:], ids[:25_000])], "src bigint, dst bigint")
+    found = nearest_origins(edges, small_frame(session, [ids[:1]], "node bigint"))
     assert_same_rows(found, [(node, hops, ids[0]) for hops, node in enumerate(ids)])
+    searches = {path.rpartition("/")[0] for path in found.inputFiles()}
+    assert len(tasks) + len(searches) <= 21 and min(tasks) > 1

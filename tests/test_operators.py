@@ -139,7 +139,7 @@ def test_association_rules_are_exact_whatever_the_basket_sizes(harsh, min_count)
         if count >= min_count
     ]
     rows = small_frame(harsh, zip(lists), "items array<int>")
-    assert_same_rows(association_rules(rows, "items", min_count, small_basket=4), expected)
+    assert_same_rows(association_rules(rows, "items", min_count, tile=4), expected)
 
 
 def test_outsize_baskets_count_without_being_paired_up(spark):

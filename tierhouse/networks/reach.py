@@ -1,91 +1,74 @@
 """Fewest-hop distances from a set of origins.
 
-While the search is still spreading fast it advances one hop per job, as a join. A long thin tail would
-cost a job for every further hop, so from then on each task follows its own edges as far as they go and only
-the improvements are exchanged.
+The search joins its frontier with the edges, once per iteration. A long chain would cost an iteration for every hop,
+so chains are first contracted by pointer doubling: an edge that can only be entered through one other edge is
+replaced by a longer one, from where the chain begins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from heapq import heapify, heappop, heappush
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.networks.edges import EDGES_PER_CHUNK, map_chunks
+from tierhouse.operators.frames import union_all
 from tierhouse.operators.skew import HotKeys, lookup
-from tierhouse.storage.scratch import materialize, materialize_measuring
+from tierhouse.storage.scratch import Iterations, materialize, materialize_measuring
 
-# The search counts as spreading while a hop adds at least this share of the nodes reached so far.
-SPREADING_SHARE = 0.25
 
-LABEL_SCHEMA = "node bigint, hops int, origin bigint"
-
-
-def _local_search() -> Callable[[pa.Table], pa.Table]:
-    """The function that tasks run. Being nested, it is sent to them whole, so they need not have this package."""
-
-    def search(edges: pa.Table) -> pa.Table:
-        """The best label that these edges, sorted by source, carry to each node from their labelled sources."""
-        src, dst = edges["src"].to_numpy(), edges["dst"].to_numpy()
-        labelled = edges.drop_null().group_by(["hops", "origin", "src"]).aggregate([])
-        queue = list(zip(*(labelled[name].to_pylist() for name in ("hops", "origin", "src"))))
-        heapify(queue)
-        best = {node: (hops, origin) for hops, origin, node in queue}
-        while queue:
-            hops, origin, node = heappop(queue)
-            if best[node] == (hops, origin):
-                offer = (hops + 1, origin)
-                for neighbour in dst[np.searchsorted(src, node) : np.searchsorted(src, node, "right")].tolist():
-                    if neighbour not in best or offer < best[neighbour]:
-                        best[neighbour] = offer
-                        heappush(queue, (*offer, neighbour))
-        return pa.table(
-            {
-                "node": pa.array(list(best), pa.int64()),
-                "hops": pa.array([hops for hops, _ in best.values()], pa.int32()),
-                "origin": pa.array([origin for _, origin in best.values()], pa.int64()),
-            }
+def _contract_chains(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Paths ``src, dst, length``, one for each edge, over which all distances from the origins stay the same."""
+    entrances = edges.groupBy(F.col("dst").alias("node")).agg(
+        F.count("*").alias("ways_in"), F.array(F.min("src"), F.max("src")).alias("senders")
+    )
+    narrow = entrances.where(F.col("ways_in") <= 2).join(origins, "node", "left_anti").withColumnRenamed("node", "src")
+    # No shortest path turns straight back, so an edge is never entered from its own target.
+    others = F.array_except("senders", F.array("dst"))
+    entered = lookup(edges, narrow, ["src"], spread_by=["dst"], how="left")
+    entered = materialize(entered.select("src", "dst", F.when(F.size(others) == 1, F.get(others, 0)).alias("before")))
+
+    # Each chained edge keeps the ``head``, or first edge, of the path known to lead to it.
+    head = F.struct(F.col("before").alias("src"), F.col("src").alias("dst"))
+    paths = entered.dropna().select(F.struct("src", "dst").alias("edge"), head.alias("head"), F.lit(2).alias("length"))
+    states, growing = Iterations(edges.sparkSession), math.inf
+    while growing:
+        earlier = paths.toDF("head", "earlier_head", "earlier_length")
+        doubled = lookup(paths, earlier, ["head"], spread_by=["edge"], how="left").select(
+            "edge",
+            F.coalesce("earlier_head", "head").alias("head"),
+            (F.col("length").cast("bigint") + F.zeroifnull(F.col("earlier_length") - 1)).alias("length"),
+            F.col("earlier_head").isNotNull().alias("grew"),
         )
+        stored, seen = states.store(doubled, grew=F.count_if("grew"))
+        # Some path is complete after every doubling, until only those around unreachable cycles still grow.
+        paths, growing = stored.drop("grew"), seen["grew"] if seen["grew"] < growing else 0
 
-    return search
+    direct = entered.where(F.isnull("before")).select("src", "dst", F.lit(1).alias("length"))
+    return materialize(direct.unionByName(paths.select("head.src", "edge.dst", "length")))
 
 
-def _keep_best(labels: DataFrame, offers: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Each node's best label, marked ``is_new`` if an offer improved on the known one, and the progress made."""
-    both = labels.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
-    best = both.groupBy("node").agg(F.min(F.struct("hops", "origin", "is_new")).alias("best"))
-    return materialize_measuring(
-        best.select("node", "best.*"),
-        reached=F.count("*"),
-        improved=F.count_if("is_new"),
-        settled_hops=F.min(F.when(F.col("is_new"), F.col("hops"))),
-    )
+def _best(labels: DataFrame, *ties: str) -> DataFrame:
+    return labels.groupBy("node").agg(F.min(F.struct("hops", "origin", *ties)).alias("best")).select("node", "best.*")
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node, hops, origin`` for every node that directed edges lead to from the nodes in ``origins``.
 
-    ``origin`` is the smallest of the origins that reach the node in its fewest ``hops``. Nodes are integers.
+    ``origin`` is the smallest of the origins that reach the node in its fewest ``hops``. An iteration stores only
+    the labels that it improves.
     """
-    edges = materialize(edges.select("src", "dst").distinct())
-    hubs = HotKeys.find(edges, ["src"])
-    start = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    labels, progress = _keep_best(start.where(F.lit(False)), start)
-    while progress["improved"]:
-        frontier = labels.where("is_new").select(F.col("node").alias("src"), "hops", "origin")
-        if progress["improved"] >= SPREADING_SHARE * progress["reached"]:
-            steps = lookup(edges, frontier, ["src"], spread_by=["dst"], hot=hubs)
-            offers = steps.select(F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"), "origin")
-        else:
-            settled = labels.where(F.col("hops") <= progress["settled_hops"]).select(F.col("node").alias("dst"))
-            edges, left = materialize_measuring(edges.join(settled, "dst", "left_anti"), edges=F.count("*"))
-            seeded = lookup(edges, frontier, ["src"], spread_by=["dst"], how="left", hot=hubs)
-            # Full chunks cut a path least often, and every cut costs another iteration.
-            tasks = left["edges"] // edges_per_chunk + 1
-            offers = map_chunks(seeded, _local_search(), LABEL_SCHEMA, tasks, edges_per_chunk)
-        labels, progress = _keep_best(labels, offers)
-    return labels.drop("is_new")
+    start = origins.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("origin"))
+    frontiers = [materialize(start.distinct())]
+    edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    paths = _contract_chains(edges, frontiers[0])
+    hubs = HotKeys.find(paths, ["src"])
+    while True:
+        steps = lookup(paths, frontiers[-1].withColumnRenamed("node", "src"), ["src"], spread_by=["dst"], hot=hubs)
+        offers = steps.select(F.col("dst").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "origin")
+        known = union_all(frontiers)
+        both = known.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
+        improved, seen = materialize_measuring(_best(both, "is_new").where("is_new").drop("is_new"), nodes=F.count("*"))
+        if not seen["nodes"]:
+            return _best(known).withColumn("hops", F.col("hops").cast("int"))
+        frontiers.append(improved)

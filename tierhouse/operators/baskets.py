@@ -1,64 +1,31 @@
-"""Exact counting of items that occur together, without pairing up everything in a large basket.
+"""Exact counting of items that occur together.
 
-A small basket is expanded into its pairs, of which it has a bounded number. Large baskets go through a
-prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Two items that share *n* baskets must share one that is
-not among the *n - 1* largest of either. So each item is set aside from its largest baskets before pairs
-are formed, and those baskets are only looked up afterwards, for pairs that were found elsewhere. An outsize
-basket then yields no pairs of its own, and every count is still exact.
+An item in fewer baskets than a rule needs can be part of none, so such items go first, and equal baskets are then
+counted once. What is left of a basket is cut into tiles of bounded size, which spread over the tasks to be paired.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.frames import union_all
-from tierhouse.operators.numbering import assign_ids
-from tierhouse.operators.skew import lookup
+from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.storage.scratch import materialize, materialize_measuring
 
-SMALL_BASKET = 48
+TILE = 48
 
 
-def _pairs_from(baskets: DataFrame, block: int) -> DataFrame:
-    """Pair the ``block`` items from position ``offset`` of each sorted basket with the items after them."""
-    anchors = F.posexplode(F.slice("items", F.col("offset") + 1, block)).alias("pos", "item")
-    later = F.explode(F.slice("items", F.col("offset") + F.col("pos") + 2, F.size("items")))
-    return baskets.select("*", anchors).select("item", later.alias("other"), "copies")
+def _pair_counts(baskets: DataFrame, tile: int) -> DataFrame:
+    """``item, other, copies`` from sorted ``items`` and their ``copies``, with ``item`` the smaller."""
 
+    def offsets(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size("items"), F.lit(tile)))
 
-def _total(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item", "other").agg(F.sum("copies").alias("copies"))
-
-
-def _with_large_baskets(small_pairs: DataFrame, large: DataFrame, min_count: int, block: int) -> DataFrame:
-    distinct = assign_ids(large.groupBy("items").agg(F.count("*").alias("copies")), ["items"], "basket")
-    entries = materialize(
-        distinct.select("basket", "copies", F.size("items").alias("size"), F.explode("items").alias("item"))
-    )
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    set_aside = (
-        entries.withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") < min_count)
-        .withColumn("copies_so_far", F.sum("copies").over(largest_first))
-        .where(F.col("copies_so_far") < min_count)
-        .select("item", "basket")
-    )
-    blocks = (
-        entries.join(set_aside, ["item", "basket"], "left_anti")
-        .groupBy("basket", "copies")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("items") - 1, F.lit(block))))
-        .repartition(large.sparkSession.sparkContext.defaultParallelism, "basket", "offset")
-    )
-    found = materialize(_total(small_pairs.unionByName(_pairs_from(blocks, block))))
-
-    skipped = lookup(_both_ways(found).drop("copies"), set_aside, ["item"], spread_by=["other"])
-    shared = lookup(skipped, entries.withColumnRenamed("item", "other"), ["other", "basket"], spread_by=["item"])
-    missed = shared.select(
-        F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"), "basket", "copies"
-    ).distinct()
-    return _total(union_all([found, missed]))
+    corners = baskets.withColumn("row", offsets(F.lit(1))).withColumn("column", offsets(F.col("row")))
+    sides = F.slice("items", "row", tile).alias("rows"), F.slice("items", "column", tile).alias("columns")
+    tiles = corners.select(*sides, "copies").repartition("rows", "columns")
+    pairs = tiles.withColumn("item", F.explode("rows")).withColumn("other", F.explode("columns"))
+    return pairs.where(F.col("item") < F.col("other")).groupBy("item", "other").agg(F.sum("copies").alias("copies"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -66,25 +33,24 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("item", "other"), reverse)), "copies")
 
 
-def association_rules(rows: DataFrame, items: str, min_count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+def association_rules(rows: DataFrame, items: str, min_count: int, tile: int = TILE) -> DataFrame:
     """Rules between two items that share at least ``min_count`` baskets, in both directions.
 
     The array column ``items`` is a row's basket; nulls and repeats in it are ignored. Returns ``item, other,
     baskets, confidence, lift``.
     """
-    cleaned = rows.select(F.sort_array(F.array_distinct(F.array_compact(items))).alias("items"))
+    cleaned = rows.select(F.array_distinct(F.array_compact(items)).alias("items"))
     baskets, seen = materialize_measuring(
-        cleaned.where(F.size("items") > 0), baskets=F.count("*"), largest=F.max(F.size("items"))
+        cleaned.withColumn("basket", F.monotonically_increasing_id()), baskets=F.count_if(F.size("items") > 0)
     )
-    is_small = F.size("items") <= small_basket
-    pairs = _pairs_from(baskets.where(is_small).withColumns({"offset": F.lit(0), "copies": F.lit(1)}), small_basket)
-    if (seen["largest"] or 0) > small_basket:
-        counted = _with_large_baskets(pairs, baskets.where(~is_small), min_count, small_basket)
-    else:
-        counted = _total(pairs)
+    entries = baskets.select("basket", F.explode("items").alias("item"))
+    support = materialize(entries.groupBy("item").count().where(F.col("count") >= min_count))
+    hot = HotKeys.find(support, ["item"], weight="count")
+    frequent = lookup(entries, support, ["item"], spread_by=["basket"], how="left_semi", hot=hot)
+    reduced = frequent.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    counted = _pair_counts(reduced.groupBy("items").agg(F.count("*").alias("copies")), tile)
 
     rules = _both_ways(counted.where(F.col("copies") >= min_count))
-    support = materialize(baskets.select(F.explode("items").alias("item")).groupBy("item").count())
     confidence = F.col("copies") / F.col("item_baskets")
     return (
         rules.join(support.toDF("item", "item_baskets"), "item")
