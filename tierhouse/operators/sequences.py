@@ -123,19 +123,25 @@ class Sequences:
 
 
 def state_versions(
-    rows: DataFrame, keys: Sequence[str], order: str, state: Sequence[str], hot: HotKeys | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    state: Sequence[str],
+    hot: HotKeys | None = None,
+    counts: str | None = None,
 ) -> DataFrame:
     """Keep the rows at which a key's ``state`` columns change, the first row included.
 
     Keys and ``order`` are never null and together unique. Adds ``version``, counted from 1, and
-    ``superseded_at``, the ``order`` value of the next version or null.
+    ``superseded_at``, the ``order`` value of the next version or null. With ``counts``, only the rows for which
+    that column is true raise the version.
     """
-    current = F.struct(*state)
+    current, step = F.struct(*state), F.col(counts).cast("int") if counts else F.lit(1)
     return (
         Sequences.of(rows, keys, [order], hot)
         .with_columns(_before=previous(current))
         .where(differs(current, "_before"))
-        .with_columns(version=running_total(F.lit(1)), superseded_at=following(F.col(order)))
+        .with_columns(version=running_total(step), superseded_at=following(F.col(order)))
         .rows.withColumn("version", F.col("version").cast("int"))
         .drop("_before")
     )

@@ -13,6 +13,7 @@ from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.plans.age_groups import BUSIEST_GROUPS
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.messaging import PEOPLE
+from tierhouse.storage.scratch import materialize
 
 
 def top_groups(spark: SparkSession, folder: str, places: int = BUSIEST_GROUPS) -> DataFrame:
@@ -26,7 +27,8 @@ def top_groups(spark: SparkSession, folder: str, places: int = BUSIEST_GROUPS) -
         .withColumn("hk_group_id", hash_key("group_id"))
     )
     titles = extracts.groups().select(F.col("id").alias("group_id"), F.col("group_name").alias("title"))
-    busiest = activity.join(titles, "group_id", "left").orderBy(F.desc("messages"), "hk_group_id").limit(places)
+    busiest = materialize(activity.orderBy(F.desc("messages"), "hk_group_id").limit(places))
+    busiest = busiest.join(titles.join(F.broadcast(busiest), "group_id", "left_semi"), "group_id", "left")
     entry = F.struct(-F.col("messages"), "hk_group_id", "group_id", "title", "messages", "senders")
     ranking = busiest.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
     return ranking.select(F.posexplode("ranking").alias("pos", "entry")).select(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tierhouse.functions.pay import MONEY, money
 from tierhouse.functions.times import month_start, read_time, seconds_between
 from tierhouse.operators.baskets import association_rules
+from tierhouse.operators.frames import union_all
 from tierhouse.operators.medians import integer_summary
 from tierhouse.operators.nesting import child_rows
-from tierhouse.operators.sequences import as_of_join, state_versions
+from tierhouse.operators.sequences import Sequences, as_of_join, following, state_versions
 from tierhouse.operators.skew import lookup
 from tierhouse.operators.versions import latest_per_key
 from tierhouse.sources.documents import decode_collection, repaired_statuses
@@ -126,16 +127,19 @@ def menu_price_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def menu_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each price that a restaurant has listed for a dish, valid until the next menu that lists another."""
+    """Each price that a restaurant has listed for a dish, valid until a menu lists another or lacks the dish."""
     menus = _menu_versions(Extracts(spark, folder).table("doc_exports")).dropna(subset=["update_time"])
     menu_key, dish_key = ["restaurant_id", "update_time"], ["restaurant_id", "dish_id"]
-    listed = (
-        child_rows(latest_per_key(menus, menu_key, ["arrival"]), "items", menu_key)
-        .dropna(subset=["dish_id"])
-        .groupBy(*menu_key, "dish_id")
-        .agg(F.min_by("menu_price", "pos").alias("price"))
-    )
-    return state_versions(materialize(listed), dish_key, "update_time", ["price"]).select(
+    timeline = Sequences.of(materialize(latest_per_key(menus, menu_key, ["arrival"])), menu_key[:1], menu_key[1:])
+    menus = timeline.with_columns(replaced_at=following(F.col("update_time"))).rows
+    listed = child_rows(menus, "items", [*menu_key, "replaced_at"]).dropna(subset=["dish_id"])
+
+    # Every listing ends with its menu. The end has no position, so it yields to a listing on the next menu.
+    endings = listed.select(*dish_key, F.col("replaced_at").alias("update_time")).dropna()
+    states = union_all([listed, endings]).groupBy(*dish_key, "update_time")
+    states = states.agg(F.min_by("menu_price", "pos").alias("price"), (F.count("pos") > 0).alias("is_listed"))
+    periods = state_versions(materialize(states), dish_key, "update_time", ["is_listed", "price"], counts="is_listed")
+    return periods.where("is_listed").select(
         *dish_key,
         "version",
         "price",
