@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.landing import write_landing
 from tierhouse.cli import main
 from tierhouse.definitions import defining_sql
 from tierhouse.plans.star_queries import courier_income_backfill, star_full_load
+from tierhouse.plans.watermarks import stored_mark
 from tierhouse.quality.constraints import check_ranges
 from tierhouse.sources.jdbc import DATABASE_URL_SETTING, default_database
 
@@ -21,7 +28,7 @@ def loaded(spark, small_sample, tmp_path_factory):
 
 
 def test_a_delta_without_news_republishes_the_full_loads_mart(spark, small_sample, loaded, tmp_path):
-    run = ["--loaded-at=2025-01-11T00:00+03:00", "--month=2024-12", "--first-load=3"]
+    run = ["--loaded-at=2025-01-11T00:00+03:00", "--month=2024-12"]
     main(["delta-load", f"--landing={small_sample}", loaded, *run, f"--output={tmp_path / 'mart'}"])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "mart")), small_sample, defining_sql(star_full_load), ["id"])
 
@@ -54,3 +61,28 @@ def test_a_result_can_be_published_to_a_database(spark, sample, request):
         request.addfinalizer(lambda: spark.conf.unset(DATABASE_URL_SETTING))
         main(["query", "quality.constraints.check_ranges", f"--landing={sample}", "--database-table=violations"])
         assert_same_rows(database.read_table("violations", expected.schema, "record_no"), expected)
+
+
+def test_a_full_load_takes_raw_exports_and_sources_under_their_own_names(spark, warehouse, tmp_path):
+    # The documents are made up, and one line is cut off on purpose.
+    exports = {
+        "clients.json": '{"_id": {"$oid": "c1"}, "name": "Ann", "tags": ["vip"]}',
+        "restaurants.json": '{"_id": {"$oid": "r1"}, "menu": []}',
+        "all orders.txt": '{"_id": {"$oid": "o1"}, "cost": 10.005}\n{"_id": {"$oi',
+    }
+    write_landing(tmp_path)
+    for name, text in exports.items():
+        (tmp_path / name).write_text(text)
+    entry = {"id": [1], "table_name": ["dish"], "time": [datetime(2024, 12, 1)], "values": ["{}"]}
+    pq.write_table(pa.table(entry), tmp_path / "log.parquet")
+    options = [f"--landing={tmp_path}", f"--exports={tmp_path}", f"--warehouse={warehouse.folder.path}", "--load-no=1"]
+    options += ["--month=2024-12", "--loaded-at=2025-01-10", "--file=orders=all orders.txt"]
+    options += [f"--log-column={names}" for names in ("log_id=id", "log_time=time", "payload=values")]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        main(["full-load", *options, "--file=change_log=absent.parquet"])
+    main(["full-load", *options, "--file=change_log=log.parquet"])
+
+    assert_same_rows(warehouse.read("star/dim_orders").select("order_id", "cost"), [("o1", "10.01")])
+    assert_same_rows(warehouse.read("quarantine/doc_exports").select("collection_name", "line_no"), [("orders", 2)])
+    assert warehouse.read("staging/clients.tags").first().cells == {"value": "vip"}
+    assert stored_mark(warehouse.snapshot(), "dish") == datetime(2024, 12, 1)

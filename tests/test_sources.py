@@ -16,7 +16,7 @@ from tests.comparison import assert_same_rows
 from tests.landing import TEXTS, export_time
 from tierhouse.operators.frames import MissingColumnError, small_frame
 from tierhouse.sources import rest
-from tierhouse.sources.csv_files import read_csv, write_csv
+from tierhouse.sources.csv_files import BROKEN, BrokenFileError, read_csv, write_csv
 from tierhouse.sources.documents import order_docs_from_exports, read_export_files
 from tierhouse.sources.jdbc import Database, default_database
 from tierhouse.sources.schemas import schema_of
@@ -32,7 +32,38 @@ def test_each_csv_file_is_read_by_its_own_header_and_numbered_in_file_order(spar
     (tmp_path / "a file.csv").write_bytes(b'\xef\xbb\xbfid,name\r\n1,"x, y"\r\n2,z\r\n')
     (tmp_path / "b.csv").write_text('"name",extra,id\nw,ignored,3\n')
     rows = read_csv(spark, str(tmp_path), ["id", "name"], number_as="line_no")
-    assert_same_rows(rows, [("1", "x, y", 1), ("2", "z", 2), ("3", "w", 3)])
+    assert rows.orderBy("line_no").drop("line_no").collect() == [("1", "x, y"), ("2", "z"), ("3", "w")]
+    assert rows.select("line_no").distinct().count() == 3
+
+
+def test_a_record_with_a_wrong_number_of_fields_is_refused_or_set_apart(spark, tmp_path):
+    # Deliberately broken records, made up for the test.
+    (tmp_path / "a.csv").write_text("id,text,group,extra\n1,well, 5,7,x\n2,fine,7,x\n3,short\n")
+    with pytest.raises(BrokenFileError):
+        read_csv(spark, str(tmp_path), ["id", "group"])
+    rows = read_csv(spark, str(tmp_path), ["id", "group"], keep_broken=True)
+    expected = [(None, None, "1,well, 5,7,x"), ("2", "7", None), (None, None, "3,short")]
+    assert_same_rows(rows.withColumn(BROKEN, F.btrim(BROKEN, F.lit("\n"))), expected)
+
+
+@pytest.mark.parametrize("opened", ['1,"never closed,7', '1,text,"7'])
+def test_a_quote_that_swallows_later_records_fails_the_read(spark, tmp_path, opened):
+    (tmp_path / "a.csv").write_text("\n".join(["id,text,group", opened, *[f"{n},hello,7" for n in range(2, 101)]]))
+    with pytest.raises(BrokenFileError, match="never closed"):
+        read_csv(spark, str(tmp_path), ["id", "text", "group"], keep_broken=True)
+
+
+def test_files_that_are_split_over_tasks_are_numbered_in_order_without_a_shuffle(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    for name, numbers in {"day 9.csv": range(60_000), "day 10.csv": range(60_000, 90_000)}.items():
+        (tmp_path / name).write_text("".join(f"{number},x\n" for number in ["n", *numbers]))
+    rows = read_csv(session, str(tmp_path), ["n"], number_as="line_no", line_breaks=False)
+    assert len(rows.inputFiles()) > 2
+    assert [int(row.n) for row in rows.orderBy("line_no").collect()] == list(range(90_000))
+    lines = read_export_files(session, str(tmp_path), "orders", load_no=1)
+    lines.explain()
+    assert "partitioning" not in capsys.readouterr().out and lines.select("line_no").distinct().count() == 90_002
 
 
 @pytest.mark.parametrize("header", ["id", "id,surname"])
@@ -83,11 +114,23 @@ def test_pages_are_fetched_once_and_their_records_numbered_in_order(read_courier
     pages = {"first": [{"_id": "m1", "name": "O'Neil"}, {"name": None, "_id": "m2"}], "second": [{"_id": "m1"}]}
     for name, records in pages.items():
         (tmp_path / name).write_text(json.dumps(records))
-    couriers = read_couriers(*pages).orderBy("record_no").drop("record_no")
+    couriers = read_couriers(*pages).orderBy("record_no").drop("record_no", "element")
     (tmp_path / "first").write_text("[]")
     assert couriers.collect() == [(2, "m1", "O'Neil"), (2, "m2", None), (2, "m1", None)]
 
 
+def test_saved_pages_follow_the_natural_order_of_their_names_and_no_value_spoils_them(spark, tmp_path):
+    (folder := tmp_path / "deliveryman").mkdir()
+    names = {1: '"Old"', 2: '{"z": [1.50, "a"], "a": true}', 10: "1.20e1"}
+    for page, name in names.items():
+        (folder / f"2025-01-10-page{page}.json").write_text(f'[{{"_id": "m1", "name": {name}}}]')
+    couriers = rest.read_resource(spark, str(tmp_path), "deliveryman").orderBy("record_no").collect()
+    assert [courier.name for courier in couriers] == ["Old", '{"z":[1.50,"a"],"a":true}', "12"]
+    (folder / "2025-01-10-page01.json").write_text("[]")
+    with pytest.raises(ValueError, match="came first"):
+        rest.read_resource(spark, str(tmp_path), "deliveryman")
+
+
 def test_a_failed_fetch_and_an_unknown_resource_raise(spark, read_couriers, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError), match="URLError"):
         read_couriers("absent")

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.comparison import assert_same_rows, select
-from tests.landing import numbered, order, raw_frame
+from tests.landing import delivery, numbered, order, raw_frame, write_landing
 from tierhouse.operators.frames import small_frame
 from tierhouse.plans import staging, watermarks
 from tierhouse.plans.batches import Batch, mark_consumed, merge_consumed, pending_batches, read_with_flags
@@ -21,6 +21,7 @@ from tierhouse.quality.constraints import rejection_summary
 from tierhouse.quality.publication import publish_checked
 from tierhouse.sources.documents import order_collection
 from tierhouse.sources.rest import read_service
+from tierhouse.sources.schemas import LOYALTY_TABLES
 
 NOON = datetime(2024, 12, 5, 12)
 TICK = timedelta(microseconds=1)
@@ -111,7 +112,7 @@ def test_a_bad_response_leaves_both_rest_tables_untouched(spark, warehouse, tmp_
             stage(name, delivery=body, deliveryman="[]")
     assert warehouse.version() == 1
     assert_same_rows(warehouse.read("staging/api_delivery").select("delivery_id", "tips"), [("v1", "5.00")])
-    assert_same_rows(warehouse.read("quarantine/api_delivery").select("rating", "reason"), [(3, "no delivery_id")])
+    assert_same_rows(warehouse.read("quarantine/api_delivery").select("rating", "reason"), [("3", "no delivery_id")])
 
 
 def test_the_ledger_selects_pending_batches_and_sets_flags(spark, warehouse):
@@ -182,3 +183,25 @@ def test_the_rejection_summary_accounts_for_every_row_that_is_not_loaded(harsh,
     )
     totals = rejection_summary(harsh, awkward).groupBy("table_name").sum("rejected_rows")
     assert_same_rows(totals, [row for row in expected if row[1]])
+
+
+def test_the_rejection_summary_gives_each_reason_its_count_and_first_row(spark, tmp_path):
+    nameless = delivery(None, "o1")
+    records = numbered("record_no", [delivery("v1", "o1"), nameless, delivery("v2", "o1", delivery_time="?"), nameless])
+    entries = [dish_entry(NOON), dish_entry(NOON) | {"table_name": "voucher"}, dish_entry(NOON, dish_id=None)]
+    folder = write_landing(tmp_path, api_delivery=records, change_log=numbered("log_id", entries))
+    expected = [
+        ("api_delivery", "no delivery_id", 2, 2),
+        ("api_delivery", "unreadable delivery time", 1, 3),
+        ("change_log", "unknown table", 1, 2),
+        ("change_log", "dish_id is null", 1, 3),
+    ]
+    assert_same_rows(rejection_summary(spark, folder), expected)
+
+
+def test_loyalty_tables_without_their_log_are_staged_with_null_marks_but_only_all_together(spark, warehouse):
+    sources = {raw: raw_frame(spark, raw, [{f"{table}_id": 1}]) for table, raw in LOYALTY_TABLES.items()}
+    publish(warehouse, staging.stage_delivery_sources, sources, FULL)
+    assert warehouse.read("staging/dish").count() == 1 and watermarks.stored_mark(warehouse.snapshot(), "dish") is None
+    with pytest.raises(ValueError, match="src_client"):
+        publish(warehouse, staging.stage_delivery_sources, {"src_dish": sources["src_dish"]}, FULL)

@@ -185,3 +185,34 @@ def test_replaying_client_exports_changes_neither_the_dimension_nor_the_quaranti
     for table in (star.CLIENTS.table, "quarantine/doc_exports"):
         assert states[0].read(table).count() > 0
         assert_same_rows(states[1].read(table), states[0].read(table))
+
+
+def test_a_delta_rewrites_only_the_months_it_changes_and_a_months_mart_opens_no_other(spark, warehouse):
+    def files(snapshot, table, month):
+        return snapshot.read(table, [month]).inputFiles()
+
+    orders = [order(f"o{month}", update_time=datetime(2024, month, 1)) for month in (10, 11, 12)]
+    records = [delivery(f"v{month}", f"o{month}", delivery_time=f"2024-{month}-04") for month in (10, 11, 12)]
+    snapshots = {
+        "api_delivery": raw_frame(spark, "api_delivery", numbered("record_no", records)),
+        "api_deliveryman": raw_frame(spark, "api_deliveryman", [{"load_no": 1, "deliveryman_id": "m1"}]),
+    }
+    reload_star(warehouse, {"order_docs": raw_frame(spark, "order_docs", orders), **snapshots}, NOON)
+    full = warehouse.snapshot()
+    one_more = {"order_docs": raw_frame(spark, "order_docs", [order("new", load_no=2)]), **snapshots}
+    update_star(warehouse, one_more, datetime(2024, 12, 6))
+    delta = warehouse.snapshot()
+    assert delta.catalog["tables"][star.FACTS] == full.catalog["tables"][star.FACTS]
+    months = [202410, 202411, 202412]
+    same = [files(delta, star.ORDERS.table, month) == files(full, star.ORDERS.table, month) for month in months]
+    assert same == [True, True, False]
+
+    corrected = {"order_docs": raw_frame(spark, "order_docs", [order("o11", cost=70, load_no=3)])}
+    update_star(warehouse, corrected, datetime(2024, 12, 7))
+    last = warehouse.snapshot()
+    assert (last.parts(star.ORDERS.table), last.read(star.ORDERS.table).count()) == ([202410, 202412], 4)
+    assert [files(last, star.FACTS, month) == files(full, star.FACTS, month) for month in months] == [True, False, True]
+    november = courier_income.star_statements(last, (2024, 11))
+    assert_same_rows(november.select("orders_total_cost"), [(70,)])
+    needed = [*files(last, star.FACTS, 202411), *files(last, star.DELIVERIES.table, 202411)]
+    assert set(november.inputFiles()) == {*needed, *last.read(star.COURIERS.table).inputFiles()}

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from datetime import datetime, timedelta
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pytest
 
 from tests.comparison import assert_same_rows, select
-from tests.landing import numbered, raw_frame, write_landing
-from tierhouse.plans.staging_queries import normalize_any_collection
+from tests.landing import export_time, numbered, raw_frame, write_landing
+from tierhouse.plans.batches import Batch
+from tierhouse.plans.replay import FULL_BATCH
+from tierhouse.plans.staging import stage_documents
+from tierhouse.plans.staging_queries import normalize_any_collection, stage_evolving_documents
 from tierhouse.plans.undeclared import stage_undeclared
+from tierhouse.plans.watermarks import MissingMarkError
 
 
 def cell_text(value):
@@ -21,10 +26,10 @@ def cell_text(value):
         case bool():
             return str(value).lower()
         case int() | Decimal():
-            return f"{Decimal(value).normalize():f}"
-        case {"$date": {"$numberLong": str(millis)}}:
+            return f"{Decimal(value).normalize(Context(prec=1000)):f}"
+        case {"$date": {"$numberLong": str(millis)}} if millis.lstrip("-").isdigit():
             return (datetime(1970, 1, 1) + timedelta(milliseconds=int(millis))).isoformat(" ", "milliseconds")
-        case dict() if value:
+        case dict() if value and "$date" not in value:
             return cell_text(next(iter(value.values())))
     return None
 
@@ -63,5 +68,78 @@ def test_an_empty_array_gets_a_table_and_a_vanished_one_loses_it(spark, warehous
     for array in ("old", "new"):
         lines = export_lines(json.dumps({"_id": {"$oid": "t1"}, array: []}))
         with warehouse.publishing() as draft:
-            stage_undeclared(draft, raw_frame(spark, "doc_exports", lines))
+            stage_undeclared(draft, raw_frame(spark, "doc_exports", lines), FULL_BATCH)
         assert warehouse.snapshot().tables() == ["undeclared/things/1", f"undeclared/things/1.{array}"]
+
+
+def test_numbers_keep_every_digit_wherever_they_stand(spark, tmp_path):
+    numbers = {
+        "12345678901234567.89": "12345678901234567.89",
+        "1" * 43: "1" * 43,
+        "-1.234567890123456789012E+22": "-12345678901234567890120",
+        "12.50e-4": "0.00125",
+        "100.0": "100",
+        "0.0": "0",
+        "1e99999": "1e99999",
+    }
+    elements = ", ".join(f'{{"plain": {number}, "nested": {{"z": {number}, "a": "-1"}}}}' for number in numbers)
+    folder = write_landing(tmp_path, doc_exports=export_lines(f'{{"_id": {{"$oid": "t1"}}, "n": [{elements}]}}'))
+    cells = normalize_any_collection(spark, folder).where("target_table LIKE '%.n'").select("pos", "cell")
+    assert_same_rows(cells, 2 * list(enumerate(numbers.values())))
+
+
+def test_a_document_with_thirty_thousand_keys_loads(spark, tmp_path):
+    members = {f"key {number}": str(number) for number in range(30_000)}
+    folder = write_landing(tmp_path, doc_exports=export_lines(json.dumps({"_id": {"$oid": "t1"}, **members})))
+    cells = normalize_any_collection(spark, folder).select("column_name", "cell")
+    assert dict(cells.collect()) == members | {"_id": "t1"}
+
+
+@pytest.mark.parametrize("layer", ["staging", "undeclared"])
+def test_an_array_first_seen_in_a_delta_gets_a_stamped_child_table(spark, warehouse, layer):
+    def load(number, day, **members):
+        doc = json.dumps({"_id": {"$oid": "c1"}, "update_time": export_time(datetime(2024, 12, day)), **members})
+        lines = raw_frame(spark, "doc_exports", [dict(line_no=day, load_no=day, collection_name="clients", doc=doc)])
+        job, sources = (stage_documents, {"doc_exports": lines}) if layer == "staging" else (stage_undeclared, lines)
+        with warehouse.publishing() as draft:
+            job(draft, sources, Batch(number, datetime(2025, 1, number), full=number == 1))
+
+    with pytest.raises(MissingMarkError):
+        load(2, day=1)
+    load(1, day=1)
+    for number in (2, 3):
+        load(number, day=2, tags=["vip", {"since": 2.50}])
+    stamp = (2, datetime(2025, 1, 2), False)
+    expected = [("c1", 2, 0, {"value": "vip"}, *stamp), ("c1", 2, 1, {"since": "2.5"}, *stamp)]
+    assert warehouse.read(f"{layer}/clients.tags").orderBy("pos").collect() == expected and warehouse.version() == 2
+
+
+def test_evolving_exports_match_a_plain_replay_of_their_loads(spark, sample):
+    lines = """SELECT collection_name, load_no, line_no, doc FROM doc_exports
+        UNION ALL SELECT 'orders', load_no, line_no, doc FROM order_exports ORDER BY ALL"""
+    loads, marks, expected = defaultdict(dict), {}, []
+    for collection, load_no, _, text in select(sample, lines):
+        try:
+            document = json.loads(text, parse_float=Decimal)
+        except ValueError:
+            continue
+        match document:
+            case {"_id": {"$oid": str(doc_id)}}:
+                time = document.get("update_time")
+                time = isinstance(time, dict) and "$date" in time and cell_text(time) or ""
+                if time >= loads[collection, load_no].get(doc_id, ("",))[0]:
+                    loads[collection, load_no][doc_id] = (time, document)
+    for (collection, load_no), versions in loads.items():
+        mark = marks.get(collection)
+        marks[collection] = max(mark or "2010-04-22 10:07:02.000", *[time for time, _ in versions.values()])
+        expected += [
+            (collection, key, doc_id, load_no, pos, name, cell_text(cell))
+            for doc_id, (time, document) in versions.items()
+            if mark is None or time > mark
+            for key, value in document.items()
+            for pos, element in enumerate(value if isinstance(value, list) else [])
+            for name, cell in (element if isinstance(element, dict) else {"value": element}).items()
+            if cell_text(cell) is not None
+        ]
+    assert {"promo_codes", "refunds"} <= {row[1] for row in expected}
+    assert_same_rows(stage_evolving_documents(spark, sample), expected)

@@ -89,3 +89,29 @@ def test_a_repeated_vault_key_stops_publication(loaded):
     with pytest.raises(ConstraintError, match="h_people"), loaded.publishing() as draft:
         vault.replace_vault_tables(draft, vault.person_tables(people.union(people)), LOADED_AT)
     assert loaded.version() == version
+
+
+def test_a_delta_adds_unseen_keys_and_real_changes_once_and_updates_the_orphans(spark, loaded, tmp_path):
+    def state(table):
+        return loaded.read(vault.VAULT + table).collect()
+
+    lines = {
+        "chat_people": ["1,Ann,,X,2007-01-01,1,a@x.example", "4,Dee,,X,1990-01-01,4,", "9,Stranger,,X,,9,", ",,,,,,"],
+        "chat_groups": [],
+        "chat_messages": ["14,2024-01-01 10:00:03,9,4,from a stranger,7", "16,2024-01-02,1,4,again,7"],
+    }
+    for table, added in lines.items():
+        numbered = [f"{number},{line}" for number, line in enumerate(added, start=100)]
+        (tmp_path / f"{table}.csv").write_text("\n".join(["line_no," + FILES[table].split()[0], *numbered]))
+    people = state("s_person_info")
+    command = ["vault-delta", f"--landing={tmp_path}", f"--warehouse={loaded.folder.path}", "--loaded-at=2025-01-11"]
+    main(command)
+    version = loaded.version()
+    main(command)
+
+    assert loaded.version() == version
+    assert_same_rows([row[:-1] for row in state("s_person_info") if row.load_date == LOADED_AT], people)
+    assert sorted(row.name for row in state("s_person_info") if row.source_line) == ["Dee", "Stranger"]
+    assert [row.msg_id for row in state("h_chats") if row.source_line] == ["16"]
+    assert_same_rows(loaded.read(vault.ORPHAN_REPORT), [("l_groups", "hk_group_id", sha256(b"7").hexdigest(), 2)])
+    assert loaded.read("quarantine/chat_people").count() == 2

@@ -10,30 +10,50 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.operators.frames import union_all
 from tierhouse.plans.courier_income import INCOME_HISTORY, backfill_income, recompute_income_month
-from tierhouse.plans.loads import delivery_delta_load, delivery_full_load, messaging_full_load
+from tierhouse.plans.loads import delivery_delta_load, delivery_full_load, messaging_delta_load, messaging_full_load
+from tierhouse.plans.staging import ChatFolder
 from tierhouse.session import build_session
-from tierhouse.sources.extracts import Extracts
+from tierhouse.sources.documents import EXPORTED_COLLECTIONS, read_export_files
+from tierhouse.sources.extracts import Extracts, Sources
 from tierhouse.sources.jdbc import DATABASE_URL_SETTING, Database
+from tierhouse.sources.messaging import CHAT_FILES
 from tierhouse.sources.rest import read_service
 from tierhouse.sources.schemas import DELIVERY_SOURCES
 from tierhouse.storage.warehouse import Warehouse
 
 
+def _read_exports(spark: SparkSession, options: Namespace) -> Sources:
+    if options.load_no is None:
+        raise SystemExit("--exports needs --load-no")
+
+    def read(collection: str) -> DataFrame:
+        path = f"{options.exports}/{dict(options.file).get(collection, f'{collection}.json')}"
+        return read_export_files(spark, path, collection, options.load_no, arrays=options.arrays)
+
+    return {"order_exports": read("orders"), "doc_exports": union_all(map(read, EXPORTED_COLLECTIONS))}
+
+
 def _load_deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
-    sources = dict(Extracts(spark, options.landing).tables(*options.tables))
-    if options.first_load is not None:
-        for table in sources.keys() & {"order_docs", "doc_exports"}:
-            sources[table] = sources[table].where(sources[table]["load_no"] >= options.first_load)
+    sources = dict(_read_exports(spark, options)) if options.exports else {}
     if options.service:
         sources |= read_service(spark, options.service, pages=options.pages)
+    supplied = {*sources, "order_docs"} if options.exports else set(sources)
+    landing = Extracts(spark, options.landing, file_names=dict(options.file), log_columns=dict(options.log_column))
+    sources |= landing.tables(*[table for table in options.tables if table not in supplied])
     return options.load(spark, sources, options.warehouse, options.loaded_at, options.month.year, options.month.month)
 
 
 def _load_messaging(spark: SparkSession, options: Namespace) -> DataFrame:
-    return messaging_full_load(
-        spark, options.landing, options.warehouse, options.loaded_at, options.year, number_lines=options.number_lines
-    )
+    files = ChatFolder(options.landing, dict(options.file), options.number_lines, not options.single_lines)
+    return messaging_full_load(spark, files, options.warehouse, options.loaded_at, options.year)
+
+
+def _extend_messaging(spark: SparkSession, options: Namespace) -> DataFrame:
+    files = ChatFolder(options.landing, dict(options.file), line_breaks=not options.single_lines)
+    sources = {file.table: files.read(spark, file) for file in CHAT_FILES}
+    return messaging_delta_load(spark, sources, options.warehouse, options.loaded_at)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -63,6 +83,11 @@ def _year_and_month(text: str) -> datetime:
     return datetime.strptime(text, "%Y-%m")
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    ours, theirs = text.split("=", 1)
+    return ours, theirs
+
+
 def _option(*flags: str, **settings: object) -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     parser.add_argument(*flags, **settings)
@@ -73,6 +98,10 @@ def _parser() -> ArgumentParser:
     landing = _option("--landing", required=True, help="the folder of raw tables or CSV files")
     warehouse = _option("--warehouse", required=True, help="the warehouse folder")
     load_time = _option("--loaded-at", required=True, type=datetime.fromisoformat, help="the UTC time naming the run")
+    renamings = {"type": _renaming, "action": "append", "default": []}
+    files = _option("--file", **renamings, metavar="SOURCE=NAME", help="a table's or collection's own file name")
+    splits = _option("--single-lines", action="store_true", help="no CSV field spans lines, so files can be split")
+    load_options = (landing, warehouse, load_time, files)
     outputs = [
         _option("--output", help="write the result to this new Parquet folder instead of showing its first rows"),
         _option("--database-table", help=f"replace this table of the database at {DATABASE_URL_SETTING} with it"),
@@ -89,17 +118,21 @@ def _parser() -> ArgumentParser:
         ("full-load", "load the delivery warehouse from scratch", delivery_full_load),
         ("delta-load", "bring the delivery warehouse up to date", delivery_delta_load),
     ):
-        deliveries = command(name, summary, landing, warehouse, load_time, run=_load_deliveries, load=load)
+        deliveries = command(name, summary, *load_options, run=_load_deliveries, load=load)
         deliveries.add_argument("--month", required=True, type=_year_and_month, help="the month to report, as YYYY-MM")
         deliveries.add_argument("--tables", nargs="+", default=DELIVERY_SOURCES, help="the landing tables to read")
-        deliveries.add_argument("--first-load", type=int, help="skip document extracts before this one unread")
+        deliveries.add_argument("--log-column", **renamings, metavar="COLUMN=NAME", help="a log column's own name")
+        deliveries.add_argument("--exports", help="take the collections from <collection>.json in this folder")
+        deliveries.add_argument("--arrays", action="store_true", help="exports are JSON arrays, not JSON lines")
+        deliveries.add_argument("--load-no", type=int, help="the number of these exports, higher than the last")
         deliveries.add_argument("--service", help="take the REST resources from this endpoint or folder")
         deliveries.add_argument("--pages", type=int, help="the number of pages per resource, if the service has any")
 
     backfill = command("backfill", "store courier income for every month of the star", warehouse, run=_backfill)
     backfill.add_argument("--month", type=_year_and_month, help="recompute only this month, given as YYYY-MM")
 
-    vault = command("vault-load", "load the messaging warehouse", landing, warehouse, load_time, run=_load_messaging)
+    command("vault-delta", "add new CSV lines to the messaging vault", *load_options, splits, run=_extend_messaging)
+    vault = command("vault-load", "load the messaging warehouse", *load_options, splits, run=_load_messaging)
     vault.add_argument("--year", required=True, type=int, help="the year for which ages are computed")
     vault.add_argument("--number-lines", action="store_true", help="the files have no line_no column")
 

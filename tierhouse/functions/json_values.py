@@ -22,6 +22,14 @@ JSON_KINDS |= dict.fromkeys(NUMBER_TYPES, "number")
 
 ROW_IMAGE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_NUMBER = r"(-?)(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?"
+
+# Starts a string that stands for a number. Its first character is one that Unicode reserves for internal use.
+NUMBER_MARK = "\ufdd0number:"
+# A number with a longer exponent keeps its written form, which is just as exact and does not fill the memory.
+MAX_EXPONENT = 10_000
+
 
 def member(value: ColumnOrName, *keys: str) -> Column:
     """The variant found by following object keys; SQL null if one is missing."""
@@ -100,6 +108,37 @@ def as_export_time(value: Column) -> Column:
     return from_epoch_millis(digits.try_cast("bigint"))
 
 
+def keep_digits(text: ColumnOrName) -> Column:
+    """Valid JSON text with each number turned into a marked string, which no parser can round."""
+    up_to_number = rf'\G((?:[^"\d-]++|{JSON_STRING})*+)([\d-][\d.eE+-]*+)'
+    return F.regexp_replace(text, up_to_number, f'$1"{NUMBER_MARK}$2"')
+
+
+def plain_decimal(number: Column) -> Column:
+    """A written JSON number with all its digits, but no exponent and no trailing fractional zeros."""
+
+    def spell(parts: Column) -> Column:
+        digits, point = F.concat(parts[1], parts[2]), F.length(parts[1]) + F.zeroifnull(parts[3].try_cast("int"))
+        zero = F.lit("0")
+        padded = F.concat(F.repeat(zero, 1 - point), digits, F.repeat(zero, point - F.length(digits)))
+        pointed = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, F.lit(0))
+        trimmed = F.regexp_replace(pointed, r"^0+(?=\d)|\.0*+$|(?<=[1-9])0++$", "")
+        plain = F.regexp_replace(F.concat(parts[0], trimmed), "^-0$", "0")
+        return F.when(F.abs(parts[3].try_cast("double")) > MAX_EXPONENT, number).otherwise(plain)
+
+    # As the argument of a lambda, the parts are computed once and not for each of their uses.
+    return F.transform(F.array(F.split(F.regexp_replace(number, JSON_NUMBER, "$1 $2 $3 $4"), " ")), spell)[0]
+
+
+def exact_text(text: Column) -> Column:
+    """A value read from :func:`keep_digits` as text: a number in plain decimal, and nested ones as written."""
+    return (
+        F.when(text.startswith(NUMBER_MARK), plain_decimal(F.substring_index(text, NUMBER_MARK, -1)))
+        .when(text.contains(NUMBER_MARK), F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1"))
+        .otherwise(text)
+    )
+
+
 def row_image(*columns: ColumnOrName) -> Column:
     """The columns as one JSON object, with nulls written out and microseconds kept."""
     return F.to_json(F.struct(*columns), ROW_IMAGE_OPTIONS)

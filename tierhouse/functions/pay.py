@@ -26,6 +26,11 @@ def money(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(MONEY)
 
 
+def read_money(text: ColumnOrName) -> Column:
+    """Like :func:`money` for text that a source sent, which is null if it is no amount."""
+    return as_column(text).try_cast(MONEY)
+
+
 def company_commission(turnover: Column) -> Column:
     """The company's share of a month's turnover."""
     return money(turnover * F.lit(COMMISSION_SHARE))

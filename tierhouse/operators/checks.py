@@ -108,11 +108,13 @@ def bound_violations(rows: DataFrame, position: str, bounds: Mapping[str, Bound]
     )
 
 
-def orphans(pointers: DataFrame, known: DataFrame) -> DataFrame:
+def orphans(pointers: DataFrame, known: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The distinct ``pointers`` that match no ``known`` row on its columns, counted as ``orphan_rows``.
 
     A pointer with a null passes. Pointers are counted before the join, so a value that most rows share costs
-    nothing extra.
+    nothing extra. An ``earlier`` result, for other pointers, is added in as far as it still holds.
     """
-    counted = pointers.dropna().groupBy(*pointers.columns).agg(F.count("*").alias("orphan_rows"))
+    weighted = pointers.dropna().withColumn("orphan_rows", F.lit(1))
+    weighted = weighted if earlier is None else weighted.unionByName(earlier)
+    counted = weighted.groupBy(*pointers.columns).agg(F.sum("orphan_rows").alias("orphan_rows"))
     return counted.join(known, known.columns, "left_anti").select(*counted.columns)

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.json_values import as_export_time, as_list, as_members, json_kind
+from tierhouse.functions.json_values import (
+    JSON_STRING,
+    as_export_time,
+    as_list,
+    as_members,
+    exact_text,
+    json_kind,
+    keep_digits,
+)
 from tierhouse.functions.times import time_text
 
 SCALAR_COLUMN = "value"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INTO_FIRST_MEMBERS = rf'^(?:\{{\s*(?!"\$date"){JSON_STRING}\s*:\s*)*+'
 _DATE_WRAPPER = r'\{\s*"\$date"\s*:\s*\{\s*"\$numberLong"\s*:\s*"-?\d+"\s*\}\s*\}'
-# Steps into first members until it meets a date wrapper, string, number or boolean, and captures that.
-FIRST_WRITTEN_VALUE = rf"^(?:\{{\s*{_STRING}\s*:\s*)*?({_DATE_WRAPPER}|{_STRING}|-?\d[\d.eE+-]*|true|false)"
-
-# Enough optional fraction digits to write out the smallest double.
-PLAIN_DECIMAL = "0." + "#" * 340
+# Captures the date wrapper, string or boolean at which an object's first members end. Numbers are strings by then.
+FIRST_WRITTEN_VALUE = rf"{_INTO_FIRST_MEMBERS}({_DATE_WRAPPER}|{JSON_STRING}|true|false)"
 
 
 def _element_members(element: Column) -> Column:
@@ -41,13 +49,8 @@ def child_columns(documents: DataFrame) -> DataFrame:
 
 
 def _scalar_text(value: Column) -> Column:
-    type_name = F.schema_of_variant(value)
-    return (
-        F.when(type_name.isin("STRING", "BIGINT", "BOOLEAN"), value.try_cast("string"))
-        .when(type_name.startswith("DECIMAL"), F.to_json(value))
-        .when(type_name == "DOUBLE", F.call_function("format_number", value.try_cast("double"), F.lit(PLAIN_DECIMAL)))
-        .otherwise(time_text(as_export_time(value), digits=3))
-    )
+    is_plain = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(is_plain, value.try_cast("string")).otherwise(time_text(as_export_time(value), digits=3))
 
 
 def _cell_text(value: Column, written: Column) -> Column:
@@ -55,54 +58,55 @@ def _cell_text(value: Column, written: Column) -> Column:
     first = F.try_parse_json(F.regexp_extract(written, FIRST_WRITTEN_VALUE, 1))
     scalar = F.when(F.schema_of_variant(value).startswith("OBJECT"), first).otherwise(value)
     # As the argument of a lambda, the scalar is computed once and not for each of its uses.
-    return F.transform(F.array(scalar), _scalar_text)[0]
+    return F.transform(F.transform(F.array(scalar), _scalar_text), exact_text)[0]
+
+
+@cache
+def _cells(array_cell: str | None) -> Column:
+    """The map ``members`` with its values as text. An array gives the value of the column ``array_cell``."""
+
+    def cell(key: Column, value: Column) -> Column:
+        text = _cell_text(value, F.try_element_at("written", key))
+        return F.when(as_list(value).isNotNull(), F.col(array_cell)).otherwise(text) if array_cell else text
+
+    return F.transform_values("members", cell)
+
 
+def _opened(documents: DataFrame) -> DataFrame:
+    """Each document's ``members``, and the text in which each is ``written``."""
+    exact = documents.select("doc_id", "load_no", keep_digits("doc").alias("doc"))
+    written = F.from_json("doc", "map<string,string>")
+    return exact.withColumns({"members": as_members(F.parse_json("doc")), "written": written})
 
-def flat_records(documents: DataFrame) -> DataFrame:
-    """Turn documents into ``target_table, doc_id, pos, cells``, where ``cells`` maps keys to text.
 
-    ``documents`` has ``collection_name``, ``doc_id``, the JSON text ``doc`` and the parsed ``body``. Each
-    gives one record for the table named after its collection, and one per array element for the table
-    ``collection.field``. An empty array gives a record with a null ``pos``, which only announces its table.
+def parent_records(documents: DataFrame) -> DataFrame:
+    """Turn ``doc_id, load_no`` and the JSON object ``doc`` into ``doc_id, load_no, cells``, a map from keys to text.
+
+    The cell of an array holds the document's id, by which its elements point to it.
     """
-    parsed = documents.select(
-        "collection_name",
-        "doc_id",
-        as_members(F.col("body")).alias("members"),
-        F.from_json("doc", "map<string,string>").alias("written"),
-        F.col("doc").contains("[").alias("may_have_arrays"),
-    )
+    return _opened(documents).select("doc_id", "load_no", _cells("doc_id").alias("cells"))
 
-    def parent_cell(key: Column, value: Column) -> Column:
-        text = _cell_text(value, F.try_element_at("written", key))
-        return F.when(as_list(value).isNotNull(), F.col("doc_id")).otherwise(text)
 
-    parents = parsed.select(
-        F.col("collection_name").alias("target_table"),
-        "doc_id",
-        F.lit(0).alias("pos"),
-        F.transform_values("members", parent_cell).alias("cells"),
-    )
-    return parents.unionByName(_child_records(parsed.where("may_have_arrays")))
+def child_records(documents: DataFrame, skipped: Collection[str] = ()) -> DataFrame:
+    """``array_field, doc_id, load_no, pos, cells`` for each element of the top-level arrays not ``skipped``.
 
+    An empty array gives a record with a null ``pos``, which only announces its table.
+    """
 
-def _child_records(parsed: DataFrame) -> DataFrame:
     def with_text(key: Column, value: Column) -> Column:
         return F.struct(as_list(value).alias("elements"), F.try_element_at("written", key).alias("written"))
 
-    def child_cell(key: Column, value: Column) -> Column:
-        return _cell_text(value, F.try_element_at("written", key))
-
-    arrays = parsed.select(
-        "collection_name", "doc_id", F.explode(F.transform_values("members", with_text)).alias("key", "array")
-    ).where(F.col("array.elements").isNotNull())
+    wanted = F.transform_values(other_arrays(F.col("members"), skipped), with_text)
+    arrays = _opened(documents).select("doc_id", "load_no", F.explode(wanted).alias("array_field", "array"))
     paired = F.arrays_zip(
         F.col("array.elements").alias("value"), F.from_json("array.written", "array<string>").alias("text")
     )
-    elements = arrays.select(
-        F.concat_ws(".", "collection_name", "key").alias("target_table"),
-        "doc_id",
-        F.posexplode_outer(paired).alias("pos", "element"),
-    ).withColumn("written", F.from_json("element.text", "map<string,string>"))
-    cells = F.transform_values(_element_members(F.col("element.value")), child_cell)
-    return elements.select("target_table", "doc_id", "pos", F.when(F.col("pos").isNotNull(), cells).alias("cells"))
+    elements = arrays.select("array_field", "doc_id", "load_no", F.posexplode_outer(paired).alias("pos", "element"))
+    members, written = _element_members(F.col("element.value")), F.from_json("element.text", "map<string,string>")
+    opened = elements.withColumns({"members": members, "written": written})
+    return opened.select("array_field", "doc_id", "load_no", "pos", _cells(None).alias("cells"))
+
+
+def other_arrays(members: Column, known: Collection[str]) -> Column:
+    """The members that hold an array, other than the ``known`` ones."""
+    return F.map_filter(members, lambda key, value: ~key.isin(*known) & as_list(value).isNotNull())

@@ -16,21 +16,28 @@ from tierhouse.operators.frames import project
 # The record source written on every vault row unless a load names another.
 DEFAULT_SOURCE = "source_system"
 
+# If the input has this column, the number of the line that a row came from, every table carries it last.
+SOURCE_LINE = "source_line"
+
+
+def _table(rows: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
+    return project(rows, {**columns, SOURCE_LINE: SOURCE_LINE} if SOURCE_LINE in rows.columns else columns)
+
 
 def hub(rows: DataFrame, key: str, id_column: str, business_key: str, **attributes: ColumnOrName) -> DataFrame:
     """One row per business object: the hash of its id, the id as text, and facts that never change."""
-    return project(rows, {key: hash_key(id_column), business_key: F.col(id_column).cast("string"), **attributes})
+    return _table(rows, {key: hash_key(id_column), business_key: F.col(id_column).cast("string"), **attributes})
 
 
 def satellite(rows: DataFrame, key: str, id_column: str, **attributes: ColumnOrName) -> DataFrame:
     """The description of a business object, under the same hash key as its hub row."""
-    return project(rows, {key: hash_key(id_column), **attributes})
+    return _table(rows, {key: hash_key(id_column), **attributes})
 
 
 def link(rows: DataFrame, key: str, key_parts: Sequence[ColumnOrName], ends: Mapping[str, str]) -> DataFrame:
     """One row per relation. ``ends`` maps each hub's key to the id column; a null end makes no link."""
     hashed_ends = {name: hash_key(id_column) for name, id_column in ends.items()}
-    return project(rows.dropna(subset=list(ends.values())), {key: hash_key(*key_parts), **hashed_ends})
+    return _table(rows.dropna(subset=list(ends.values())), {key: hash_key(*key_parts), **hashed_ends})
 
 
 def stamp_lineage(rows: DataFrame, loaded_at: datetime, source: str = DEFAULT_SOURCE) -> DataFrame:

@@ -12,7 +12,7 @@ from tierhouse.functions.columns import ColumnOrName, as_column
 from tierhouse.functions.times import moment
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep each key's greatest row by ``order``, with nulls lowest.
 
     Spark plans a filter on the first rank as a group limit on both sides of the shuffle. Every task sends at
@@ -27,6 +27,16 @@ def last_per_id(rows: DataFrame, id_column: str, position: str) -> DataFrame:
     return latest_per_key(rows.where(F.col(id_column).isNotNull()), [id_column], [position])
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``stored`` lacks.
+
+    An anti join alone would shuffle the whole table for every batch. Narrowing the table to the batch's keys
+    first lets Spark merely scan its key columns whenever the batch is small.
+    """
+    known = stored.select(*keys).join(rows, list(keys), "left_semi")
+    return rows.join(known, list(keys), "left_anti")
+
+
 def newest_snapshot(rows: DataFrame, load_column: str = "load_no") -> DataFrame:
     """The rows of the highest load."""
     return rows.where(F.col(load_column) == rows.agg(F.max(load_column)).scalar())

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.pay import company_commission, courier_payout, mean_rating, money
-from tierhouse.functions.times import date_parts, in_month
+from tierhouse.functions.pay import company_commission, courier_payout, mean_rating, money, read_money
+from tierhouse.functions.times import date_parts
 from tierhouse.operators.checks import null_violations
 from tierhouse.operators.numbering import assign_ids
 from tierhouse.operators.skew import HotKeys, lookup
-from tierhouse.plans.star import COURIERS, DELIVERIES, ORDERS, current_facts
+from tierhouse.plans.star import COURIERS, current_facts
 from tierhouse.sources.extracts import Extracts
 from tierhouse.storage.warehouse import Draft, Snapshot
 
@@ -36,13 +36,13 @@ def priced_deliveries(extracts: Extracts) -> DataFrame:
 
 def monthly_totals(priced: DataFrame, couriers: DataFrame) -> DataFrame:
     """What each known courier delivered in each month. Couriers are joined after the aggregation."""
-    rating = F.col("rating").cast("int")
+    rating = F.col("rating").try_cast("int")
     totals = priced.groupBy(*COURIER_MONTH).agg(
         F.count("*").alias("deliveries"),
         F.sum("cost").alias("turnover"),
         F.sum(rating).alias("rating_sum"),
         F.count(rating).alias("rating_count"),
-        F.sum(money("tips")).alias("tips"),
+        F.sum(read_money("tips")).alias("tips"),
     )
     return totals.join(couriers.select("deliveryman_id", "name"), "deliveryman_id")
 
@@ -66,9 +66,8 @@ def monthly_statements(priced: DataFrame, couriers: DataFrame) -> DataFrame:
 
 def star_statements(star: Snapshot, month: tuple[int, int] | None = None) -> DataFrame:
     """The statements of one ``(year, month)``, or of all months, from the stored star."""
-    wanted = in_month("delivery_time", *month) if month else F.lit(True)
-    hot = HotKeys.find(star.read(DELIVERIES.table).where(wanted), ["order_id"])
-    priced = with_order_cost(current_facts(star).where(wanted), star.read(ORDERS.table), hot)
+    facts = current_facts(star, month[0] * 100 + month[1] if month else None)
+    priced = facts.withColumns(date_parts("delivery_time"))
     return monthly_statements(priced, COURIERS.read(star).withColumnRenamed("id", "deliveryman_id"))
 
 

@@ -15,11 +15,13 @@ from tierhouse.functions.times import as_utc
 from tierhouse.plans.age_groups import AGE_MART, BUSIEST_GROUPS, publish_age_groups
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.courier_income import INCOME_MART, publish_income
-from tierhouse.plans.staging import next_batch_number, stage_chat_files, stage_delivery_sources
+from tierhouse.plans.staging import ChatFolder, next_batch_number, stage_chat_files, stage_delivery_sources
 from tierhouse.plans.star import promote_pending, rebuild_star
-from tierhouse.plans.vault import rebuild_vault
+from tierhouse.plans.vault import ORPHAN_REPORT, rebuild_vault
+from tierhouse.plans.vault_delta import extend_vault
 from tierhouse.plans.watermarks import MissingMarkError
-from tierhouse.sources.extracts import Sources, open_sources
+from tierhouse.sources.extracts import Extracts, Sources, open_sources
+from tierhouse.sources.schemas import EXPORT_SOURCES
 from tierhouse.storage.warehouse import Draft, Snapshot, Warehouse
 
 LAST_RUN = "last_delivery_run"
@@ -95,20 +97,37 @@ def delivery_delta_load(
     return _republish_income(warehouse, year, month)
 
 
+def export_full_load(landing: Extracts, warehouse_folder: str, loaded_at: datetime, year: int, month: int) -> DataFrame:
+    """Like :func:`delivery_full_load`, with all three collections as undecoded exports and no source optional.
+
+    ``landing`` says where the sources are, and what their files and the change log's columns are called.
+    """
+    return delivery_full_load(landing.spark, landing.tables(*EXPORT_SOURCES), warehouse_folder, loaded_at, year, month)
+
+
 def messaging_full_load(
     spark: SparkSession,
-    input_folder: str,
+    files: ChatFolder,
     warehouse_folder: str,
     loaded_at: datetime,
     year: int,
     groups: int = BUSIEST_GROUPS,
-    number_lines: bool = False,
 ) -> DataFrame:
     """Load the messaging warehouse from its CSV files and return the published age mart."""
     warehouse = Warehouse(spark, warehouse_folder)
     with warehouse.publishing() as draft:
-        stage_chat_files(draft, input_folder, Batch(1, loaded_at, full=True), number_lines=number_lines)
+        stage_chat_files(draft, files, Batch(1, loaded_at, full=True))
         rebuild_vault(draft, loaded_at)
     with warehouse.publishing() as draft:
         publish_age_groups(draft, year, groups)
     return warehouse.read(AGE_MART).orderBy("age_group")
+
+
+def messaging_delta_load(
+    spark: SparkSession, sources: Mapping[str, str | DataFrame], warehouse_folder: str, loaded_at: datetime
+) -> DataFrame:
+    """Add newly arrived lines of the three messaging files to the vault, and return its report of orphans."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    with warehouse.publishing() as draft:
+        extend_vault(draft, open_sources(spark, sources), loaded_at)
+    return warehouse.read(ORPHAN_REPORT)

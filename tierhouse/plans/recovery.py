@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +59,15 @@ def star_delta_restart(spark: SparkSession, folder: str) -> DataFrame:
     for loaded_at, sources in earlier:
         load(Warehouse(spark, path), sources, loaded_at)
         load = update_star
-    for stop in (stop_at("writing", staging_table("orders")), stop_at("written", star.FACTS)):
-        with suppress(DrillStop):
-            load(Warehouse(spark, path, stop), last_sources, last_time)
+    for event, table in (("writing", staging_table("orders")), ("written", star.FACTS)):
+        before = Warehouse(spark, path).snapshot()
+        try:
+            load(Warehouse(spark, path, stop_at(event, table)), last_sources, last_time)
+        except DrillStop:
+            continue
+        # A run may only get past its stop if it had nothing to write to that table.
+        if Warehouse(spark, path).snapshot().catalog["tables"].get(table) != before.catalog["tables"].get(table):
+            raise RuntimeError(f"the drill changed {table} without being stopped")
     for _ in ("restart", "repeat"):
         load(Warehouse(spark, path), last_sources, last_time)
     return order_traces(Warehouse(spark, path).snapshot())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.changes import snapshot_changes
 from tierhouse.plans.staging import quarantine_table
-from tierhouse.sources.change_log import decode_tables, latest_images, unusable_entries, usable_entries
+from tierhouse.sources.change_log import ENTRY_ORDER, decode_tables, unusable_entries, usable_entries
+from tierhouse.storage.merging import upsert_newest
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import cached
 from tierhouse.storage.warehouse import Draft
@@ -33,11 +34,10 @@ def merge_log_batch(draft: Draft, table: str, log: DataFrame, batch_no: int) ->
     replica = replica_table(table)
     with cached(decode_tables(log, table)) as decoded:
         images = usable_entries(decoded, table)
-        known = draft.read(replica).unionByName(images) if draft.has(replica) else images
         in_parallel(
             draft.spark,
             [
-                partial(draft.replace, replica, latest_images(known)),
+                partial(upsert_newest, draft, replica, images, images.columns[0], ENTRY_ORDER),
                 partial(draft.replace_parts, quarantine_table(replica), unusable_entries(decoded), batch_no),
             ],
         )

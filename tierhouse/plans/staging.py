@@ -6,18 +6,21 @@ taken from the rows that were staged, never from a second look at a source that
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tierhouse.functions.times import moment
+from tierhouse.functions.times import moment, time_text
 from tierhouse.operators.checks import bound_violations, fits_type, without_id
-from tierhouse.operators.frames import as_text
+from tierhouse.operators.frames import as_text, union_all
 from tierhouse.operators.nesting import normalize
+from tierhouse.operators.schemaless import child_records
 from tierhouse.operators.versions import after_mark, latest_per_key, newest_snapshot
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.watermarks import (
@@ -29,23 +32,28 @@ from tierhouse.plans.watermarks import (
     stored_mark,
 )
 from tierhouse.sources.change_log import decode_entries, unusable_entries, usable_entries
-from tierhouse.sources.csv_files import read_csv
+from tierhouse.sources.csv_files import BROKEN, read_csv
 from tierhouse.sources.deliveries import snapshot_couriers, snapshot_deliveries
 from tierhouse.sources.documents import (
-    EXPORTED_COLLECTIONS,
+    COLLECTIONS,
     VERSION_KEY,
     VERSION_ORDER,
-    decoded_collections,
-    unreadable_lines,
+    decode_lines,
+    exported_lines,
+    order_collection,
 )
 from tierhouse.sources.extracts import Sources
 from tierhouse.sources.messaging import CHAT_FILES, ChatFile
 from tierhouse.sources.schemas import LOYALTY_TABLES, schema_of
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import cached
+from tierhouse.storage.scratch import cached, materialize_measuring
 from tierhouse.storage.warehouse import Draft, Snapshot
 
 STAGING = "staging/"
+UNREADABLE_LINES = "quarantine/doc_exports"
+
+# For each collection, the newest extract that a load has read.
+LAST_LOADS = "last_loads"
 
 # These columns say where a row came from, and stay numbers.
 POSITIONS = ("load_no", "arrival", "pos", "record_no", "log_id")
@@ -82,8 +90,11 @@ def stage_loyalty_tables(draft: Draft, sources: Sources, batch: Batch) -> None:
     """Replace the four loyalty tables and mark how far their log had got.
 
     The log is read first: a change made during the copy is then staged again by the next delta, not lost.
+    Without a log the marks are null, so that a later delta stages all of it.
     """
-    newest = newest_log_times(sources["change_log"])
+    if missing := [table for table in LOYALTY_TABLES.values() if table not in sources]:
+        raise ValueError(f"the loyalty tables are loaded together, but the sources lack {', '.join(missing)}")
+    newest = newest_log_times(sources["change_log"]) if "change_log" in sources else {}
     unlogged = {"log_time": moment(None), "log_id": F.lit(None).cast("bigint")}
     copies = {name: sources[table].withColumns(unlogged) for name, table in LOYALTY_TABLES.items()}
     stage_tables(draft, copies, replace(batch, full=True))
@@ -115,22 +126,70 @@ def stage_log_changes(draft: Draft, log: DataFrame, batch: Batch) -> None:
     stage_log_entries(draft, log.where(after_log_marks(draft)), batch)
 
 
-def stage_collection(draft: Draft, name: str, documents: DataFrame, batch: Batch) -> None:
-    """Stage a decoded collection as a parent table and one child table per array.
+def new_versions(draft: Draft, source: str, documents: DataFrame, batch: Batch) -> tuple[DataFrame, dict[str, Any]]:
+    """Store once the versions of a collection that a batch is to stage, and move the source's mark past them.
 
-    A full batch replaces them with the current documents and drops children that are no longer produced.
-    Any other appends the versions updated after the collection's mark, or writes nothing if there are none.
-    Each table scans and shuffles only its own columns of the documents.
+    For a full batch these are the current documents. For any other they are those updated after the mark that no
+    stream has staged yet, and extracts before the last one seen are not even read. Lines without a ``doc_id`` all
+    pass. Also returns the numbers of ``versions``, of ``rejected`` lines and of versions ``with_text``.
+    """
+    is_rejected, mark, last_load = F.isnull("doc_id"), None, None
+    if not batch.full:
+        mark, last_load = stored_mark(draft, source), draft.state(LAST_LOADS).get(source)
+        documents = documents.where(is_rejected | after_mark("update_time", mark))
+        if last_load is not None:
+            documents = documents.where(F.col("load_no") >= last_load)
+    keys = [*(["doc_id"] if batch.full else VERSION_KEY), F.when(is_rejected, F.col("arrival"))]
+    versions = latest_per_key(documents, keys, VERSION_ORDER)
+    if not batch.full and draft.has(staging_table(source)):
+        streamed = draft.read(staging_table(source)).where(after_mark("update_time", mark))
+        versions = versions.join(streamed, list(VERSION_KEY), "left_anti")
+    versions, seen = materialize_measuring(
+        versions,
+        newest=time_text(F.max(F.when(~is_rejected, F.col("update_time")))),
+        last_load=F.greatest(F.max("load_no"), F.lit(last_load)),
+        versions=F.count("doc_id"),
+        rejected=F.count_if(is_rejected),
+        with_text=F.count_if(~is_rejected & (F.col("doc").isNotNull() if "doc" in versions.columns else F.lit(False))),
+    )
+    set_mark(draft, source, datetime.fromisoformat(seen["newest"]) if seen["newest"] else mark)
+    draft.state(LAST_LOADS)[source] = seen["last_load"]
+    return versions, seen
+
+
+def stage_collection(draft: Draft, name: str, documents: DataFrame, batch: Batch) -> DataFrame | None:
+    """Stage a decoded collection as a parent table and one child table per array, declared or not.
+
+    A full batch replaces them and drops children that are no longer produced. Any other appends the
+    :func:`new_versions`, or writes nothing if there are none. Returns the unreadable lines, if there were any.
     """
     if batch.full:
         drop_children(draft, staging_table(name))
-    else:
-        documents = documents.where(after_mark("update_time", stored_mark(draft, name)))
-        if documents.isEmpty():
-            return
-    versions = latest_per_key(documents, ["doc_id"] if batch.full else VERSION_KEY, VERSION_ORDER)
-    stage_tables(draft, normalize(versions, name, VERSION_KEY), batch)
-    set_mark(draft, name, draft.read(staging_table(name), [batch.number]).agg(F.max("update_time")).first()[0])
+    lines, seen = new_versions(draft, name, documents, batch)
+    versions, steps = lines.dropna(subset=["doc_id"]), []
+    if seen["versions"] or batch.full:
+        steps.append(partial(stage_tables, draft, normalize(versions.drop("reason", "doc"), name, VERSION_KEY), batch))
+    if seen["with_text"]:
+        texts = versions.dropna(subset=["doc"])
+        steps.append(partial(stage_found_arrays, draft, staging_table(name), texts, batch, COLLECTIONS[name]))
+    in_parallel(draft.spark, steps)
+    return rejected_lines(lines, name) if seen["rejected"] else None
+
+
+def stage_found_arrays(
+    draft: Draft, parent: str, documents: DataFrame, batch: Batch, declared: Collection[str] = ()
+) -> None:
+    """Stage each array that is not ``declared`` as a child table, creating it when the array is first seen.
+
+    An element is a map of text ``cells``, so elements may bring any number of new keys at any time.
+    """
+    records, seen = materialize_measuring(child_records(documents, declared), arrays=F.collect_set("array_field"))
+
+    def stage(array: str) -> None:
+        elements = records.where(F.col("array_field") == array).dropna(subset=["pos"])
+        batch.write(draft, f"{parent}.{array}", elements.drop("array_field"))
+
+    in_parallel(draft.spark, [partial(stage, array) for array in seen["arrays"]])
 
 
 def drop_children(draft: Draft, parent: str) -> None:
@@ -139,26 +198,41 @@ def drop_children(draft: Draft, parent: str) -> None:
         draft.drop(table)
 
 
-def quarantine_unreadable(
-    draft: Draft, exports: DataFrame, batch: Batch, collections: Collection[str] = EXPORTED_COLLECTIONS
-) -> None:
+def rejected_lines(lines: DataFrame, collection: str) -> DataFrame:
+    """The unreadable ones of a collection's decoded lines, as they were exported and with their ``reason``."""
+    origin = [F.col("arrival").alias("line_no"), "load_no", F.lit(collection).alias("collection_name")]
+    return lines.where(F.isnull("doc_id")).select(*origin, "doc", "reason")
+
+
+def quarantine_lines(draft: Draft, lines: DataFrame, batch: Batch) -> None:
     """Quarantine unreadable export lines. They have no time to compare with a mark, so line numbers decide."""
-    table = quarantine_table("doc_exports")
-    lines = unreadable_lines(exports, collections)
-    if batch.full or not draft.has(table):
-        batch.write(draft, table, lines)
+    if batch.full or not draft.has(UNREADABLE_LINES):
+        batch.write(draft, UNREADABLE_LINES, lines)
         return
-    with cached(lines.join(draft.read(table), ["line_no", "load_no", "collection_name"], "left_anti")) as unseen:
-        if not unseen.isEmpty():
-            batch.write(draft, table, unseen)
+    unseen = lines.join(draft.read(UNREADABLE_LINES), ["line_no", "load_no", "collection_name"], "left_anti")
+    unseen, seen = materialize_measuring(unseen, lines=F.count("*"))
+    if seen["lines"]:
+        batch.write(draft, UNREADABLE_LINES, unseen)
+
+
+def stage_with_quarantine(draft: Draft, steps: Iterable[Callable[[], DataFrame | None]], batch: Batch) -> None:
+    """Run the steps that each stage one collection, and quarantine together the lines that they return."""
+    rejected = [lines for lines in in_parallel(draft.spark, steps) if lines is not None]
+    if rejected:
+        quarantine_lines(draft, union_all(rejected), batch)
+    elif batch.full:
+        draft.drop(UNREADABLE_LINES)
 
 
 def stage_documents(draft: Draft, sources: Sources, batch: Batch) -> None:
-    """Stage every collection that the sources supply."""
-    steps = [partial(stage_collection, draft, name, rows, batch) for name, rows in decoded_collections(sources).items()]
-    if "doc_exports" in sources:
-        steps.append(partial(quarantine_unreadable, draft, sources["doc_exports"], batch))
-    in_parallel(draft.spark, steps)
+    """Stage every collection that the sources supply. Each export line is decoded once."""
+    if {"order_docs", "order_exports"} <= sources.keys():
+        raise ValueError("orders must come either decoded or as exports")
+    collections = {name: decode_lines(lines, name) for name, lines in exported_lines(sources).items()}
+    if "order_docs" in sources:
+        collections["orders"] = order_collection(sources["order_docs"])
+    steps = [partial(stage_collection, draft, name, rows, batch) for name, rows in collections.items()]
+    stage_with_quarantine(draft, steps, batch)
 
 
 def stage_snapshots(draft: Draft, sources: Sources, batch: Batch) -> None:
@@ -167,7 +241,7 @@ def stage_snapshots(draft: Draft, sources: Sources, batch: Batch) -> None:
     for table in SNAPSHOT_TABLES.keys() & sources.keys():
         id_column, one_per_id = SNAPSHOT_TABLES[table]
         snapshot = newest_snapshot(sources[table])
-        steps.append(partial(stage_tables, draft, {table: one_per_id(snapshot)}, batch))
+        steps.append(partial(stage_tables, draft, {table: one_per_id(snapshot.drop("element"))}, batch))
         steps.append(partial(batch.write, draft, quarantine_table(table), without_id(snapshot, id_column)))
     in_parallel(draft.spark, steps)
 
@@ -178,39 +252,55 @@ def stage_delivery_sources(draft: Draft, sources: Sources, batch: Batch) -> None
         partial(stage_documents, draft, sources, batch),
         partial(stage_snapshots, draft, sources, replace(batch, full=True)),
     ]
-    if "change_log" in sources and batch.full:
+    if batch.full and sources.keys() & {"change_log", *LOYALTY_TABLES.values()}:
         steps.append(partial(stage_loyalty_tables, draft, sources, batch))
     elif "change_log" in sources:
         steps.append(partial(stage_log_changes, draft, sources["change_log"], batch))
     in_parallel(draft.spark, steps)
 
 
-def stage_chat_file(draft: Draft, file: ChatFile, path: str, batch: Batch, number_lines: bool = False) -> None:
-    """Replace one typed staging table from CSV files, with its quarantine and its report of misfit values.
+@dataclass(frozen=True)
+class ChatFolder:
+    """Where the messaging files are: each a CSV file or a folder of them, by default named ``<table>.csv``.
 
-    With ``number_lines`` the files have no ``line_no`` column, and their order decides which line is last.
+    With ``number_lines`` they have no ``line_no`` column, and their order decides which line is last. Without
+    ``line_breaks`` no field spans lines, and large files are split over many tasks.
     """
-    schema = schema_of(file.table)
-    if number_lines:
-        text = read_csv(draft.spark, path, [name for name in schema.names if name != "line_no"], "line_no")
-    else:
-        text = read_csv(draft.spark, path, schema.names)
-    numbers = {field.name: fits_type("bigint", "bad_number") for field in schema if field.dataType == LongType()}
-    with cached(text) as lines:
-        anonymous = lines.where(F.col(file.key).try_cast("bigint").isNull())
-        misfits = bound_violations(lines, "line_no", file.bounds() | numbers)
-        tables = {
-            staging_table(file.table): file.current(lines),
-            quarantine_table(file.table): anonymous.withColumn("reason", F.lit(f"no {file.key}")),
-            f"reports/{file.table}_misfits": misfits.withColumn("row_no", F.col("row_no").try_cast("bigint")),
-        }
-        write = replace(batch, full=True).write
-        in_parallel(draft.spark, [partial(write, draft, table, rows) for table, rows in tables.items()])
-
-
-def stage_chat_files(
-    draft: Draft, folder: str, batch: Batch, files: Iterable[ChatFile] = CHAT_FILES, number_lines: bool = False
-) -> None:
-    """Stage the messaging files, each a CSV file or a folder of them named ``<table>.csv``."""
-    steps = [partial(stage_chat_file, draft, file, f"{folder}/{file.table}.csv", batch, number_lines) for file in files]
-    in_parallel(draft.spark, steps)
+
+    path: str
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    number_lines: bool = False
+    line_breaks: bool = True
+
+    def read(self, spark: SparkSession, file: ChatFile) -> DataFrame:
+        """One file's lines as text, broken records included."""
+        location = f"{self.path}/{self.file_names.get(file.table, f'{file.table}.csv')}"
+        number_as = "line_no" if self.number_lines else None
+        columns = [name for name in schema_of(file.table).names if name != number_as]
+        return read_csv(spark, location, columns, number_as, keep_broken=True, line_breaks=self.line_breaks)
+
+
+def anonymous_lines(file: ChatFile, lines: DataFrame) -> DataFrame:
+    """The lines that have no usable id, as text and each with a ``reason``."""
+    is_broken = F.col(BROKEN).isNotNull() if BROKEN in lines.columns else F.lit(False)
+    reason = F.when(is_broken, "wrong number of fields").otherwise(f"no {file.key}")
+    return as_text(lines.where(F.col(file.key).try_cast("bigint").isNull())).withColumn("reason", reason)
+
+
+def stage_chat_file(draft: Draft, file: ChatFile, folder: ChatFolder, batch: Batch) -> None:
+    """Replace one typed staging table from CSV files, with its quarantine and its report of misfit values."""
+    lines, schema = folder.read(draft.spark, file), schema_of(file.table)
+    numbers = {each.name: fits_type("bigint", "bad_number") for each in schema if each.dataType == LongType()}
+    misfits = bound_violations(lines, "line_no", file.bounds() | numbers)
+    tables = {
+        staging_table(file.table): file.current(lines),
+        quarantine_table(file.table): anonymous_lines(file, lines),
+        f"reports/{file.table}_misfits": misfits.withColumn("row_no", F.col("row_no").try_cast("bigint")),
+    }
+    write = replace(batch, full=True).write
+    in_parallel(draft.spark, [partial(write, draft, table, rows) for table, rows in tables.items()])
+
+
+def stage_chat_files(draft: Draft, folder: ChatFolder, batch: Batch) -> None:
+    """Stage the three messaging files."""
+    in_parallel(draft.spark, [partial(stage_chat_file, draft, file, folder, batch) for file in CHAT_FILES])

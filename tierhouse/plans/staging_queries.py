@@ -6,6 +6,7 @@ stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -14,26 +15,32 @@ from pyspark.sql import functions as F
 
 from tierhouse.defaults import EXTRACT_TIMES
 from tierhouse.functions.times import moment
-from tierhouse.operators.frames import union_all, union_labelled
+from tierhouse.operators.frames import small_frame, union_all, union_labelled
 from tierhouse.operators.versions import after_mark, last_per_id
 from tierhouse.plans import staging, watermarks
 from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
 from tierhouse.plans.replay import FULL_BATCH, arrivals, of_load
 from tierhouse.plans.replicas import capture_snapshot, captured_log, merge_log_batch, replica_table
+from tierhouse.plans.responses import stage_responses
 from tierhouse.plans.staging import staging_table
 from tierhouse.plans.staging_views import backlog, staged_loyalty_rows, with_child_counts
 from tierhouse.plans.star import promote_pending
-from tierhouse.plans.undeclared import stage_undeclared, stored_cells
+from tierhouse.plans.undeclared import stage_undeclared, stage_undeclared_collection, stored_cells, undeclared_table
 from tierhouse.sources.change_log import loyalty_columns
-from tierhouse.sources.documents import COLLECTIONS, EXPORTED_COLLECTIONS, decoded_collections
-from tierhouse.sources.extracts import Extracts
+from tierhouse.sources.documents import COLLECTIONS, decode_lines, decoded_collections, exported_lines, order_collection
+from tierhouse.sources.extracts import Extracts, Sources
+from tierhouse.sources.rest import RESOURCES
 from tierhouse.sources.schemas import LOYALTY_TABLES
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import scratch_warehouse
-from tierhouse.storage.warehouse import Snapshot, Warehouse
+from tierhouse.storage.warehouse import Draft, Snapshot, Warehouse
 
 CONSUMPTION_LOG = "control/consumption"
 
+STAGED_RECORDS = """
+    resource string, record_id string, name string, order_id string, order_date_created timestamp_ntz,
+    deliveryman_id string, delivery_address string, delivery_time timestamp_ntz, rating string, tips string"""
+
 
 def _staged_documents(snapshot: Snapshot) -> DataFrame:
     collections = {
@@ -78,24 +85,33 @@ def stage_documents_full(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _stage_load_by_load(
+    feeds: Sources, table_of: Callable[[str], str], stage: Callable[[Draft, str, DataFrame, Batch], DataFrame | None]
+) -> Snapshot:
+    """Stage each collection's loads in turn: in full until one brings a document, and from then on as deltas."""
+    warehouse = scratch_warehouse(next(iter(feeds.values())).sparkSession)
+
+    def run(draft: Draft, name: str, rows: DataFrame, batch: Batch) -> DataFrame | None:
+        is_first = not draft.has(table_of(name)) or draft.read(table_of(name)).isEmpty()
+        return stage(draft, name, rows, replace(batch, full=is_first))
+
+    for batch, arrived in arrivals(feeds):
+        with warehouse.publishing() as draft:
+            steps = [partial(run, draft, name, rows, batch) for name, rows in arrived.items()]
+            staging.stage_with_quarantine(draft, steps, batch)
+    return warehouse.snapshot()
+
+
 def stage_documents_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Stage each collection's first load in full and later ones past its mark; return every staged version."""
-    warehouse = scratch_warehouse(spark)
+
+    def stage(draft: Draft, name: str, rows: DataFrame, batch: Batch) -> DataFrame | None:
+        documents = order_collection(rows) if name == "orders" else decode_lines(rows, name)
+        return staging.stage_collection(draft, name, documents, batch)
+
     extracts = Extracts(spark, folder)
-    exports = extracts.table("doc_exports")
-    feeds = {name: exports.where(F.col("collection_name") == name) for name in EXPORTED_COLLECTIONS}
-    feeds["orders"] = extracts.table("order_docs")
-    collections = decoded_collections(extracts.tables("order_docs", "doc_exports"))
-    for batch, arrived in arrivals(feeds):
-        with warehouse.publishing() as draft:
-            steps = [partial(staging.quarantine_unreadable, draft, of_load(exports, batch.number), batch)]
-            for name in arrived:
-                parents = staging_table(name)
-                own_batch = replace(batch, full=not draft.has(parents) or draft.read(parents).isEmpty())
-                documents = of_load(collections[name], batch.number)
-                steps.append(partial(staging.stage_collection, draft, name, documents, own_batch))
-            in_parallel(spark, steps)
-    return _staged_documents(warehouse.snapshot()).select(
+    feeds = exported_lines(extracts.tables("doc_exports")) | {"orders": extracts.table("order_docs")}
+    return _staged_documents(_stage_load_by_load(feeds, staging_table, stage)).select(
         "collection_name", "doc_id", "load_no", "update_time", "child_rows"
     )
 
@@ -104,8 +120,32 @@ def normalize_any_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the exported collections without a declared schema, and return every non-null stored cell."""
     warehouse = scratch_warehouse(spark)
     with warehouse.publishing() as draft:
-        stage_undeclared(draft, Extracts(spark, folder).table("doc_exports"))
-    return stored_cells(warehouse.snapshot())
+        stage_undeclared(draft, Extracts(spark, folder).table("doc_exports"), FULL_BATCH)
+    return stored_cells(warehouse.snapshot()).drop("load_no")
+
+
+def stage_evolving_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage raw exports load by load while arrays and keys appear, and return every non-null stored child cell."""
+    feeds = exported_lines(Extracts(spark, folder).tables("order_exports", "doc_exports"))
+    cells = stored_cells(_stage_load_by_load(feeds, undeclared_table, stage_undeclared_collection))
+    collection, array = (F.get(F.split("target_table", r"\.", 2), index) for index in (0, 1))
+    return cells.where(F.col("target_table").contains(".")).select(
+        collection.alias("collection_name"), array.alias("array_field"), *cells.drop("target_table").columns
+    )
+
+
+def stage_api_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the raw REST responses fetch by fetch, and return both resources' staging tables together."""
+    warehouse = scratch_warehouse(spark)
+    stage_responses(warehouse, Extracts(spark, folder).table("api_responses"), FULL_BATCH.loaded_at)
+    stored = warehouse.snapshot()
+    staged = [
+        stored.read(staging_table(table)).withColumn("resource", F.lit(resource)).withColumnRenamed(key, "record_id")
+        for resource, (table, key) in RESOURCES.items()
+        if stored.has(staging_table(table))
+    ]
+    none = small_frame(spark, [], STAGED_RECORDS)
+    return union_all([none, *staged]).select(*none.columns)
 
 
 def source_watermarks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The delivery star: five descriptive dimensions, a time dimension and one fact per matched delivery."""
+"""The delivery star: five descriptive dimensions, a time dimension and one fact per matched delivery.
+
+The large tables are stored month by month, so that a delta rewrites, and a monthly report reads, only some months.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +12,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.pay import money
+from tierhouse.functions.columns import differs
+from tierhouse.functions.pay import money, read_money
 from tierhouse.functions.times import date_parts, moment, time_of_day
 from tierhouse.operators.checks import null_violations, require_keys
 from tierhouse.operators.frames import as_text, project, small_frame, union_labelled
+from tierhouse.operators.nesting import parent_rows
 from tierhouse.operators.numbering import assign_ids, highest_id, number_in_order
 from tierhouse.operators.skew import HotKeys, lookup
-from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
-from tierhouse.plans.staging import POSITIONS, STAGING, quarantine_table, quarantine_unreadable, staging_table
+from tierhouse.plans.staging import (
+    POSITIONS,
+    STAGING,
+    quarantine_lines,
+    quarantine_table,
+    rejected_lines,
+    staging_table,
+)
 from tierhouse.sources.deliveries import invalid_deliveries, valid_deliveries
-from tierhouse.sources.documents import VERSION_ORDER, decode_collection
+from tierhouse.sources.documents import VERSION_ORDER, decode_lines
+from tierhouse.storage.merging import OLD_PART, apply_changes, month_part, upsert_newest
 from tierhouse.storage.parallel import in_parallel
+from tierhouse.storage.scratch import materialize
 from tierhouse.storage.warehouse import Draft, Snapshot
 
 DIM_TIME = "star/dim_time"
@@ -32,13 +45,18 @@ FACT_POINTERS = ("date_id", "client_id", "restaurant_id", "deliveryman_id", "ord
 FACT_DESCRIPTION = (*FACT_POINTERS, "valid_from", "valid_to")
 FACT_COLUMNS = ("id", "delivery_id", *FACT_DESCRIPTION, "first_load")
 
+# A fact is stored with all that the income mart needs from the orders, in the part of its delivery's month.
+FACT_MONTH = "delivery_month"
+FACT_CONTENT = (*FACT_DESCRIPTION, "cost", FACT_MONTH)
+
 
 @dataclass(frozen=True)
 class Dimension:
     """How the rows of one staging table become a dimension.
 
     A ``versioned`` dimension is fed with changes and keeps what decides between versions; the others are
-    fed with full snapshots. ``carried`` columns are kept for the fact table's sake.
+    fed with full snapshots, and stored by the month of the time ``split_by`` if there is one. ``carried`` columns
+    are kept for the fact table's sake.
     """
 
     name: str
@@ -49,6 +67,7 @@ class Dimension:
     optional: Sequence[str] = ()
     carried: Mapping[str, str] = field(default_factory=dict)
     versioned: bool = False
+    split_by: str | None = None
 
     @property
     def table(self) -> str:
@@ -70,9 +89,11 @@ class Dimension:
         """Upsert changes, so that each key's newest version wins, or replace the table with a snapshot."""
         rows = self.rows(staged)
         if self.versioned:
-            known = draft.read(self.table).unionByName(rows) if draft.has(self.table) else rows
-            rows = latest_per_key(known, [self.key], VERSION_ORDER)
-        draft.replace(self.table, rows)
+            upsert_newest(draft, self.table, rows, self.key, VERSION_ORDER)
+        elif self.split_by:
+            draft.replace_split(self.table, rows, month_part(self.split_by))
+        else:
+            draft.replace(self.table, rows)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The stored dimension's key and descriptive columns."""
@@ -112,6 +133,7 @@ DELIVERIES = Dimension(
     mandatory=("delivery_address", "delivery_time", "order_date_created"),
     optional=("rating", "tips"),
     carried={"order_id": "order_id"},
+    split_by="delivery_time",
 )
 COURIERS = Dimension(
     "dim_deliveryman", source="api_deliveryman", key="id", source_key="deliveryman_id", mandatory=("name",)
@@ -123,11 +145,12 @@ def load_from_exports(draft: Draft, dimension: Dimension, exports: DataFrame, ba
     """Upsert, or with a full batch rebuild, a dimension straight from export lines, quarantining unreadable ones."""
     if batch.full:
         draft.drop(dimension.table)
+    lines = materialize(parent_rows(decode_lines(exports, dimension.source), "doc_id"))
     in_parallel(
         draft.spark,
         [
-            partial(dimension.load, draft, decode_collection(exports, dimension.source)),
-            partial(quarantine_unreadable, draft, exports, batch, [dimension.source]),
+            partial(dimension.load, draft, lines.dropna(subset=["doc_id"])),
+            partial(quarantine_lines, draft, rejected_lines(lines, dimension.source), batch),
         ],
     )
 
@@ -156,62 +179,71 @@ def append_times(draft: Draft, deliveries: DataFrame, batch_no: int) -> None:
     draft.append(DIM_TIME, numbered.select("id", "time_mark").withColumns(described), batch_no)
 
 
-def match_deliveries(deliveries: DataFrame, orders: DataFrame, times: DataFrame) -> DataFrame:
+def _hot_delivery_keys(deliveries: DataFrame) -> list[HotKeys]:
+    finds = [partial(HotKeys.find, deliveries, [key]) for key in ("order_date_created", "order_id")]
+    return in_parallel(deliveries.sparkSession, finds)
+
+
+def match_deliveries(deliveries: DataFrame, orders: DataFrame, times: DataFrame, hot: Sequence[HotKeys]) -> DataFrame:
     """Describe each valid delivery whose order is known by its keys into the dimensions."""
-    keys = deliveries.withColumnRenamed("order_date_created", "valid_from")
-    date_ids = times.select(F.col("time_mark").alias("valid_from"), F.col("id").alias("date_id"))
-    hot_times, hot_orders = in_parallel(
-        keys.sparkSession, [partial(HotKeys.find, keys, ["valid_from"]), partial(HotKeys.find, keys, ["order_id"])]
-    )
-    dated = lookup(keys, date_ids, ["valid_from"], spread_by=["delivery_id"], hot=hot_times)
-    matched = lookup(dated, orders, ["order_id"], spread_by=["delivery_id"], hot=hot_orders)
-    return matched.withColumn("valid_to", moment(None)).select("delivery_id", *FACT_DESCRIPTION)
+    date_ids = times.select(F.col("time_mark").alias("order_date_created"), F.col("id").alias("date_id"))
+    for table, hot_keys in zip((date_ids, orders), hot):
+        deliveries = lookup(deliveries, table, hot_keys.keys, spread_by=["delivery_id"], hot=hot_keys)
+    derived = {"valid_from": F.col("order_date_created"), "valid_to": moment(None), "cost": money("cost")}
+    described = deliveries.withColumns(derived | {FACT_MONTH: month_part("delivery_time")})
+    return described.select("delivery_id", *FACT_CONTENT)
 
 
-def merge_facts(draft: Draft, deliveries: DataFrame, batch_no: int) -> None:
-    """Merge one snapshot's valid deliveries into the fact table.
+def merge_facts(draft: Draft, matched: DataFrame, batch_no: int, last_id: int) -> None:
+    """Merge one snapshot's matched deliveries into the fact table, rewriting only the months that change.
 
     A stored fact that matches again is described anew and keeps its id. One that no longer matches stays as
     it was. A delivery whose order is still unknown gets its fact from a later snapshot.
     """
-    if draft.has(ORDERS.table):
-        orders = draft.read(ORDERS.table)
-    else:
-        orders = small_frame(draft.spark, [], "order_id string, client_id string, restaurant_id string")
-    matched = match_deliveries(deliveries, orders, draft.read(DIM_TIME))
-
-    def as_new(rows: DataFrame, after: int) -> DataFrame:
-        numbered = assign_ids(rows, ["delivery_id"], "id", after)
-        return numbered.withColumn("first_load", F.lit(batch_no)).select(*FACT_COLUMNS)
-
+    columns, month = (*FACT_COLUMNS, "cost", FACT_MONTH), F.col(FACT_MONTH)
     if not draft.has(FACTS):
-        draft.replace(FACTS, as_new(matched, after=0))
+        facts = assign_ids(matched, ["delivery_id"], "id").withColumn("first_load", F.lit(batch_no))
+        draft.replace_split(FACTS, facts.select(*columns), month)
         return
-    stored, matched = draft.read(FACTS).alias("stored"), matched.alias("matched")
-    before, now = (F.struct(*[f"{side}.{name}" for name in FACT_DESCRIPTION]) for side in ("stored", "matched"))
-    refreshed = (
-        stored.join(matched, "delivery_id", "left")
-        .withColumn("fact", F.when(F.isnull("matched.order_id"), before).otherwise(now))
-        .select("id", "delivery_id", "fact.*", "first_load")
-    )
-    new = as_new(matched.join(stored, "delivery_id", "left_anti"), after=highest_id(stored))
-    draft.replace(FACTS, new.unionByName(refreshed))
+    before = {"old_id": "id", "old_load": "first_load", "old_content": F.struct(*FACT_CONTENT), OLD_PART: month}
+    paired = matched.join(project(draft.read(FACTS), {"delivery_id": "delivery_id", **before}), "delivery_id", "left")
+    changed = assign_ids(paired.where(differs(F.struct(*FACT_CONTENT), "old_content")), ["delivery_id"], "id", last_id)
+    identity = {"id": F.coalesce("old_id", "id"), "first_load": F.coalesce("old_load", F.lit(batch_no))}
+    apply_changes(draft, FACTS, changed.withColumns(identity), ["delivery_id"], month)
+
+
+def reprice_facts(draft: Draft) -> None:
+    """Carry changed costs from the order months that this draft wrote to the facts."""
+    orders = draft.read(ORDERS.table, draft.written_parts(ORDERS.table))
+    costs = orders.select("order_id", money("cost").alias("new_cost"))
+    changed = lookup(draft.read(FACTS), costs, ["order_id"], spread_by=["id"]).where(differs("cost", "new_cost"))
+    changes = changed.withColumns({"cost": F.col("new_cost"), OLD_PART: F.col(FACT_MONTH)})
+    apply_changes(draft, FACTS, changes, ["delivery_id"], F.col(FACT_MONTH))
 
 
 def merge_batch(draft: Draft, staged: Mapping[str, DataFrame], batch_no: int) -> None:
     """Merge one batch, given as flat rows by staging name, into the star. Absent sources change nothing."""
     steps = [
         partial(dimension.load, draft, staged[dimension.source])
-        for dimension in (CLIENTS, RESTAURANTS, ORDERS, COURIERS)
+        for dimension in (ORDERS, CLIENTS, RESTAURANTS, COURIERS)
         if dimension.source in staged
     ]
-    snapshot = staged.get(DELIVERIES.source)
-    if snapshot is not None:
-        steps.append(partial(replace_deliveries, draft, snapshot, batch_no))
-        steps.append(partial(append_times, draft, valid_deliveries(snapshot), batch_no))
-    in_parallel(draft.spark, steps)
-    if snapshot is not None:
-        merge_facts(draft, valid_deliveries(snapshot), batch_no)
+    if DELIVERIES.source not in staged:
+        in_parallel(draft.spark, steps)
+        if ORDERS.source in staged and draft.has(FACTS):
+            reprice_facts(draft)
+        return
+    deliveries = valid_deliveries(staged[DELIVERIES.source])
+    steps += [
+        partial(replace_deliveries, draft, staged[DELIVERIES.source], batch_no),
+        partial(append_times, draft, deliveries, batch_no),
+        partial(_hot_delivery_keys, deliveries),
+        lambda: highest_id(draft.read(FACTS)) if draft.has(FACTS) else 0,
+    ]
+    *_, hot, last_id = in_parallel(draft.spark, steps)
+    no_orders = "order_id string, client_id string, restaurant_id string, cost string"
+    orders = draft.read(ORDERS.table) if draft.has(ORDERS.table) else small_frame(draft.spark, [], no_orders)
+    merge_facts(draft, match_deliveries(deliveries, orders, draft.read(DIM_TIME), hot), batch_no, last_id)
 
 
 def missing_values(dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -226,17 +258,21 @@ def missing_values(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def check_star(draft: Draft) -> None:
-    """Report nulls in mandatory columns, and raise on a null or repeated key so that nothing is published."""
-    present = [dimension for dimension in DIMENSIONS if draft.has(dimension.table)]
-    nulls = missing_values({dimension.name: draft.read(dimension.table) for dimension in present})
-    if draft.has(FACTS):
-        fact_nulls = null_violations(draft.read(FACTS), "delivery_id", FACT_POINTERS)
+def check_star(draft: Draft, written_only: bool = False) -> None:
+    """Report nulls in mandatory columns, and raise on a null or repeated key so that nothing is published.
+
+    With ``written_only``, the parts that this draft has left as they were are not checked again.
+    """
+    tables = [table for table in (*[each.table for each in DIMENSIONS], DIM_TIME, FACTS) if draft.has(table)]
+    checked = {table: draft.read(table, draft.written_parts(table) if written_only else None) for table in tables}
+    nulls = missing_values({each.name: checked[each.table] for each in DIMENSIONS if each.table in checked})
+    if FACTS in checked:
+        fact_nulls = null_violations(checked[FACTS], "delivery_id", FACT_POINTERS)
         nulls = nulls.unionByName(fact_nulls.withColumn("table_name", F.lit("fact_delivery")))
-    keys = [(dimension.table, dimension.key) for dimension in present]
+    keys = [(dimension.table, dimension.key) for dimension in DIMENSIONS]
     keys += [(DIM_TIME, "id"), (FACTS, "id"), (FACTS, "delivery_id")]
-    stored_keys = [(table, draft.read(table), key) for table, key in keys if draft.has(table)]
-    in_parallel(draft.spark, [partial(draft.replace, NULL_REPORT, nulls), partial(require_keys, stored_keys)])
+    checked_keys = [(table, checked[table], key) for table, key in keys if table in checked]
+    in_parallel(draft.spark, [partial(draft.replace, NULL_REPORT, nulls), partial(require_keys, checked_keys)])
 
 
 def rebuild_star(draft: Draft) -> None:
@@ -266,7 +302,7 @@ def promote_pending(draft: Draft, latest_only: bool = False) -> None:
         arrived = [source for source in sources if number in pending[source]]
         merge_batch(draft, {source: draft.read(staging_table(source), [number]) for source in arrived}, number)
     if numbers:
-        check_star(draft)
+        check_star(draft, written_only=True)
     _consume_staging(draft, latest_only)
 
 
@@ -275,13 +311,17 @@ def _consume_staging(draft: Draft, latest_only: bool = False) -> None:
         mark_consumed(draft, table, pending_batches(draft, table, latest_only))
 
 
-def current_facts(snapshot: Snapshot) -> DataFrame:
+def current_facts(snapshot: Snapshot, month: int | None = None) -> DataFrame:
     """The facts that the delivery service still stands by, with their delivery's attributes.
 
     A delivery that has vanished, turned invalid or moved to an unknown order keeps its stored fact, but has
-    no dimension row with the same order.
+    no dimension row with the same order. With a ``month`` of delivery, as ``yyyyMM``, no other is opened.
     """
-    return snapshot.read(FACTS).join(snapshot.read(DELIVERIES.table), ["delivery_id", "order_id"])
+    facts, deliveries = (
+        snapshot.read(table, [part for part in snapshot.parts(table) if month in (None, part)])
+        for table in (FACTS, DELIVERIES.table)
+    )
+    return facts.join(deliveries, ["delivery_id", "order_id"])
 
 
 def wide_facts(snapshot: Snapshot) -> DataFrame:
@@ -297,8 +337,8 @@ def wide_facts(snapshot: Snapshot) -> DataFrame:
         "deliveryman_id": project(COURIERS.read(snapshot), {"deliveryman_id": "id", "deliveryman_name": "name"}),
     }
     hot_keys = in_parallel(snapshot.spark, [partial(HotKeys.find, facts, [key]) for key in attributes])
-    rows = current_facts(snapshot)
+    rows = current_facts(snapshot).drop("cost")
     for hot, table in zip(hot_keys, attributes.values()):
         rows = lookup(rows, table, hot.keys, spread_by=["id"], how="left", hot=hot)
-    measures = ["delivery_time", F.col("rating").cast("int"), money("tips").alias("tips")]
+    measures = ["delivery_time", F.col("rating").try_cast("int"), read_money("tips").alias("tips")]
     return rows.select("delivery_id", *[name for table in attributes.values() for name in table.columns], *measures)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tierhouse.defaults import REPORT_MONTH, REPORT_YEAR
 from tierhouse.operators.nesting import parent_rows
-from tierhouse.operators.skew import lookup
+from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.operators.versions import newest_snapshot
 from tierhouse.plans import star
 from tierhouse.plans.batches import Batch, mark_consumed, pending_batches
 from tierhouse.plans.courier_income import INCOME_HISTORY, INCOME_MART, backfill_income, publish_income
-from tierhouse.plans.loads import delivery_delta_load, delivery_full_load
+from tierhouse.plans.loads import delivery_delta_load, delivery_full_load, export_full_load
+from tierhouse.plans.recovery import order_traces
 from tierhouse.plans.replay import FULL_BATCH, arrivals, runs
 from tierhouse.plans.staging import stage_snapshots, stage_tables, staging_table
 from tierhouse.sources.deliveries import snapshot_deliveries, valid_deliveries
@@ -39,6 +40,22 @@ def star_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_full_load(spark, locations, warehouse, FULL_BATCH.loaded_at, REPORT_YEAR, REPORT_MONTH).drop("id")
 
 
+def star_load_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse from undecoded exports of all collections, and return each order with what it left there."""
+    warehouse = scratch_warehouse(spark)
+    export_full_load(Extracts(spark, folder), warehouse.folder.path, FULL_BATCH.loaded_at, REPORT_YEAR, REPORT_MONTH)
+    stored = warehouse.snapshot()
+    staged = stored.read(staging_table("orders")).select("doc_id", "client", "restaurant", "order_date")
+    orders = keys = staged.toDF("order_id", "client_id", "restaurant_id", "order_date")
+    for dimension, name in ((star.CLIENTS, "client_name"), (star.RESTAURANTS, "restaurant_name")):
+        names = stored.read(dimension.table).select(dimension.key, F.col("name").alias(name))
+        hot = HotKeys.find(keys, [dimension.key])
+        orders = lookup(orders, names, hot.keys, spread_by=["order_id"], how="left", hot=hot)
+    named = orders.select("order_id", "client_id", "client_name", "restaurant_id", "restaurant_name", "order_date")
+    traces = order_traces(stored).select("order_id", "final_status", "cost", "dish_rows", "status_rows", "facts")
+    return named.join(traces, "order_id")
+
+
 def star_delta_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first extract in full and each later one as a delta, and return the month's courier income."""
     warehouse = scratch_folder(spark, "warehouse")
@@ -87,7 +104,7 @@ def star_build_delta(spark: SparkSession, folder: str) -> DataFrame:
         _stage_unfiltered(warehouse, arrived, batch)
         with warehouse.publishing() as draft:
             star.promote_pending(draft)
-    return warehouse.read(star.FACTS)
+    return warehouse.read(star.FACTS).select(*star.FACT_COLUMNS)
 
 
 def _income_star(spark: SparkSession, folder: str) -> Warehouse:

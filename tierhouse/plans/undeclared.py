@@ -1,83 +1,76 @@
-"""Staging for document collections whose shape nobody has declared."""
+"""Staging for document collections whose shape nobody has declared.
+
+Rows keep their values in a map of text ``cells``, so documents may bring any number of new keys in any load.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import quoted
-from tierhouse.functions.json_values import as_export_time, member
 from tierhouse.operators.frames import small_frame, union_labelled
-from tierhouse.operators.schemaless import flat_records
-from tierhouse.operators.versions import latest_per_key
-from tierhouse.plans.staging import drop_children
-from tierhouse.sources.documents import readable_lines
+from tierhouse.operators.schemaless import parent_records
+from tierhouse.plans.batches import Batch
+from tierhouse.plans.staging import (
+    drop_children,
+    new_versions,
+    rejected_lines,
+    stage_found_arrays,
+    stage_with_quarantine,
+)
+from tierhouse.sources.documents import decode_lines
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import materialize
 from tierhouse.storage.warehouse import Draft, Snapshot
 
 UNDECLARED = "undeclared/"
 
-# More columns than this mean that documents use their keys as data, which no table layout can hold.
-MAX_COLUMNS = 20_000
+CELL_SCHEMA = "target_table string, doc_id string, load_no int, pos int, column_name string, cell string"
 
-# The entry of a column's metadata that holds its JSON key.
-JSON_KEY = "json_key"
 
-CELL_SCHEMA = "target_table string, doc_id string, pos int, column_name string, cell string"
+def undeclared_table(collection: str) -> str:
+    """The parent table of a collection, which is also the name of its high-water mark."""
+    return UNDECLARED + collection
 
 
-def stage_undeclared(draft: Draft, exports: DataFrame) -> None:
-    """Replace, for each exported collection, a text parent table and one child table per array field.
+def stage_undeclared_collection(draft: Draft, name: str, exports: DataFrame, batch: Batch) -> DataFrame | None:
+    """Stage one collection as a parent table and one child table per array, and return its unreadable lines if any.
 
-    Tables and columns are derived from all current documents, so a key that only one of them has is kept.
+    A full batch replaces the tables with the current documents, and any other appends those updated after the
+    collection's mark. Without documents nothing is written.
     """
-    lines = readable_lines(exports).withColumn("update_time", as_export_time(member("body", "update_time")))
-    current = latest_per_key(lines.drop("body"), ["collection_name", "doc_id"], ["update_time", "line_no"])
-    records = materialize(flat_records(current.withColumn("body", F.parse_json("doc"))))
-    tables = {UNDECLARED + name: _table(records, name, keys) for name, keys in _keys_by_table(records).items()}
-    for table in tables:
-        drop_children(draft, table)
-    in_parallel(draft.spark, [partial(draft.replace, table, rows) for table, rows in tables.items()])
+    parent = undeclared_table(name)
+    lines, seen = new_versions(draft, parent, decode_lines(exports, name, declared=False), batch)
+    if seen["versions"]:
+        if batch.full:
+            drop_children(draft, parent)
+        versions = lines.dropna(subset=["doc_id"])
+        in_parallel(
+            draft.spark,
+            [
+                partial(batch.write, draft, parent, parent_records(versions)),
+                partial(stage_found_arrays, draft, parent, versions, batch),
+            ],
+        )
+    return rejected_lines(lines, name) if seen["rejected"] else None
+
+
+def stage_undeclared(draft: Draft, exports: DataFrame, batch: Batch) -> None:
+    """Stage every collection that the export lines name, and quarantine the unreadable lines."""
+    names = [name for (name,) in exports.select("collection_name").distinct().collect()]
+    steps = [partial(stage_undeclared_collection, draft, name, exports, batch) for name in names]
+    stage_with_quarantine(draft, steps, batch)
 
 
 def stored_cells(snapshot: Snapshot) -> DataFrame:
-    """Every non-null cell of the tables above: ``target_table, doc_id, pos, column_name, cell``."""
+    """Every non-null cell of the tables above. A parent's cells have ``pos`` 0."""
 
     def cells(rows: DataFrame) -> DataFrame:
-        keys = {field.name: field.metadata[JSON_KEY] for field in rows.schema if JSON_KEY in field.metadata}
-        by_key = F.map_from_arrays(F.lit(list(keys.values())), F.array(*map(quoted, keys))).cast("map<string,string>")
-        return rows.select("doc_id", "pos", F.explode(by_key).alias("column_name", "cell"))
+        pos = F.col("pos") if "pos" in rows.columns else F.lit(0)
+        return rows.select("doc_id", "load_no", pos.alias("pos"), F.explode("cells").alias("column_name", "cell"))
 
-    names = [table.removeprefix(UNDECLARED) for table in snapshot.tables(UNDECLARED)]
-    if not names:
+    tables = {table.removeprefix(UNDECLARED): cells(snapshot.read(table)) for table in snapshot.tables(UNDECLARED)}
+    if not tables:
         return small_frame(snapshot.spark, [], CELL_SCHEMA)
-    tables = {name: cells(snapshot.read(UNDECLARED + name)) for name in names}
     return union_labelled(tables, "target_table").dropna(subset=["cell"])
-
-
-def _keys_by_table(records: DataFrame) -> dict[str, list[str]]:
-    columns = records.select("target_table", F.explode_outer(F.map_keys("cells"))).distinct().take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the documents would need more than {MAX_COLUMNS} columns")
-    layouts: dict[str, list[str]] = {table: [] for table, _ in columns}
-    for table, key in columns:
-        if key is not None:
-            layouts[table].append(key)
-    return layouts
-
-
-def _table(records: DataFrame, table: str, keys: Iterable[str]) -> DataFrame:
-    """One table's rows. Spark ignores case in column names, so a key that would clash gets a suffix."""
-    taken = {"doc_id", "pos", ""}
-    cells = []
-    for key in sorted(keys):
-        name = key
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        cells.append(F.try_element_at("cells", F.lit(key)).alias(name, metadata={JSON_KEY: key}))
-    return records.where((F.col("target_table") == table) & F.col("pos").isNotNull()).select("doc_id", "pos", *cells)

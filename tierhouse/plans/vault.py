@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -23,12 +23,10 @@ ORPHAN_REPORT = "reports/vault_orphans"
 
 HUB_KEYS = {"h_people": "hk_person_id", "h_groups": "hk_group_id", "h_chats": "hk_msg_id"}
 
-# The foreign keys that point to a hub made from another file. The other six are hashed from the very line
-# that makes their hub row, so a rebuild cannot orphan them.
-GROUP_OF_MESSAGE = ("l_groups", "hk_group_id")
-SENDER_OF_MESSAGE = ("l_person_chat", "hk_person_id")
-OWNER_OF_GROUP = ("l_chat_owners", "hk_person_id")
-CROSS_FILE_KEYS = (GROUP_OF_MESSAGE, SENDER_OF_MESSAGE, OWNER_OF_GROUP)
+# For each file, the last line that incremental loads have taken into the vault.
+LAST_LINES = "vault_last_lines"
+# For each table, the parts that a stream wrote, whose keys its state store therefore knows.
+STREAMED_PARTS = "streamed_vault_parts"
 
 # The files carry no status, so every group and every message gets the same one.
 GROUP_STATUS = "active"
@@ -106,19 +104,14 @@ def foreign_keys(vault: VaultTables) -> list[tuple[str, str]]:
     return [(name, key) for name, columns in children.items() for key in HUB_KEYS.values() if key in columns]
 
 
-def pointers(rows: DataFrame, columns: Mapping[tuple[str, str], str]) -> DataFrame:
-    """``table_name, column_name, missing_key`` for each row and each foreign key, read from the given column."""
-    entries = [F.struct(F.lit(table), F.lit(key), F.col(name).alias("id")) for (table, key), name in columns.items()]
-    return rows.select(F.inline(F.array(*entries))).toDF("table_name", "column_name", "missing_key")
-
-
-def vault_orphans(vault: VaultTables, checked: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """The hash keys that their hub lacks, for the ``checked`` foreign keys or else for all of them."""
-    checked = checked or foreign_keys(vault)
-    held = union_all(pointers(vault[table], {(table, key): key}) for table, key in checked)
-    targets = {key for _, key in checked}
-    hubs = {key: vault[name].select(key).toDF("missing_key") for name, key in HUB_KEYS.items() if key in targets}
-    return orphans(held, union_labelled(hubs, "column_name"))
+def vault_orphans(vault: VaultTables, reported: DataFrame | None = None) -> DataFrame:
+    """The hash keys that their hub lacks, for every foreign key. Those ``reported`` before are checked again."""
+    held = union_all(
+        vault[table].select(F.lit(table), F.lit(key), key).toDF("table_name", "column_name", "missing_key")
+        for table, key in foreign_keys(vault)
+    )
+    hubs = {key: vault[name].select(key).toDF("missing_key") for name, key in HUB_KEYS.items()}
+    return orphans(held, union_labelled(hubs, "column_name"), reported)
 
 
 def replace_vault_tables(draft: Draft, tables: VaultTables, loaded_at: datetime) -> None:
@@ -132,7 +125,9 @@ def rebuild_vault(draft: Draft, loaded_at: datetime) -> None:
     """Replace the whole vault from staging. Links to unknown hubs are kept and reported."""
     people, groups, messages = (draft.read(staging_table(file.table)) for file in CHAT_FILES)
     replace_vault_tables(draft, vault_tables(people, groups, messages), loaded_at)
-    draft.replace(ORPHAN_REPORT, vault_orphans(stored_vault(draft), CROSS_FILE_KEYS))
+    draft.replace(ORPHAN_REPORT, vault_orphans(stored_vault(draft)))
+    for section in (LAST_LINES, STREAMED_PARTS):
+        draft.state(section).clear()
 
 
 def assemble(vault: VaultTables, hub_name: str, *attached: str) -> DataFrame:

@@ -9,11 +9,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse.defaults import AGE_REPORT_YEAR
+from tierhouse.operators.frames import union_labelled
+from tierhouse.operators.vault import SOURCE_LINE
 from tierhouse.plans import vault
 from tierhouse.plans.age_groups import AGE_MART, AGE_MART_INPUTS, BUSIEST_GROUPS, busy_writers, publish_age_groups
-from tierhouse.plans.replay import FULL_BATCH
+from tierhouse.plans.loads import messaging_delta_load
+from tierhouse.plans.replay import FULL_BATCH, extract_time
 from tierhouse.plans.staging import staging_table
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.messaging import CHAT_FILES
@@ -76,3 +80,25 @@ def mart_user_age_groups(
     with warehouse.publishing() as draft:
         publish_age_groups(draft, year, groups)
     return warehouse.read(AGE_MART).orderBy("age_group")
+
+
+def vault_delta_load(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Let the files arrive in batches of ascending lines, and return every stored vault row with its line."""
+    warehouse = scratch_warehouse(spark)
+    files = Extracts(spark, folder).tables(*[file.table for file in CHAT_FILES])
+    extents = {name: lines.agg(F.min("line_no"), F.max("line_no")).fillna(0).first() for name, lines in files.items()}
+    for number in range(batches):
+        arrived = {}
+        for name, (first, last) in extents.items():
+            start, stop = (first + (last - first + 1) * cut // batches for cut in (number, number + 1))
+            arrived[name] = files[name].where(F.col("line_no").between(start, stop - 1))
+        messaging_delta_load(spark, arrived, warehouse.folder.path, extract_time(number + 1))
+
+    def traced(rows: DataFrame) -> DataFrame:
+        # Of a link's two hubs, the line's own comes first in this order.
+        ends = [F.col(key) for key in ("hk_msg_id", "hk_group_id", "hk_person_id") if key in rows.columns]
+        own, linked = [*ends, F.lit(None).cast("string")][:2]
+        return rows.select(SOURCE_LINE, own, linked).toDF("line_no", "hub_key", "linked_key")
+
+    tables = vault.stored_vault(warehouse.snapshot())
+    return union_labelled({name: traced(rows) for name, rows in tables.items()}, "table_name")

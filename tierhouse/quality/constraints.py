@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.hashing import hash_key
 from tierhouse.operators.checks import (
     READABLE_TIME,
     bound_violations,
     fits_type,
     key_violations,
-    orphans,
     rule_violations,
     without_id,
 )
@@ -22,7 +22,9 @@ from tierhouse.sources.change_log import decode_entries, unusable_entries
 from tierhouse.sources.deliveries import TIME_COLUMNS, invalid_deliveries, range_rules, snapshot_deliveries, with_times
 from tierhouse.sources.documents import unreadable_lines
 from tierhouse.sources.extracts import Extracts
-from tierhouse.sources.messaging import CHAT_FILES, GROUPS, PEOPLE
+from tierhouse.sources.messaging import CHAT_FILES, ChatFile
+from tierhouse.storage.parallel import in_parallel
+from tierhouse.storage.scratch import materialize
 
 # The widest amount that downstream databases accept as a tip.
 TIPS_TYPE = "decimal(10,2)"
@@ -65,19 +67,15 @@ def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The hub rows that the vault's links and satellites would point to in vain.
+    """The hub rows that the vault's links and satellites would point to in vain, over all nine references."""
 
-    Only the three foreign keys that cross from one file to another can fail. They are compared as plain ids,
-    and just the missing ones are hashed.
-    """
-    extracts = Extracts(spark, folder)
-    from_messages = {vault.GROUP_OF_MESSAGE: "msg_group_id", vault.SENDER_OF_MESSAGE: "msg_from"}
-    held = vault.pointers(extracts.messages(), from_messages).unionByName(
-        vault.pointers(extracts.groups(), {vault.OWNER_OF_GROUP: "owner_id"})
-    )
-    listed = {"hk_person_id": extracts.table(PEOPLE.table), "hk_group_id": extracts.table(GROUPS.table)}
-    hubs = {key: lines.select("id").distinct().toDF("missing_key") for key, lines in listed.items()}
-    return orphans(held, union_labelled(hubs, "column_name")).withColumn("missing_key", hash_key("missing_key"))
+    def current_keys(file: ChatFile) -> DataFrame:
+        """Stored once for all the tables that are made of them, and without the texts, which no key needs."""
+        lines = Extracts(spark, folder).table(file.table)
+        return materialize(file.current(lines.withColumns(dict.fromkeys(file.max_lengths, F.lit("")))))
+
+    files = in_parallel(spark, [partial(current_keys, file) for file in CHAT_FILES])
+    return vault.vault_orphans(vault.vault_tables(*files))
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,10 @@
-"""CSV files with a header, read by column name and without changing any text."""
+"""CSV files with a header, read by column name and without changing or losing any text."""
 
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -13,52 +12,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierhouse.operators.frames import MissingColumnError, require_columns, union_all
-from tierhouse.operators.numbering import number_in_order
+from tierhouse.operators.frames import require_columns, union_all
+from tierhouse.sources.file_order import number_by_place, place_in_file
+from tierhouse.storage.files import Folder
+from tierhouse.storage.parallel import in_parallel
+from tierhouse.storage.scratch import materialize_measuring
 
 # RFC 4180: quotes are doubled, and white space is data.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# The column that holds the text of a record with too many or too few fields.
+BROKEN = "broken_record"
+STRICT = {
+    "enforceSchema": False,
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": BROKEN,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+
+
+class BrokenFileError(ValueError):
+    """A CSV file cannot be read without guessing where its records or fields end."""
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Null is an empty field and empty text a quoted one."""
     rows.write.options(**DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str], number_as: str | None = None) -> DataFrame:
-    """Read ``columns`` as text from CSV files, each of which may order its columns in its own way.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    number_as: str | None = None,
+    *,
+    keep_broken: bool = False,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Parse CSV files once and return ``columns`` as stored text. Each file may order its columns in its own way.
 
-    Spark applies one header to all files, so files are grouped by their header first. A file that lacks
-    one of the columns raises :class:`MissingColumnError`. With ``number_as``, records are also numbered in
-    file order. Fields may span lines, so a file is the unit of parallelism: deliver large inputs in many.
+    A missing column, or a quote that is never closed, fails the read. So does a record with a wrong number of
+    fields, unless ``keep_broken`` asks for its text in ``broken_record`` and for null in all its columns. With
+    ``number_as``, records are also numbered in file order. Fields that hold ``line_breaks`` make a file the unit
+    of parallelism; without them, large files are split over many tasks.
     """
-    parts = []
-    for header, paths in _paths_by_header(spark, path, columns).items():
+    files, parts = spark.read.text(path).inputFiles(), []
+    for header, paths in _paths_by_header(spark, files).items():
         names = next(csv.reader([header.lstrip(BYTE_ORDER_MARK)]))
         require_columns(names, columns, paths[0])
-        schema = StructType([StructField(name, StringType()) for name in names])
+        schema = StructType([StructField(name, StringType()) for name in (*names, BROKEN)])
         # By default quoted empty text is read as null too. A null marker that no field equals prevents it.
-        reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid4().hex)
-        records = reader.schema(schema).csv(paths)
-        place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("record"))
-        parts.append(records.select(*columns, place.alias("_place")) if number_as else records.select(*columns))
-    rows = union_all(parts)
-    return number_in_order(rows, ["_place"], number_as).drop("_place") if number_as else rows
-
-
-def _paths_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each distinct header with the paths that have it. Single files are named only if their headers differ."""
-    lines = spark.read.text(path)
-    candidates = lines.where(reduce(and_, [F.col("value").contains(name) for name in columns])).select(
-        "value",
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    )
-    files = candidates.groupBy("file_path").agg(F.min_by("value", "place").alias("header")).groupBy("header")
-    counts = dict(files.count().collect())
-    if not counts or sum(counts.values()) < len(lines.inputFiles()):
-        raise MissingColumnError(f"not every file in {path} has a header with {', '.join(columns)}")
-    if len(counts) == 1:
-        return dict.fromkeys(counts, [path])
-    return {header: sorted(map(unquote, names)) for header, names in files.agg(F.collect_list("file_path")).collect()}
+        reader = spark.read.options(**DIALECT, **STRICT, multiLine=line_breaks, nullValue=uuid4().hex)
+        # An open quote swallows the records after it into a broken record or into the last field.
+        swallows = F.coalesce(BROKEN, f"`{names[-1]}`").rlike(rf"[\r\n](?:[^\r\n,]*+,){{{len(names) - 1}}}")
+        fields = [F.when(F.isnull(BROKEN), F.col(name)).alias(name) for name in columns]
+        place = [place_in_file()] if number_as else []
+        parts.append(reader.schema(schema).csv(paths).select(*fields, BROKEN, swallows.alias("_swallows"), *place))
+    if not parts:
+        raise FileNotFoundError(f"{path} holds no file")
+
+    rows = number_by_place(union_all(parts), files, number_as) if number_as else union_all(parts)
+    rows, seen = materialize_measuring(rows, broken=F.count(BROKEN), suspect=F.count_if("_swallows"))
+    if seen["suspect"]:
+        _require_closed_quotes(spark, path)
+    if seen["broken"] and not keep_broken:
+        raise BrokenFileError(f"{seen['broken']} records in {path} have a wrong number of fields")
+    return rows.drop("_swallows") if keep_broken else rows.drop("_swallows", BROKEN)
+
+
+def _paths_by_header(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
+    """Spark applies one header to all files, so they are grouped by their first line. No more of them is read."""
+    paths, groups = [unquote(file) for file in files], defaultdict(list)
+    for path, header in zip(paths, in_parallel(spark, [Folder(spark, path).first_line for path in paths])):
+        groups[header].append(path)
+    return groups
+
+
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
+    unclosed = spark.read.text(path).groupBy("_metadata.file_path").agg(quotes).where("quotes % 2 = 1").first()
+    if unclosed:
+        raise BrokenFileError(f"{unclosed.file_path} has a quote that is never closed")

@@ -7,6 +7,7 @@ fields. ``arrival`` decides between versions whose ``update_time`` is equal.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,15 @@ from tierhouse.functions.json_values import (
     as_export_time,
     as_integer,
     as_list,
+    as_members,
     as_object_id,
     as_string,
     member,
 )
-from tierhouse.operators.numbering import number_in_order
 from tierhouse.operators.parsing import with_parsed_json
+from tierhouse.operators.schemaless import other_arrays
 from tierhouse.operators.versions import latest_per_key
+from tierhouse.sources.file_order import number_by_place, place_in_file
 
 Decoder = Callable[[Column], Column]
 
@@ -77,25 +80,22 @@ COLLECTIONS: dict[str, dict[str, Decoder]] = {
     },
 }
 
-# The collections that arrive as lines of ``doc_exports``. Orders arrive decoded, as ``order_docs``.
+# The collections in ``doc_exports``. Orders come as ``order_exports``, or decoded as ``order_docs``.
 EXPORTED_COLLECTIONS = ("clients", "restaurants")
 
 
 def read_export_files(
-    spark: SparkSession, path: str, collection: str, load_no: int, *, arrays: bool = False, after_line: int = 0
+    spark: SparkSession, path: str, collection: str, load_no: int, *, arrays: bool = False
 ) -> DataFrame:
-    """Read one collection's export files as ``doc_exports`` rows, numbered in file order after ``after_line``.
+    """Read one collection's export files as ``doc_exports`` rows, numbered in file order with gaps.
 
     Files hold one document per line, or with ``arrays`` one JSON array each. Lines split across tasks; an
     array is read by one task, so large exports should use lines.
     """
-    files = spark.read.text(path, wholetext=arrays).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    if arrays:
-        documents = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
-        lines = files.select("file_path", "file_block_start", F.posexplode(documents).alias("pos", "doc"))
-    else:
-        lines = files.withColumnRenamed("value", "doc").withColumn("pos", F.monotonically_increasing_id())
-    return number_in_order(lines, ["file_path", "file_block_start", "pos"], "line_no", after_line).select(
+    files = spark.read.text(path, wholetext=arrays)
+    document = F.explode(F.from_json("value", "array<string>", {"mode": "FAILFAST"})) if arrays else F.col("value")
+    lines = files.select("_metadata", document.alias("doc")).select("doc", place_in_file())
+    return number_by_place(lines, files.inputFiles(), "line_no").select(
         "line_no", F.lit(load_no).alias("load_no"), F.lit(collection).alias("collection_name"), "doc"
     )
 
@@ -110,18 +110,46 @@ def readable_lines(exports: DataFrame) -> DataFrame:
     return parse_lines(exports).where(F.col("doc_id").isNotNull())
 
 
+def _unreadable_reason() -> Column:
+    return F.when(F.col("body").isNull(), "not complete JSON").when(F.col("doc_id").isNull(), "no object id")
+
+
 def unreadable_lines(exports: DataFrame, collections: Collection[str] = EXPORTED_COLLECTIONS) -> DataFrame:
     """The other lines of some collections, each with a ``reason``."""
     lines = parse_lines(exports.where(F.col("collection_name").isin(*collections)))
-    reason = F.when(F.col("body").isNull(), "not complete JSON").otherwise("no object id")
-    return lines.where(F.col("doc_id").isNull()).select(*exports.columns, reason.alias("reason"))
+    return lines.where(F.col("doc_id").isNull()).select(*exports.columns, _unreadable_reason().alias("reason"))
+
+
+@cache
+def _line_columns(declared_as: str | None) -> list[Column]:
+    decoders = COLLECTIONS[declared_as] if declared_as else {"update_time": as_export_time}
+    is_needed = F.isnull("doc_id") | (F.size(other_arrays(as_members(F.col("body")), decoders)) > 0)
+    text = F.when(is_needed, F.col("doc")) if declared_as else F.col("doc")
+    return [*_fields(F.col("body"), decoders), _unreadable_reason().alias("reason"), text.alias("doc")]
+
+
+def decode_lines(exports: DataFrame, collection: str, declared: bool = True) -> DataFrame:
+    """Every line of one collection, decoded in one pass, with a ``reason`` if it is unreadable.
+
+    Its text stays in ``doc`` only where more is to be done with it: if it is unreadable, if it has an array that
+    is not declared, or if the collection is not ``declared`` at all.
+    """
+    lines = parse_lines(exports.where(F.col("collection_name") == collection))
+    columns = _line_columns(collection if declared else None)
+    return lines.select("doc_id", "load_no", F.col("line_no").alias("arrival"), *columns)
 
 
 def decode_collection(exports: DataFrame, collection: str) -> DataFrame:
     """Every readable line of one collection, with wrapped ids and dates reduced to plain values."""
-    return readable_lines(exports.where(F.col("collection_name") == collection)).select(
-        "doc_id", "load_no", F.col("line_no").alias("arrival"), *_fields(F.col("body"), COLLECTIONS[collection])
-    )
+    return decode_lines(exports, collection).where(F.col("doc_id").isNotNull()).drop("reason", "doc")
+
+
+def exported_lines(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """For every collection that the given raw tables supply undecoded, its rows in the shape of ``doc_exports``."""
+    exports = dict.fromkeys(EXPORTED_COLLECTIONS, sources["doc_exports"]) if "doc_exports" in sources else {}
+    if "order_exports" in sources:
+        exports["orders"] = sources["order_exports"].withColumn("collection_name", F.lit("orders"))
+    return {name: lines.where(F.col("collection_name") == name) for name, lines in exports.items()}
 
 
 def order_docs_from_exports(exports: DataFrame) -> DataFrame:

@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.operators.frames import conform
 from tierhouse.operators.versions import newest_snapshot
 from tierhouse.sources.deliveries import snapshot_couriers, snapshot_deliveries, valid_deliveries
 from tierhouse.sources.documents import current_documents, current_orders, decode_collection
 from tierhouse.sources.messaging import GROUPS, MESSAGES, PEOPLE
-from tierhouse.sources.schemas import RAW_TABLES
+from tierhouse.sources.schemas import RAW_TABLES, schema_of
 
 # Raw tables by name.
 Sources = Mapping[str, DataFrame]
 
 
-def read_raw(spark: SparkSession, table: str, location: str) -> DataFrame:
-    """A raw table stored as Parquet, read with its declared schema."""
+def read_raw(
+    spark: SparkSession, table: str, location: str, stored_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A raw table stored as Parquet, read with its declared schema.
+
+    ``stored_names`` maps declared columns to what the files call them. Such files must have every column.
+    """
+    if stored_names:
+        renamed = spark.read.parquet(location).withColumnsRenamed({old: new for new, old in stored_names.items()})
+        return conform(renamed, schema_of(table))
     return spark.read.schema(RAW_TABLES[table]).parquet(location)
 
 
@@ -35,19 +44,23 @@ class Extracts:
     """A folder that holds each raw table as a Parquet file or folder named ``<table>.parquet``.
 
     With ``last_load``, tables that come in numbered loads are seen as they stood after that one.
+    ``file_names`` gives the names of tables that are stored under others, and ``log_columns`` those of the change
+    log's columns.
     """
 
     spark: SparkSession
     folder: str
     last_load: int | None = None
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    log_columns: Mapping[str, str] = field(default_factory=dict)
 
     def location(self, table: str) -> str:
         """Where a raw table is."""
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{self.file_names.get(table, f'{table}.parquet')}"
 
     def table(self, table: str) -> DataFrame:
         """All rows of a raw table."""
-        rows = read_raw(self.spark, table, self.location(table))
+        rows = read_raw(self.spark, table, self.location(table), self.log_columns if table == "change_log" else None)
         if self.last_load is not None and "load_no" in rows.columns:
             return rows.where(rows["load_no"] <= self.last_load)
         return rows

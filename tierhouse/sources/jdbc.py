@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tierhouse.operators.frames import conform
 from tierhouse.sources.schemas import schema_of
@@ -92,10 +92,20 @@ class Database:
             rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
         return conform(rows, schema)
 
-    def read_raw_tables(self, tables: Mapping[str, str]) -> dict[str, DataFrame]:
-        """Read database tables, each mapped to the raw table whose schema it has, keyed by those raw tables."""
-        schemas = {raw: schema_of(raw) for raw in tables.values()}
-        return {raw: self.read_table(table, schemas[raw], schemas[raw].names[0]) for table, raw in tables.items()}
+    def read_raw_tables(
+        self, tables: Mapping[str, str], log_columns: Mapping[str, str] | None = None
+    ) -> dict[str, DataFrame]:
+        """Read database tables, each mapped to the raw table whose schema it has, keyed by those raw tables.
+
+        ``log_columns`` maps columns of the change log to what the database calls them.
+        """
+
+        def read(table: str, raw: str) -> DataFrame:
+            declared, names = schema_of(raw), (log_columns or {}) if raw == "change_log" else {}
+            stored = StructType([StructField(names.get(each.name, each.name), each.dataType) for each in declared])
+            return self.read_table(table, stored, stored.names[0]).toDF(*declared.names)
+
+        return {raw: read(table, raw) for table, raw in tables.items()}
 
     def _key_ranges(self, table: str, key: str) -> list[KeyRange]:
         """Cut a table into at most ``connections`` key ranges of similar size, however its keys are spread.

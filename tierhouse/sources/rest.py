@@ -9,16 +9,22 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from tierhouse.operators.frames import small_frame
+from tierhouse.functions.json_values import as_list, as_members, exact_text, keep_digits
+from tierhouse.functions.pay import read_money
+from tierhouse.operators.frames import project, small_frame
+from tierhouse.operators.parsing import with_parsed_json
+from tierhouse.sources.file_order import place_in_file, with_file_rank
 from tierhouse.sources.schemas import schema_of
 from tierhouse.storage.scratch import materialize
 
-# Each resource's raw table, and the column that the service may also call ``_id``.
+# Each resource's raw table and its id column.
 RESOURCES = {"delivery": ("api_delivery", "delivery_id"), "deliveryman": ("api_deliveryman", "deliveryman_id")}
+# The key under which the service sends that id.
+ID_KEYS = {"delivery": "delivery_id", "deliveryman": "_id"}
 
-RECORD_BITS = 32
+# A page is one string, so it cannot hold more records than this many bits can count.
+RECORD_BITS = 30
 
 
 class UnknownResourceError(LookupError):
@@ -46,32 +52,37 @@ def fetch_pages(spark: SparkSession, urls: Sequence[str], connections: int = 8,
 
 
 def saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses saved as files, as ``page, body``. The first number in a file's name is its page."""
-    page = F.regexp_extract("_metadata.file_name", r"\d{1,9}", 0).try_cast("bigint")
+    """Responses saved as files, as ``page, body``. Pages follow the natural order of the files' names."""
     files = spark.read.text(folder, wholetext=True)
-    return files.select(F.coalesce(page, F.lit(0)).alias("page"), F.col("value").alias("body"))
+    ranked = with_file_rank(files.select("value", place_in_file()), files.inputFiles(), "page")
+    return ranked.select("page", F.col("value").alias("body"))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add each ``body``'s ``elements``, which are null unless it is one complete JSON array."""
+    return with_parsed_json(pages, "elements", "body").withColumn("elements", as_list(F.col("elements")))
 
 
 def page_records(pages: DataFrame, resource: str, load_no: int) -> DataFrame:
-    """Parse a resource's pages into rows of its raw table, matching fields by name.
+    """Parse a resource's pages into the columns of its raw table, as text and matching fields by name.
 
-    Records without a ``record_no`` of their own are numbered by their place in the response. A body that
-    is not a JSON array, such as an error message, fails the job that reads it.
+    No value can spoil its record: numbers keep every digit, and arrays and objects become compact JSON. Records
+    are numbered by page and position. One without an id also keeps its whole ``element``, which need not be an
+    object. A body that is not a JSON array, such as an error message, fails the job that reads it.
     """
     table, id_column = _describe(resource)
-    schema = schema_of(table)
-    sent = StructType([field for field in schema if field.name != "load_no"]).add("_id", "string")
-    body = F.when(F.col("body").rlike(r"\A\s*\["), F.col("body")).otherwise(
-        F.raise_error(F.concat(F.lit(f"{resource} did not answer with a JSON array on page "), "page"))
-    )
-    parsed = F.from_json(body, ArrayType(sent), {"mode": "FAILFAST"})
-    records = pages.select("page", F.posexplode(parsed).alias("pos", "record")).select("page", "pos", "record.*")
-    completed = {
-        "record_no": F.coalesce("record_no", F.shiftleft("page", RECORD_BITS) + F.col("pos")),
-        "load_no": F.lit(load_no),
-        id_column: F.coalesce(id_column, "_id"),
-    }
-    return records.withColumns(completed).select(*schema.names)
+    error = F.raise_error(F.concat(F.lit(f"{resource} did not answer with a JSON array on page "), "page"))
+    kinds = F.transform(F.coalesce("elements", error), lambda element: as_members(element).isNotNull())
+    paired = F.arrays_zip(kinds.alias("is_object"), F.from_json(keep_digits("body"), "array<string>").alias("text"))
+    elements = parse_pages(pages).select("page", F.posexplode(paired).alias("pos", "element"))
+    members = F.when(F.col("element.is_object"), F.from_json("element.text", "map<string,string>"))
+    records = elements.withColumn("members", F.transform_values(members, lambda _, value: exact_text(value)))
+
+    fields = {name: F.try_element_at("members", F.lit(name)) for name in schema_of(table).names}
+    fields[id_column] = F.try_element_at("members", F.lit(ID_KEYS[resource]))
+    fields["element"] = F.when(fields[id_column].isNull(), exact_text(F.col("element.text")))
+    position = F.col("page") * (1 << RECORD_BITS) + F.col("pos")
+    return project(records, fields | {"record_no": position, "load_no": F.lit(load_no)})
 
 
 def read_resource(
@@ -80,14 +91,18 @@ def read_resource(
     """Take one resource's snapshot. ``service`` is an HTTP endpoint, or a folder with a subfolder per resource.
 
     The records are stored at once. A bad response therefore fails here, and later jobs and their retries all
-    see the same snapshot without calling the service again.
+    see the same snapshot without calling the service again. Tips that are whole cents are written with two places.
     """
     _describe(resource)
     if service.startswith(("http://", "https://")):
         responses = fetch_pages(spark, resource_urls(service, resource, pages))
     else:
         responses = saved_pages(spark, f"{service}/{resource}")
-    return materialize(page_records(responses, resource, load_no))
+    records = page_records(responses, resource, load_no)
+    if "tips" in records.columns:
+        in_cents = F.when(F.col("tips").rlike(r"^-?\d+(\.\d\d?)?\z"), read_money("tips").cast("string"))
+        records = records.withColumn("tips", F.coalesce(in_cents, "tips"))
+    return materialize(records)
 
 
 def read_service(spark: SparkSession, service: str, load_no: int = 1, pages: int | None = None) -> dict[str, DataFrame]:

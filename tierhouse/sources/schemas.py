@@ -20,6 +20,8 @@ RAW_TABLES = {
         statuses array<struct<status:string, time:string, order_date:string>>,
         final_status string, update_time timestamp_ntz""",
     "doc_exports": "line_no bigint, load_no int, collection_name string, doc string",
+    "order_exports": "line_no bigint, load_no int, doc string",
+    "api_responses": "response_no bigint, fetch_no int, resource string, status_code int, body string",
     "api_delivery": """
         record_no bigint, load_no int, order_id string, order_date_created string, delivery_id string,
         deliveryman_id string, delivery_address string, delivery_time string, rating int, tips decimal(18,2)""",
@@ -45,6 +47,9 @@ DELIVERY_SOURCES = (
     "api_deliveryman",
 )
 
+# The same with orders as undecoded export lines.
+EXPORT_SOURCES = tuple("order_exports" if table == "order_docs" else table for table in DELIVERY_SOURCES)
+
 
 def schema_of(table: str) -> StructType:
     """The schema of a raw table."""
