@@ -9,7 +9,6 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.landing import arrow_table, delivery, order, raw_frame
@@ -17,9 +16,11 @@ from tierhouse.definitions import defining_sql
 from tierhouse.operators.frames import small_frame
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.loads import reload_star, update_star
+from tierhouse.sources.extracts import Extracts
+from tierhouse.sources.schemas import LOYALTY_TABLES
 from tierhouse.storage.warehouse import Warehouse
 from tierhouse.streaming import queries
-from tierhouse.streaming.sinks import MERGE_FAN_IN, PROGRESS, KeyedTable
+from tierhouse.streaming.sinks import PROGRESS, ChangeTable
 from tierhouse.streaming.vault import MESSAGE_HUB
 
 STREAMED_TABLES = {
@@ -110,20 +111,45 @@ def test_a_reassigned_delivery_takes_its_couriers_month_away(spark, warehouse, t
         assert_same_rows(income, [(courier, 2024, 12, 1, 1000, 50)])
 
 
-def test_merging_small_parts_keeps_updates_and_removals(spark, warehouse):
-    table = KeyedTable("t", "id int, v int", keys=("id",))
-    changes = {
-        1: [(1, 1), (2, 1), (3, 1)],
-        MERGE_FAN_IN: [(1, 2)],
-        MERGE_FAN_IN + 1: [(2, None), (4, 1)],
-        2 * MERGE_FAN_IN: [(4, 2)],
-    }
-    for number, rows in changes.items():
+def test_compacting_a_change_table_keeps_its_rows_and_later_changes_still_win(spark, warehouse):
+    table = ChangeTable("t", "id int, v int", keys=("id",))
+    for number, rows in enumerate([[(1, 1), (2, 1), (3, 1)], [(1, 2)], [(2, None), (4, 1)], [(4, 2)]], start=1):
         with warehouse.publishing() as draft:
-            batch = Batch(number, datetime(2025, 1, 1))
-            table.upsert(draft, small_frame(spark, rows, table.schema), batch, removed=F.isnull("v"))
-    assert warehouse.snapshot().parts("t") == [MERGE_FAN_IN, 2 * MERGE_FAN_IN]
-    assert_same_rows(table.read(warehouse.snapshot()), [(1, 2), (3, 1), (4, 2)])
+            table.write(draft, small_frame(spark, rows, table.schema), Batch(number, datetime(2025, 1, 1)))
+            if number == 2:
+                table.compact(draft)
+    assert warehouse.snapshot().parts("t") == [0, 3, 4]
+    assert_same_rows(table.read(warehouse.snapshot()), [(1, 2), (2, None), (3, 1), (4, 2)])
+
+
+class HidesItsHistory(Warehouse):
+    """Fails any micro-batch that opens a part of a stored table."""
+
+    @contextmanager
+    def publishing(self):
+        with super().publishing() as draft:
+            read = draft.read
+
+            def read_nothing(table, parts=None):
+                assert not (draft.parts(table) if parts is None else parts), f"{table} was read"
+                return read(table, parts)
+
+            draft.read = read_nothing
+            yield draft
+
+
+@pytest.mark.parametrize("name", list(STREAMED_TABLES)[3:])
+def test_a_batch_of_a_later_month_reads_no_stored_history(name, request, side_by_side, spark, tmp_path_factory):
+    def check(name):
+        landing = tmp_path_factory.mktemp(name)
+        deliver(landing, "order_docs", [order("o1")])
+        for number, day in enumerate(["2024-05-15", "2024-08-15"], start=1):
+            deliver(landing, "chat_messages", [post(number, number, "10:00:00") | {"msg_time": day}])
+            deliver(landing, "api_delivery", [delivery(day, "o1", record_no=number, delivery_time=day)])
+            result = getattr(queries, name)(spark, str(landing), HidesItsHistory(spark, str(landing / "warehouse")))
+        assert result.count() == 2
+
+    side_by_side(request, check)
 
 
 def test_streaming_a_missing_table_fails(spark, tmp_path):
@@ -138,12 +164,33 @@ def test_a_stream_with_progress_but_no_checkpoint_refuses_to_start(spark, wareho
         queries.stream_group_activity(spark, empty, warehouse)
 
 
-def test_loads_and_the_document_stream_can_take_turns_on_one_warehouse(spark, warehouse, tmp_path):
-    def orders(name, load_no):
-        return {"order_docs": raw_frame(spark, "order_docs", [order(name, load_no=load_no)])}
+@pytest.mark.parametrize("turns", [("streams", "delta"), ("delta", "streams")])
+def test_loads_and_streams_of_one_landing_stage_every_row_once(turns, request, side_by_side, spark, tmp_path_factory):
+    def check(turns):
+        landing = tmp_path_factory.mktemp("shared")
+        warehouse, extracts = Warehouse(spark, str(landing / "warehouse")), Extracts(spark, str(landing))
+
+        def arrive(load_no, *entries):
+            deliver(landing, "order_docs", [order(f"o{load_no}", load_no=load_no, ordered_dish=[{"id": "d1"}])])
+            columns = ("log_id", "table_name", "log_time", "payload")
+            payload = '{"dish_id": 1, "name": "Soup", "price": 5}'
+            log = [(log_id, table, datetime(2024, 12, day), payload) for log_id, table, day in entries]
+            deliver(landing, "change_log", [dict(zip(columns, entry)) for entry in log])
+
+        arrive(1, (1, "dish", 4))
+        loyalty = {table: raw_frame(spark, table, []) for table in LOYALTY_TABLES.values()}
+        reload_star(warehouse, extracts.tables("order_docs", "change_log") | loyalty, datetime(2024, 12, 5))
+        arrive(2, (2, "dish", 6), (3, "dish", 1), (4, "voucher", 6))
+        for turn in turns:
+            if turn == "delta":
+                update_star(warehouse, extracts.tables("order_docs", "change_log"), datetime(2024, 12, 7))
+            else:
+                queries.stream_documents(spark, str(landing), warehouse)
+                queries.stream_change_log(spark, str(landing), warehouse)
+        for table in ("staging/orders", "staging/orders.ordered_dish"):
+            assert_same_rows(warehouse.read(table).select("doc_id"), zip(["o1", "o2"]))
+        assert_same_rows(warehouse.read("star/dim_orders").select("order_id"), zip(["o1", "o2"]))
+        assert_same_rows(warehouse.read("staging/dish").select("log_id"), zip([1, 2, 3]))
+        assert_same_rows(warehouse.read("quarantine/change_log").select("log_id"), [(4,)])
 
-    reload_star(warehouse, orders("loaded", 1), datetime(2024, 12, 5))
-    deliver(tmp_path, "order_docs", [order("loaded"), order("streamed", load_no=2)])
-    assert queries.stream_documents(spark, str(tmp_path), warehouse).count() == 2
-    update_star(warehouse, orders("added", 3), datetime(2024, 12, 6))
-    assert_same_rows(warehouse.read("star/dim_orders").select("order_id"), zip(["loaded", "streamed", "added"]))
+    side_by_side(request, check)

@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as rows arrive.
 
-No row is ever too late for these jobs, so no watermark could bound what they remember. Where that memory
-grows with the history it is kept in warehouse tables, not in the state store. Each micro-batch writes only
-what it changed.
+What a job must remember is in Spark's state store, where a micro-batch touches only its own keys, and the batch
+writes only what it changed. No row is ever too late for these jobs, so no watermark limits that state.
 """

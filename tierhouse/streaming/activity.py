@@ -2,46 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.plans.batches import Batch
 from tierhouse.sources.messaging import group_posts
-from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import cached
-from tierhouse.storage.warehouse import Draft, Warehouse
-from tierhouse.streaming.sinks import AppendTable, KeyedTable, not_stored, start_stream, within_range_of
+from tierhouse.storage.warehouse import Warehouse
+from tierhouse.streaming.sinks import ChangeTable, start_stream
 
-DAILY_MEMBERS = AppendTable("live/daily_members", "group_id bigint, activity_date date, is_sender boolean, id bigint")
-DAILY_ACTIVITY = KeyedTable(
+DAILY_ACTIVITY = ChangeTable(
     "live/daily_activity",
     "group_id bigint, activity_date date, messages bigint, senders bigint",
     keys=("group_id", "activity_date"),
 )
 
 
-def _count_new_members(draft: Draft, members: DataFrame, batch: Batch) -> None:
-    counted = DAILY_MEMBERS.read(draft).where(within_range_of(members, "activity_date"))
-    with cached(not_stored(members.distinct(), counted, members.columns)) as unseen:
-        increments = unseen.groupBy(*DAILY_ACTIVITY.keys).agg(
-            F.count_if(~F.col("is_sender")).alias("messages"), F.count_if("is_sender").alias("senders")
-        )
-        in_parallel(
-            draft.spark,
-            [
-                partial(DAILY_MEMBERS.append, draft, unseen, batch),
-                partial(DAILY_ACTIVITY.upsert, draft, DAILY_ACTIVITY.plus(draft, increments), batch),
-            ],
-        )
-
-
 def count_group_activity(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep exact numbers of distinct messages and senders per group and day, by counting only unseen ids."""
     ids = F.create_map(F.lit(False), "msg_id", F.lit(True), "msg_from")
     members = group_posts(lines).select(
         "group_id", F.col("msg_time").cast("date").alias("activity_date"), F.explode(ids).alias("is_sender", "id")
     )
-    return start_stream(members.dropna(), warehouse, "group_activity", _count_new_members, interval)
+    unseen = members.dropna().dropDuplicates().groupBy(*DAILY_ACTIVITY.keys)
+    counts = unseen.agg(F.count_if(~F.col("is_sender")).alias("messages"), F.count_if("is_sender").alias("senders"))
+    return start_stream(counts, warehouse, "group_activity", DAILY_ACTIVITY.write, interval)

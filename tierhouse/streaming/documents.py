@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.operators.nesting import normalize
-from tierhouse.operators.versions import latest_per_key
+from tierhouse.operators.versions import latest_per_key, not_stored
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.staging import next_batch_number, stage_tables, staging_table
 from tierhouse.sources.documents import VERSION_KEY, VERSION_ORDER, order_collection
 from tierhouse.storage.scratch import cached
 from tierhouse.storage.warehouse import Draft, Warehouse
-from tierhouse.streaming.sinks import not_stored, start_stream, within_range_of
+from tierhouse.streaming.sinks import start_stream, within_range_of
 
 
 def _stage_new_versions(draft: Draft, order_docs: DataFrame, batch: Batch) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,81 +11,68 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.columns import differs
 from tierhouse.functions.pay import courier_payout, money
 from tierhouse.functions.times import date_parts
-from tierhouse.operators.skew import HotKeys, lookup
-from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.courier_income import COURIER_MONTH
 from tierhouse.sources.deliveries import invalid_reason, with_times
-from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import cached, materialize
+from tierhouse.storage.scratch import materialize_measuring
 from tierhouse.storage.warehouse import Draft, Warehouse
-from tierhouse.streaming.sinks import KeyedTable, start_stream
-
-# What each delivery last contributed to a courier's month; ``share`` is null if it does not count.
-DELIVERY_SHARES = KeyedTable(
-    "live/delivery_shares",
-    """delivery_id string, version struct<load_no:int, record_no:bigint>,
-    share struct<deliveryman_id:string, year:smallint, month:smallint, cost:decimal(18,2), rating:int>""",
-    keys=("delivery_id",),
-)
-RUNNING_INCOME = KeyedTable(
-    "live/courier_income",
-    """deliveryman_id string, year smallint, month smallint, orders_amount bigint, orders_total_cost decimal(18,2),
-    deliveryman_order_income decimal(18,2), cost_count bigint, rating_sum bigint, rating_count bigint""",
-    keys=COURIER_MONTH,
-)
-
-
-def _shares(records: DataFrame, costs: DataFrame) -> DataFrame:
-    identified = records.dropna(subset=["delivery_id"])
-    newest = with_times(latest_per_key(identified, ["delivery_id"], ["load_no", "record_no"]))
-    needed = costs.join(records.select("order_id").distinct(), "order_id", "left_semi")
-    hot = HotKeys.find(records, ["order_id"])
-    priced = lookup(newest, needed, ["order_id"], spread_by=["delivery_id"], how="left", hot=hot)
-    counts = invalid_reason().isNull() & F.col("deliveryman_id").isNotNull() & F.col("has_order")
-    return priced.withColumns(date_parts("delivery_time")).select(
-        "delivery_id",
-        F.struct("load_no", "record_no").alias("version"),
-        F.when(counts, F.struct(*COURIER_MONTH, "cost", "rating")).alias("share"),
-    )
-
-
-def _signed_amounts(changes: DataFrame, share: str, sign: int) -> DataFrame:
-    return (
-        changes.where(F.col(share).isNotNull())
-        .select(f"{share}.*")
-        .select(
-            *COURIER_MONTH,
-            F.lit(sign).alias("orders_amount"),
-            money(F.col("cost") * sign).alias("orders_total_cost"),
-            (F.col("cost").isNotNull().cast("int") * sign).alias("cost_count"),
-            (F.col("rating").cast("bigint") * sign).alias("rating_sum"),
-            (F.col("rating").isNotNull().cast("int") * sign).alias("rating_count"),
-        )
-    )
-
-
-def _update_income(costs: DataFrame, draft: Draft, records: DataFrame, batch: Batch) -> None:
-    shares = _shares(records, costs)
-    before = DELIVERY_SHARES.read(draft, records.select("delivery_id").distinct())
-    paired = shares.join(before.toDF("delivery_id", "old_version", "old_share"), "delivery_id", "left")
-    with cached(paired.where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))) as newer:
-        changed = newer.where(differs("share", "old_share"))
-        increments = _signed_amounts(changed, "share", 1).unionByName(_signed_amounts(changed, "old_share", -1))
-        turnover = F.when(F.col("cost_count") > 0, F.col("orders_total_cost"))
-        totals = RUNNING_INCOME.plus(draft, increments).withColumns(
-            {
-                "orders_total_cost": turnover,
-                "deliveryman_order_income": courier_payout(turnover, F.col("rating_sum"), F.col("rating_count")),
-            }
-        )
-        in_parallel(
-            draft.spark,
-            [
-                partial(DELIVERY_SHARES.upsert, draft, newer, batch),
-                partial(RUNNING_INCOME.upsert, draft, totals, batch, removed=F.col("orders_amount") == 0),
-            ],
-        )
+from tierhouse.streaming.matching import join_to_orders
+from tierhouse.streaming.sinks import start_stream
+from tierhouse.streaming.state import chained_state, improvements
+
+# This copy of the orders belongs to the stream's checkpoint, which names its files.
+ORDER_COSTS = "checkpoints/courier_income_costs"
+RUNNING_INCOME = "live/courier_income"
+
+# Stored beside each courier month's figures, so that changes can be added to them.
+TALLIES = ("cost_count", "rating_sum", "rating_count")
+
+
+def _signed_shares(records: DataFrame) -> DataFrame:
+    """What each changed delivery now contributes, with ``sign`` 1, and what it did before, with -1."""
+    counts = invalid_reason().isNull() & F.col("deliveryman_id").isNotNull()
+    share = F.when(counts, F.struct(*COURIER_MONTH, "order_id", "rating")).alias("share")
+    dated = with_times(records.dropna(subset=["delivery_id"])).withColumns(date_parts("delivery_time"))
+    versions = dated.select("delivery_id", "load_no", "record_no", share)
+    newer = improvements(versions, ["delivery_id"], [F.col("load_no"), F.col("record_no")])
+    signed = F.stack(F.lit(2), F.lit(1), "new.share", F.lit(-1), "old.share").alias("sign", "share")
+    changes = newer.where(differs("new.share", "old.share")).select("new.delivery_id", signed)
+    return changes.select("delivery_id", "sign", "share.*")
+
+
+def _cost_stream(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The orders' costs as a stream that delivers them once, so that the state store can look them up by key."""
+    costs = orders.select("order_id", money("cost").alias("cost"))
+    if not warehouse.folder.exists(f"{ORDER_COSTS}.ready"):
+        attempt = f"{ORDER_COSTS}_{uuid4().hex}"
+        costs.write.parquet(warehouse.folder / attempt)
+        warehouse.folder.create_text(f"{ORDER_COSTS}.ready", attempt)
+    location = warehouse.folder / warehouse.folder.read_text(f"{ORDER_COSTS}.ready")
+    return orders.sparkSession.readStream.schema(costs.schema).parquet(location)
+
+
+def _update_income(draft: Draft, priced: DataFrame, batch: Batch) -> None:
+    """Add signed shares to the totals of their months. No other month is read or written."""
+    sign, month = F.col("sign"), F.col("year").cast("int") * 100 + F.col("month")
+    amounts = {
+        "orders_amount": sign,
+        "orders_total_cost": money(F.col("cost") * sign),
+        "cost_count": F.col("cost").isNotNull().cast("int") * sign,
+        "rating_sum": F.col("rating").cast("bigint") * sign,
+        "rating_count": F.col("rating").isNotNull().cast("int") * sign,
+    }
+    increments = priced.groupBy(*COURIER_MONTH).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    increments, seen = materialize_measuring(increments, months=F.collect_set(month))
+    if draft.has(RUNNING_INCOME):
+        stored = draft.read(RUNNING_INCOME, set(seen["months"]).intersection(draft.parts(RUNNING_INCOME)))
+        increments = increments.unionByName(stored.select(*increments.columns))
+
+    turnover = money(F.when(F.col("cost_count") > 0, F.col("orders_total_cost")))
+    income = courier_payout(turnover, F.col("rating_sum"), F.col("rating_count"))
+    totals = increments.groupBy(*COURIER_MONTH).agg(*[F.sum(name).alias(name) for name in amounts])
+    totals = totals.withColumns({"orders_total_cost": turnover, "deliveryman_order_income": income})
+    only = seen["months"] if draft.has(RUNNING_INCOME) else None
+    draft.replace_split(RUNNING_INCOME, totals.where(F.col("orders_amount") > 0), month, only)
 
 
 def track_courier_income(
@@ -94,7 +81,8 @@ def track_courier_income(
     """Keep monthly courier pay current from streaming delivery records and a static table of ``orders``.
 
     A corrected or reassigned delivery takes back what it contributed before, so only the courier months
-    that a batch touches are recomputed.
+    that a batch touches are written. The orders are read when the stream first starts, and never again.
     """
-    costs = materialize(orders.select("order_id", money("cost").alias("cost"), F.lit(True).alias("has_order")))
-    return start_stream(records, warehouse, "courier_income", partial(_update_income, costs), interval)
+    priced = join_to_orders(_signed_shares(records), records, _cost_stream(orders, warehouse))
+    with chained_state(records.sparkSession):
+        return start_stream(priced, warehouse, "courier_income", _update_income, interval, mode="append")

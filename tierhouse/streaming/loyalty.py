@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.operators.frames import union_all
+from tierhouse.operators.versions import not_stored
 from tierhouse.plans.batches import Batch
-from tierhouse.plans.staging import next_batch_number, stage_log_entries
+from tierhouse.plans.staging import next_batch_number, quarantine_table, stage_log_entries, staging_table
 from tierhouse.sources.change_log import ENTRY_ORDER, logged_rows
+from tierhouse.sources.schemas import LOYALTY_TABLES
 from tierhouse.storage.warehouse import Draft, Warehouse
-from tierhouse.streaming.sinks import KeyedTable, start_stream
+from tierhouse.streaming.sinks import ChangeTable, start_stream, within_range_of
 
-CLIENT_ACCOUNTS = KeyedTable(
+CLIENT_ACCOUNTS = ChangeTable(
     "live/client_accounts",
     """client_id bigint, bonus_balance decimal(10,2), category_id bigint, log_time timestamp_ntz, log_id bigint,
     changes bigint""",
@@ -22,13 +25,16 @@ CLIENT_ACCOUNTS = KeyedTable(
 )
 
 
-def route_change_log(log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append every entry to the staging table it names, or to the quarantine, after any batches already there."""
+def _route_new_entries(draft: Draft, entries: DataFrame, batch: Batch) -> None:
+    tables = [*map(staging_table, LOYALTY_TABLES), quarantine_table("change_log")]
+    if staged := [draft.read(table).select("log_id") for table in tables if draft.has(table)]:
+        entries = not_stored(entries, union_all(staged).where(within_range_of(entries, "log_id")), ["log_id"])
+    stage_log_entries(draft, entries, replace(batch, number=next_batch_number(draft)))
 
-    def route(draft: Draft, entries: DataFrame, batch: Batch) -> None:
-        stage_log_entries(draft, entries, replace(batch, number=next_batch_number(draft)))
 
-    return start_stream(log, warehouse, "change_log", route, interval)
+def route_change_log(log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Append every entry that no load has staged to the table it names, or to the quarantine. None is too late."""
+    return start_stream(log, warehouse, "change_log", _route_new_entries, interval)
 
 
 def upsert_client_accounts(log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -36,4 +42,4 @@ def upsert_client_accounts(log: DataFrame, warehouse: Warehouse, interval: str |
     newest = F.max(F.struct(*ENTRY_ORDER, "bonus_balance", "category_id")).alias("newest")
     accounts = logged_rows(log, "client").groupBy("client_id").agg(newest, F.count("*").alias("changes"))
     changed = accounts.select("client_id", "newest.*", "changes")
-    return start_stream(changed, warehouse, "client_accounts", CLIENT_ACCOUNTS.upsert, interval)
+    return start_stream(changed, warehouse, "client_accounts", CLIENT_ACCOUNTS.write, interval)

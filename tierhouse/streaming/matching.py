@@ -6,43 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.functions.columns import differs
-from tierhouse.operators.frames import union_all
-from tierhouse.operators.skew import lookup
 from tierhouse.plans.batches import Batch
-from tierhouse.storage.scratch import cached
 from tierhouse.storage.warehouse import Draft, Snapshot, Warehouse
-from tierhouse.streaming.sinks import KeyedTable, start_stream
+from tierhouse.streaming.sinks import AppendTable, start_stream
+from tierhouse.streaming.state import chained_state, improvements
 
-SEEN_ORDERS = KeyedTable("live/seen_orders", "order_id string, order_load int", keys=("order_id",))
+PAIRS = AppendTable("live/delivery_pairs", "delivery_id string, order_id string, delivery_load int, order_load int")
 
-# A pair whose ``order_load`` is null is still waiting for its order.
-PAIRS = KeyedTable(
-    "live/delivery_pairs",
-    "delivery_id string, order_id string, delivery_load int, order_load int",
-    keys=("delivery_id", "order_id"),
-)
+# The deliveries of one order are spread over up to this many keys of the state store.
+ORDER_SALTS = 1024
 
 
-def _news(draft: Draft, table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """Of one row per key, those that are new to a table or lower one of its load numbers, with the lowest numbers."""
-    keys = list(table.keys)
-    loads = rows.drop(*keys).columns
-    stored = table.read(draft, rows.select(*keys)).select(*keys, F.struct(*loads).alias("stored"))
-    lowest = rows.join(stored, keys, "left").withColumns({name: F.least(name, f"stored.{name}") for name in loads})
-    return lowest.where(differs(F.struct(*loads), "stored")).drop("stored")
+def join_to_orders(deliveries: DataFrame, records: DataFrame, orders: DataFrame) -> DataFrame:
+    """Join a stream of ``deliveries``, derived from the stream ``records``, to a stream of ``orders``.
+
+    Every delivery is salted, and an order is copied only to the salts that its own records have. An ordinary
+    order therefore stays one row, while the deliveries of a hot one spread over many tasks.
+    """
+    salt = F.pmod(F.xxhash64("delivery_id"), F.lit(ORDER_SALTS))
+    wanted = records.select("order_id", salt.alias("salt")).dropDuplicates()
+    return deliveries.withColumn("salt", salt).join(wanted.join(orders, "order_id"), ["order_id", "salt"]).drop("salt")
+
+
+def _lowest_loads(pairs: DataFrame) -> DataFrame:
+    loads = [F.min(name).alias(name) for name in ("delivery_load", "order_load")]
+    return pairs.groupBy("delivery_id", "order_id").agg(*loads)
 
 
-def _match_arrivals(draft: Draft, arrivals: DataFrame, batch: Batch) -> None:
-    is_order = F.isnull("delivery_id")
-    arrived_orders = arrivals.where(is_order).groupBy("order_id").agg(F.min("order_load").alias("order_load"))
-    with cached(_news(draft, SEEN_ORDERS, arrived_orders)) as new_orders:
-        SEEN_ORDERS.upsert(draft, new_orders, batch)
-        affected = arrivals.where(~is_order).unionByName(PAIRS.read(draft, new_orders.select("order_id")))
-        with cached(affected.groupBy(*PAIRS.keys).agg(F.min("delivery_load").alias("delivery_load"))) as pairs:
-            orders = SEEN_ORDERS.read(draft, pairs.select("order_id").distinct())
-            matched = lookup(pairs, orders, ["order_id"], spread_by=["delivery_id"], how="left")
-            PAIRS.upsert(draft, _news(draft, PAIRS, matched), batch)
+def _store_pairs(draft: Draft, pairs: DataFrame, batch: Batch) -> None:
+    PAIRS.write(draft, _lowest_loads(pairs), batch)
 
 
 def match_deliveries_to_orders(
@@ -50,13 +42,16 @@ def match_deliveries_to_orders(
 ) -> StreamingQuery:
     """Match two streams, whichever side comes first. Deliveries wait for their order as long as it takes.
 
-    A stored match is written again only if an earlier load of either side turns up late.
+    A stored match is written again only if an earlier load of the delivery or another version of the order arrives.
     """
-    deliveries = records.select("delivery_id", "order_id", F.col("load_no").alias("delivery_load")).dropna()
-    orders = order_docs.select("order_id", F.col("load_no").alias("order_load"))
-    return start_stream(union_all([deliveries, orders]), warehouse, "delivery_matches", _match_arrivals, interval)
+    pairs = records.select("delivery_id", "order_id", F.col("load_no").alias("delivery_load")).dropna()
+    earliest = improvements(pairs, ["delivery_id", "order_id"], [F.bitwise_not("delivery_load")]).select("new.*")
+    orders = order_docs.select("order_id", F.col("load_no").alias("order_load")).dropDuplicates()
+    matched = join_to_orders(earliest, pairs, orders)
+    with chained_state(records.sparkSession):
+        return start_stream(matched, warehouse, "delivery_matches", _store_pairs, interval, mode="append")
 
 
 def matches(snapshot: Snapshot) -> DataFrame:
     """Each pair whose order has arrived, with the lowest load in which either side was seen."""
-    return PAIRS.read(snapshot).dropna(subset=["order_load"])
+    return _lowest_loads(PAIRS.read(snapshot))

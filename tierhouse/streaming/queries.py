@@ -63,7 +63,7 @@ def stream_courier_income(spark: SparkSession, folder: str, warehouse: Warehouse
     """Keep running monthly courier pay from delivery records, taking back amounts that are corrected."""
     inputs = (_stream(spark, folder, "api_delivery"), Extracts(spark, folder).orders())
     stored = _catch_up(income.track_courier_income, *inputs, warehouse=warehouse)
-    return income.RUNNING_INCOME.read(stored).drop("cost_count", "rating_sum", "rating_count")
+    return stored.read(income.RUNNING_INCOME).drop(*income.TALLIES)
 
 
 def stream_vault_append(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -81,4 +81,4 @@ def stream_group_activity(spark: SparkSession, folder: str, warehouse: Warehouse
 def stream_chat_sessions(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Split each group's messages into conversations separated by more than thirty quiet minutes."""
     stored = _catch_up(sessions.split_sessions, _stream(spark, folder, "chat_messages"), warehouse=warehouse)
-    return sessions.SESSIONS.read(stored)
+    return sessions.SESSIONS.read(stored).drop("sightings")

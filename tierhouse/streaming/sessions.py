@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.functions.times import EPOCH, moment, seconds_between
-from tierhouse.operators.frames import union_all
+from tierhouse.operators.frames import small_frame, union_all
 from tierhouse.operators.skew import lookup
 from tierhouse.plans.batches import Batch
 from tierhouse.sources.messaging import group_posts
-from tierhouse.storage.scratch import cached
+from tierhouse.storage.merging import apply_changes, month_part
+from tierhouse.storage.parallel import in_parallel
+from tierhouse.storage.scratch import materialize, materialize_measuring
 from tierhouse.storage.warehouse import Draft, Warehouse
-from tierhouse.streaming.sinks import AppendTable, KeyedTable, start_stream, within_range_of
+from tierhouse.streaming.sinks import AppendTable, start_stream
 
 SESSION_GAP_SECONDS = 30 * 60
 
-SLOT_MESSAGES = AppendTable("live/slot_messages", "group_id bigint, slot bigint, msg_id bigint")
-SESSIONS = KeyedTable(
+# Both tables are stored by month: the sessions, and the slots of the few messages that a group has in several.
+SESSIONS = AppendTable(
     "live/chat_sessions",
-    "group_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, messages bigint",
-    keys=("group_id", "session_start"),
+    "group_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, messages bigint, sightings bigint",
 )
+REPEATS = AppendTable("live/repeated_messages", "group_id bigint, slot bigint, msg_id bigint")
+
+# The most slots that a session has covered, which is how far back one may start that a new line belongs to.
+LONGEST = "longest_session"
 
 
 def _slot(time: str) -> Column:
@@ -30,45 +37,87 @@ def _slot(time: str) -> Column:
     return F.floor(seconds_between(moment(EPOCH), time) / SESSION_GAP_SECONDS).cast("bigint")
 
 
+def _month_of(slot: Column) -> Column:
+    return month_part(F.timestamp_add("SECOND", slot * SESSION_GAP_SECONDS, moment(EPOCH)))
+
+
 def _join_spans(spans: DataFrame) -> DataFrame:
-    """Add the ``start`` and ``end`` of the session that each span of a group belongs to, and if it ``changed``."""
+    """Add the ``start``, ``end`` and ``total`` sightings of each span's session, and whether that has ``changed``."""
     timeline = Window.partitionBy("group_id").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(seconds_between(reached, "session_start") > SESSION_GAP_SECONDS, F.lit(True))
     session = Window.partitionBy("group_id", "start")
+    summary = {"end": F.max("session_end"), "total": F.sum("sightings"), "changed": F.max("is_new")}
     return (
         spans.withColumn("opens", opens)
         .withColumn("start", F.max(F.when(F.col("opens"), F.col("session_start"))).over(timeline))
-        .withColumns({"end": F.max("session_end").over(session), "changed": F.max("is_new").over(session)})
+        .withColumns({name: value.over(session) for name, value in summary.items()})
+    )
+
+
+def _update_sessions(draft: Draft, news: DataFrame, batch: Batch) -> None:
+    reach, slot = draft.state(LONGEST).get("slots", 0) + 1, F.col("slot")
+    news = news.groupBy("group_id", "slot", "msg_id").agg(
+        F.min("msg_time").alias("session_start"),
+        F.max("msg_time").alias("session_end"),
+        F.count("is_sighting").alias("sightings"),
+    )
+    news, seen = materialize_measuring(
+        news, months=F.collect_set(F.array(_month_of(slot - reach), _month_of(slot + reach)))
+    )
+
+    def nearby(table: AppendTable) -> DataFrame:
+        months = [part for part in draft.parts(table.name) if any(low <= part <= high for low, high in seen["months"])]
+        return draft.read(table.name, months) if months else small_frame(draft.spark, [], table.schema)
+
+    new_spans = news.where(F.isnull("msg_id")).withColumn("is_new", F.lit(True))
+    old_spans = nearby(SESSIONS).join(new_spans, "group_id", "left_semi").withColumn("is_new", F.lit(False))
+    spans = _join_spans(union_all([new_spans, old_spans])).where("changed")
+    spans, longest = materialize_measuring(spans, slots=F.max(_slot("end") - _slot("start")))
+    draft.state(LONGEST)["slots"] = max(reach - 1, longest["slots"] or 0)
+
+    new_repeats = news.select("group_id", "slot", "msg_id").dropna()
+    repeats = materialize(nearby(REPEATS).unionByName(new_repeats).distinct())
+    absorbed = spans.where(~F.col("is_new") & (F.col("session_start") != F.col("start")))
+    keys, month = ["group_id", "session_start"], month_part("session_start")
+    changes = union_all([_count_messages(spans.where("opens"), repeats), absorbed.select(*keys)])
+    in_parallel(
+        draft.spark,
+        [
+            partial(apply_changes, draft, SESSIONS.name, changes, keys, month, removed=F.isnull("messages")),
+            partial(apply_changes, draft, REPEATS.name, new_repeats, new_repeats.columns, _month_of(slot)),
+        ],
     )
 
 
-def _update_sessions(draft: Draft, posts: DataFrame, batch: Batch) -> None:
-    new_spans = posts.groupBy("group_id", "slot").agg(
-        F.min("msg_time").alias("session_start"), F.max("msg_time").alias("session_end"), F.lit(True).alias("is_new")
+def _count_messages(sessions: DataFrame, repeats: DataFrame) -> DataFrame:
+    """A session's distinct messages are its sightings, less the further ones of messages in several of its slots."""
+    slots = sessions.select("group_id", "start", F.explode(F.sequence(_slot("start"), _slot("end"))).alias("slot"))
+    repeated = lookup(repeats, slots, ["group_id", "slot"], spread_by=["msg_id"]).groupBy("group_id", "start")
+    surplus = repeated.agg((F.count("*") - F.count_distinct("msg_id")).alias("surplus"))
+    return sessions.join(surplus, ["group_id", "start"], "left").select(
+        "group_id",
+        F.col("start").alias("session_start"),
+        F.col("end").alias("session_end"),
+        (F.col("total") - F.zeroifnull("surplus")).alias("messages"),
+        F.col("total").alias("sightings"),
     )
-    old_spans = SESSIONS.read(draft, posts.select("group_id").distinct()).withColumn("is_new", F.lit(False))
-    with cached(posts), cached(_join_spans(union_all([new_spans, old_spans])).where("changed")) as spans:
-        SLOT_MESSAGES.append(draft, posts.drop("msg_time").distinct(), batch)
-        slots = spans.where("opens").select(
-            "group_id", "start", "end", F.explode(F.sequence(_slot("start"), _slot("end"))).alias("slot")
-        )
-        messages = SLOT_MESSAGES.read(draft).where(within_range_of(slots, "slot"))
-        sessions = (
-            lookup(messages, slots, ["group_id", "slot"], spread_by=["msg_id"])
-            .groupBy("group_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"))
-            .agg(F.count_distinct("msg_id").alias("messages"))
-        )
-        absorbed = spans.where(~F.col("is_new") & (F.col("session_start") != F.col("start"))).select(*SESSIONS.keys)
-        SESSIONS.upsert(draft, union_all([sessions, absorbed]), batch, removed=F.col("messages").isNull())
 
 
 def split_sessions(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each group's conversations: runs of messages with no more than thirty quiet minutes between.
 
-    Messages first shrink to one span per half-hour slot, so the work that must follow a group's timeline is
-    bounded by the calendar and not by the group's size. A late line may join two stored sessions; only the
-    sessions that a batch changes are counted and written again.
+    The state store tells when a message is *sighted*, that is seen for the first time in a half-hour slot, and
+    which messages lie in several slots. A batch shrinks to one span per slot, so the work that must follow a
+    group's timeline is bounded by the calendar and not by the group's size. A late line may join two stored
+    sessions; only the months around a batch's lines are read, and no stored message ever is.
     """
-    posts = group_posts(lines).drop("msg_from").withColumn("slot", _slot("msg_time"))
-    return start_stream(posts, warehouse, "chat_sessions", _update_sessions, interval)
+    posts = group_posts(lines).withColumn("slot", _slot("msg_time"))
+    sighted = posts.select("group_id", "slot", "msg_id").dropDuplicates()
+    slots = posts.groupBy("group_id", "msg_id").agg(F.collect_set("slot").alias("slots"))
+    news = [
+        posts.select("group_id", "slot", "msg_time"),
+        sighted.select("group_id", "slot", F.lit(True).alias("is_sighting")),
+        slots.where(F.size("slots") > 1).select("group_id", F.explode("slots").alias("slot"), "msg_id"),
+    ]
+    return start_stream(union_all(news), warehouse, "chat_sessions", _update_sessions, interval)

@@ -17,14 +17,9 @@ from tierhouse.plans.batches import Batch
 from tierhouse.storage.warehouse import Draft, Snapshot, Warehouse
 
 PROGRESS = "stream_progress"
-REMOVED = "_removed"
 WRITTEN_BY = "_batch_no"
 
-# Every 16th batch is stored together with the 15 before it, every 256th with the 255 before, and so on.
-MERGE_FAN_IN = 16
-
 BatchJob = Callable[[Draft, DataFrame, Batch], None]
-Merge = Callable[[DataFrame], DataFrame]
 
 
 def publish_batch(warehouse: Warehouse, name: str, job: BatchJob, rows: DataFrame, batch_id: int) -> None:
@@ -41,7 +36,7 @@ def publish_batch(warehouse: Warehouse, name: str, job: BatchJob, rows: DataFram
 
 
 def start_stream(
-    stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, interval: str | None = None
+    stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, interval: str | None = None, mode: str = "update"
 ) -> StreamingQuery:
     """Run ``job`` on every micro-batch, resuming from the checkpoint that the warehouse keeps under ``name``.
 
@@ -52,7 +47,7 @@ def start_stream(
         raise FileNotFoundError(f"without {warehouse.folder / checkpoint}, new batches would be taken for old ones")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(mode)
         .foreachBatch(lambda rows, batch_id: publish_batch(warehouse, name, job, rows, batch_id))
         .option("checkpointLocation", warehouse.folder / checkpoint)
         .trigger(**trigger)
@@ -65,19 +60,9 @@ def within_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(rows.agg(F.min(column)).scalar(), rows.agg(F.max(column)).scalar())
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key ``stored`` lacks.
-
-    An anti join alone would shuffle the whole table for every micro-batch. Narrowing the table to the batch's
-    keys first lets Spark merely scan it whenever the batch is small.
-    """
-    known = stored.select(*keys).join(rows, list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti")
-
-
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which each micro-batch adds a part. Small parts are merged now and then."""
+    """A table to which each micro-batch adds a part."""
 
     name: str
     schema: str
@@ -86,51 +71,31 @@ class AppendTable:
         """All rows; none before the first batch."""
         return snapshot.read(self.name) if snapshot.has(self.name) else small_frame(snapshot.spark, [], self.schema)
 
-    def append(self, draft: Draft, rows: DataFrame, batch: Batch, merge: Merge | None = None) -> None:
-        """Add a batch's rows. When parts are merged, ``merge`` may shrink their combined rows."""
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
-        span = 1
-        while batch.number % (span * MERGE_FAN_IN) == 0:
-            span *= MERGE_FAN_IN
-        recent = [part for part in draft.parts(self.name) if part > batch.number - span]
-        if recent:
-            combined = draft.read(self.name, recent).unionByName(rows)
-            rows = merge(combined) if merge else combined.hint("rebalance")
-        draft.replace_parts(self.name, rows, batch.number, absorbing=recent)
+    def write(self, draft: Draft, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch's rows."""
+        draft.append(self.name, self._typed(rows), max(draft.parts(self.name), default=0) + 1)
+
+    def compact(self, draft: Draft) -> None:
+        """Store the table as one part. Run it now and then, between a stream's runs."""
+        draft.replace(self.name, self.read(draft))
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key. Batches append the rows they change, and readers take each key's newest."""
+class ChangeTable(AppendTable):
+    """The result of a streaming aggregation. Batches append the rows they change, and each key's newest counts."""
 
-    name: str
-    schema: str
     keys: Sequence[str]
 
-    @property
-    def _changes(self) -> AppendTable:
-        return AppendTable(self.name, f"{self.schema}, {REMOVED} boolean, {WRITTEN_BY} bigint")
-
-    def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` on its (key) columns."""
-        rows = self._changes.read(snapshot)
-        columns = rows.drop(REMOVED, WRITTEN_BY).columns
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current row of every key."""
+        rows = super().read(snapshot)
         if len(snapshot.parts(self.name)) > 1:
-            rows = self._newest(rows)
-        return rows.where(~F.col(REMOVED)).select(*columns)
-
-    def upsert(self, draft: Draft, rows: DataFrame, batch: Batch, removed: Column | None = None) -> None:
-        """Store at most one row per key. Where ``removed`` is true, the key is deleted instead."""
-        flags = {REMOVED: F.lit(False) if removed is None else removed, WRITTEN_BY: F.lit(batch.number)}
-        self._changes.append(draft, rows.withColumns(flags), batch, merge=self._newest)
-
-    def plus(self, snapshot: Snapshot, increments: DataFrame) -> DataFrame:
-        """The new totals of the keys in ``increments``, whose other columns are amounts to add."""
-        amounts = [name for name in increments.columns if name not in self.keys]
-        stored = self.read(snapshot, increments.select(*self.keys).distinct()).select(*increments.columns)
-        return stored.unionByName(increments).groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in amounts])
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [WRITTEN_BY])
+            rows = latest_per_key(rows, self.keys, [WRITTEN_BY])
+        return rows.drop(WRITTEN_BY)
+
+    def write(self, draft: Draft, rows: DataFrame, batch: Batch) -> None:
+        """Add at most one row per key."""
+        draft.append(self.name, self._typed(rows).withColumn(WRITTEN_BY, F.lit(batch.number)), batch.number)

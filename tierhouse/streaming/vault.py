@@ -5,36 +5,46 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.operators.vault import stamp_lineage
+from tierhouse.operators.versions import not_stored
 from tierhouse.plans.batches import Batch
-from tierhouse.plans.vault import VAULT, message_keys
+from tierhouse.plans.vault import STREAMED_PARTS, VAULT, message_keys
 from tierhouse.sources.messaging import MESSAGES
 from tierhouse.storage.parallel import in_parallel
+from tierhouse.storage.scratch import materialize
 from tierhouse.storage.warehouse import Draft, Warehouse
-from tierhouse.streaming.sinks import AppendTable, not_stored, start_stream
+from tierhouse.streaming.sinks import AppendTable, start_stream
 
 LINEAGE = "source string, load_date timestamp_ntz"
 MESSAGE_HUB = AppendTable(f"{VAULT}h_chats", f"hk_msg_id string, msg_id string, msg_time timestamp_ntz, {LINEAGE}")
 GROUP_LINK = AppendTable(f"{VAULT}l_groups", f"hk_l_group_id string, hk_group_id string, hk_msg_id string, {LINEAGE}")
 
 
-def _append_unseen_keys(draft: Draft, lines: DataFrame, batch: Batch) -> None:
-    def append(table: AppendTable, rows: DataFrame) -> None:
-        unseen = not_stored(rows, table.read(draft), rows.columns[:1])
-        table.append(draft, stamp_lineage(unseen, batch.loaded_at), batch)
+def _append_unseen_keys(draft: Draft, firsts: DataFrame, batch: Batch) -> None:
+    firsts = materialize(firsts)
 
-    memberships = MESSAGES.typed(lines).dropDuplicates(["msg_id", "msg_group_id"])
-    in_parallel(
-        draft.spark,
-        [
-            partial(append, MESSAGE_HUB, message_keys(MESSAGES.current(lines))["h_chats"]),
-            partial(append, GROUP_LINK, message_keys(memberships)["l_groups"]),
-        ],
-    )
+    def append(table: AppendTable, lines: DataFrame) -> None:
+        rows = message_keys(lines)[table.name.removeprefix(VAULT)]
+        streamed = draft.state(STREAMED_PARTS).setdefault(table.name, [])
+        if loaded := set(draft.parts(table.name)).difference(streamed):
+            rows = not_stored(rows, draft.read(table.name, loaded), rows.columns[:1])
+        table.write(draft, stamp_lineage(rows, batch.loaded_at), batch)
+        streamed.extend(draft.written_parts(table.name))
+
+    for_hub, for_link = firsts.where(F.isnull("msg_group_id")), firsts.dropna(subset=["msg_group_id"])
+    in_parallel(draft.spark, [partial(append, MESSAGE_HUB, for_hub), partial(append, GROUP_LINK, for_link)])
 
 
 def grow_vault(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Add to the message hub and the group link the keys that the vault lacks, however it was first loaded."""
-    return start_stream(lines, warehouse, "message_vault", _append_unseen_keys, interval)
+    """Add to the message hub and the group link the keys that the vault lacks, however it was first loaded.
+
+    The state store knows the keys that the stream has seen, so only what loads put in the vault is looked up there.
+    """
+    messages = MESSAGES.typed(lines).dropna(subset=["msg_id"]).drop("line_no", "msg_to", "text_message")
+    # A line counts once with its group, for the link, and once without, for the hub.
+    both = messages.withColumn("msg_group_id", F.explode(F.array(F.lit(None), "msg_group_id")))
+    firsts = both.dropDuplicates(["msg_id", "msg_group_id"])
+    return start_stream(firsts, warehouse, "message_vault", _append_unseen_keys, interval)
