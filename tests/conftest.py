@@ -17,6 +17,8 @@ from tierhouse.storage.warehouse import Warehouse
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
+    # Otherwise hundreds of tiny state stores reserve gigabytes of disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Many short jobs finish sooner without the optimizing compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
@@ -39,13 +41,20 @@ def harsh(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_sample(samples: str) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample(samples: str) -> str:
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -8,13 +8,19 @@ import pkgutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import tierhouse
 from tests.comparison import assert_matches_sql
 from tests.landing import write_landing
 from tierhouse.definitions import SHARED_VIEWS, defining_sql
+from tierhouse.storage.scratch import materialize
 
-MODULES = [importlib.import_module(module.name) for module in pkgutil.walk_packages(tierhouse.__path__, "tierhouse.")]
+MODULES = [
+    importlib.import_module(module.name)
+    for folder in sorted(Path(tierhouse.__file__).parent.glob("*/sql"))
+    for module in pkgutil.iter_modules([str(folder.parent)], f"tierhouse.{folder.parent.name}.")
+]
 QUERIES = {
     name: function
     for module in MODULES
@@ -30,23 +36,50 @@ FREE_COLUMNS = {
     "capture_changes": ["row_image"],
 }
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+CHECK_WRITES = "spark.tierhouse.tests.checkWrites"
+
+
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """A session in which the plan of every table and intermediate result is checked before it is written."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        if writer._spark.conf.get(CHECK_WRITES, None):
+            assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    session = spark.newSession()
+    session.conf.set(CHECK_WRITES, "true")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield session
 
 
 def check_query(session, folder, name):
     result = QUERIES[name](session, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
     assert_matches_sql(result, folder, defining_sql(QUERIES[name]), FREE_COLUMNS.get(name, ()))
 
 
+def test_an_unscalable_plan_is_noticed_behind_a_stored_result(checked_writes):
+    with pytest.raises(AssertionError):
+        materialize(checked_writes.range(2).crossJoin(checked_writes.range(2).toDF("other")))
+
+
 def test_every_statement_belongs_to_a_query():
     statements = {path.stem for path in Path(tierhouse.__file__).parent.rglob("*.sql") if path != SHARED_VIEWS}
     assert statements == set(QUERIES)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample(name, request, side_by_side, spark, sample):
-    side_by_side(request, lambda name: check_query(spark, sample, name))
+def test_on_the_sample(name, request, side_by_side, checked_writes, sample):
+    side_by_side(request, lambda name: check_query(checked_writes, sample, name))
 
 
 @pytest.mark.parametrize("name", QUERIES)
