@@ -63,7 +63,8 @@ def odd_tables() -> dict[str, list[dict]]:
     texts += [f"{item} {item}", "to be, or NOT", "ha " * 400, "ha " * 77 + "ho", "a" * 3_000, "a" * 70, "# | <b> " * 30]
     texts += [(prose(rng, 9) + "\n") * 3 + prose(rng, 70), prose(rng, 170_000) + " " + passage, "ab" * 20_000]
     texts += [f"{prose(rng, 25)} one short phrase that many of them share {prose(rng, 6)}" for _ in range(60)]
-    texts += [f"Home\n\n{prose(rng, 40)}\n  All rights are reserved by the made-up owner of this site " for _ in range(30)]
+    footer = "All rights are reserved by the made-up owner of this site"
+    texts += [f"Home\n\n{prose(rng, 40)}\n  {footer} " for _ in range(30)]
     docs = [{"text": text, "lang": "en", "source": rng.choice(["a", "a", "b", None])} for text in texts]
     docs += [{"text": prose(rng, 60, "de"), "lang": rng.choice(["de", "de", None]), "source": "b"} for _ in range(20)]
     docs = [{"doc_id": 3 * number - 9, **row} for number, row in enumerate(docs)]
@@ -71,8 +72,8 @@ def odd_tables() -> dict[str, list[dict]]:
     docs += [docs[8] | {"doc_id": 2**62}]
     rng.shuffle(docs)
 
-    items = [(2, item), (2, item), (10, item[20:]), (3, "Be or not"), (4, None), (5, "?!"), (6, "ha " * 15), (7, "TAIL")]
-    items.append((None, "two words"))
+    items = [(2, item), (2, item), (10, item[20:]), (3, "Be or not"), (4, None), (5, "?!"), (6, "ha " * 15)]
+    items += [(7, "TAIL"), (None, "two words")]
     pages = [
         {"page_id": number, "url": "HTTP://me@Shop.Example.com:80/a", "html": f"<nav>Menu</nav><p>{prose(rng, 30)}"}
         for number in range(6)

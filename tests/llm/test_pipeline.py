@@ -10,7 +10,7 @@ from tierhouse.llm.corpus import read_table
 from tierhouse.storage.scratch import materialize
 
 
-def every_stages_decisions_take_effect(session, folder):
+def every_stage_takes_effect(session, folder):
     docs, texts, kept = read_table(session, folder, "documents"), read_texts(folder), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.dtypes, materialize(stage(session, docs, folder))
@@ -25,7 +25,7 @@ def every_stages_decisions_take_effect(session, folder):
     assert {row.source for row in stripped.values() if "All rights" in row.text} == {None}
     copies = {key for key, text in texts.items() if text.lower().split() == texts[2**62].split()}
     assert len(copies) > 3 and copies & unique.keys() == {min(copies)}
-    (leaked,) = [key for key, text in texts.items() if len(text.split()) == 60 and text.split()[:30] == text.split()[30:]]
+    (leaked,) = [key for key, text in texts.items() if text.strip() and text.split()[:30] == text.split()[30:]]
     assert leaked in unique and leaked not in clean
     assert {key for key, text in texts.items() if "short phrase" in text or "All rights" in text} <= clean.keys()
     assert {piece.doc_id for piece in corpus_pipeline.pack_documents(session, docs, folder).collect()} == clean.keys()
@@ -35,6 +35,6 @@ def nothing_is_packed(session, folder):
     assert corpus_pipeline.run(session, folder).collect() == []
 
 
-@pytest.mark.parametrize(("corpus", "check"), [("odd", every_stages_decisions_take_effect), ("empty", nothing_is_packed)])
+@pytest.mark.parametrize(("corpus", "check"), [("odd", every_stage_takes_effect), ("empty", nothing_is_packed)])
 def test_the_pipeline(corpus, check, request, side_by_side, corpora):
     side_by_side(request, lambda corpus, check: check(*corpora[corpus]))
