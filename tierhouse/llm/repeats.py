@@ -3,7 +3,7 @@
 A corpus has about as many fingerprints as words, so they are shuffled as packed arrays, one row per batch and hash
 range. Each batch is judged on its own first, and only the first document's occurrences of a fingerprint travel on
 to its hash range. The rest are settled and spread by document, so a passage that most documents share sends its
-range no more than a partial aggregate would.
+range no more than a partial aggregate would. The documents must reach a retried task in the same order.
 """
 
 from __future__ import annotations

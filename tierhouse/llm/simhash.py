@@ -52,7 +52,9 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, segments: int =
         raise ValueError("there must be 2 to 64 segments, and the distance cannot be negative")
     prints = materialize(prints.select("doc_id", "fingerprint"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    linked = connected_components(_links(distinct, max_distance, segments)).toDF("fingerprint", "component")
+    # A retried task may choose other links for the same groups, so they are stored before they are shuffled.
+    links = materialize(_links(distinct, max_distance, segments))
+    linked = connected_components(links).toDF("fingerprint", "component")
     members = materialize(linked.join(distinct, "fingerprint"))
     names = members.groupBy("component").agg(F.min("first").alias("smallest"))
     named = salted_join(members, names, ["component"], spread_by="fingerprint").select("fingerprint", "smallest")

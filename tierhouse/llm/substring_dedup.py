@@ -46,11 +46,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 50, doublings: int = 2)
     anchors = 2 * words / (window - lengths[-2] + 2)
 
     # All levels are one plan, so that they share one shuffle of the texts. Each reads only the documents in which
-    # a candidate survived, and adaptive execution drops the levels after one that leaves none.
+    # a candidate survived, and adaptive execution drops the levels after one that leaves none. Merge joins keep the
+    # documents sorted, so that a task that is run again forms the same batches.
     candidates = docs.join(copies, "doc_id", "left_anti")
     for level in range(doublings):
         survivors = shared_hashes(candidates, partial(_anchor_windows, lengths=lengths, level=level), anchors)
-        candidates = docs.join(survivors, "doc_id")
+        candidates = docs.join(survivors.hint("merge"), "doc_id")
     repeats = seen_earlier(candidates, partial(_whole_windows, lengths=lengths), words)
 
     marked = docs.join(repeats, "doc_id", "left").join(copies, "doc_id", "left")

@@ -62,16 +62,17 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = id_and_text(docs)
     copies, size = find_copies(docs)
 
-    # Everything from here on is one plan, so that the joins share one shuffle of the texts.
+    # Everything from here on is one plan, so that the joins share one shuffle of the texts. What a task sends where
+    # depends on its batches, so its input is sorted: a task that is run again must repeat its output.
     originals = docs.join(copies, "doc_id", "left_anti")
     seeds = shared_hashes(originals, partial(_seeds, length=length), 2 * size / (length - _seed_length(length) + 2))
     segments = map_batches(
-        docs.join(seeds, "doc_id"),
+        docs.join(seeds.hint("merge"), "doc_id"),
         partial(_deal_segments, length=length),
         "route bigint, is_split boolean, doc_id bigint, starts array<int>, size int, text binary",
     )
     findings = map_texts(
-        segments.repartition("route").sortWithinPartitions("route"),
+        segments.repartition("route").sortWithinPartitions("route", "doc_id", "starts"),
         partial(_compare_suffixes, length=length),
         "doc_id bigint, starts array<int>, offset int, size int, open_string binary",
     )
