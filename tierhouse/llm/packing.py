@@ -7,11 +7,12 @@ places in those patterns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +20,7 @@ from tokenizers import Tokenizer
 from tierhouse.llm.arrays import bounds_of
 from tierhouse.llm.corpus import Columns, id_and_text, map_texts
 from tierhouse.llm.cutting_stock import length_classes, plan_patterns
+from tierhouse.llm.texts import AS_WRITTEN, Texts, Words
 from tierhouse.operators.numbering import number_in_order
 from tierhouse.storage.scratch import materialize
 
@@ -26,10 +28,14 @@ from tierhouse.storage.scratch import materialize
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-# Each worker process remembers the ids of this many short words, in about 80 MB.
-REMEMBERED_WORDS = 600_000
+# Large batches repeat more words, so fewer are looked up.
+ENCODING_BYTES = 4 << 20
+# Each worker process remembers the ids of this many short words, in about 160 MB.
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_WORD_BYTES = 32
-WHITESPACE_PROBE = " It's  a\ttest,\n\n1 2\r\n- é ."
+WORDS_PER_CALL = 100
+SEPARATOR_WORD = b" \x01 "
+WHITESPACE_PROBE = " It's  a\ttest,\n\n1 2\r\n- é .".encode()
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -43,33 +49,53 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     def encode_batch(batch: pa.RecordBatch) -> Columns:
         # A worker keeps a broadcast value from task to task, and with it the encoder's memory.
         state = per_worker.value
-        if "encode" not in state:
-            state["encode"] = _encoder(Tokenizer.from_str(state["definition"]))
-        texts = batch["text"].cast(pa.binary()).to_pylist()
-        return {"doc_id": batch["doc_id"], "ids": [state["encode"](text) + end for text in texts]}
-
-    return map_texts(id_and_text(docs), encode_batch, "doc_id bigint, ids binary")
-
-
-def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from text to ids. A tokenizer that drops white space is asked once per distinct word."""
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    class Remembered(dict):
-        def __missing__(self, word: bytes) -> bytes:
-            ids = encode(word)
-            if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_BYTES:
-                self[word] = ids
-            return ids
-
-    def encode_words(text: bytes) -> bytes:
-        return b"".join(map(remembered.__getitem__, text.split()))
-
-    remembered, probe = Remembered(), WHITESPACE_PROBE.encode()
-    return encode_words if encode_words(probe) == encode(probe) else encode
+        if "encoder" not in state:
+            state["encoder"] = _Encoder(state["definition"])
+        ids = state["encoder"].encode_texts(batch["text"])
+        return {"doc_id": batch["doc_id"], "ids": pc.binary_join_element_wise(ids, end, b"")}
+
+    return map_texts(id_and_text(docs), encode_batch, "doc_id bigint, ids binary", ENCODING_BYTES)
+
+
+class _Encoder:
+    """Turns texts into ids. A tokenizer that drops white space is asked only about the words it has not yet seen."""
+
+    def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._remembered = Tokenizer.from_str(definition), {}
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._separator = self._encode(SEPARATOR_WORD)
+        self._by_word = b"".join(map(self._encode, WHITESPACE_PROBE.split())) == self._encode(WHITESPACE_PROBE)
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as a binary column."""
+        if not self._by_word:
+            return pa.array(map(self._encode, texts.cast(pa.binary()).to_pylist()), pa.binary())
+        words = Words.of(texts, AS_WRITTEN)
+        coded = words.to_arrow().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
+        unseen = np.flatnonzero(np.equal(ids, None))
+        for start in range(0, len(unseen), WORDS_PER_CALL):
+            chosen = unseen[start : start + WORDS_PER_CALL]
+            ids[chosen] = self._learn(distinct[chosen])
+        joined = Texts.of(pa.array(ids, pa.binary()).take(coded.indices))
+        return Texts(joined.data, joined.bounds[words.bounds]).to_arrow()
+
+    def _learn(self, words: np.ndarray) -> np.ndarray:
+        """Encode words in one call, with a separator between them; one by one if that leaves their ends in doubt."""
+        ids = self._encode(SEPARATOR_WORD.join(words)).split(self._separator) if self._separator else []
+        if len(ids) != len(words) or any(len(part) % ID_BYTES for part in ids):
+            ids = list(map(self._encode, words))
+        if len(self._remembered) < REMEMBERED_WORDS:
+            self._remembered.update(pair for pair in zip(words, ids) if len(pair[0]) <= REMEMBERED_WORD_BYTES)
+        return np.array(ids, object)
+
+    def _encode(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
 
 def pack(tokenized: DataFrame, capacity: int = 2048, classes: int = 256, min_fill: float = 0.95) -> DataFrame:
