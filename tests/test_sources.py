@@ -6,6 +6,7 @@ import json
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -168,3 +169,13 @@ def test_rows_that_a_retried_task_inserted_twice_are_published_once(spark):
     with default_database(spark) as database:
         LosesAnExecutor(spark, database.url).replace_rows("numbers", spark.range(5))
         assert_same_rows(database.read_table("numbers", spark.range(0).schema, "id"), spark.range(5))
+
+
+def test_a_shared_database_is_refused_unless_the_jvm_runs_in_utc(spark, request):
+    zones = spark._jvm.java.util.TimeZone
+    request.addfinalizer(partial(zones.setDefault, zones.getDefault()))
+    zones.setDefault(zones.getTimeZone("Etc/UTC"))
+    Database(spark, "jdbc:postgresql://db.example/loyalty")
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    with pytest.raises(RuntimeError, match="UTC"):
+        Database(spark, "jdbc:postgresql://db.example/loyalty")

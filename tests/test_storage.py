@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import Iterations, materialize_measuring, shared_folder
+from tierhouse.storage.scratch import Iterations, materialize, materialize_measuring, scratch_scope, shared_folder
 from tierhouse.storage.warehouse import MissingTableError, Warehouse
 
 
@@ -96,3 +96,11 @@ def test_an_iteration_frees_the_files_of_the_one_before(spark):
     second, seen = states.store(first.where("id > 0"), left=F.count("*"))
     assert files and not any(file.exists() for file in files)
     assert second.count() == seen["left"] == 2
+
+
+def test_a_scope_frees_what_its_threads_stored_and_nothing_else(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = in_parallel(spark, [lambda: materialize(spark.range(1))])
+        files = [Path(urlparse(file).path) for file in inside.inputFiles()]
+    assert files and not any(file.exists() for file in files) and outside.count() == 1

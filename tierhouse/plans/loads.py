@@ -22,6 +22,7 @@ from tierhouse.plans.vault_delta import extend_vault
 from tierhouse.plans.watermarks import MissingMarkError
 from tierhouse.sources.extracts import Extracts, Sources, open_sources
 from tierhouse.sources.schemas import EXPORT_SOURCES
+from tierhouse.storage.scratch import scratch_scope
 from tierhouse.storage.warehouse import Draft, Snapshot, Warehouse
 
 LAST_RUN = "last_delivery_run"
@@ -40,7 +41,7 @@ def _stage_run(draft: Draft, sources: Sources, batch: Batch) -> None:
 def reload_star(warehouse: Warehouse, sources: Sources, loaded_at: datetime) -> None:
     """Replace staging and the star together, so that no delta can meet new staging beside an old star."""
     loaded_at = as_utc(loaded_at)
-    with warehouse.publishing() as draft:
+    with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
         last = _last_run(draft)
         number = last.number if last and last.loaded_at == loaded_at else next_batch_number(draft)
         _stage_run(draft, sources, Batch(number, loaded_at, full=True))
@@ -50,13 +51,13 @@ def reload_star(warehouse: Warehouse, sources: Sources, loaded_at: datetime) ->
 def update_star(warehouse: Warehouse, sources: Sources, loaded_at: datetime) -> None:
     """Stage what changed, unless this load or a later one already did, and promote all pending batches."""
     loaded_at = as_utc(loaded_at)
-    with warehouse.publishing() as draft:
+    with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
         last = _last_run(draft)
         if last is None:
             raise MissingMarkError(f"{warehouse.folder.path} has had no full load")
         if loaded_at > last.loaded_at:
             _stage_run(draft, sources, Batch(next_batch_number(draft), loaded_at))
-    with warehouse.publishing() as draft:
+    with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
         promote_pending(draft)
 
 
@@ -115,7 +116,7 @@ def messaging_full_load(
 ) -> DataFrame:
     """Load the messaging warehouse from its CSV files and return the published age mart."""
     warehouse = Warehouse(spark, warehouse_folder)
-    with warehouse.publishing() as draft:
+    with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
         stage_chat_files(draft, files, Batch(1, loaded_at, full=True))
         rebuild_vault(draft, loaded_at)
     with warehouse.publishing() as draft:
@@ -128,6 +129,6 @@ def messaging_delta_load(
 ) -> DataFrame:
     """Add newly arrived lines of the three messaging files to the vault, and return its report of orphans."""
     warehouse = Warehouse(spark, warehouse_folder)
-    with warehouse.publishing() as draft:
+    with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
         extend_vault(draft, open_sources(spark, sources), loaded_at)
     return warehouse.read(ORPHAN_REPORT)

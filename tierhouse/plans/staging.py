@@ -21,7 +21,7 @@ from tierhouse.operators.checks import bound_violations, fits_type, without_id
 from tierhouse.operators.frames import as_text, union_all
 from tierhouse.operators.nesting import normalize
 from tierhouse.operators.schemaless import child_records
-from tierhouse.operators.versions import after_mark, latest_per_key, newest_snapshot
+from tierhouse.operators.versions import after_mark, latest_per_key
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.watermarks import (
     LOG_SOURCES,
@@ -54,6 +54,8 @@ UNREADABLE_LINES = "quarantine/doc_exports"
 
 # For each collection, the newest extract that a load has read.
 LAST_LOADS = "last_loads"
+# The collections of which a stream has staged versions, which may lie beyond the mark.
+STREAMED = "streamed_collections"
 
 # These columns say where a row came from, and stay numbers.
 POSITIONS = ("load_no", "arrival", "pos", "record_no", "log_id")
@@ -127,11 +129,12 @@ def stage_log_changes(draft: Draft, log: DataFrame, batch: Batch) -> None:
 
 
 def new_versions(draft: Draft, source: str, documents: DataFrame, batch: Batch) -> tuple[DataFrame, dict[str, Any]]:
-    """Store once the versions of a collection that a batch is to stage, and move the source's mark past them.
+    """Store once the versions of a collection that a batch is to stage.
 
     For a full batch these are the current documents. For any other they are those updated after the mark that no
     stream has staged yet, and extracts before the last one seen are not even read. Lines without a ``doc_id`` all
-    pass. Also returns the numbers of ``versions``, of ``rejected`` lines and of versions ``with_text``.
+    pass. Also returns what :func:`mark_staged` needs, and the numbers of ``versions``, of ``rejected`` lines and of
+    versions ``with_text``.
     """
     is_rejected, mark, last_load = F.isnull("doc_id"), None, None
     if not batch.full:
@@ -141,20 +144,23 @@ def new_versions(draft: Draft, source: str, documents: DataFrame, batch: Batch)
             documents = documents.where(F.col("load_no") >= last_load)
     keys = [*(["doc_id"] if batch.full else VERSION_KEY), F.when(is_rejected, F.col("arrival"))]
     versions = latest_per_key(documents, keys, VERSION_ORDER)
-    if not batch.full and draft.has(staging_table(source)):
+    if not batch.full and source in draft.state(STREAMED):
         streamed = draft.read(staging_table(source)).where(after_mark("update_time", mark))
         versions = versions.join(streamed, list(VERSION_KEY), "left_anti")
-    versions, seen = materialize_measuring(
+    return materialize_measuring(
         versions,
-        newest=time_text(F.max(F.when(~is_rejected, F.col("update_time")))),
+        mark=time_text(F.greatest(F.max(F.when(~is_rejected, F.col("update_time"))), moment(mark))),
         last_load=F.greatest(F.max("load_no"), F.lit(last_load)),
         versions=F.count("doc_id"),
         rejected=F.count_if(is_rejected),
         with_text=F.count_if(~is_rejected & (F.col("doc").isNotNull() if "doc" in versions.columns else F.lit(False))),
     )
-    set_mark(draft, source, datetime.fromisoformat(seen["newest"]) if seen["newest"] else mark)
+
+
+def mark_staged(draft: Draft, source: str, seen: Mapping[str, Any]) -> None:
+    """Move a source's mark past its :func:`new_versions`."""
+    set_mark(draft, source, datetime.fromisoformat(seen["mark"]) if seen["mark"] else None)
     draft.state(LAST_LOADS)[source] = seen["last_load"]
-    return versions, seen
 
 
 def stage_collection(draft: Draft, name: str, documents: DataFrame, batch: Batch) -> DataFrame | None:
@@ -173,6 +179,7 @@ def stage_collection(draft: Draft, name: str, documents: DataFrame, batch: Batch
         texts = versions.dropna(subset=["doc"])
         steps.append(partial(stage_found_arrays, draft, staging_table(name), texts, batch, COLLECTIONS[name]))
     in_parallel(draft.spark, steps)
+    mark_staged(draft, name, seen)
     return rejected_lines(lines, name) if seen["rejected"] else None
 
 
@@ -237,13 +244,19 @@ def stage_documents(draft: Draft, sources: Sources, batch: Batch) -> None:
 
 def stage_snapshots(draft: Draft, sources: Sources, batch: Batch) -> None:
     """Stage the newest snapshot of each REST table in the sources, and quarantine records without an id."""
-    steps = []
-    for table in SNAPSHOT_TABLES.keys() & sources.keys():
-        id_column, one_per_id = SNAPSHOT_TABLES[table]
-        snapshot = newest_snapshot(sources[table])
-        steps.append(partial(stage_tables, draft, {table: one_per_id(snapshot.drop("element"))}, batch))
-        steps.append(partial(batch.write, draft, quarantine_table(table), without_id(snapshot, id_column)))
-    in_parallel(draft.spark, steps)
+
+    def stage(table: str) -> None:
+        (id_column, one_per_id), records = SNAPSHOT_TABLES[table], sources[table]
+        snapshot = records.where(F.col("load_no") == records.agg(F.max("load_no")).first()[0])
+        in_parallel(
+            draft.spark,
+            [
+                partial(stage_tables, draft, {table: one_per_id(snapshot.drop("element"))}, batch),
+                partial(batch.write, draft, quarantine_table(table), without_id(snapshot, id_column)),
+            ],
+        )
+
+    in_parallel(draft.spark, [partial(stage, table) for table in SNAPSHOT_TABLES if table in sources])
 
 
 def stage_delivery_sources(draft: Draft, sources: Sources, batch: Batch) -> None:

@@ -15,6 +15,7 @@ from tierhouse.operators.schemaless import parent_records
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.staging import (
     drop_children,
+    mark_staged,
     new_versions,
     rejected_lines,
     stage_found_arrays,
@@ -53,6 +54,8 @@ def stage_undeclared_collection(draft: Draft, name: str, exports: DataFrame, bat
                 partial(stage_found_arrays, draft, parent, versions, batch),
             ],
         )
+    if seen["versions"] or not draft.has(parent):
+        mark_staged(draft, parent, seen)
     return rejected_lines(lines, name) if seen["rejected"] else None
 
 

@@ -19,6 +19,7 @@ from tierhouse.storage.scratch import is_single_machine
 # The session setting that names the database to use when a query is not given one.
 DATABASE_URL_SETTING = "spark.tierhouse.jdbc.url"
 
+IN_PROCESS = "jdbc:derby:memory:"
 LOAD_ATTEMPTS = 3
 
 
@@ -51,6 +52,12 @@ class Database:
     connections: int = 8
     batch_size: int = 10_000
 
+    def __post_init__(self) -> None:
+        """JDBC converts timestamps through the JVM's zone, so other users of the database would see them shifted."""
+        zones = self.spark._jvm.java.util.TimeZone
+        if not self.url.startswith(IN_PROCESS) and not zones.getDefault().hasSameRules(zones.getTimeZone("UTC")):
+            raise RuntimeError("run Spark's JVMs with -Duser.timezone=UTC to exchange tables with a database")
+
     def create_if_absent(self, table: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
         no_rows = self.spark.createDataFrame([], schema).where("false")
@@ -176,7 +183,7 @@ def default_database(spark: SparkSession) -> Iterator[Database]:
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:tierhouse_{uuid4().hex}"
+    url = f"{IN_PROCESS}tierhouse_{uuid4().hex}"
     try:
         yield Database(spark, f"{url};create=true")
     finally:

@@ -69,4 +69,6 @@ class Folder:
     def free_temporary(self, keep: int) -> None:
         """Remove early the subfolders that this very object made, except for the ``keep`` newest."""
         while len(self._temporary) > keep:
-            self._system.delete(self._hadoop_path(self._temporary.popleft()), True)
+            path = self._hadoop_path(self._temporary.popleft())
+            self._system.delete(path, True)
+            self._system.cancelDeleteOnExit(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import ColumnOrName, as_column
 from tierhouse.operators.versions import latest_per_key
-from tierhouse.storage.scratch import materialize, materialize_measuring
+from tierhouse.storage.scratch import materialize_measuring
 from tierhouse.storage.warehouse import Draft
 
 # In a table of changes, the part that holds the row to be replaced; null for a new key.
@@ -51,7 +51,6 @@ def upsert_newest(draft: Draft, table: str, versions: DataFrame, key: str, order
     if not draft.has(table):
         draft.replace_split(table, newest, part)
         return
-    newest = materialize(newest)
     stored = draft.read(table).select(key, F.struct(*order).alias("_stored"), part.alias(OLD_PART))
-    paired = newest.join(stored.join(newest, key, "left_semi"), key, "left")
+    paired = newest.join(stored.join(versions, key, "left_semi"), key, "left")
     apply_changes(draft, table, paired.where(F.isnull(OLD_PART) | (F.struct(*order) > F.col("_stored"))), [key], part)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,8 +18,9 @@ MAX_THREADS = 12
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit the steps' jobs side by side, so that small tables do not leave the cluster idle.
 
-    Every step runs to its end before the first error, if any, is raised. Steps keep the caller's job group.
+    Every step runs to its end before the first error, if any, is raised. Steps keep the caller's job group
+    and scratch scope.
     """
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

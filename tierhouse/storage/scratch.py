@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,8 @@ from tierhouse.storage.warehouse import WRITE_OPTIONS, Warehouse
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks in its own process."""
@@ -33,8 +36,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"tierhouse-{label}")
+    """A new, empty folder in the shared folder. It lasts until its :func:`scratch_scope` or the application ends."""
+    return (_scope.get() or Folder(spark, shared_folder(spark))).create_temporary(f"tierhouse-{label}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made inside the block at its end, as a load or a micro-batch must in a long session."""
+    folder = Folder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.free_temporary(keep=0)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

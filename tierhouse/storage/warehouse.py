@@ -118,11 +118,13 @@ class Draft(Snapshot):
     def replace_split(self, table: str, rows: DataFrame, part: Column, only: Collection[int] | None = None) -> None:
         """Write ``rows`` in one pass, each in the part that a non-null expression numbers.
 
-        They become the whole table, or with ``only`` take the place of just those parts.
+        They become the whole table, or with ``only`` take the place of just those parts. Most rows then come
+        from those very parts, so they are not shuffled into them again.
         """
         stored = {} if only is None else self._entry(table)["parts"]
         untouched = {number: folder for number, folder in stored.items() if int(number) not in only}
-        folder = self._write(table, rows.withColumn(PART_COLUMN, part).hint("rebalance", PART_COLUMN), PART_COLUMN)
+        numbered = rows.withColumn(PART_COLUMN, part)
+        folder = self._write(table, numbered.hint("rebalance", PART_COLUMN) if only is None else numbered, PART_COLUMN)
         prefix = f"{PART_COLUMN}="
         names = [name for name in self._folder.children(folder) if name.startswith(prefix)]
         parts = {name.removeprefix(prefix): f"{folder}/{name}" for name in names}

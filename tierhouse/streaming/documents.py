@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.operators.nesting import normalize
 from tierhouse.operators.versions import latest_per_key, not_stored
 from tierhouse.plans.batches import Batch
-from tierhouse.plans.staging import next_batch_number, stage_tables, staging_table
+from tierhouse.plans.staging import STREAMED, next_batch_number, stage_tables, staging_table
 from tierhouse.sources.documents import VERSION_KEY, VERSION_ORDER, order_collection
 from tierhouse.storage.scratch import cached
 from tierhouse.storage.warehouse import Draft, Warehouse
@@ -25,6 +25,7 @@ def _stage_new_versions(draft: Draft, order_docs: DataFrame, batch: Batch) -> No
         versions = not_stored(versions, staged, VERSION_KEY)
     with cached(versions) as unseen:
         stage_tables(draft, normalize(unseen, "orders", VERSION_KEY), replace(batch, number=next_batch_number(draft)))
+    draft.state(STREAMED)["orders"] = True
 
 
 def normalize_orders(order_docs: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

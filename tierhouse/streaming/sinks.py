@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tierhouse.operators.frames import small_frame
 from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans.batches import Batch
+from tierhouse.storage.scratch import scratch_scope
 from tierhouse.storage.warehouse import Draft, Snapshot, Warehouse
 
 PROGRESS = "stream_progress"
@@ -25,7 +26,7 @@ BatchJob = Callable[[Draft, DataFrame, Batch], None]
 def publish_batch(warehouse: Warehouse, name: str, job: BatchJob, rows: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch and publish its tables together with its number, unless that is already done."""
     batch = Batch(batch_id + 1, datetime.now(timezone.utc))
-    with warehouse.publishing() as draft:
+    with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
         progress = draft.state(PROGRESS)
         if progress.get(name, 0) >= batch.number:
             # Spark is replaying the batch after a stop. Its state store still has to see the rows.
