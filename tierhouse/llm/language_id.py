@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm.arrays import as_lists
 from tierhouse.llm.corpus import Columns, map_batches, map_texts, salted_join, text_batches
 from tierhouse.llm.texts import LETTERS, SPACE, Texts
+from tierhouse.operators.parsing import evaluate_once
 from tierhouse.operators.skew import HotKeys, lookup
 from tierhouse.storage.scratch import materialize, materialize_measuring
 
@@ -129,7 +130,7 @@ def identify_languages(
         F.col("likelihoods")[number] + F.log(F.col("prior")[number] * favour(declared, code, declared_odds))
         for number, code in enumerate(codes)
     ]
-    rows = rows.withColumn("fused", F.array(*log_posterior)).withColumn("top", F.array_max("fused"))
+    rows = evaluate_once(rows, "fused", F.array(*log_posterior)).withColumn("top", F.array_max("fused"))
     language = F.get(F.lit(codes), _best(F.col("fused")))
     confidence = 1 / F.aggregate("fused", F.lit(0.0), lambda total, value: total + F.exp(value - F.col("top")))
     return rows.select(
