@@ -69,14 +69,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     segments = map_batches(
         docs.join(seeds.hint("merge"), "doc_id"),
         partial(_deal_segments, length=length),
-        "route bigint, is_split boolean, doc_id bigint, starts array<int>, size int, text binary",
+        "route int, is_split boolean, doc_id bigint, starts array<int>, size int, text binary",
     )
     findings = map_texts(
         segments.repartition("route").sortWithinPartitions("route", "doc_id", "starts"),
         partial(_compare_suffixes, length=length),
         "doc_id bigint, starts array<int>, offset int, size int, open_string binary",
     )
-    marked = docs.join(copies, "doc_id", "left").join(_repeats_by_document(findings), "doc_id", "left")
+    marked = docs.join(_repeats_by_document(findings), "doc_id", "left").join(copies, "doc_id", "left")
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     return map_texts(marked, partial(_cut, length=length), schema)
 
@@ -155,32 +155,51 @@ def _shared_segments(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def _deal_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
-    """Give the shared segments a ``route``, combining equal ones so that no seed overloads a task.
+    """Give the shared segments a ``route``. Of equal ones only the first document's go on, so no seed floods a task."""
+    for batch in gathered((_shared_segments(batch, length) for batch in text_batches(batches)), SEGMENTS_PER_BATCH):
+        batch = batch.append_column("code", batch["text"].dictionary_encode().indices)
+        codes, ids = batch["code"].to_numpy(), batch["doc_id"].to_numpy()
+        order = np.argsort(codes, kind="stable")
+        is_first = ids == over_runs(np.minimum, ids, order, run_heads(codes[order]))
+        yield _routed_by_seed(batch.take(order[is_first[order]]))
+        yield _routed_by_document(batch.filter(~is_first))
+
+
+def _routed_by_seed(segments: pa.RecordBatch) -> Columns:
+    """One row for each run of equal segments.
 
-    Of equal segments only the first document's keeps its text; the others are repeats already. The segments of a
-    crowded seed are scattered, except for one that tells the seed's own task that it does not see them all.
+    Those of a crowded seed are scattered, except for one that tells the seed's own task that it does not see them all.
     """
-    for batch in gathered((_shared_segments(batch, length) for batch in text_batches(batches)), SEGMENTS_PER_BATCH):
-        codes, ids = batch["text"].dictionary_encode().indices.to_numpy(), batch["doc_id"].to_numpy()
-        order = np.lexsort([ids, codes])
-        heads = np.flatnonzero(run_heads(codes[order], ids[order]))
-        rows, starts = order[heads], batch["start"].to_numpy()
-        is_first, texts = run_heads(codes[rows]), batch["text"].take(rows)
-
-        firsts, seeds = np.flatnonzero(is_first), batch["seed"].to_numpy()[rows]
-        _, envoys, seed_no, crowd = np.unique(seeds[firsts], return_index=True, return_inverse=True, return_counts=True)
-        is_split = np.zeros(len(rows), bool)
-        is_split[firsts] = crowd[seed_no] > CROWDED
-        by_seed = is_first & ~is_split
-        by_seed[firsts[envoys]] = True
-        yield {
-            "route": np.where(by_seed, seeds, mix(mix(ids[rows]) ^ mix(starts[rows]))).view(np.int64),
-            "is_split": is_split,
-            "doc_id": ids[rows],
-            "starts": as_lists(starts[order], np.diff(heads, append=len(order))),
-            "size": pc.binary_length(texts),
-            "text": pc.if_else(is_first, texts, b""),
-        }
+    heads = np.flatnonzero(run_heads(segments["code"].to_numpy()))
+    seeds, ids, starts = (segments[name].to_numpy()[heads] for name in ("seed", "doc_id", "start"))
+    _, envoys, seed_no, crowd = np.unique(seeds, return_index=True, return_inverse=True, return_counts=True)
+    is_split = crowd[seed_no] > CROWDED
+    routes = np.where(is_split, mix(mix(ids) + starts.astype(np.uint64)), seeds)
+    routes[envoys] = seeds[envoys]
+    texts = segments["text"].take(heads)
+    return {
+        "route": routes.astype(np.int32),
+        "is_split": is_split,
+        "doc_id": ids,
+        "starts": as_lists(segments["start"], np.diff(heads, append=len(segments))),
+        "size": pc.binary_length(texts),
+        "text": texts,
+    }
+
+
+def _routed_by_document(segments: pa.RecordBatch) -> Columns:
+    """Segments that are known to be repeats, joined where they overlap and without their text."""
+    ids, rows = np.unique(segments["doc_id"].to_numpy(), return_inverse=True)
+    places = rows << 32 | segments["start"].to_numpy()
+    starts, ends = merge_spans(places, places + pc.binary_length(segments["text"]).to_numpy())
+    return {
+        "route": mix(ids[starts >> 32]).astype(np.int32),
+        "is_split": np.zeros(len(starts), bool),
+        "doc_id": ids[starts >> 32],
+        "starts": as_lists(starts.astype(np.int32), np.ones_like(starts)),
+        "size": ends - starts,
+        "text": pa.repeat(b"", len(starts)),
+    }
 
 
 def _compare_suffixes(block: pa.RecordBatch, length: int) -> Columns:
