@@ -16,8 +16,8 @@ from xxhash import xxh64_intdigest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import read_documents, read_rows, read_texts, words_of
-from tierhouse.llm import queries
-from tierhouse.llm.corpus import tokenizer_file
+from tierhouse.llm import queries, repeats, suffix_dedup
+from tierhouse.llm.corpus import TRANSFER_SETTING, tokenizer_file
 
 
 def windows(units, length):
@@ -97,9 +97,9 @@ def quality_verdicts(result, folder):
         text = row["text"] or ""
         words, lines = tuple(words_of(text)), [line for line in text.split("\n") if words_of(line)]
         counts = Counter(own := windows(words, 8))
-        repeats = len({start + step for start, window in enumerate(own) if counts[window] > 1 for step in range(8)})
-        symbols, failed = sum(map(text.count, "#*$%&|<>")), len(words) < 20 or 100 * repeats > 30 * len(words)
-        base = (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed)
+        covered = len({start + step for start, window in enumerate(own) if counts[window] > 1 for step in range(8)})
+        symbols, failed = sum(map(text.count, "#*$%&|<>")), len(words) < 20 or 100 * covered > 30 * len(words)
+        base = (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), covered, failed)
         expected.append((row["doc_id"], *base))
     rows = result.collect()
     assert_same_rows([row[:-1] for row in rows], expected)
@@ -183,3 +183,12 @@ def test_queries_match_brute_force(check, corpus, request, side_by_side, corpora
         check(getattr(queries, check.__name__)(session, folder), folder)
 
     side_by_side(request, run)
+
+
+@pytest.mark.parametrize("check", [repeated_bytes, repeated_words])
+def test_repeats_are_found_across_many_batches_and_tasks(check, spark, sample, monkeypatch):
+    monkeypatch.setattr(repeats, "FINGERPRINTS_PER_TASK", 10_000)
+    monkeypatch.setattr(suffix_dedup, "SEGMENTS_PER_BATCH", 100)
+    session = spark.newSession()
+    session.conf.set(TRANSFER_SETTING, "100k")
+    check(getattr(queries, check.__name__)(session, sample), sample)
