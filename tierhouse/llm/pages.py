@@ -13,7 +13,7 @@ INVISIBLE = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title)\b.*?(?:</\1\s*>|\z)"
 BLOCK_TAG = r"(?i)</?(?:article|aside|br|div|footer|h[1-6]|header|li|nav|p|pre|section|table|td|th|tr)\b[^<>]*>"
 OTHER_TAG = r"<[A-Za-z/!?][^<>]*>"
 
-# The common character references. The ampersand is last, so that nothing is decoded twice.
+# The common character entities. The ampersand is last, so that nothing is decoded twice.
 ENTITIES = {
     "&lt;": "<",
     "&gt;": ">",

@@ -144,12 +144,14 @@ def _shared_segments(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     found = _segments(texts, length)
     wanted = is_shared(found["seed"], batch)
     rows, starts, sizes = found["row"][wanted], found["start"][wanted], found["size"][wanted]
+    # In periodic text every byte starts a segment, so their positions are listed only a part at a time.
+    parts = [texts.data[ranges(starts[part], sizes[part])] for part in bounded_slices(sizes, len(texts.data))]
     return pa.record_batch(
         {
             "seed": found["seed"][wanted],
             "doc_id": batch["doc_id"].to_numpy()[rows],
             "start": starts - texts.bounds[rows],
-            "text": Texts(texts.data[ranges(starts, sizes)], bounds_of(sizes)).to_arrow(),
+            "text": Texts(np.frombuffer(b"".join(parts), np.uint8), bounds_of(sizes)).to_arrow(),
         }
     )
 
