@@ -117,7 +117,7 @@ def test_a_long_tail_with_shortcuts_gets_its_fewest_hops(spark):
     assert_same_rows(found, search(edges, [0, -1, 9999]))
 
 
-def test_a_long_shuffled_chain_is_followed_over_several_tasks_in_logarithmically_many_rounds(spark, monkeypatch):
+def test_a_long_shuffled_chain_is_followed_over_several_tasks_in_logarithmically_many_steps(spark, monkeypatch):
     session, store, tasks = spark.newSession(), Iterations.store, []
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
