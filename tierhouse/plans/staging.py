@@ -188,9 +188,11 @@ def stage_found_arrays(
 ) -> None:
     """Stage each array that is not ``declared`` as a child table, creating it when the array is first seen.
 
-    An element is a map of text ``cells``, so elements may bring any number of new keys at any time.
+    An element is a map of text ``cells``, so elements may bring any number of new keys at any time. An array
+    that is empty everywhere gets a table only from a full batch.
     """
-    records, seen = materialize_measuring(child_records(documents, declared), arrays=F.collect_set("array_field"))
+    records = child_records(documents, declared).where(F.col("pos").isNotNull() | batch.full)
+    records, seen = materialize_measuring(records, arrays=F.collect_set("array_field"))
 
     def stage(array: str) -> None:
         elements = records.where(F.col("array_field") == array).dropna(subset=["pos"])
