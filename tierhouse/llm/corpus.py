@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +22,8 @@ BLANKS = r"\x20\x09-\x0D"
 
 # Text that a task works on at a time. Temporary arrays take some tens of times as much.
 BATCH_BYTES = 1 << 20
+# Unless the session says otherwise, Spark sends Python this much at a time. Both sides hold several copies of it.
+TRANSFER_SETTING, TRANSFER_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "12m"
 
 # A row here stands for a whole document or conversation turn, so keys are split from this many rows on.
 MIN_HOT_ROWS = 250
@@ -63,7 +65,7 @@ def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *others))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, spreading the rows of hot keys by another column."""
     hot = HotKeys.find(rows, keys, min_rows=MIN_HOT_ROWS)
     return lookup(rows, table, keys, spread_by=[spread_by], how=how, hot=hot)
@@ -104,11 +106,15 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for work that yields plain columns, which are converted to the types of ``schema``."""
+    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_SIZE)
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), types)
+        # The worker lives on, and its next task may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

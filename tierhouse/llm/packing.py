@@ -30,9 +30,8 @@ ID_BYTES = 4
 
 # Large batches repeat more words, so fewer are looked up.
 ENCODING_BYTES = 4 << 20
-# Each worker process remembers the ids of this many short words, in about 160 MB.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_WORD_BYTES = 32
+# Each worker process remembers words and their ids up to this size, which is about a million of them.
+REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 100
 SEPARATOR_WORD = b" \x01 "
 WHITESPACE_PROBE = " It's  a\ttest,\n\n1 2\r\n- é .".encode()
@@ -63,9 +62,10 @@ class _Encoder:
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._remembered = Tokenizer.from_str(definition), {}
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._remembered = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         self._separator = self._encode(SEPARATOR_WORD)
         self._by_word = b"".join(map(self._encode, WHITESPACE_PROBE.split())) == self._encode(WHITESPACE_PROBE)
 
@@ -75,23 +75,28 @@ class _Encoder:
             return pa.array(map(self._encode, texts.cast(pa.binary()).to_pylist()), pa.binary())
         words = Words.of(texts, AS_WRITTEN)
         coded = words.to_arrow().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
-        unseen = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(unseen), WORDS_PER_CALL):
-            chosen = unseen[start : start + WORDS_PER_CALL]
-            ids[chosen] = self._learn(distinct[chosen])
-        joined = Texts.of(pa.array(ids, pa.binary()).take(coded.indices))
+        joined = Texts.of(self._look_up(coded.dictionary).take(coded.indices))
         return Texts(joined.data, joined.bounds[words.bounds]).to_arrow()
 
-    def _learn(self, words: np.ndarray) -> np.ndarray:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those of unseen ones are remembered while there is room."""
+        places = pc.index_in(self._remembered["word"], words)
+        known, known_ids = places.drop_null().to_numpy(), self._remembered["ids"].filter(places.is_valid())
+        unseen = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unseen)
+        calls = (new_words[start : start + WORDS_PER_CALL] for start in range(0, len(unseen), WORDS_PER_CALL))
+        new_ids = pa.array([ids for call in calls for ids in self._encode_words(call)], pa.binary())
+        if self._remembered.nbytes < REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, pa.table({"word": new_words, "ids": new_ids})])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known, unseen])))
+
+    def _encode_words(self, column: pa.Array) -> list[bytes]:
         """Encode words in one call, with a separator between them; one by one if that leaves their ends in doubt."""
+        words = column.to_numpy(zero_copy_only=False)
         ids = self._encode(SEPARATOR_WORD.join(words)).split(self._separator) if self._separator else []
         if len(ids) != len(words) or any(len(part) % ID_BYTES for part in ids):
-            ids = list(map(self._encode, words))
-        if len(self._remembered) < REMEMBERED_WORDS:
-            self._remembered.update(pair for pair in zip(words, ids) if len(pair[0]) <= REMEMBERED_WORD_BYTES)
-        return np.array(ids, object)
+            return list(map(self._encode, words))
+        return ids
 
     def _encode(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
