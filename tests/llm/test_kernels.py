@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import subprocess
+import sys
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +72,15 @@ def test_rounded_patterns_fit_and_meet_any_demand_exactly(histogram):
     assert sum(pattern * copies for pattern, copies in plan).tolist() == demand.tolist()
 
 
+def test_a_full_sized_plan_is_found_in_a_process_that_has_forked():
+    script = """if True:
+        import os, numpy
+        from tierhouse.llm.cutting_stock import plan_patterns
+        os.fork() or os._exit(0)
+        plan_patterns(numpy.arange(4, 2048, 8), numpy.full(256, 50), 2048)"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=120)
+
+
 VOCABULARY = Vocabulary.of({b" ": 2, b"a": 5, b"b": 3, b" a": 4, b"ab": 6, b"aba": 1, b"aa": 2, "é".encode(): 0.5})
 
 

@@ -51,16 +51,30 @@ def longest_first(widths: np.ndarray, available: np.ndarray, capacity: int) -> n
     return pattern
 
 
-def first_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """A feasible start. Each pattern is used until one width runs out, which makes the patterns independent."""
-    basis, usage, left, is_open = [], [], demand.astype(float), np.ones(len(widths), bool)
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product without BLAS, whose threads can deadlock in a process that has forked, as PySpark's does."""
+    return np.einsum("ij,j", matrix, vector)
+
+
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse of the basis for the column that replaces number ``leaving``."""
+    row = inverse[leaving] / direction[leaving]
+    inverse -= np.outer(direction, row)
+    inverse[leaving] = row
+
+
+def first_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A feasible start: patterns, their inverse and their usage. Pattern *i* is used until width *i* runs out."""
+    basis, inverse, usage = np.eye(len(widths), dtype=np.int64), np.eye(len(widths)), np.zeros(len(widths))
+    left, is_open = demand.astype(float), np.ones(len(widths), bool)
     for _ in widths:
         pattern = longest_first(widths, is_open * capacity, capacity)
         lasts = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
-        basis.append(pattern)
-        usage.append(lasts.min())
-        left, is_open[lasts.argmin()] = np.maximum(left - lasts.min() * pattern, 0), False
-    return np.array(basis), np.array(usage)
+        spent = lasts.argmin()
+        basis[spent], usage[spent], is_open[spent] = pattern, lasts[spent], False
+        left = np.maximum(left - usage[spent] * pattern, 0)
+        _pivot(inverse, _times(inverse, pattern), spent)
+    return basis, inverse, usage
 
 
 def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,27 +82,26 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
 
     This is the revised simplex method. Its dual values are the prices for which a knapsack finds new columns.
     """
-    basis, usage = first_basis(widths, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse, usage = first_basis(widths, demand, capacity)
     lower_bound = widths @ demand / capacity
     for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
         columns = price_patterns(widths, prices, capacity).astype(float)
-        lower_bound = max(lower_bound, usage.sum() / (columns @ prices).max())
+        lower_bound = max(lower_bound, usage.sum() / _times(columns, prices).max())
         if usage.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
             break
         for _ in widths:
             # Gains are taken per piece, since patterns of many short pieces soon use them up and save little.
-            gains = (np.einsum("ij,j", columns, inverse.sum(axis=0)) - 1) / columns.sum(axis=1)
+            gains = (_times(columns, inverse.sum(axis=0)) - 1) / columns.sum(axis=1)
             if gains.max() <= EPSILON:
                 break
             entering = columns[gains.argmax()]
-            direction = np.einsum("ij,j", inverse, entering)
+            direction = _times(inverse, entering)
             leaving = np.where(direction > EPSILON, usage / np.maximum(direction, EPSILON), np.inf).argmin()
-            step, row = usage[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+            step = usage[leaving] / direction[leaving]
             usage = np.maximum(usage - step * direction, 0)
-            inverse -= np.outer(direction, row)
-            basis[leaving], usage[leaving], inverse[leaving] = entering, step, row
+            basis[leaving], usage[leaving] = entering, step
+            _pivot(inverse, direction, leaving)
     return basis, usage
 
 
