@@ -15,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import as_lists, mix, over_runs, run_heads
 from tierhouse.llm.corpus import Columns, gathered, map_batches, text_batches
 from tierhouse.llm.texts import Texts
 
-# Fingerprints that a task holds at a time, on either side of the shuffle.
+# What a task holds at a time, on either side of a shuffle.
 FINGERPRINTS_PER_TASK = 600_000
+ANSWERS_PER_TASK = 3_000_000
 
 # How the columns travel. The upper half of ``hash`` chooses the range and is not sent.
 PACKED_TYPES = {"doc_id": np.int64, "hash": np.int32, "check": np.uint64, "start": np.int32, "settled": np.bool_}
@@ -61,36 +61,55 @@ def _judge(found: Columns, keys: list[str], spare_first: bool) -> tuple[np.ndarr
     return first < (ids if spare_first else over_runs(np.maximum, ids, order, heads)), ids == first
 
 
+def _pack(found: Columns, names: list[str], route: np.ndarray, tasks: int) -> Columns:
+    """One row for each task, with the named columns of the occurrences whose hashed ``route`` lies in its range."""
+    task = (route >> 32) * tasks >> 32
+    order = np.argsort(task.astype(np.min_scalar_type(tasks)), kind="stable")
+    bounds = np.append(np.flatnonzero(run_heads(task[order])), len(order))
+    parcels = {"task": task[order[bounds[:-1]]]}
+    for name in names:
+        values = found[name].astype(PACKED_TYPES[name])[order]
+        parcels[name] = Texts(values.view(np.uint8), bounds * values.itemsize).to_arrow()
+    return parcels
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], names: list[str]) -> Columns:
+    """The columns of all the occurrences that a task was sent."""
+    batches = list(batches)
+    joined = {name: b"".join(Texts.of(batch[name]).data for batch in batches) for name in names}
+    return {name: np.frombuffer(data, PACKED_TYPES[name]) for name, data in joined.items()}
+
+
+def _shuffle(rows: DataFrame, pack: Callable[..., Iterator[Columns]], names: list[str], tasks: int) -> DataFrame:
+    schema = ", ".join(["task int", *(f"`{name}` binary" for name in names)])
+    return map_batches(rows, pack, schema).repartitionById(tasks, "task")
+
+
 def _find(
     docs: DataFrame, fingerprints: Fingerprinter, expected: float, keys: list[str], answer: str, spare_first: bool
 ) -> DataFrame:
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(expected / FINGERPRINTS_PER_TASK))
-    packed = [name for name in PACKED_TYPES if name in {"doc_id", "settled", answer, *keys}]
+    """Shuffle the occurrences by fingerprint to judge them, and then the repeats' ``answer`` column by document."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    judges, listers = (max(cores, math.ceil(expected / held)) for held in (FINGERPRINTS_PER_TASK, ANSWERS_PER_TASK))
+    sent, answered = [name for name in PACKED_TYPES if name in {"doc_id", "settled", answer, *keys}], ["doc_id", answer]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         made = (pa.record_batch(dict(fingerprints(batch))) for batch in text_batches(batches))
         for batch in gathered(made, FINGERPRINTS_PER_TASK):
             found = {name: batch[name].to_numpy() for name in batch.schema.names}
             found["settled"], is_first = _judge(found, keys, spare_first)
-            task = (np.where(is_first, found["hash"], mix(found["doc_id"])) >> 32) * tasks >> 32
-            order = np.argsort(task.astype(np.min_scalar_type(tasks)), kind="stable")
-            bounds = np.append(np.flatnonzero(run_heads(task[order])), len(order))
-            parcels = {"task": task[order[bounds[:-1]]]}
-            for name in packed:
-                values = found[name].astype(PACKED_TYPES[name])[order]
-                parcels[name] = Texts(values.view(np.uint8), bounds * values.itemsize).to_arrow()
-            yield parcels
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = [[Texts.of(batch[name]).data for name in packed] for batch in batches]
-        if not parts:
-            return
-        found = {name: np.concatenate(data).view(PACKED_TYPES[name]) for name, data in zip(packed, zip(*parts))}
-        repeats = np.flatnonzero(found["settled"] | _judge(found, keys, spare_first)[0])
-        repeats = repeats[np.argsort(found["doc_id"][repeats])]
-        ids, counts = np.unique(found["doc_id"][repeats], return_counts=True)
-        yield {"doc_id": ids, "found": as_lists(found[answer][repeats], counts)}
-
-    parcels = map_batches(docs, send, ", ".join(["task int", *(f"`{name}` binary" for name in packed)]))
-    answers = map_batches(parcels.repartitionById(tasks, "task"), receive, "doc_id bigint, found array<int>")
-    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("found")))
+            yield _pack(found, sent, np.where(is_first, found["hash"], mix(found["doc_id"])), judges)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        found = _unpack(batches, sent)
+        is_repeat = found["settled"] | _judge(found, keys, spare_first)[0]
+        repeats = {name: found[name][is_repeat] for name in answered}
+        yield _pack(repeats, answered, mix(repeats["doc_id"]), listers)
+
+    def list_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        repeats = _unpack(batches, answered)
+        ids, counts = np.unique(repeats["doc_id"], return_counts=True)
+        yield {"doc_id": ids, "found": as_lists(repeats[answer][np.argsort(repeats["doc_id"])], counts)}
+
+    answers = _shuffle(_shuffle(docs, send, sent, judges), judge, answered, listers)
+    return map_batches(answers, list_by_document, "doc_id bigint, found array<int>")
