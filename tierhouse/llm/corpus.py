@@ -77,7 +77,7 @@ def find_copies(docs: DataFrame) -> tuple[DataFrame, int]:
     digests = docs.select("doc_id", digest.alias("digest"), size.alias("size"))
     digests, total = materialize_measuring(digests, size=F.sum("size"))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
-    members = lookup(digests, groups.where(F.col("members") > 1), ["digest"], spread_by=["doc_id"])
+    members = salted_join(digests, groups.where(F.col("members") > 1), ["digest"], spread_by="doc_id")
     copies = members.where(F.col("doc_id") > F.col("first")).select("doc_id", F.lit(True).alias("is_copy"))
     return materialize(copies), total["size"] or 0
 
