@@ -24,7 +24,7 @@ from tierhouse.llm.texts import Texts
 FINGERPRINTS_PER_TASK = 600_000
 ANSWERS_PER_TASK = 3_000_000
 
-# How the columns travel. The upper half of ``hash`` chooses the range and is not sent.
+# How the columns travel. All of ``hash`` chooses the range, but only its lower half is sent.
 PACKED_TYPES = {"doc_id": np.int64, "hash": np.int32, "check": np.uint64, "start": np.int32, "settled": np.bool_}
 
 Fingerprinter = Callable[[pa.RecordBatch], Columns]
@@ -62,8 +62,9 @@ def _judge(found: Columns, keys: list[str], spare_first: bool) -> tuple[np.ndarr
 
 
 def _pack(found: Columns, names: list[str], route: np.ndarray, tasks: int) -> Columns:
-    """One row for each task, with the named columns of the occurrences whose hashed ``route`` lies in its range."""
-    task = (route >> 32) * tasks >> 32
+    """One row for each task, with the named columns of the occurrences whose ``route`` hashes to its range."""
+    # Even a hash is hashed again, because fingerprints chosen for being the least are far from uniform.
+    task = (mix(route) >> 32) * tasks >> 32
     order = np.argsort(task.astype(np.min_scalar_type(tasks)), kind="stable")
     bounds = np.append(np.flatnonzero(run_heads(task[order])), len(order))
     parcels = {"task": task[order[bounds[:-1]]]}
@@ -98,13 +99,13 @@ def _find(
         for batch in gathered(made, FINGERPRINTS_PER_TASK):
             found = {name: batch[name].to_numpy() for name in batch.schema.names}
             found["settled"], is_first = _judge(found, keys, spare_first)
-            yield _pack(found, sent, np.where(is_first, found["hash"], mix(found["doc_id"])), judges)
+            yield _pack(found, sent, np.where(is_first, found["hash"], found["doc_id"].view(np.uint64)), judges)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         found = _unpack(batches, sent)
         is_repeat = found["settled"] | _judge(found, keys, spare_first)[0]
         repeats = {name: found[name][is_repeat] for name in answered}
-        yield _pack(repeats, answered, mix(repeats["doc_id"]), listers)
+        yield _pack(repeats, answered, repeats["doc_id"], listers)
 
     def list_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         repeats = _unpack(batches, answered)
