@@ -36,6 +36,7 @@ from tierhouse.llm.arrays import (
 from tierhouse.llm.corpus import Columns, find_copies, gathered, id_and_text, map_batches, map_texts, text_batches
 from tierhouse.llm.repeats import is_shared, shared_hashes
 from tierhouse.llm.texts import Texts, octets
+from tierhouse.storage.scratch import materialize
 
 # The first buckets hold the suffixes that begin with the same GRAM bytes.
 GRAM = 5
@@ -47,6 +48,8 @@ SEGMENTS_PER_BATCH = 100_000
 # A seed with more different segments than this in one batch is spread over all tasks.
 CROWDED = 16
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove every byte covered by ``length`` bytes of UTF-8 that also occur in a document with a smaller id.
@@ -61,11 +64,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError("length must be between 8 and 1000 bytes")
     docs = id_and_text(docs)
     copies, size = find_copies(docs)
+    originals, expected = docs.join(copies, "doc_id", "left_anti"), 2 * size / (length - _seed_length(length) + 2)
+    seeds = _store_and_free_shuffles(shared_hashes(originals, partial(_seeds, length=length), expected))
 
     # Everything from here on is one plan, so that the joins share one shuffle of the texts. What a task sends where
     # depends on its batches, so its input is sorted: a task that is run again must repeat its output.
-    originals = docs.join(copies, "doc_id", "left_anti")
-    seeds = shared_hashes(originals, partial(_seeds, length=length), 2 * size / (length - _seed_length(length) + 2))
     segments = map_batches(
         docs.join(seeds.hint("merge"), "doc_id"),
         partial(_deal_segments, length=length),
@@ -114,6 +117,17 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
     return pointers[:size] - GRAM
 
 
+def _store_and_free_shuffles(rows: DataFrame) -> DataFrame:
+    """Store a small result, and let Spark drop the large shuffles behind it now instead of at some later time."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
+
+
 def _seed_length(length: int) -> int:
     return 8 * max(1, length // 16)
 
