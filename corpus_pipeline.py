@@ -38,9 +38,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that had nothing else. A null text becomes empty."""
+    """Remove each source's boilerplate lines. No document is dropped or emptied, and a null text becomes empty.
+
+    A SimHash group counts as one text. Otherwise near copies would lose the lines that they share, and the next
+    stage would see unrelated scraps instead of a group of which it can keep one whole member.
+    """
     docs = one_per_id(docs)
-    cleaned = remove_boilerplate(_with_host(docs)).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    cleaned = remove_boilerplate(_with_host(docs), groups=group_near_duplicates(docs))
     texts = cleaned.select("doc_id", "text", F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars"))
     return docs.drop("text", "n_chars").join(texts, "doc_id").select(*map(quoted, docs.columns))
 

@@ -102,6 +102,17 @@ def test_a_line_is_boilerplate_only_above_the_ratio_on_its_own_host(harsh):
     assert [row.n_removed for row in cleaned[:5]] == [1, 2, 1, 0, 0]
 
 
+def without_boilerplate(spark, pages):
+    rows = small_frame(spark, [(key, *page) for key, page in enumerate(pages)], "doc_id int, host string, text string")
+    return [(row.text, row.n_removed) for row in sorted(remove_boilerplate(rows).collect())]
+
+
+def test_copies_count_as_one_text_and_no_page_is_emptied(harsh):
+    pages = [("a", "body\nFooter")] * 150 + [("a", f"own {number}\nFooter\nMenu") for number in range(5)]
+    expected = [("body", 1)] * 150 + [(f"own {number}", 2) for number in range(5)]
+    assert without_boilerplate(harsh, [*pages, ("a", "Menu\n \nMenu")]) == [*expected, ("Menu\n \nMenu", 0)]
+
+
 def test_pages_give_their_host_declared_language_and_visible_text(spark):
     html = '<html id=x LANG="de-AT"><title>t</title><script>"</p>"</script><!-- c --><p>a <b>&amp;lt;</b> 1 < 2<br>b'
     pages = [(1, "https://me@WWW.Example.de:8080/a?b", html), (2, None, None)]

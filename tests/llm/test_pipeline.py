@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import read_texts
+from tests.llm.corpora import prose, read_texts, write_corpus
 from tierhouse.llm.corpus import read_table
 from tierhouse.storage.scratch import materialize
 
@@ -38,3 +40,18 @@ def nothing_is_packed(session, folder):
 @pytest.mark.parametrize(("corpus", "check"), [("odd", every_stage_takes_effect), ("empty", nothing_is_packed)])
 def test_the_pipeline(corpus, check, request, side_by_side, corpora):
     side_by_side(request, lambda corpus, check: check(*corpora[corpus]))
+
+
+def test_one_whole_member_is_kept_of_copies_that_make_up_a_third_of_the_corpus(harsh, tmp_path):
+    # All texts are made up for the test.
+    rng = random.Random(3)
+    body = "\n".join(prose(rng, 200) for _ in range(6))
+    others = [prose(rng, 60) for _ in range(120)]
+    texts = [*others, *[body] * 30, *[f"{body}{gap}{number}" for number in range(15) for gap in " \n"]]
+    rows = [{"doc_id": key, "text": f"{text}\nFooter", "source": "abc"[key % 3]} for key, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, documents=rows)
+
+    stripped = materialize(corpus_pipeline.strip_boilerplate(harsh, read_table(harsh, folder, "documents"), folder))
+    assert {row.doc_id: row.text for row in stripped.collect()} == dict(enumerate(texts))
+    unique = corpus_pipeline.drop_near_duplicates(harsh, stripped, folder)
+    assert {row.doc_id: row.text for row in unique.collect()} == dict(enumerate([*others, body]))

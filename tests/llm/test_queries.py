@@ -146,14 +146,16 @@ def near_duplicate_groups(result, folder):
 
 def texts_without_boilerplate(result, folder):
     docs, expected = read_documents(folder), []
-    pages = Counter(doc["source"] for doc in docs.values())
+    texts = {(doc["source"], doc["text"]) for doc in docs.values()}
+    pages = Counter(source for source, _ in texts)
     counts = Counter()
-    for doc in docs.values():
-        counts.update({(doc["source"], line.strip()) for line in doc["text"].encode().split(b"\n")})
+    for source, text in texts:
+        counts.update({(source, line.strip()) for line in text.encode().split(b"\n")})
     common = {key for key, count in counts.items() if all(key) and count >= 5 and count / pages[key[0]] > 0.05}
     for key, doc in docs.items():
         lines = doc["text"].split("\n")
         kept = [line for line in lines if (doc["source"], line.encode().strip()) not in common]
+        kept = kept if any(line.encode().strip() for line in kept) else lines
         expected.append((key, doc["source"], "\n".join(kept), len(lines), len(lines) - len(kept), None))
     rows = result.collect()
     assert_same_rows([row for row in rows if row.page_id is None], expected)

@@ -5,38 +5,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.corpus import MIN_HOT_ROWS, id_and_text
+from tierhouse.llm.corpus import id_and_text, salted_join
 from tierhouse.llm.texts import WHITESPACE
-from tierhouse.operators.skew import HotKeys, lookup
+from tierhouse.operators.skew import lookup
 from tierhouse.storage.scratch import materialize
 
 
-def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
-    """Drop each line that occurs on more than ``max_ratio`` of its host's pages, and on at least ``min_pages``.
+def remove_boilerplate(
+    pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 5, groups: DataFrame | None = None
+) -> DataFrame:
+    """Drop each line that occurs in more than ``max_ratio`` of its host's texts, and in at least ``min_pages``.
+
+    Identical pages of a host are one text, both in a line's count and in the host's total, so copies do not turn
+    their own body into boilerplate. If ``groups`` has ``doc_id, component_id`` for every page, the pages of one
+    component are one text instead. A page that would be left blank stays unchanged.
 
     Takes ``doc_id, host, text`` and returns them for every page, with ``n_lines`` and ``n_removed``. All lines of a
-    text count, each once per page, and are compared without their outer white space. Blank lines stay, as does a
+    text count, each once per text, and are compared without their outer white space. Blank lines stay, as does a
     line at exactly the ratio. Pages without a host belong to no site and lose nothing. A null text is empty, and
-    still a page of its host. Null and repeated ids are treated as :mod:`tierhouse.llm` says.
+    still a text of its host. Null and repeated ids are treated as :mod:`tierhouse.llm` says.
     """
-    pages = id_and_text(pages, "host").withColumn("lines", F.split("text", "\n"))
-    hosted = pages.where(F.col("host").isNotNull()).withColumn("hashes", F.transform("lines", _line_hash))
+    pages = id_and_text(pages, "host")
+    hashes = F.transform(F.split("text", "\n"), _line_hash).alias("hashes")
+    hosted = pages.dropna(subset="host").select("doc_id", "host", hashes, F.xxhash64("text").alias("identity"))
+    if groups is not None:
+        hosted = hosted.drop("identity").join(groups.selectExpr("doc_id", "component_id AS identity"), "doc_id")
+    hosted = materialize(hosted)
+    lines = hosted.withColumn("filled", F.array_size(F.array_compact("hashes")))
+    lines = lines.select("*", F.posexplode("hashes").alias("number", "line")).drop("hashes").dropna(subset="line")
 
-    distinct_lines = hosted.select("host", F.explode_outer(F.array_distinct("hashes")).alias("line")).dropna()
-    repeated = materialize(distinct_lines.groupBy("host", "line").count().where(F.col("count") >= min_pages))
-    totals = hosted.groupBy("host").agg(F.count("*").alias("pages"))
+    keys = ["host", "line"]
+    counts = lines.groupBy(*keys).agg(F.count_distinct("identity").alias("count"))
+    repeated = materialize(counts.where(F.col("count") >= min_pages))
+    totals = hosted.groupBy("host").agg(F.count_distinct("identity").alias("texts"))
     shares = lookup(repeated, totals, ["host"], spread_by=["line"])
-    boilerplate = materialize(shares.where(F.col("count") / F.col("pages") > max_ratio))
+    boilerplate = materialize(shares.where(F.col("count") / F.col("texts") > max_ratio).select(*keys))
 
-    keys = ["host", "line"]
-    lines = hosted.select("doc_id", "host", F.posexplode_outer("hashes").alias("number", "line"))
-    hot = HotKeys.find(boilerplate, keys, weight="count", min_rows=MIN_HOT_ROWS)
-    dropped = lookup(lines, boilerplate, keys, spread_by=["doc_id"], how="left_semi", hot=hot)
-    dropped = dropped.groupBy("doc_id").agg(F.collect_list("number").alias("dropped"))
+    dropped = salted_join(lines, boilerplate, keys, spread_by="doc_id", how="left_semi")
+    dropped = dropped.groupBy("doc_id", "filled").agg(F.collect_list("number").alias("dropped"))
+    dropped = dropped.where(F.size("dropped") < F.col("filled")).drop("filled")
 
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     cleaned = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
-    marked = pages.drop("lines").join(dropped, "doc_id", "left")
+    marked = pages.join(dropped, "doc_id", "left")
     # As the output of a generator, the lines are split once however the optimizer moves later filters.
     return marked.withColumn("lines", F.explode(F.array(F.split("text", "\n")))).select(
         "doc_id",
