@@ -113,6 +113,16 @@ def test_copies_count_as_one_text_and_no_page_is_emptied(harsh):
     assert without_boilerplate(harsh, [*pages, ("a", "Menu\n \nMenu")]) == [*expected, ("Menu\n \nMenu", 0)]
 
 
+def test_the_ratio_decides_on_small_hosts_once_two_different_texts_have_a_line(harsh):
+    pages, expected = [("copies", "body\nFooter")] * 3, [("body\nFooter", 0)] * 3
+    for size, footers, removed in [(1, 1, False), (2, 2, True), (4, 4, True), (39, 2, True), (40, 2, False)]:
+        for number in range(size):
+            text = f"own {number}" + "\nFooter" * (number < footers)
+            pages.append((f"host of {size}", text))
+            expected.append((f"own {number}", 1) if removed and number < footers else (text, 0))
+    assert without_boilerplate(harsh, pages) == expected
+
+
 def test_pages_give_their_host_declared_language_and_visible_text(spark):
     html = '<html id=x LANG="de-AT"><title>t</title><script>"</p>"</script><!-- c --><p>a <b>&amp;lt;</b> 1 < 2<br>b'
     pages = [(1, "https://me@WWW.Example.de:8080/a?b", html), (2, None, None)]

@@ -151,7 +151,7 @@ def texts_without_boilerplate(result, folder):
     counts = Counter()
     for source, text in texts:
         counts.update({(source, line.strip()) for line in text.encode().split(b"\n")})
-    common = {key for key, count in counts.items() if all(key) and count >= 5 and count / pages[key[0]] > 0.05}
+    common = {key for key, count in counts.items() if all(key) and count >= 2 and count / pages[key[0]] > 0.05}
     for key, doc in docs.items():
         lines = doc["text"].split("\n")
         kept = [line for line in lines if (doc["source"], line.encode().strip()) not in common]

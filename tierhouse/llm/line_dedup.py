@@ -12,10 +12,12 @@ from tierhouse.storage.scratch import materialize
 
 
 def remove_boilerplate(
-    pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 5, groups: DataFrame | None = None
+    pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 2, groups: DataFrame | None = None
 ) -> DataFrame:
     """Drop each line that occurs in more than ``max_ratio`` of its host's texts, and in at least ``min_pages``.
 
+    By default a line need only repeat, so the ratio decides on hosts of every size.
+
     Identical pages of a host are one text, both in a line's count and in the host's total, so copies do not turn
     their own body into boilerplate. If ``groups`` has ``doc_id, component_id`` for every page, the pages of one
     component are one text instead. A page that would be left blank stays unchanged.
