@@ -67,6 +67,31 @@ def test_files_that_are_split_over_tasks_are_numbered_in_order_without_a_shuffle
     assert "partitioning" not in capsys.readouterr().out and lines.select("line_no").distinct().count() == 90_002
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_is_parsed_by_many_tasks(spark, tmp_path, ending):
+    # Awkward texts and a deliberately broken record, made up for the test. The longest text spans several blocks.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "70k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [*TEXTS, None, "", "\r", "n,text", "long\n" * 50_000, *[f'a "{n}",\n\nb' for n in range(9_000)]]
+    quoted = ["" if text is None else '"' + text.replace('"', '""') + '"' for text in texts]
+    lines = ["n,text", *[f"{n},{text}" for n, text in enumerate(quoted)], "", "#,3", "#,5", "1,2,3"]
+    (tmp_path / "a file.csv").write_bytes(ending.join(lines).encode("utf-8-sig"))
+    rows = read_csv(session, str(tmp_path), ["n", "text"], number_as="line_no", keep_broken=True)
+    assert len(rows.inputFiles()) > 2
+    expected = [(str(n), text, None) for n, text in enumerate(texts)]
+    expected += [("#", "3", None), ("#", "5", None), (None, None, "1,2,3")]
+    assert rows.orderBy("line_no").select("n", "text", BROKEN).collect() == expected
+
+
+def test_stray_quotes_in_a_large_file_join_no_records(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "70k")
+    rows = [(str(number), '5" disk') for number in range(9_000)]
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, [("n", "text"), *rows])))
+    assert_same_rows(read_csv(session, str(tmp_path), ["n", "text"]), rows)
+
+
 @pytest.mark.parametrize("header", ["id", "id,surname"])
 def test_one_csv_file_without_a_column_fails_the_read(spark, tmp_path, header):
     (tmp_path / "good.csv").write_text("id,name\n1,x\n")

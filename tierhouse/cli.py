@@ -100,7 +100,7 @@ def _parser() -> ArgumentParser:
     load_time = _option("--loaded-at", required=True, type=datetime.fromisoformat, help="the UTC time naming the run")
     renamings = {"type": _renaming, "action": "append", "default": []}
     files = _option("--file", **renamings, metavar="SOURCE=NAME", help="a table's or collection's own file name")
-    splits = _option("--single-lines", action="store_true", help="no CSV field spans lines, so files can be split")
+    splits = _option("--single-lines", action="store_true", help="no CSV field spans lines, which saves two shuffles")
     load_options = (landing, warehouse, load_time, files)
     outputs = [
         _option("--output", help="write the result to this new Parquet folder instead of showing its first rows"),

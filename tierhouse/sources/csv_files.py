@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierhouse.operators.frames import require_columns, union_all
-from tierhouse.sources.file_order import number_by_place, place_in_file
+from tierhouse.sources.csv_records import split_records
+from tierhouse.sources.file_order import PLACE, number_by_place, place_in_file
 from tierhouse.storage.files import Folder
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import materialize_measuring
@@ -54,21 +55,20 @@ def read_csv(
 
     A missing column, or a quote that is never closed, fails the read. So does a record with a wrong number of
     fields, unless ``keep_broken`` asks for its text in ``broken_record`` and for null in all its columns. With
-    ``number_as``, records are also numbered in file order. Fields that hold ``line_breaks`` make a file the unit
-    of parallelism; without them, large files are split over many tasks.
+    ``number_as``, records are also numbered in file order. Large files are split over many tasks, which takes
+    two shuffles of their text if fields may hold ``line_breaks``.
     """
     files, parts = spark.read.text(path).inputFiles(), []
     for header, paths in _paths_by_header(spark, files).items():
         names = next(csv.reader([header.lstrip(BYTE_ORDER_MARK)]))
         require_columns(names, columns, paths[0])
         schema = StructType([StructField(name, StringType()) for name in (*names, BROKEN)])
-        # By default quoted empty text is read as null too. A null marker that no field equals prevents it.
-        reader = spark.read.options(**DIALECT, **STRICT, multiLine=line_breaks, nullValue=uuid4().hex)
         # An open quote swallows the records after it into a broken record or into the last field.
         swallows = F.coalesce(BROKEN, f"`{names[-1]}`").rlike(rf"[\r\n](?:[^\r\n,]*+,){{{len(names) - 1}}}")
         fields = [F.when(F.isnull(BROKEN), F.col(name)).alias(name) for name in columns]
-        place = [place_in_file()] if number_as else []
-        parts.append(reader.schema(schema).csv(paths).select(*fields, BROKEN, swallows.alias("_swallows"), *place))
+        place = [PLACE] if number_as else []
+        for records in _parse(spark, paths, schema, line_breaks):
+            parts.append(records.select(*fields, BROKEN, swallows.alias("_swallows"), *place))
     if not parts:
         raise FileNotFoundError(f"{path} holds no file")
 
@@ -81,6 +81,25 @@ def read_csv(
     return rows.drop("_swallows") if keep_broken else rows.drop("_swallows", BROKEN)
 
 
+def _parse(spark: SparkSession, paths: Sequence[str], schema: StructType, line_breaks: bool) -> list[DataFrame]:
+    """The fields and places of all records. Spark's own reader takes the files that need not or cannot be cut up."""
+    # By default quoted empty text is read as null too. A null marker that no field equals prevents it.
+    options = {**DIALECT, **STRICT, "nullValue": uuid4().hex}
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    parts, whole = [], []
+    for path, size in zip(paths, in_parallel(spark, [Folder(spark, path).splittable_bytes for path in paths])):
+        records = split_records(spark, path) if line_breaks and size > task_bytes else None
+        if records is None:
+            whole.append(path)
+        else:
+            fields = F.from_csv("record", schema.toDDL(), options)
+            parts.append(records.select(fields.alias("fields"), PLACE).select("fields.*", PLACE))
+    if whole:
+        reader = spark.read.options(**options, multiLine=line_breaks).schema(schema)
+        parts.append(reader.csv(whole).select("*", place_in_file()))
+    return parts
+
+
 def _paths_by_header(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
     """Spark applies one header to all files, so they are grouped by their first line. No more of them is read."""
     paths, groups = [unquote(file) for file in files], defaultdict(list)

@@ -58,6 +58,12 @@ class Folder:
             text = java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
             return java.BufferedReader(text).readLine() or ""
 
+    def splittable_bytes(self) -> int:
+        """The size of the file at this path, or 0 if it is compressed."""
+        path = self._hadoop_path(self.path)
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._system.getConf()).getCodec(path)
+        return 0 if codec else self._system.getFileStatus(path).getLen()
+
     def create_temporary(self, label: str) -> str:
         """Make a subfolder with a new name, to be removed when the application ends, and return its path."""
         path = self / f"{label}-{uuid4().hex}"
