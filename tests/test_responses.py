@@ -90,3 +90,19 @@ def test_failed_fetches_are_reported_and_odd_elements_quarantined(spark, warehou
     assert_same_rows(warehouse.read(FAILED_FETCHES), failed)
     quarantined = warehouse.read("quarantine/api_delivery").select("element")
     assert_same_rows(quarantined, zip(['{"delivery_id": 8}', None, '{"tips":1}']))
+
+
+def test_response_numbers_may_take_all_64_bits(spark, tmp_path):
+    # The responses are made up for the test.
+    pages = {
+        2**63 - 1: [("m1", "stale"), ("m1", "last")],
+        2**33: [("m1", "middle"), ("m2", "middle")],
+        -(2**63): [("m3", "first"), ("m2", "first"), ("m1", "first")],
+    }
+    fetch = {"resource": "deliveryman", "fetch_no": 1, "status_code": 200}
+    responses = [
+        fetch | {"response_no": number, "body": json.dumps([{"_id": key, "name": name} for key, name in records])}
+        for number, records in pages.items()
+    ]
+    staged = stage_api_responses(spark, write_landing(tmp_path, api_responses=responses))
+    assert_same_rows(staged.select("record_id", "name"), [("m1", "last"), ("m2", "middle"), ("m3", "first")])

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.numbering import number_in_order
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.staging import next_batch_number, stage_snapshots
 from tierhouse.sources.rest import RESOURCES, page_records, parse_pages
@@ -42,13 +43,17 @@ def stage_responses(warehouse: Warehouse, responses: DataFrame, loaded_at: datet
     fetches = materialize(judge_fetches(responses))
     with warehouse.publishing() as draft:
         draft.replace(FAILED_FETCHES, fetches.dropna(subset=["problem"]))
+    # A record's number holds its page and its position. Response numbers may take all 64 bits, so pages go by rank.
+    ranks = number_in_order(responses.select("response_no").dropna().distinct(), ["response_no"], "page")
     for fetch_no, resource in sorted(fetches.where(F.isnull("problem")).select("fetch_no", "resource").collect()):
         with warehouse.publishing() as draft:
             staged = draft.state(STAGED_FETCHES)
             if resource in staged and staged[resource] >= fetch_no:
                 continue
             pages = responses.where((F.col("resource") == resource) & (F.col("fetch_no") == fetch_no))
-            records = materialize(page_records(pages.withColumnRenamed("response_no", "page"), resource, fetch_no))
+            # The pages of a fetch tend to lie together in few files, which would leave their parsing to few tasks.
+            pages = pages.select("response_no", "body").repartition("response_no").join(ranks, "response_no", "left")
+            records = materialize(page_records(pages, resource, fetch_no))
             batch = Batch(next_batch_number(draft), loaded_at, full=True)
             stage_snapshots(draft, {RESOURCES[resource][0]: records}, batch)
             staged[resource] = fetch_no
