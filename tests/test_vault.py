@@ -8,10 +8,13 @@ from hashlib import sha256
 import pytest
 
 from tests.comparison import assert_same_rows
+from tests.landing import numbered, raw_frame
 from tierhouse.cli import main
+from tierhouse.functions.hashing import hash_key
 from tierhouse.operators.checks import ConstraintError
-from tierhouse.plans import vault
+from tierhouse.plans import vault, vault_delta
 from tierhouse.plans.age_groups import AGE_MART, user_age_groups
+from tierhouse.plans.loads import messaging_delta_load
 from tierhouse.storage.warehouse import Warehouse
 
 LOADED_AT = datetime(2025, 1, 10)
@@ -115,3 +118,34 @@ def test_a_delta_adds_unseen_keys_and_real_changes_once_and_updates_the_orphans(
     assert [row.msg_id for row in state("h_chats") if row.source_line] == ["16"]
     assert_same_rows(loaded.read(vault.ORPHAN_REPORT), [("l_groups", "hk_group_id", sha256(b"7").hexdigest(), 2)])
     assert loaded.read("quarantine/chat_people").count() == 2
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 10])
+def test_a_delta_compares_only_the_rows_of_ids_that_recur(spark, warehouse, monkeypatch, broadcast_ids):
+    # The messages are made up for the test.
+    texts = [*[(key, "hello") for key in range(40)], (3, "hello"), (4, "edited"), (30, "edited")]
+    lines = numbered("line_no", [{"msg_id": key, "text_message": text, "msg_group_id": 1} for key, text in texts])
+    compared, compare = [], vault_delta._changed_versions
+
+    def counting(rows, stored):
+        if "hk_msg_id" in rows.columns:
+            compared.append((rows.count(), 0 if stored is None else stored.count()))
+        return compare(rows, stored)
+
+    monkeypatch.setattr(vault_delta, "_changed_versions", counting)
+    monkeypatch.setattr(vault_delta, "MAX_BROADCAST_IDS", broadcast_ids)
+    for batch in (lines[:20], lines[20:]):
+        sources = {table: raw_frame(spark, table, batch if table == "chat_messages" else []) for table in FILES}
+        report = messaging_delta_load(spark, sources, warehouse.folder.path, LOADED_AT)
+
+    assert compared == [(0, 0), (4, 2)]
+    versions = warehouse.read(vault.VAULT + "s_chat_info").select("hk_msg_id", "text_msg")
+    assert_same_rows(versions, [(sha256(b"%d" % key).hexdigest(), text) for key, text in set(texts)])
+    assert [warehouse.read(vault.VAULT + name).count() for name in ("h_chats", "l_groups")] == [40, 40]
+    assert_same_rows(report, [("l_groups", "hk_group_id", sha256(b"1").hexdigest(), 40)])
+
+
+def test_a_stored_hash_key_takes_far_less_room_than_its_64_digits(spark, warehouse, tmp_path):
+    with warehouse.publishing() as draft:
+        draft.replace("keys", spark.range(10_000, numPartitions=1).select(hash_key("id").alias("key")))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40 * 10_000

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.hashing import time_part
 from tierhouse.operators.checks import orphans, require_keys
-from tierhouse.operators.frames import union_all, union_labelled
+from tierhouse.operators.frames import union_all
 from tierhouse.operators.vault import hub, link, satellite, stamp_lineage
 from tierhouse.plans.staging import staging_table
 from tierhouse.sources.messaging import CHAT_FILES
@@ -104,14 +104,28 @@ def foreign_keys(vault: VaultTables) -> list[tuple[str, str]]:
     return [(name, key) for name, columns in children.items() for key in HUB_KEYS.values() if key in columns]
 
 
+def own_key(rows: DataFrame) -> str:
+    """The hub key of the lines that a vault table is made from. Rows with the same primary key share it."""
+    return next(key for key in ("hk_msg_id", "hk_group_id", "hk_person_id") if key in rows.columns)
+
+
 def vault_orphans(vault: VaultTables, reported: DataFrame | None = None) -> DataFrame:
-    """The hash keys that their hub lacks, for every foreign key. Those ``reported`` before are checked again."""
-    held = union_all(
-        vault[table].select(F.lit(table), F.lit(key), key).toDF("table_name", "column_name", "missing_key")
-        for table, key in foreign_keys(vault)
-    )
-    hubs = {key: vault[name].select(key).toDF("missing_key") for name, key in HUB_KEYS.items()}
-    return orphans(held, union_labelled(hubs, "column_name"), reported)
+    """The hash keys that their hub lacks, for every foreign key. Those ``reported`` before are checked again.
+
+    Keys are shuffled once, and as bytes, which are half as long as their hexadecimal text.
+    """
+    hubs = {key: vault[name] for name, key in HUB_KEYS.items()}
+
+    def check(table: str, key: str) -> DataFrame:
+        held, known = (rows.select(F.unhex(key).alias("key")) for rows in (vault[table], hubs[key]))
+        earlier = None
+        if reported is not None:
+            earlier = reported.where((F.col("table_name") == table) & (F.col("column_name") == key))
+            earlier = earlier.select(F.unhex("missing_key").alias("key"), "orphan_rows")
+        missing = orphans(held, known, earlier).select(F.lit(table), F.lit(key), F.lower(F.hex("key")), "orphan_rows")
+        return missing.toDF("table_name", "column_name", "missing_key", "orphan_rows")
+
+    return union_all(check(table, key) for table, key in foreign_keys(vault))
 
 
 def replace_vault_tables(draft: Draft, tables: VaultTables, loaded_at: datetime) -> None:

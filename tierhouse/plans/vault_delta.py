@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.hashing import hash_key
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.sequences import state_versions
 from tierhouse.operators.skew import HotKeys
@@ -15,12 +16,17 @@ from tierhouse.operators.vault import SOURCE_LINE, stamp_lineage
 from tierhouse.operators.versions import latest_per_key, not_stored
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.staging import anonymous_lines, quarantine_table, staging_table
-from tierhouse.plans.vault import HUB_KEYS, LAST_LINES, ORPHAN_REPORT, VAULT, vault_orphans, vault_tables
+from tierhouse.plans.vault import HUB_KEYS, LAST_LINES, ORPHAN_REPORT, VAULT, own_key, vault_orphans, vault_tables
 from tierhouse.sources.extracts import Sources
 from tierhouse.sources.messaging import CHAT_FILES, ChatFile
 from tierhouse.storage.parallel import in_parallel
-from tierhouse.storage.scratch import materialize_measuring
-from tierhouse.storage.warehouse import Draft
+from tierhouse.storage.scratch import materialize, materialize_measuring
+from tierhouse.storage.warehouse import TABLE_COMPRESSION, Draft
+
+# Ids are counted by fingerprints of this many bits.
+PRINT_BITS = 40
+# Up to this many fingerprints of recurring ids are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def extend_vault(draft: Draft, sources: Sources, loaded_at: datetime) -> None:
@@ -35,16 +41,22 @@ def extend_vault(draft: Draft, sources: Sources, loaded_at: datetime) -> None:
     lines, counts = zip(*taken)
     if not any(counts) and draft.has(ORPHAN_REPORT):
         return
-    offered = vault_tables(*lines)
+    splits = [partial(_split, draft, *each) for each in zip(CHAT_FILES, HUB_KEYS.values(), lines)]
+    single, recurring, histories = zip(*in_parallel(draft.spark, splits))
+    unseen, offered = vault_tables(*single), vault_tables(*recurring)
+    stored = {name: rows for history in histories for name, rows in history.items()}
 
     def append(name: str) -> None:
-        stored = draft.read(VAULT + name) if draft.has(VAULT + name) else None
         news = _changed_versions if name.startswith("s_") else _unseen_keys
-        draft.append(VAULT + name, stamp_lineage(news(offered[name], stored), loaded_at), batch.number)
+        rows = union_all([unseen[name], news(offered[name], stored.get(name))])
+        draft.append(VAULT + name, stamp_lineage(rows, loaded_at), batch.number)
 
     in_parallel(draft.spark, [partial(append, name) for name in offered])
     checked = {name: draft.read(VAULT + name, None if name in HUB_KEYS else [batch.number]) for name in offered}
     reported = draft.read(ORPHAN_REPORT) if draft.has(ORPHAN_REPORT) else None
+    if "h_chats" in stored and (reported is None or reported.where(F.col("column_name") == "hk_msg_id").isEmpty()):
+        # Only a message's own lines point to it, so the batch cannot point to any other stored message.
+        checked["h_chats"] = union_all([draft.read(VAULT + "h_chats", [batch.number]), stored["h_chats"]])
     draft.replace(ORPHAN_REPORT, vault_orphans(checked, reported))
 
 
@@ -55,13 +67,40 @@ def _take(draft: Draft, file: ChatFile, lines: DataFrame, batch: Batch) -> tuple
         last_line = draft.read(staging_table(file.table)).agg(F.max("line_no")).first()[0]
     if last_line is not None:
         lines = lines.where(line.isNull() | (line > last_line))
-    lines, seen = materialize_measuring(lines, count=F.count(line), last=F.max(line))
+    lines, seen = materialize_measuring(lines, TABLE_COMPRESSION, count=F.count(line), last=F.max(line))
     if seen["count"]:
         draft.state(LAST_LINES)[file.table] = seen["last"]
         batch.write(draft, quarantine_table(file.table), anonymous_lines(file, lines))
     return file.typed(lines).dropna(subset=[file.key]).withColumnRenamed("line_no", SOURCE_LINE), seen["count"]
 
 
+def _split(
+    draft: Draft, file: ChatFile, key: str, lines: DataFrame
+) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """The lines whose id is new and comes once, all other lines, and by table the stored rows of those others' ids.
+
+    The first kind has nothing to be compared with, so its hash keys and texts need no shuffle. Ids are counted by
+    short fingerprints; two that happen to share one are merely of the second kind.
+    """
+    tables = {table.removeprefix(VAULT): draft.read(table) for table in draft.tables(VAULT)}
+    stored = {name: rows for name, rows in tables.items() if own_key(rows) == key}
+    of_line, of_row = (F.shiftrightunsigned(F.xxhash64(value), 64 - PRINT_BITS) for value in (hash_key(file.key), key))
+    prints = [lines.select(of_line, F.lit(True)), *[rows.select(of_row, F.lit(False)) for rows in stored.values()]]
+    counted = union_all(rows.toDF("print", "arrived") for rows in prints).groupBy("print")
+    counted = counted.agg((F.bool_or("arrived") & (F.count("*") > 1)).alias("recurs"))
+    recurring, seen = materialize_measuring(counted.where("recurs").select("print"), ids=F.count("*"))
+    if seen["ids"] <= MAX_BROADCAST_IDS:
+        recurring = F.broadcast(recurring)
+
+    marked = materialize(lines.join(recurring, of_line == F.col("print"), "left"), TABLE_COMPRESSION)
+    is_single = F.isnull("print") & F.col(SOURCE_LINE).isNotNull()
+    history = {}
+    for name, rows in stored.items():
+        met = rows.join(recurring, of_row == F.col("print"), "left_semi")
+        history[name] = materialize(met if name.startswith("s_") else met.select(rows.columns[0]), TABLE_COMPRESSION)
+    return marked.where(is_single).drop("print"), marked.where(~is_single).drop("print"), history
+
+
 def _unseen_keys(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     first = latest_per_key(rows, rows.columns[:1], [F.bitwise_not(SOURCE_LINE)])
     return first if stored is None else not_stored(first, stored, rows.columns[:1])

@@ -62,9 +62,11 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "rows"), {}, compression)[0]
 
 
-def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, compression: str | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates that are computed during the same pass."""
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"), aggregates)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), aggregates, compression)
 
 
 class Iterations:

@@ -32,6 +32,9 @@ PART_COLUMN = "table_part"
 # A folder is read only once its write has returned, so it needs no marker file.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Snappy cannot shorten hexadecimal keys at all, whereas this halves them.
+TABLE_COMPRESSION = "zstd"
+
 # Called with "writing" or "written" and the table's name.
 WriteListener = Callable[[str, str], None]
 
@@ -145,7 +148,8 @@ class Draft(Snapshot):
         label = re.sub(r"[^A-Za-z0-9]+", "_", table)[:80]
         folder = f"data/table_{label}_{uuid4().hex}"
         self._listener("writing", table)
-        rows.write.options(**WRITE_OPTIONS).parquet(self._folder / folder, partitionBy=list(split_by) or None)
+        writer = rows.write.options(**WRITE_OPTIONS, compression=TABLE_COMPRESSION)
+        writer.parquet(self._folder / folder, partitionBy=list(split_by) or None)
         self._listener("written", table)
         return folder
 
