@@ -21,10 +21,11 @@ from tierhouse.llm.line_dedup import remove_boilerplate
 from tierhouse.llm.lm_scoring import score_documents
 from tierhouse.llm.packing import ID_TYPE, assemble_sequences, pack, tokenize
 from tierhouse.llm.pages import parse_pages
-from tierhouse.llm.simhash import group_fingerprints
+from tierhouse.llm.simhash import _links, group_fingerprints
 from tierhouse.llm.substring_dedup import remove_repeated_words
 from tierhouse.llm.suffix_dedup import remove_repeated_bytes
 from tierhouse.operators.frames import small_frame
+from tierhouse.storage.scratch import materialize
 
 
 def documents(spark, texts):
@@ -93,6 +94,16 @@ def test_multi_index_hashing_loses_no_link_and_adds_none(segments, request, side
     side_by_side(request, check)
 
 
+@pytest.mark.parametrize("session", ["spark", "harsh"])
+def test_the_slot_tables_are_not_broadcast_however_small_the_stored_fingerprints_are(request, session, capsys):
+    prints = materialize(request.getfixturevalue(session).range(100).toDF("fingerprint"))
+    links = _links(prints, max_distance=4, segments=3)
+    assert {node for link in links.collect() for node in link} == set(range(100))
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_line_is_boilerplate_only_above_the_ratio_on_its_own_host(harsh):
     pages = [("small", "Menu\n\nown"), ("small", " Menu \n\nMenu\nhalf"), ("small", "Menu\n\nhalf"), ("small", None)]
     pages += [("large", "Menu")] * 3 + [("large", "")] * 4 + [(None, "Menu")] * 3

@@ -118,7 +118,9 @@ def _links(prints: DataFrame, max_distance: int, segments: int) -> DataFrame:
     """Edges ``src, dst`` that connect exactly the fingerprints which near pairs connect."""
     entries, probes = _lookups(prints, max_distance, segments)
     table, hot = _blocks(entries, "entry").drop("block"), HotKeys.find(entries, ["slot"])
-    fetched = lookup(_blocks(probes, "probe"), table, ["slot"], spread_by=["block"], hot=hot)
+    # Spark takes both sides to be as small as the stored fingerprints, and would gather one of them on a single
+    # machine to broadcast it. With many slots per fingerprint, they are over a hundred times as large.
+    fetched = lookup(_blocks(probes, "probe"), table.hint("merge"), ["slot"], spread_by=["block"], hot=hot)
     # Bits that every member of one block sets and no member of the other does differ in all their pairs.
     apart = F.expr("bit_count(probe.in_all & ~entry.in_any | entry.in_all & ~probe.in_any)")
     near = fetched.where(apart <= max_distance).select("probe.members", "entry.members").toDF("probes", "entries")
