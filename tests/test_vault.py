@@ -8,13 +8,15 @@ from hashlib import sha256
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.landing import numbered, raw_frame
+from tests.landing import numbered, raw_frame, write_landing
 from tierhouse.cli import main
 from tierhouse.functions.hashing import hash_key
 from tierhouse.operators.checks import ConstraintError
 from tierhouse.plans import vault, vault_delta
 from tierhouse.plans.age_groups import AGE_MART, user_age_groups
 from tierhouse.plans.loads import messaging_delta_load
+from tierhouse.plans.vault_queries import vault_build
+from tierhouse.storage.buckets import Buckets
 from tierhouse.storage.warehouse import Warehouse
 
 LOADED_AT = datetime(2025, 1, 10)
@@ -149,3 +151,33 @@ def test_a_stored_hash_key_takes_far_less_room_than_its_64_digits(spark, warehou
     with warehouse.publishing() as draft:
         draft.replace("keys", spark.range(10_000, numPartitions=1).select(hash_key("id").alias("key")))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40 * 10_000
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """A session that broadcasts nothing by itself, and in which a few rows fill several buckets."""
+    monkeypatch.setattr(vault, "BUCKET_ROWS", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_messages_are_assembled_without_a_shuffle(as_if_large, tmp_path, capsys):
+    # The messages are made up for the test.
+    lines = [{"msg_id": key, "text_message": f"text {key}", "msg_group_id": key % 2 or None} for key in range(9)]
+    messages = vault_build(as_if_large, write_landing(tmp_path, chat_messages=numbered("line_no", lines)))
+    messages.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    expected = [(str(key), f"text {key}", sha256(b"1").hexdigest() if key % 2 else None) for key in range(9)]
+    assert_same_rows(messages.select("msg_id", "text_msg", "hk_group_id"), expected)
+
+
+def test_a_bucketed_table_takes_further_parts_and_leaves_nothing_in_the_session_catalog(spark, tmp_path):
+    warehouse, tables = Warehouse(spark, str(tmp_path / "it's 100% here")), spark.catalog.listTables()
+    with warehouse.publishing() as draft:
+        draft.replace("numbers", spark.range(10), buckets=Buckets(3, "id"))
+    assert_same_rows(warehouse.read("numbers"), spark.range(10))
+    with warehouse.publishing() as draft:
+        draft.append("numbers", spark.range(10, 15), part=1)
+    assert_same_rows(warehouse.read("numbers"), spark.range(15))
+    assert spark.catalog.listTables() == tables

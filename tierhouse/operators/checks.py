@@ -57,8 +57,8 @@ def key_violations(keys: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:
 def require_keys(keys: Iterable[tuple[str, DataFrame, str]]) -> None:
     """Raise :class:`ConstraintError` if any of the primary keys has a null or repeated value.
 
-    Keys are often long text, so only 128-bit fingerprints of them are shuffled. Equal keys always have equal
-    fingerprints, and the keys themselves are looked at only if some fingerprints are.
+    Keys are often long text, so only fingerprints of them are shuffled: of 64 bits, and of 128 if some of those
+    are equal. Equal keys always have equal fingerprints, and the keys themselves are looked at only if some are.
     """
     keys = list(keys)
     fingerprints = union_all(
@@ -69,8 +69,9 @@ def require_keys(keys: Iterable[tuple[str, DataFrame, str]]) -> None:
         )
         for index, (_, rows, column) in enumerate(keys)
     )
-    if not fingerprints.groupBy(*fingerprints.columns).count().where("is_null OR count > 1").count():
-        return
+    for halves in (["upper"], ["upper", "lower"]):
+        if not fingerprints.groupBy(*halves, "is_null").count().where("is_null OR count > 1").count():
+            return
     broken = key_violations(keys).groupBy("table_name", "column_name").agg(F.sum("row_count")).collect()
     if broken:
         places = ", ".join(f"{table}.{column} ({rows} rows)" for table, column, rows in sorted(broken))

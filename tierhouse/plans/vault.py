@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.hashing import time_part
+from tierhouse.functions.hashing import hash_key, time_part
 from tierhouse.operators.checks import orphans, require_keys
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.vault import hub, link, satellite, stamp_lineage
 from tierhouse.plans.staging import staging_table
 from tierhouse.sources.messaging import CHAT_FILES
+from tierhouse.storage.buckets import Buckets
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.warehouse import Draft, Snapshot
 
@@ -32,6 +33,9 @@ STREAMED_PARTS = "streamed_vault_parts"
 GROUP_STATUS = "active"
 MESSAGE_STATUS = "sent"
 
+# A task sorts one bucket of each table that it joins, so a rebuild makes buckets of at most about this many rows.
+BUCKET_ROWS = 150_000
+
 # Vault tables by name.
 VaultTables = Mapping[str, DataFrame]
 
@@ -109,37 +113,56 @@ def own_key(rows: DataFrame) -> str:
     return next(key for key in ("hk_msg_id", "hk_group_id", "hk_person_id") if key in rows.columns)
 
 
-def vault_orphans(vault: VaultTables, reported: DataFrame | None = None) -> DataFrame:
+def vault_orphans(vault: VaultTables, reported: DataFrame | None = None, bucketed: bool = False) -> DataFrame:
     """The hash keys that their hub lacks, for every foreign key. Those ``reported`` before are checked again.
 
-    Keys are shuffled once, and as bytes, which are half as long as their hexadecimal text.
+    Keys are shuffled once, and as bytes, which are half as long as their hexadecimal text. If the tables are
+    ``bucketed`` by their :func:`own_key`, that key is compared as it is stored and not shuffled at all.
     """
     hubs = {key: vault[name] for name, key in HUB_KEYS.items()}
 
     def check(table: str, key: str) -> DataFrame:
-        held, known = (rows.select(F.unhex(key).alias("key")) for rows in (vault[table], hubs[key]))
+        as_stored = bucketed and key == own_key(vault[table])
+        compared, spelled = (F.col, F.col("key")) if as_stored else (F.unhex, F.lower(F.hex("key")))
+        held, known = (rows.select(compared(key).alias("key")) for rows in (vault[table], hubs[key]))
         earlier = None
         if reported is not None:
             earlier = reported.where((F.col("table_name") == table) & (F.col("column_name") == key))
-            earlier = earlier.select(F.unhex("missing_key").alias("key"), "orphan_rows")
-        missing = orphans(held, known, earlier).select(F.lit(table), F.lit(key), F.lower(F.hex("key")), "orphan_rows")
+            earlier = earlier.select(compared("missing_key").alias("key"), "orphan_rows")
+        missing = orphans(held, known, earlier).select(F.lit(table), F.lit(key), spelled, "orphan_rows")
         return missing.toDF("table_name", "column_name", "missing_key", "orphan_rows")
 
     return union_all(check(table, key) for table, key in foreign_keys(vault))
 
 
-def replace_vault_tables(draft: Draft, tables: VaultTables, loaded_at: datetime) -> None:
-    """Replace some vault tables. A null or repeated key raises, so that nothing is published."""
-    writes = [partial(draft.replace, VAULT + name, stamp_lineage(rows, loaded_at)) for name, rows in tables.items()]
-    in_parallel(draft.spark, writes)
+def replace_vault_tables(
+    draft: Draft, tables: VaultTables, loaded_at: datetime, buckets: Mapping[str, Buckets] | None = None
+) -> None:
+    """Replace some vault tables, each in the ``buckets`` of its :func:`own_key` if there are any.
+
+    A null or repeated key raises, so that nothing is published.
+    """
+
+    def write(name: str, rows: DataFrame) -> None:
+        draft.replace(VAULT + name, stamp_lineage(rows, loaded_at), buckets=buckets[own_key(rows)] if buckets else None)
+
+    in_parallel(draft.spark, [partial(write, name, rows) for name, rows in tables.items()])
     require_keys((name, draft.read(VAULT + name), rows.columns[0]) for name, rows in tables.items())
 
 
 def rebuild_vault(draft: Draft, loaded_at: datetime) -> None:
-    """Replace the whole vault from staging. Links to unknown hubs are kept and reported."""
-    people, groups, messages = (draft.read(staging_table(file.table)) for file in CHAT_FILES)
-    replace_vault_tables(draft, vault_tables(people, groups, messages), loaded_at)
-    draft.replace(ORPHAN_REPORT, vault_orphans(stored_vault(draft)))
+    """Replace the whole vault from staging. Links to unknown hubs are kept and reported.
+
+    A hub shares its buckets with the satellite and links that come from the same lines, so joining them takes no
+    shuffle. The lines are dealt into the buckets while they still hold short ids instead of hash keys.
+    """
+    dealt, buckets = [], {}
+    for file, key in zip(CHAT_FILES, HUB_KEYS.values()):
+        lines = draft.read(staging_table(file.table))
+        buckets[key] = Buckets(lines.count() // BUCKET_ROWS + 1, key)
+        dealt.append(lines.repartition(buckets[key].number, hash_key(file.key)))
+    replace_vault_tables(draft, vault_tables(*dealt), loaded_at, buckets)
+    draft.replace(ORPHAN_REPORT, vault_orphans(stored_vault(draft), bucketed=True))
     for section in (LAST_LINES, STREAMED_PARTS):
         draft.state(section).clear()
 

@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._system.exists(self._hadoop_path(self / name))

@@ -23,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierhouse.storage.buckets import Buckets
 from tierhouse.storage.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -74,6 +75,8 @@ class Snapshot:
         numbers = self.parts(table) if parts is None else parts
         paths = [self._folder / entry["parts"][str(number)] for number in numbers]
         schema = StructType.fromJson(entry["schema"])
+        if paths and "buckets" in entry:
+            return Buckets(*entry["buckets"]).read(self.spark, paths[0], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def state(self, section: str) -> dict[str, Any]:
@@ -98,10 +101,14 @@ class Draft(Snapshot):
         """The parts of a table that this draft has written."""
         return [part for part in self.parts(table) if self._entry(table)["parts"][str(part)] not in self._published]
 
-    def replace(self, table: str, rows: DataFrame, part: int = 0) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        folder = self._write(table, rows)
-        self.catalog["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": {str(part): folder}}
+    def replace(self, table: str, rows: DataFrame, part: int = 0, buckets: Buckets | None = None) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        Readers make use of the ``buckets`` until the table is next changed.
+        """
+        folder = self._write(table, rows, buckets=buckets)
+        layout = {"buckets": list(buckets)} if buckets else {}
+        self.catalog["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": {str(part): folder}, **layout}
 
     def append(self, table: str, rows: DataFrame, part: int) -> None:
         """Add ``rows`` as a new part, creating the table or new columns as needed."""
@@ -144,12 +151,15 @@ class Draft(Snapshot):
         """Take a table out of the catalog, if it is there. Its files stay for readers of older snapshots."""
         self.catalog["tables"].pop(table, None)
 
-    def _write(self, table: str, rows: DataFrame, *split_by: str) -> str:
+    def _write(self, table: str, rows: DataFrame, *split_by: str, buckets: Buckets | None = None) -> str:
         label = re.sub(r"[^A-Za-z0-9]+", "_", table)[:80]
         folder = f"data/table_{label}_{uuid4().hex}"
         self._listener("writing", table)
         writer = rows.write.options(**WRITE_OPTIONS, compression=TABLE_COMPRESSION)
-        writer.parquet(self._folder / folder, partitionBy=list(split_by) or None)
+        if buckets:
+            buckets.write(self.spark, writer, self._folder / folder)
+        else:
+            writer.parquet(self._folder / folder, partitionBy=list(split_by) or None)
         self._listener("written", table)
         return folder
 
