@@ -14,7 +14,8 @@ from tierhouse.functions.hashing import hash_key
 from tierhouse.operators.checks import ConstraintError
 from tierhouse.plans import vault, vault_delta
 from tierhouse.plans.age_groups import AGE_MART, user_age_groups
-from tierhouse.plans.loads import messaging_delta_load
+from tierhouse.plans.loads import messaging_delta_load, messaging_full_load
+from tierhouse.plans.staging import ChatFolder
 from tierhouse.plans.vault_queries import vault_build
 from tierhouse.storage.buckets import Buckets
 from tierhouse.storage.warehouse import Warehouse
@@ -181,3 +182,14 @@ def test_a_bucketed_table_takes_further_parts_and_leaves_nothing_in_the_session_
         draft.append("numbers", spark.range(10, 15), part=1)
     assert_same_rows(warehouse.read("numbers"), spark.range(15))
     assert spark.catalog.listTables() == tables
+
+
+def test_the_mart_follows_the_links_of_a_full_load_without_shuffling_its_messages(as_if_large, tmp_path, capsys):
+    for name, text in FILES.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    files, folder = ChatFolder(str(tmp_path), number_lines=True), str(tmp_path / "warehouse")
+    mart = messaging_full_load(as_if_large, files, folder, LOADED_AT, year=2024)
+    assert_same_rows(mart, [("0-17", 1), ("18-25", 1), ("61+", 1)])
+    user_age_groups(vault.stored_vault(Warehouse(as_if_large, folder).snapshot()), year=2024).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(hk_person_id" in plan and "hashpartitioning(hk_msg_id" not in plan
