@@ -11,12 +11,14 @@ import pytest
 
 from tests.comparison import assert_same_rows, select
 from tests.landing import export_time, numbered, raw_frame, write_landing
+from tierhouse.operators.schemaless import child_records, parent_records
 from tierhouse.plans.batches import Batch
 from tierhouse.plans.replay import FULL_BATCH
 from tierhouse.plans.staging import stage_documents
 from tierhouse.plans.staging_queries import normalize_any_collection, stage_evolving_documents
 from tierhouse.plans.undeclared import stage_undeclared
 from tierhouse.plans.watermarks import MissingMarkError
+from tierhouse.sources.extracts import Extracts
 
 
 def cell_text(value):
@@ -143,3 +145,26 @@ def test_evolving_exports_match_a_plain_replay_of_their_loads(spark, sample):
         ]
     assert {"promo_codes", "refunds"} <= {row[1] for row in expected}
     assert_same_rows(stage_evolving_documents(spark, sample), expected)
+
+
+@pytest.mark.parametrize("flatten", [parent_records, child_records])
+def test_an_object_is_not_parsed_again_for_each_of_its_cells(spark, hostile_names, flatten, capsys):
+    lines = Extracts(spark, hostile_names).table("doc_exports")
+    flatten(lines.withColumnRenamed("collection_name", "doc_id")).explain()
+    (projection,) = [line for line in capsys.readouterr().out.splitlines() if " AS cells#" in line]
+    once, _, for_each_cell = projection.partition("lambdafunction")
+    assert "from_json" in once and "from_json" not in for_each_cell
+
+
+def test_strings_that_look_like_objects_or_arrays_stay_text(spark, tmp_path):
+    # The documents are made up for the test.
+    values = [r'"{\"a\": \"b\"}"', '"[1]"', r'"\u007B}"', r'"\u005b]"', '{"a": "{"}', '{"a": ""}', '{"a": false}']
+    values += ["-0.0", "-0.50", "-10.010", "null", '{"$date": {"$numberLong": "-1"}}']
+    documents = [
+        f'{{"_id": {{"$oid": "t{number}"}}, "top": {value}, "list": [{value}, {{"inner": {value}}}, [{value}]]}}'
+        for number, value in enumerate(values)
+    ]
+    folder = write_landing(tmp_path, doc_exports=export_lines(*documents))
+    # Unlike Python's decimals, a staged zero has no sign.
+    expected = [(*place, "0" if cell == "-0" else cell) for *place, cell in expected_cells(folder) if cell is not None]
+    assert_same_rows(normalize_any_collection(spark, folder), expected)

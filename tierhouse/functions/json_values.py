@@ -127,7 +127,10 @@ def plain_decimal(number: Column) -> Column:
         return F.when(F.abs(parts[3].try_cast("double")) > MAX_EXPONENT, number).otherwise(plain)
 
     # As the argument of a lambda, the parts are computed once and not for each of their uses.
-    return F.transform(F.array(F.split(F.regexp_replace(number, JSON_NUMBER, "$1 $2 $3 $4"), " ")), spell)[0]
+    spelled = F.transform(F.array(F.split(F.regexp_replace(number, JSON_NUMBER, "$1 $2 $3 $4"), " ")), spell)[0]
+    # Most numbers have no exponent, and at most lose some zeros at their end.
+    is_simple = number.rlike(r"^(?:0|-?[1-9]\d*+)(?:\.\d++)?\z")
+    return F.when(is_simple, F.regexp_extract(number, r"^-?\d++(?:\.\d*[1-9])?", 0)).otherwise(spelled)
 
 
 def exact_text(text: Column) -> Column:

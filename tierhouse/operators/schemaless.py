@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.json_values import (
     JSON_STRING,
-    as_export_time,
     as_list,
     as_members,
+    as_string,
     exact_text,
     json_kind,
     keep_digits,
 )
-from tierhouse.functions.times import time_text
+from tierhouse.functions.times import from_epoch_millis, time_text
+from tierhouse.operators.parsing import evaluate_once
 
 SCALAR_COLUMN = "value"
 
@@ -25,6 +26,8 @@ _INTO_FIRST_MEMBERS = rf'^(?:\{{\s*(?!"\$date"){JSON_STRING}\s*:\s*)*+'
 _DATE_WRAPPER = r'\{\s*"\$date"\s*:\s*\{\s*"\$numberLong"\s*:\s*"-?\d+"\s*\}\s*\}'
 # Captures the date wrapper, string or boolean at which an object's first members end. Numbers are strings by then.
 FIRST_WRITTEN_VALUE = rf"{_INTO_FIRST_MEMBERS}({_DATE_WRAPPER}|{JSON_STRING}|true|false)"
+# The start of a string that, once decoded, begins like an object or an array.
+_BRACKET_STRING = r'"(?:[{\[]|\\u00[57][bB])'
 
 
 def _element_members(element: Column) -> Column:
@@ -48,35 +51,51 @@ def child_columns(documents: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("elements"), F.min("load_no").alias("first_load"))
 
 
-def _scalar_text(value: Column) -> Column:
-    is_plain = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_plain, value.try_cast("string")).otherwise(time_text(as_export_time(value), digits=3))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the argument of a lambda, the value is computed once and not for each of its uses."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
-def _cell_text(value: Column, written: Column) -> Column:
-    """A value as cell text. Variants sort their keys, so an object's first value is found in its text."""
-    first = F.try_parse_json(F.regexp_extract(written, FIRST_WRITTEN_VALUE, 1))
-    scalar = F.when(F.schema_of_variant(value).startswith("OBJECT"), first).otherwise(value)
-    # As the argument of a lambda, the scalar is computed once and not for each of its uses.
-    return F.transform(F.transform(F.array(scalar), _scalar_text), exact_text)[0]
+def _opens_with(bracket: str, written: Column, value: Column) -> Column:
+    """Whether a value is an object or an array, as ``bracket`` says, and not a string that looks like one."""
+    return written.startswith(bracket) & as_string(value).isNull()
+
+
+def _scalar_text(token: Column) -> Column:
+    """What ``FIRST_WRITTEN_VALUE`` has captured, as text."""
+    time = _once(F.regexp_extract(token, r"-?\d+", 0).try_cast("bigint"), from_epoch_millis)
+    return (
+        F.when(token.startswith("{"), _once(time, lambda instant: time_text(instant, digits=3)))
+        .when(token.contains("\\"), F.try_parse_json(token).try_cast("string"))
+        .when(token != "", F.btrim(token, F.lit('"')))
+    )
 
 
 @cache
 def _cells(array_cell: str | None) -> Column:
-    """The map ``members`` with its values as text. An array gives the value of the column ``array_cell``."""
+    """The map ``written`` with its values as cell text. An array gives the value of the column ``array_cell``."""
 
-    def cell(key: Column, value: Column) -> Column:
-        text = _cell_text(value, F.try_element_at("written", key))
-        return F.when(as_list(value).isNotNull(), F.col(array_cell)).otherwise(text) if array_cell else text
+    def cell(key: Column, written: Column) -> Column:
+        value = F.try_element_at("members", key)
+        first = _once(F.regexp_extract(written, FIRST_WRITTEN_VALUE, 1), _scalar_text)
+        return (
+            F.when(_opens_with("[", written, value), F.col(array_cell) if array_cell else F.lit(None))
+            .when(_opens_with("{", written, value), _once(first, exact_text))
+            .otherwise(exact_text(written))
+        )
 
-    return F.transform_values("members", cell)
+    return F.transform_values("written", cell)
 
 
 def _opened(documents: DataFrame) -> DataFrame:
-    """Each document's ``members``, and the text in which each is ``written``."""
+    """The text in which each member of a document is ``written``, with strings decoded.
+
+    That text tells a value's kind, unless a string begins with a bracket. Variants are costly, so only documents
+    with such a string also get their ``members`` as variants; for all others they are null.
+    """
     exact = documents.select("doc_id", "load_no", keep_digits("doc").alias("doc"))
-    written = F.from_json("doc", "map<string,string>")
-    return exact.withColumns({"members": as_members(F.parse_json("doc")), "written": written})
+    members = F.when(F.col("doc").rlike(_BRACKET_STRING), as_members(F.parse_json("doc")))
+    return evaluate_once(exact, "members", members).withColumn("written", F.from_json("doc", "map<string,string>"))
 
 
 def parent_records(documents: DataFrame) -> DataFrame:
@@ -93,17 +112,20 @@ def child_records(documents: DataFrame, skipped: Collection[str] = ()) -> DataFr
     An empty array gives a record with a null ``pos``, which only announces its table.
     """
 
-    def with_text(key: Column, value: Column) -> Column:
-        return F.struct(as_list(value).alias("elements"), F.try_element_at("written", key).alias("written"))
+    def is_wanted(key: Column, written: Column) -> Column:
+        return ~key.isin(*skipped) & _opens_with("[", written, F.try_element_at("members", key))
+
+    def paired(key: Column, written: Column) -> Column:
+        values = F.coalesce(as_list(F.try_element_at("members", key)), F.array().cast("array<variant>"))
+        return F.arrays_zip(values.alias("value"), F.from_json(written, "array<string>").alias("text"))
 
-    wanted = F.transform_values(other_arrays(F.col("members"), skipped), with_text)
+    wanted = F.transform_values(F.map_filter("written", is_wanted), paired)
     arrays = _opened(documents).select("doc_id", "load_no", F.explode(wanted).alias("array_field", "array"))
-    paired = F.arrays_zip(
-        F.col("array.elements").alias("value"), F.from_json("array.written", "array<string>").alias("text")
-    )
-    elements = arrays.select("array_field", "doc_id", "load_no", F.posexplode_outer(paired).alias("pos", "element"))
-    members, written = _element_members(F.col("element.value")), F.from_json("element.text", "map<string,string>")
-    opened = elements.withColumns({"members": members, "written": written})
+    elements = arrays.select("array_field", "doc_id", "load_no", F.posexplode_outer("array").alias("pos", "element"))
+    value, text = F.col("element.value"), F.col("element.text")
+    written = F.when(_opens_with("{", text, value), F.from_json(text, "map<string,string>"))
+    opened = evaluate_once(elements, "members", _element_members(value))
+    opened = opened.withColumn("written", written.otherwise(F.create_map(F.lit(SCALAR_COLUMN), text)))
     return opened.select("array_field", "doc_id", "load_no", "pos", _cells(None).alias("cells"))
 
 
