@@ -7,6 +7,8 @@ from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from hashlib import sha256
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,11 +18,13 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.landing import TEXTS, export_time
 from tierhouse.operators.frames import MissingColumnError, small_frame
-from tierhouse.sources import rest
+from tierhouse.sources import csv_records, rest
 from tierhouse.sources.csv_files import BROKEN, BrokenFileError, read_csv, write_csv
 from tierhouse.sources.documents import order_docs_from_exports, read_export_files
+from tierhouse.sources.file_order import PLACE
 from tierhouse.sources.jdbc import Database, default_database
 from tierhouse.sources.schemas import schema_of
+from tierhouse.storage.scratch import SHARED_FOLDER_SETTING
 
 
 def test_any_text_survives_csv_and_null_stays_apart_from_empty(spark, tmp_path):
@@ -92,6 +96,65 @@ def test_stray_quotes_in_a_large_file_join_no_records(spark, tmp_path):
     assert_same_rows(read_csv(session, str(tmp_path), ["n", "text"]), rows)
 
 
+def test_large_files_are_cut_up_without_storing_further_copies_of_their_text(spark, tmp_path):
+    session, files, scratch = spark.newSession(), tmp_path / "files", tmp_path / "scratch"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(SHARED_FOLDER_SETTING, str(scratch))
+    rows = [(str(n), sha256(b"%d" % n).hexdigest() + "\nmore" * (n % 3)) for n in range(20_000)]
+    write_csv(small_frame(spark, rows, "n string, text string").repartition(2), str(files))
+    assert_same_rows(read_csv(session, str(files), ["n", "text"]), rows)
+    given, stored = (sum(file.stat().st_size for file in folder.rglob("part-*")) for folder in (files, scratch))
+    assert 0 < stored < 0.7 * given
+
+
+@pytest.mark.parametrize("block_bytes", [37, 150, 400])
+def test_records_are_whole_wherever_blocks_end(spark, tmp_path, block_bytes):
+    # Awkward texts, made up for the test. Some of their lines look like records.
+    pieces = ["\n", "\r\n", '""', ",", "щи" * 9, "\n1,2,3\n"]
+    session, random = spark.newSession(), Random(block_bytes)
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+
+    def field():
+        return '"' + "".join(random.choices(pieces, k=random.choice([0, 0, 1, 3, 8]))) + '"'
+
+    files = {tmp_path / f"{name}.csv": [f"{n},{field()},{field()}" for n in range(25)] for name in "abc"}
+    for file, records in files.items():
+        file.write_bytes("\r\n".join(["n,a,b", *records, ""]).encode())
+    found = csv_records.split_records(session, list(map(str, files)), fields=3).orderBy(PLACE).collect()
+    assert [row.record for row in found] == [record for records in files.values() for record in records]
+
+
+@pytest.mark.parametrize("stray", [{10}, {10, 20}, {10, 19_990}])
+def test_only_the_large_file_with_stray_quotes_is_read_whole(spark, tmp_path, stray):
+    # Deliberately stray quotes, made up for the test.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "70k")
+    odd = [(str(n), 'size 5"' if n in stray else "plain") for n in range(20_000)]
+    regular = [(str(n), "two\nlines") for n in range(20_000)]
+    (tmp_path / "a 100% odd+é.csv").write_text("\n".join(map(",".join, [("n", "text"), *odd])))
+    (tmp_path / "b.csv").write_text("\n".join(["n,text", *[f'{n},"{text}"' for n, text in regular]]))
+    rows = read_csv(session, str(tmp_path), ["n", "text"], number_as="line_no")
+    assert len(rows.inputFiles()) > 2
+    assert rows.orderBy("line_no").drop("line_no").collect() == odd + regular
+
+
+def test_no_record_is_lost_if_the_blocks_change_between_scans(spark, tmp_path, monkeypatch):
+    session, store = spark.newSession(), csv_records.materialize
+    session.conf.set("spark.sql.files.maxPartitionBytes", "70k")
+
+    def store_then_change_blocks(blocks):
+        stored = store(blocks)
+        session.conf.set("spark.sql.files.maxPartitionBytes", "35k")
+        return stored
+
+    monkeypatch.setattr(csv_records, "materialize", store_then_change_blocks)
+    rows = [(str(n), "two\nlines") for n in range(9_000)]
+    (tmp_path / "a.csv").write_text("\n".join(["n,text", *[f'{n},"{text}"' for n, text in rows]]))
+    assert_same_rows(read_csv(session, str(tmp_path), ["n", "text"]), rows)
+
+
 @pytest.mark.parametrize("header", ["id", "id,surname"])
 def test_one_csv_file_without_a_column_fails_the_read(spark, tmp_path, header):
     (tmp_path / "good.csv").write_text("id,name\n1,x\n")

@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows
 from tests.landing import numbered, raw_frame, write_landing
 from tierhouse.cli import main
 from tierhouse.functions.hashing import hash_key
-from tierhouse.operators.checks import ConstraintError
+from tierhouse.operators.checks import ConstraintError, require_keys
 from tierhouse.plans import vault, vault_delta
 from tierhouse.plans.age_groups import AGE_MART, user_age_groups
 from tierhouse.plans.loads import messaging_delta_load, messaging_full_load
@@ -97,6 +97,18 @@ def test_a_repeated_vault_key_stops_publication(loaded):
     assert loaded.version() == version
 
 
+@pytest.mark.parametrize("extra", ["b", None])
+@pytest.mark.parametrize("faulty", ["bucketed", "plain"])
+def test_a_null_or_repeated_key_is_found_in_and_beside_bucketed_tables(spark, warehouse, faulty, extra):
+    layouts = {"bucketed": Buckets(3, "key"), "plain": None}
+    with warehouse.publishing() as draft:
+        for table, buckets in layouts.items():
+            keys = [("a",), ("b",), ("c",), (extra if table == faulty else "d",)]
+            draft.replace(table, spark.createDataFrame(keys, "key string"), buckets=buckets)
+    with pytest.raises(ConstraintError, match=rf"keys in {faulty}\.key \(\d rows\)$"):
+        require_keys([(table, warehouse.read(table), "key") for table in layouts], bucketed=["bucketed"])
+
+
 def test_a_delta_adds_unseen_keys_and_real_changes_once_and_updates_the_orphans(spark, loaded, tmp_path):
     def state(table):
         return loaded.read(vault.VAULT + table).collect()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,13 +54,7 @@ def key_violations(keys: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:
     return counted.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
-def require_keys(keys: Iterable[tuple[str, DataFrame, str]]) -> None:
-    """Raise :class:`ConstraintError` if any of the primary keys has a null or repeated value.
-
-    Keys are often long text, so only fingerprints of them are shuffled: of 64 bits, and of 128 if some of those
-    are equal. Equal keys always have equal fingerprints, and the keys themselves are looked at only if some are.
-    """
-    keys = list(keys)
+def _fingerprints_differ(keys: Sequence[tuple[str, DataFrame, str]]) -> bool:
     fingerprints = union_all(
         rows.select(
             F.xxhash64(F.lit(index), column).alias("upper"),
@@ -69,9 +63,30 @@ def require_keys(keys: Iterable[tuple[str, DataFrame, str]]) -> None:
         )
         for index, (_, rows, column) in enumerate(keys)
     )
-    for halves in (["upper"], ["upper", "lower"]):
-        if not fingerprints.groupBy(*halves, "is_null").count().where("is_null OR count > 1").count():
-            return
+    return any(
+        not fingerprints.groupBy(*halves, "is_null").count().where("is_null OR count > 1").count()
+        for halves in (["upper"], ["upper", "lower"])
+    )
+
+
+def _values_differ(keys: Sequence[tuple[str, DataFrame, str]]) -> bool:
+    counted = union_all(
+        rows.groupBy(column).count().select(F.isnull(column).alias("is_null"), "count") for _, rows, column in keys
+    )
+    return not counted.where("is_null OR count > 1").count()
+
+
+def require_keys(keys: Iterable[tuple[str, DataFrame, str]], bucketed: Collection[str] = ()) -> None:
+    """Raise :class:`ConstraintError` if any of the primary keys has a null or repeated value.
+
+    Keys are often long text, so only fingerprints of them are shuffled: of 64 bits, and of 128 if some of those
+    are equal. Equal keys always have equal fingerprints, and the keys themselves are looked at only if some are.
+    The tables that are ``bucketed`` by their key need no shuffle, so their keys are compared directly.
+    """
+    keys = list(keys)
+    in_place, shuffled = [key for key in keys if key[0] in bucketed], [key for key in keys if key[0] not in bucketed]
+    if (not in_place or _values_differ(in_place)) and (not shuffled or _fingerprints_differ(shuffled)):
+        return
     broken = key_violations(keys).groupBy("table_name", "column_name").agg(F.sum("row_count")).collect()
     if broken:
         places = ", ".join(f"{table}.{column} ({rows} rows)" for table, column, rows in sorted(broken))

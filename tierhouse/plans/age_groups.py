@@ -27,8 +27,10 @@ def busiest_groups(messages: DataFrame, group: str, tie_break: ColumnOrName, cou
 def busy_writers(vault: VaultTables, year: int, groups: int = BUSIEST_GROUPS) -> DataFrame:
     """The satellite row, ``age`` and ``age_group`` of each known person who wrote in one of the busiest groups."""
     posts = vault["l_groups"].join(vault["h_chats"], "hk_msg_id", "left_semi")
-    busiest = busiest_groups(posts, "hk_group_id", "hk_group_id", groups)
-    busy_posts = vault["l_groups"].join(busiest, "hk_group_id", "left_semi")
+    # A key's bytes sort like its hexadecimal text, and are half as much to shuffle.
+    group = F.unhex("hk_group_id")
+    busiest = busiest_groups(posts.select(group.alias("group_key")), "group_key", "group_key", groups)
+    busy_posts = vault["l_groups"].join(busiest, group == F.col("group_key"), "left_semi")
     senders = vault["l_person_chat"].join(busy_posts, "hk_msg_id", "left_semi")
     writers = senders.groupBy("hk_person_id").agg(F.count("*").alias("messages"))
     age = age_in_years("date_of_birthday", year)

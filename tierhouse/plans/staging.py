@@ -279,7 +279,7 @@ class ChatFolder:
     """Where the messaging files are: each a CSV file or a folder of them, by default named ``<table>.csv``.
 
     With ``number_lines`` they have no ``line_no`` column, and their order decides which line is last. Without
-    ``line_breaks`` no field spans lines, so large files are split over many tasks without a shuffle.
+    ``line_breaks`` no field spans lines, so large files are split over many tasks in a single scan.
     """
 
     path: str

@@ -147,7 +147,8 @@ def replace_vault_tables(
         draft.replace(VAULT + name, stamp_lineage(rows, loaded_at), buckets=buckets[own_key(rows)] if buckets else None)
 
     in_parallel(draft.spark, [partial(write, name, rows) for name, rows in tables.items()])
-    require_keys((name, draft.read(VAULT + name), rows.columns[0]) for name, rows in tables.items())
+    bucketed = [name for name, rows in tables.items() if buckets and buckets[own_key(rows)].column == rows.columns[0]]
+    require_keys([(name, draft.read(VAULT + name), rows.columns[0]) for name, rows in tables.items()], bucketed)
 
 
 def rebuild_vault(draft: Draft, loaded_at: datetime) -> None:

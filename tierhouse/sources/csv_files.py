@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -18,6 +19,7 @@ from tierhouse.sources.file_order import PLACE, number_by_place, place_in_file
 from tierhouse.storage.files import Folder
 from tierhouse.storage.parallel import in_parallel
 from tierhouse.storage.scratch import materialize_measuring
+from tierhouse.storage.warehouse import TABLE_COMPRESSION
 
 # RFC 4180: quotes are doubled, and white space is data.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -32,6 +34,9 @@ STRICT = {
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
+# The column that names a large file which could not be cut into records, and has to be read again as a whole.
+UNCUT = "_uncut"
+
 
 class BrokenFileError(ValueError):
     """A CSV file cannot be read without guessing where its records or fields end."""
@@ -56,50 +61,74 @@ def read_csv(
     A missing column, or a quote that is never closed, fails the read. So does a record with a wrong number of
     fields, unless ``keep_broken`` asks for its text in ``broken_record`` and for null in all its columns. With
     ``number_as``, records are also numbered in file order. Large files are split over many tasks, which takes
-    two shuffles of their text if fields may hold ``line_breaks``.
+    two more scans of their text if fields may hold ``line_breaks``.
     """
-    files, parts = spark.read.text(path).inputFiles(), []
-    for header, paths in _paths_by_header(spark, files).items():
-        names = next(csv.reader([header.lstrip(BYTE_ORDER_MARK)]))
-        require_columns(names, columns, paths[0])
-        schema = StructType([StructField(name, StringType()) for name in (*names, BROKEN)])
-        # An open quote swallows the records after it into a broken record or into the last field.
-        swallows = F.coalesce(BROKEN, f"`{names[-1]}`").rlike(rf"[\r\n](?:[^\r\n,]*+,){{{len(names) - 1}}}")
-        fields = [F.when(F.isnull(BROKEN), F.col(name)).alias(name) for name in columns]
-        place = [PLACE] if number_as else []
-        for records in _parse(spark, paths, schema, line_breaks):
-            parts.append(records.select(*fields, BROKEN, swallows.alias("_swallows"), *place))
-    if not parts:
+    files = spark.read.text(path).inputFiles()
+    if not files:
         raise FileNotFoundError(f"{path} holds no file")
+    headers, large = _paths_by_header(spark, files), _large_files(spark, files) if line_breaks else set()
+    measures = {"broken": F.count(BROKEN), "suspect": F.count_if("_swallows"), "uncut": F.collect_set(UNCUT)}
+    while True:
+        rows = union_all(_fields(spark, *group, columns, large, line_breaks) for group in headers.items())
+        rows = number_by_place(rows, files, number_as) if number_as else rows.drop(PLACE)
+        rows, seen = materialize_measuring(rows, TABLE_COMPRESSION, **measures)
+        if not seen["uncut"]:
+            break
+        for file in seen["uncut"]:
+            large.remove(_comparable(unquote(file)))
 
-    rows = number_by_place(union_all(parts), files, number_as) if number_as else union_all(parts)
-    rows, seen = materialize_measuring(rows, broken=F.count(BROKEN), suspect=F.count_if("_swallows"))
     if seen["suspect"]:
         _require_closed_quotes(spark, path)
     if seen["broken"] and not keep_broken:
         raise BrokenFileError(f"{seen['broken']} records in {path} have a wrong number of fields")
-    return rows.drop("_swallows") if keep_broken else rows.drop("_swallows", BROKEN)
+    rows = rows.drop("_swallows", UNCUT)
+    return rows if keep_broken else rows.drop(BROKEN)
 
 
-def _parse(spark: SparkSession, paths: Sequence[str], schema: StructType, line_breaks: bool) -> list[DataFrame]:
-    """The fields and places of all records. Spark's own reader takes the files that need not or cannot be cut up."""
+def _fields(
+    spark: SparkSession, header: str, paths: Sequence[str], columns: Sequence[str], large: set[str], line_breaks: bool
+) -> DataFrame:
+    """The ``columns``, place and faults of every record in files that have the same header."""
+    names = next(csv.reader([header.lstrip(BYTE_ORDER_MARK)]))
+    require_columns(names, columns, paths[0])
+    schema = StructType([StructField(name, StringType()) for name in (*names, BROKEN)])
+    # An open quote swallows the records after it into a broken record or into the last field.
+    swallows = F.coalesce(BROKEN, f"`{names[-1]}`").rlike(rf"[\r\n](?:[^\r\n,]*+,){{{len(names) - 1}}}")
+    fields = [F.when(F.isnull(BROKEN), F.col(name)).alias(name) for name in columns]
+    parts = _parse(spark, paths, schema, large, line_breaks)
+    return union_all(records.select(*fields, BROKEN, swallows.alias("_swallows"), UNCUT, PLACE) for records in parts)
+
+
+def _parse(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, large: set[str], line_breaks: bool
+) -> list[DataFrame]:
+    """The fields and places of all records. The ``large`` files are cut up, and Spark's own reader takes the rest."""
     # By default quoted empty text is read as null too. A null marker that no field equals prevents it.
     options = {**DIALECT, **STRICT, "nullValue": uuid4().hex}
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    parts, whole = [], []
-    for path, size in zip(paths, in_parallel(spark, [Folder(spark, path).splittable_bytes for path in paths])):
-        records = split_records(spark, path) if line_breaks and size > task_bytes else None
-        if records is None:
-            whole.append(path)
-        else:
-            fields = F.from_csv("record", schema.toDDL(), options)
-            parts.append(records.select(fields.alias("fields"), PLACE).select("fields.*", PLACE))
-    if whole:
+    parts = []
+    if cut := [path for path in paths if _comparable(path) in large]:
+        fields = F.from_csv("record", schema.toDDL(), options).alias("fields")
+        uncut = F.when(F.isnull("record"), F.col(f"{PLACE}.file_path")).alias(UNCUT)
+        records = split_records(spark, cut, fields=len(schema) - 1)
+        parts.append(records.select(fields, uncut, PLACE).select("fields.*", UNCUT, PLACE))
+    if whole := [path for path in paths if _comparable(path) not in large]:
         reader = spark.read.options(**options, multiLine=line_breaks).schema(schema)
-        parts.append(reader.csv(whole).select("*", place_in_file()))
+        parts.append(reader.csv(whole).select("*", F.lit(None).cast("string").alias(UNCUT), place_in_file()))
     return parts
 
 
+def _large_files(spark: SparkSession, files: Sequence[str]) -> set[str]:
+    """The uncompressed files that are more than one task should read."""
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    paths = [unquote(file) for file in files]
+    sizes = in_parallel(spark, [Folder(spark, path).splittable_bytes for path in paths])
+    return {_comparable(path) for path, size in zip(paths, sizes) if size > task_bytes}
+
+
+def _comparable(path: str) -> str:
+    return re.sub(":/+", ":/", path)
+
+
 def _paths_by_header(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
     """Spark applies one header to all files, so they are grouped by their first line. No more of them is read."""
     paths, groups = [unquote(file) for file in files], defaultdict(list)

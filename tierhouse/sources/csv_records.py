@@ -1,45 +1,107 @@
-"""Cutting large CSV files into records on many tasks, although quoted fields may hold line breaks."""
+"""Cutting large CSV files into records on many tasks, although quoted fields may hold line breaks.
+
+A line starts a record if an even number of quotes precedes it. So a record of several lines runs from one line
+with an ``odd`` number of quotes to the next.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.sources.file_order import PLACE, place_in_file
-from tierhouse.storage.scratch import materialize, materialize_measuring
+from tierhouse.storage.scratch import materialize
 
 # RFC 4180, less the noncharacter U+FFFF, which ``from_csv`` takes for the end of a line.
 FIELD = r"""(?:"(?:[^"\uFFFF]++|"")*+"|[^",\r\n\uFFFF]*+)"""
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 
+# A range of a file, whose lines one task reads in order.
+BLOCK = ["file_path", "file_block_start", "file_block_length"]
+
+
+def split_records(spark: SparkSession, paths: Sequence[str], fields: int) -> DataFrame:
+    """The text of each ``record`` after the headers, with its :func:`place_in_file`. Empty lines are no records.
 
-def split_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The text of each ``record`` after the header, with its :func:`place_in_file`. Empty lines are no records.
+    A ``whole`` line, which has all ``fields``, stays in the task that reads it, unless some such line of its block
+    is really part of a quoted text. Only the other lines are shuffled to be joined.
 
-    A line starts a record if an even number of quotes precedes it. That holds only where quotes enclose whole
-    fields and lines end in LF or CRLF; for any other file the result is None.
+    Quotes must enclose whole fields, and lines end in LF or CRLF. Any other file yields at least one null record,
+    and none of its records may then be used.
     """
-    lines = spark.read.text(path, lineSep="\n").select("value", place_in_file())
+    scan = spark.read.text(list(paths), lineSep="\n")
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = lines.withColumns({"block": F.col(f"{PLACE}.file_block_start"), "quotes": quotes})
-
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("block").agg(F.sum("quotes").alias("quotes"))
-    blocks = blocks.select("block", F.coalesce(F.sum("quotes").over(earlier_blocks), F.lit(0)).alias("earlier"))
-
-    so_far = Window.partitionBy("block").orderBy(f"{PLACE}.position").rowsBetween(Window.unboundedPreceding, 0)
-    starts = (F.col("earlier") + F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    header = (F.col("block") == 0) & (F.row_number().over(so_far) == 1)
-    lines = lines.join(blocks, "block").withColumns({"start": F.when(starts, F.col(PLACE)), "header": header})
-    lines = lines.withColumn("start", F.last("start", ignorenulls=True).over(so_far))
-    lines = materialize(lines.where(~F.col("header")).select("block", "start", PLACE, "value"))
-
-    # The first lines of a block may belong to a record that began any number of blocks before.
-    begun = lines.groupBy("block").agg(F.max("start").alias("last"))
-    begun = begun.select("block", F.max("last").over(earlier_blocks).alias("begun"))
-    text = F.array_join(F.sort_array(F.collect_list("line"))["value"], "\n")
-    lines = lines.join(begun, "block").withColumn("line", F.struct(PLACE, "value"))
-    records = lines.withColumn(PLACE, F.coalesce("start", "begun")).groupBy(PLACE)
-    records = records.agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-    records, seen = materialize_measuring(records, irregular=F.count_if(~F.col("record").rlike(RECORD)))
-    return None if seen["irregular"] else records.where(F.col("record") != "")
+    whole = F.col("value").rlike(rf"\A{FIELD}(?:,{FIELD}){{{fields - 1}}}+\r?\z")
+    lines = scan.select("value", place_in_file(), *[f"_metadata.{name}" for name in BLOCK], whole.alias("whole"))
+    lines = lines.withColumns({"position": F.col(f"{PLACE}.position"), "odd": quotes % 2 == 1})
+    lines = lines.join(F.broadcast(materialize(_describe_blocks(lines))), BLOCK, "left")
+
+    # Blocks are also unknown if Spark cuts the files differently for a later scan, as it may when executors come or
+    # go. Both scans below therefore report a file whose first block they do not know.
+    known, first_block = F.col("first_line").isNotNull(), F.col("file_block_start") == 0
+    value = F.when(first_block & (F.col("position") == F.col("first_line")), "").when(known, F.col("value"))
+    lines = lines.where(known | first_block).withColumns({"value": value, "odd": known & F.col("odd")})
+    alone = F.col("whole") & ~F.col("quotes_whole_lines")
+    single = lines.where(alone | ~known).select(F.rtrim("value", F.lit("\r")).alias("record"), PLACE)
+    records = single.unionByName(_join_lines(lines.where(~alone | ~known)))
+    return records.where(~F.col("record").eqNullSafe(""))
+
+
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """One row per block, with the position of its ``first_line`` and whether it ``quotes_whole_lines``.
+
+    Its lines up to ``head_end`` belong to a record that began in the earlier block at ``head_block``. A file is
+    left out if a block ends behind a stray or unclosed quote, so that no task gathers all the rest of it.
+    """
+    opens = F.col("odd") & F.concat("value", F.lit('"')).rlike(RECORD)
+    partial_line = F.when(~F.col("whole"), F.col("position")).alias("partial_line")
+    marks = lines.groupBy(*BLOCK, partial_line, "odd", opens.alias("opens"))
+    marks = marks.agg(F.min("position").alias("first"), F.max("position").alias("last"))
+
+    # Adding and subtracting in turn the whole lines before each odd line counts those between pairs of odd lines.
+    block = Window.partitionBy(*BLOCK)
+    so_far = block.orderBy("partial_line")
+    passed = F.col("partial_line") - F.min("first").over(block) + 1 - F.count("partial_line").over(so_far)
+    marks = marks.withColumn("passed", F.when(F.count_if("odd").over(so_far) % 2 == 0, passed).otherwise(-passed))
+    odd_line = F.when(F.col("odd"), F.col("partial_line"))
+    blocks = marks.groupBy(*BLOCK).agg(
+        F.min("first").alias("first_line"),
+        F.max("last").alias("last_line"),
+        (F.max("last") - F.min("first") + 1 - F.count("partial_line")).alias("whole_lines"),
+        F.sum(F.when(F.col("odd"), F.col("passed")).otherwise(0)).alias("between"),
+        F.count(odd_line).alias("odd_lines"),
+        F.min(odd_line).alias("first_odd"),
+        F.max_by("opens", odd_line).alias("last_opens"),
+    )
+
+    file = Window.partitionBy("file_path")
+    earlier = file.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    begins_quoted = F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1
+    flipped = F.col("between") + F.col("odd_lines") % 2 * F.col("whole_lines")
+    blocks = blocks.withColumns(
+        {
+            "quotes_whole_lines": flipped != F.when(begins_quoted, F.col("whole_lines")).otherwise(0),
+            "head_end": F.when(begins_quoted, F.coalesce("first_odd", "last_line")),
+            "head_block": F.max(F.when(F.col("odd_lines") > 0, F.col("file_block_start"))).over(earlier),
+            "stray": (begins_quoted != (F.col("odd_lines") % 2 == 1)) & ~F.col("last_opens"),
+        }
+    )
+    sound = (F.count_if("stray").over(file) == 0) & (F.sum("odd_lines").over(file) % 2 == 0)
+    blocks = blocks.withColumn("sound", sound).where("sound")
+    return blocks.select(*BLOCK, "first_line", "quotes_whole_lines", "head_end", "head_block")
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put records together in the block where they begin. One that is not well formed is null."""
+    home = F.when(F.col("position") <= F.col("head_end"), F.col("head_block")).otherwise(F.col("file_block_start"))
+    order = ["file_block_start", "position"]
+    so_far = Window.partitionBy("file_path", "home").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("home", home)
+    lines = lines.withColumn("starts", (F.count_if("odd").over(so_far) % 2 == 1) == F.col("odd"))
+    records = lines.withColumn("number", F.count_if("starts").over(so_far)).groupBy("file_path", "home", "number")
+    records = records.agg(F.sort_array(F.collect_list(F.struct(*order, "value"))).alias("lines"))
+    text = F.regexp_replace(F.array_join("lines.value", "\n", null_replacement='"'), r"\r\z", "")
+    place = F.struct("file_path", *[F.col("lines")[0][name].alias(name) for name in order])
+    return records.select(F.when(text.rlike(RECORD), text).alias("record"), place.alias(PLACE))
